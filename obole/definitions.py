@@ -16,6 +16,10 @@ def _statements() -> dict[str, str]:
     return {file.stem: file.read_text(encoding="utf-8") for file in files}
 
 
+def has_definition(name: str) -> bool:
+    return name in _statements()
+
+
 def sql_definition(name: str) -> str:
     """A complete statement for the query ``name``, over the input tables."""
     return with_dependencies(_statements()[name])
