@@ -15,8 +15,10 @@ QUOTE = '"'
 
 # A field is wholly quoted, with inner quotes doubled, or free of quotes. The quantifiers are
 # possessive, so a field of any length is matched without backtracking.
-FIELD = r'"(?:[^"]++|"")*+"|[^";]*+'
-WELL_FORMED = rf"\A(?:{FIELD})(?:;(?:{FIELD}))*+\z"
+FIELD = r'(?:"((?:[^"]++|"")*+)"|([^";]*+))'
+WELL_FORMED = rf"\A{FIELD}(?:;{FIELD})*+\z"
+# Stands between unquoted values. It is outside the charset, so no value can hold it.
+BOUNDARY = "\N{SYMBOL FOR UNIT SEPARATOR}"
 
 # Windows-1252 differs from ISO-8859-1 in these bytes only.
 DIFFERING_BYTES = bytes(range(0x80, 0xA0))
@@ -50,20 +52,14 @@ def count_fields(line: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """The fields of a decoded line, still quoted; null if its quoting is broken."""
+    """The unquoted values of a decoded line; null if its quoting is broken."""
     return F.when(text.contains(QUOTE), _split_quoted(text)).otherwise(F.split(text, SEPARATOR))
 
 
 def _split_quoted(text: Column) -> Column:
-    fields = F.regexp_extract_all(F.concat(text, F.lit(SEPARATOR)), F.lit(f"({FIELD});"), 1)
-    return F.when(text.rlike(WELL_FORMED), fields)
-
-
-def unquote(field: Column) -> Column:
-    """The value of a well-formed field."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    undoubled = F.replace(inner, F.lit(QUOTE * 2), F.lit(QUOTE))
-    return F.when(field.startswith(QUOTE), undoubled).otherwise(field)
+    marked = F.regexp_replace(F.concat(F.lit(SEPARATOR), text), f";{FIELD}", f"{BOUNDARY}$1$2")
+    values = F.replace(F.substr(marked, F.lit(2)), F.lit(QUOTE * 2), F.lit(QUOTE))
+    return F.when(text.rlike(WELL_FORMED), F.split(values, BOUNDARY))
 
 
 def _plain_letters() -> dict[str, str]:
@@ -97,4 +93,4 @@ def make_unique(names: Column) -> Column:
 
 def headings(header_line: Column) -> Column:
     """The unquoted fields of a header given as bytes; null if its quoting is broken."""
-    return F.transform(_split_quoted(decode_windows_1252(header_line)), unquote)
+    return _split_quoted(decode_windows_1252(header_line))

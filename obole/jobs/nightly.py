@@ -17,6 +17,8 @@ from obole.plans.totals import district_totals, party_totals, party_totals_from_
 from obole.session import run_together, scratch_folder
 from obole.sources.stored import Csv, PartitionedTable
 
+WRITERS = 8
+
 log = logging.getLogger(__name__)
 
 
@@ -65,8 +67,7 @@ def process_dates(
 
 def store_dated(table: PartitionedTable, rows: DataFrame, dates: Sequence[date] = ()) -> None:
     """Store an aggregate as one file per date. Those of ``dates`` without rows are stored empty."""
-    writers = table.spark.sparkContext.defaultParallelism
-    table.replace(rows.repartition(writers, table.column), dates)
+    table.replace(rows.repartitionById(WRITERS, F.unix_date(table.column)), dates)
 
 
 def store_totals(

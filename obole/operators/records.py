@@ -40,15 +40,16 @@ def fits_layout() -> Column:
 
 def parse_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Replace ``line_bytes`` and ``layout`` by ``fields``, for the lines that fit their layout."""
-    split = (
-        lines.where(fits_layout())
-        .withColumn("_text", delimited.decode_windows_1252(F.col("line_bytes")))
-        .withColumn("_fields", _computed_once(delimited.split_fields(F.col("_text"))))
+    values = {
+        field: missing_to_null(F.get("_values", F.col("layout")[field] - 1)) for field in fields
+    }
+    return (
+        lines.withColumn("_text", delimited.decode_windows_1252(F.col("line_bytes")))
+        .withColumn("_values", _computed_once(delimited.split_fields(F.col("_text"))))
+        .where(F.array_size("_values") == F.col("layout.width"))
+        .withColumns(values)
+        .drop("line_bytes", "layout", "_text", "_values")
     )
-    picked = {field: F.get("_fields", F.col("layout")[field] - 1) for field in fields}
-    values = {field: missing_to_null(delimited.unquote(F.col(field))) for field in fields}
-    parsed = split.withColumns(picked).withColumns(values)
-    return parsed.drop("line_bytes", "layout", "_text", "_fields")
 
 
 def _computed_once(value: Column) -> Column:

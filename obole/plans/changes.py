@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obole.columns import AMOUNT, DATE, DONOR, OPEN_YEAR, PARTY_NO, YEAR
-from obole.functions.arithmetic import MONEY, sum_known
+from obole.functions.arithmetic import sum_known
 from obole.plans.register import Register
 
 ENTRY = (*DONOR, YEAR, PARTY_NO)
+OLD_AND_NEW = ("old_rows", "old_amount", "new_rows", "new_amount")
 
 
 def states(gifts: DataFrame, keys: Sequence[str] = ENTRY) -> DataFrame:
@@ -39,44 +40,24 @@ def _on_both_sides(rows: DataFrame, register: Register) -> DataFrame:
     )
 
 
-def _old_and_new(sides: DataFrame, *keys: str) -> DataFrame:
-    """The state of each group of gifts on both sides of a comparison; zeros where it is absent."""
-    measures = []
-    for side, on_side in (("old", ~F.col("is_new")), ("new", F.col("is_new"))):
-        measures.append(F.count_if(on_side).alias(f"{side}_rows"))
-        measures.append(sum_known(F.when(on_side, F.col(AMOUNT))).alias(f"{side}_amount"))
-    return sides.groupBy(DATE, *keys).agg(*measures)
-
-
-def snapshot_changes(register: Register) -> DataFrame:
-    """The entries that were added, removed or changed on each night but the first."""
-    was_there, is_there = F.col("old_rows") > 0, F.col("new_rows") > 0
-    kind = F.when(~was_there, "added").when(~is_there, "removed").otherwise("changed")
-    shown = [
-        F.when(present, F.col(f"{side}_{measure}")).alias(f"{side}_{measure}")
-        for side, present in (("old", was_there), ("new", is_there))
-        for measure in ("rows", "amount")
-    ]
-    differs = (F.col("old_rows") != F.col("new_rows")) | (F.col("old_amount") != F.col("new_amount"))
-    entry = [*DONOR, YEAR, register.roster.name()]
-    return (
-        _old_and_new(_on_both_sides(register.gifts, register), "previous_date", *ENTRY)
-        .where(differs)
-        .select(DATE, *entry, "previous_date", kind.alias("change_kind"), *shown)
-    )
-
-
 def jump_attribution(register: Register) -> DataFrame:
     """Each night's change in a party's open-year total, split by what happened to its donors."""
-    sides = _on_both_sides(register.gifts, register).where(F.col(YEAR) == F.col(OPEN_YEAR))
-    added, removed = F.col("old_rows") == 0, F.col("new_rows") == 0
-    stayed, gain = ~added & ~removed, F.col("new_amount") - F.col("old_amount")
+    is_new, amount, gain = F.col("is_new"), F.col(AMOUNT), F.col("gain")
+    added, removed = F.col("added"), F.col("removed")
+    stayed = ~added & ~removed
 
-    def money(name: str, condition: Column, amount: Column) -> Column:
-        return sum_known(F.when(condition, amount)).alias(name)
+    def money(name: str, condition: Column, value: Column) -> Column:
+        return sum_known(F.when(condition, value)).alias(name)
 
     return (
-        _old_and_new(sides, *ENTRY)
+        _on_both_sides(register.gifts, register)
+        .where(F.col(YEAR) == F.col(OPEN_YEAR))
+        .groupBy(DATE, *ENTRY)
+        .agg(
+            F.bool_and(is_new).alias("added"),
+            F.bool_and(~is_new).alias("removed"),
+            F.sum(F.when(is_new, amount).otherwise(-amount)).alias("gain"),
+        )
         .groupBy(DATE, register.roster.name(), YEAR)
         .agg(
             F.count_if(added).alias("n_added"),
@@ -106,36 +87,69 @@ def closed_year_restatements(register: Register) -> DataFrame:
     )
 
 
-def contribution_versions(register: Register) -> DataFrame:
-    """One row per run of consecutive snapshots in which an entry keeps its state.
+def _entry_events(register: Register) -> DataFrame:
+    """Each date on which an entry appears, changes or vanishes, with its old and new state.
 
-    A version holds from ``valid_from`` until just before ``valid_to``, which is null while it is
-    current. Gifts are reduced to states first, so a window holds at most one row per date.
+    Gifts are reduced to states first, so an entry's window holds at most one row per date.
     """
     by_date = Window.partitionBy(*ENTRY).orderBy(DATE)
-    continues = (
-        (F.lag("next_date").over(by_date) == F.col(DATE))
-        & (F.lag("n_rows").over(by_date) == F.col("n_rows"))
-        & (F.lag("amount").over(by_date) == F.col("amount"))
+    was_there = F.lag(DATE).over(by_date) == F.col("previous_date")
+    neighbours = {
+        "rows_before": F.when(was_there, F.lag("n_rows").over(by_date)),
+        "amount_before": F.when(was_there, F.lag("amount").over(by_date)),
+        "vanishes": ~F.lead(DATE).over(by_date).eqNullSafe(F.col("next_date")),
+    }
+    before, now = ["rows_before", "amount_before"], ["n_rows", "amount"]
+    differs = ~F.struct(*before).eqNullSafe(F.struct(*now))
+    absent = [F.lit(None), F.lit(None)]
+    events = F.stack(
+        F.lit(2),
+        *[differs, DATE, "previous_date", *before, *now],
+        *["vanishes", "next_date", DATE, *now, *absent],
     )
     return (
         states(register.gifts)
-        .join(F.broadcast(register.calendar.select(DATE, "next_date")), DATE)
-        .withColumn("starts", F.when(continues, 0).otherwise(1))
-        .withColumn("version_no", F.sum("starts").over(by_date).cast("int"))
-        .groupBy(*ENTRY, "version_no", "n_rows", "amount")
-        .agg(F.min(DATE).alias("valid_from"), F.max_by("next_date", DATE).alias("valid_to"))
-        .select(
-            *DONOR,
-            YEAR,
-            register.roster.name(),
-            "valid_from",
-            "valid_to",
-            "version_no",
-            "n_rows",
-            "amount",
-        )
+        .join(F.broadcast(register.calendar), DATE)
+        .withColumns(neighbours)
+        .where(differs | F.col("vanishes"))
+        .select(*ENTRY, events.alias("happens", DATE, "previous_date", *OLD_AND_NEW))
+        .where("happens")
+    )
+
+
+def snapshot_changes(register: Register) -> DataFrame:
+    """The entries that were added, removed or changed on each night but the first."""
+    kind = (
+        F.when(F.col("old_rows").isNull(), "added")
+        .when(F.col("new_rows").isNull(), "removed")
+        .otherwise("changed")
+    )
+    entry = [*DONOR, YEAR, register.roster.name()]
+    return (
+        _entry_events(register)
+        .where(F.col("previous_date").isNotNull())
+        .select(DATE, *entry, "previous_date", kind.alias("change_kind"), *OLD_AND_NEW)
+    )
+
+
+def contribution_versions(register: Register) -> DataFrame:
+    """One row per run of consecutive snapshots in which an entry keeps its state.
+
+    A version holds from ``valid_from`` until just before ``valid_to``, which is null while it is
+    current.
+    """
+    by_date = Window.partitionBy(*ENTRY).orderBy(DATE)
+    versions = _entry_events(register).select(
+        *DONOR,
+        YEAR,
+        register.roster.name(),
+        F.col(DATE).alias("valid_from"),
+        F.lead(DATE).over(by_date).alias("valid_to"),
+        F.count("new_rows").over(by_date).cast("int").alias("version_no"),
+        F.col("new_rows").alias("n_rows"),
+        F.col("new_amount").alias("amount"),
     )
+    return versions.where(F.col("n_rows").isNotNull())
 
 
 def versions_on(versions: DataFrame, day: Column) -> DataFrame:

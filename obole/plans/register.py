@@ -68,7 +68,7 @@ class Register:
             count *= SEARCH_GROWTH
         yield self
 
-    @property
+    @cached_property
     def is_tracked(self) -> Column:
         """Whether a raw row names a tracked party."""
         return F.col(PARTY).isin(list(self.roster.spellings))

@@ -70,20 +70,27 @@ class Roster:
 
     def number_of_spelling(self, spelling: Column | str) -> Column:
         """The party number for a name as published; null for an untracked entity."""
-        return _look_up(self.spellings, "map<string,int>", spelling)
+        return F.try_element_at(self._spelling_map, spelling)
 
     def name(self, number: Column | str = PARTY_NO) -> Column:
         """The standard name for a party number."""
-        return _look_up(dict(enumerate(self.names)), "map<int,string>", number).alias(PARTY)
+        return F.get(F.map_keys(self._code_map), number).alias(PARTY)
 
     def code(self, name: Column | str = PARTY) -> Column:
         """The short code for a standard name; null for any other text."""
-        return _look_up(self.codes, "map<string,string>", name).alias(PARTY_CODE)
+        return F.try_element_at(self._code_map, name).alias(PARTY_CODE)
+
+    @cached_property
+    def _spelling_map(self) -> Column:
+        return _literal_map(self.spellings).cast("map<string,int>")
+
+    @cached_property
+    def _code_map(self) -> Column:
+        return _literal_map(dict(sorted(self.codes.items()))).cast("map<string,string>")
 
 
-def _look_up(table: Mapping, map_type: str, key: Column | str) -> Column:
-    literals = [F.lit(item) for pair in table.items() for item in pair]
-    return F.try_element_at(F.create_map(*literals).cast(map_type), key)
+def _literal_map(entries: Mapping) -> Column:
+    return F.create_map(*[F.lit(item) for entry in entries.items() for item in entry])
 
 
 # The five main provincial parties of Québec, and their other names in the public register.

@@ -17,6 +17,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles a longer method, so past this size fused code is the slower kind.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The jobs share many stages, whose generated classes are worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs several calls to the JVM each time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
