@@ -1,22 +1,57 @@
-"""Working straight from a folder of dated extract files."""
+"""Working straight from a folder of dated extract files and the postal code file."""
+
+from collections.abc import Container, Iterable
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from obole.jobs.nightly import process_dates, rebuild_histories
+from obole.jobs.outputs import Outputs
 from obole.plans.geography import district_activity, district_lookup
 from obole.plans.register import Register
 from obole.roster import Roster
-from obole.sources.extract_files import EXTRACT_SUFFIX, read_extracts, read_postal_file
-
-
-def load_extract_folder(
-    spark: SparkSession,
-    folder: str,
-    postal_file: str,
-    roster: Roster,
-    suffix: str = EXTRACT_SUFFIX,
-    multiline: bool = False,
-) -> DataFrame:
-    """Clean and enrich the extracts in ``folder``, and total them by snapshot, party and district."""
-    register = Register(read_extracts(spark, folder, suffix, multiline).rows, roster)
-    lookup = district_lookup(read_postal_file(spark, postal_file, multiline))
-    return district_activity(register, lookup)
+from obole.sources import extract_files
+
+
+@dataclass(frozen=True)
+class ExtractFolder:
+    """Extracts named by their date plus ``suffix``. A job opens only those it needs."""
+
+    spark: SparkSession
+    folder: str
+    roster: Roster
+    suffix: str = extract_files.EXTRACT_SUFFIX
+    multiline: bool = False
+
+    def activity(self, postal_file: str) -> DataFrame:
+        """Clean and enrich all extracts, and total them by snapshot, party and district."""
+        return district_activity(Register(self._read().rows, self.roster), self._lookup(postal_file))
+
+    def latest(self) -> Register:
+        """The newest extract that has all the required columns."""
+        for day in reversed(self._dates()):
+            if (extract := self._read([day])).dates:
+                return Register(extract.rows, self.roster, known_dates=extract.dates)
+        raise FileNotFoundError(f"{self.folder} has no usable file named <date>{self.suffix}")
+
+    def refresh(self, postal_file: str, outputs: Outputs, redo: Iterable[date] = ()) -> list[date]:
+        """The nightly job for the extracts that are not done, and those in ``redo``.
+
+        Returns their dates. A rejected file stays pending until a good one takes its place.
+        """
+        pending = self._read(outputs.pending(self._dates(), redo))
+        if pending.dates:
+            register, lookup = Register(pending.rows, self.roster), self._lookup(postal_file)
+            process_dates(register, lookup, outputs, dict.fromkeys(pending.dates))
+        rebuild_histories(outputs)
+        return pending.dates
+
+    def _dates(self) -> list[date]:
+        return sorted(extract_files.dated_files(self.spark, self.folder, self.suffix))
+
+    def _read(self, dates: Container[date] | None = None) -> extract_files.ExtractFiles:
+        return extract_files.read_extracts(self.spark, self.folder, self.suffix, self.multiline, dates)
+
+    def _lookup(self, postal_file: str) -> DataFrame:
+        return district_lookup(extract_files.read_postal_file(self.spark, postal_file, self.multiline))

@@ -38,7 +38,7 @@ def refresh(
 
     A late snapshot of any age is accepted, and repairs the changes of the dates after it.
     """
-    pending = sorted((register.dates - outputs.done().keys()) | set(redo))
+    pending = outputs.pending(register.dates, redo)
     process_dates(register, lookup, outputs, dict.fromkeys(pending))
     rebuild_histories(outputs)
     return pending

@@ -41,11 +41,9 @@ def running_total(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     summed = banded.withColumn("_before", F.sum("_weight").over(within_band) - F.col("_weight"))
-    return (
-        join_null_safe(summed, offsets, [*groups, "_band"])
-        .withColumn("weight_before", F.col("_offset") + F.col("_before"))
-        .drop("_band", "_weight", "_offset", "_before")
-    )
+    before = (F.col("_offset") + F.col("_before")).alias("weight_before")
+    joined = join_null_safe(summed, offsets, [*groups, "_band"])
+    return joined.select(*rows.columns, before, "group_weight")
 
 
 def number_rows(rows: DataFrame, *, band: Column, order: Sequence[Column | str]) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from obole.columns import DATE, FLOWS_DATE, OPEN_YEAR, PARTY, TOTAL, TOTALS_DATE, YEAR
 from obole.functions.arithmetic import divide_half_even, whole_units
 from obole.functions.display import fill_template, join_in_order, padded
-from obole.plans.history import query_asof_comparison
+from obole.plans.history import asof_comparison
 from obole.plans.register import Register
 from obole.plans.switching import balances, switch_flows, switch_summary
 from obole.plans.totals import party_totals
 from obole.roster import Roster
+from obole.session import materialize
 
 REPORT_DATE = "report_date"
 
@@ -101,9 +102,16 @@ def _digest(per_date: DataFrame, text: Column, wording: Wording) -> DataFrame:
     return per_date.select(REPORT_DATE, F.substring(text, 1, wording.max_length).alias("digest"))
 
 
+def _own_flows(dated: DataFrame, date: str, year: str) -> DataFrame:
+    """One report for each date of ``dated``, showing the switchers of that same date."""
+    day = F.col(date)
+    return dated.select(day.alias(REPORT_DATE), F.col(year).alias(YEAR), day.alias(FLOWS_DATE))
+
+
 def query_amounts_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every snapshot, the text that gives each party's total and its two changes."""
-    return amounts_digest(query_asof_comparison(spark, data_dir))
+    totals = materialize(party_totals(Register.load(spark, data_dir)))
+    return amounts_digest(asof_comparison(totals))
 
 
 def query_donors_digest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +122,17 @@ def query_donors_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_switchers_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every snapshot, the text that gives each party's arrivals, departures and net gain."""
     register = Register.load(spark, data_dir)
-    reports = register.open_years.dropna().select(
-        F.col(DATE).alias(REPORT_DATE), F.col(OPEN_YEAR).alias(YEAR), F.col(DATE).alias(FLOWS_DATE)
-    )
+    reports = _own_flows(register.open_years.dropna(), DATE, OPEN_YEAR)
     return switchers_digest(reports, switch_summary(switch_flows(register)), register.roster)
+
+
+def query_snapshot_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three texts of every snapshot as one table, for publishing missed nights afterwards."""
+    register = Register.load(spark, data_dir)
+    totals, summary = materialize(party_totals(register)), switch_summary(switch_flows(register))
+    reports = _own_flows(totals, TOTALS_DATE, YEAR).distinct()
+    return stack_digests(
+        amounts=amounts_digest(asof_comparison(totals)),
+        donors=donors_digest(totals),
+        switchers=switchers_digest(reports, summary, register.roster),
+    )

@@ -10,10 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from obole.columns import DISTRICT_CODE, DISTRICT_NAME, FLOWS_DATE, PARTY, TOTAL, TOTALS_DATE
+from obole.columns import DATE, DISTRICT_CODE, DISTRICT_NAME, FLOWS_DATE, PARTY, TOTAL, TOTALS_DATE
 from obole.functions.arithmetic import MONEY, whole_units
 from obole.operators.ordering import number_rows
-from obole.operators.series import change, unbroken_change, with_baselines
+from obole.operators.series import baseline_dates, change, unbroken_change, with_baselines
 from obole.plans.register import Register
 from obole.plans.totals import party_totals
 from obole.session import materialize
@@ -109,3 +109,12 @@ def latest_comparison(totals: DataFrame) -> DataFrame:
 def query_asof_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each night's party totals against the previous snapshot and one a week old, across gaps."""
     return asof_comparison(materialize(party_totals(Register.load(spark, data_dir))))
+
+
+def query_latest_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest party totals against the previous snapshot and one at least a week old."""
+    register = Register.load(spark, data_dir)
+    baselines = baseline_dates(register.open_years.dropna(), DATE, WEEK_DAYS)
+    # The latest date finds the same baselines among these three dates as among all.
+    needed = baselines.orderBy(F.desc(DATE)).first() or []
+    return latest_comparison(materialize(party_totals(register.on(filter(None, needed)))))

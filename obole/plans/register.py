@@ -4,7 +4,7 @@ Every snapshot restates all fiscal years, so nothing is ever added across snapsh
 through one plan, with the snapshot date as part of every key.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -24,10 +24,14 @@ SEARCH_GROWTH = 4
 
 @dataclass(frozen=True, eq=False)
 class Register:
-    """Raw snapshots, batch or streaming, together with the parties to track."""
+    """Raw snapshots, batch or streaming, together with the parties to track.
+
+    A caller that knows the dates of ``raw`` can pass them as ``known_dates``, which saves a scan.
+    """
 
     raw: DataFrame
     roster: Roster
+    known_dates: Sequence[date] | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "Register":
@@ -36,6 +40,8 @@ class Register:
     @cached_property
     def dates(self) -> list[date]:
         """The snapshot dates in order. There is at most one per day."""
+        if self.known_dates is not None:
+            return sorted(self.known_dates)
         return sorted(row[DATE] for row in self.raw.select(DATE).distinct().collect())
 
     def on(self, dates: Iterable[date]) -> "Register":

@@ -51,25 +51,24 @@ def trend_series(totals: DataFrame) -> DataFrame:
     return points.withColumn("metric_max", F.max("metric_value").over(Window.partitionBy("metric")))
 
 
-def _last_week_of_history(register: Register) -> DataFrame:
-    """Just enough of the party history for the changes of its latest date to be right."""
+def current_scoreboard(register: Register) -> DataFrame:
+    """The scoreboard straight from the archive, of which it needs only the last week."""
     week = [
         latest - timedelta(days)
         for latest in register.latest_dates_with_gifts(1)
         for days in range(WEEK_DAYS + 1)
     ]
-    return materialize(party_history(party_totals(register.on(week))))
+    history, summary = run_together(
+        register.raw.sparkSession,
+        lambda: materialize(party_history(party_totals(register.on(week)))),
+        lambda: switch_summary(register.newest_result(switch_flows)),
+    )
+    return scoreboard(history, summary)
 
 
 def query_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest totals, changes, donor counts and switcher flows as one ranked table."""
-    register = Register.load(spark, data_dir)
-    history, flows = run_together(
-        spark,
-        lambda: _last_week_of_history(register),
-        lambda: register.newest_result(switch_flows),
-    )
-    return scoreboard(history, switch_summary(flows))
+    return current_scoreboard(Register.load(spark, data_dir))
 
 
 def query_scoreboard_formatted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,18 +37,14 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may fall back on a temporary folder.
     """
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None):
+        return configured.rstrip("/")
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None)
-    if not folder:
-        folder = context.getCheckpointDir() or _local_folder(context.master)
-        spark.conf.set(CHECKPOINT_SETTING, folder)
-    return folder.rstrip("/")
-
-
-def _local_folder(master: str) -> str:
-    if not master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return tempfile.mkdtemp(prefix="obole-")
+    if context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="obole-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -58,9 +54,9 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive the loss of an executor."""
-    context = rows.sparkSession.sparkContext
+    folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+        context.setCheckpointDir(folder)
     return rows.checkpoint()
 
 

@@ -5,7 +5,7 @@ Files are read line by line, so one large file is shared among many tasks.
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -32,10 +32,11 @@ class ExtractFiles:
 
     rows: DataFrame
     malformed_lines: DataFrame
+    dates: list[date]
     rejected_files: list[str]
 
 
-def list_extracts(spark: SparkSession, folder: str, suffix: str = EXTRACT_SUFFIX) -> dict[date, str]:
+def dated_files(spark: SparkSession, folder: str, suffix: str) -> dict[date, str]:
     """The files named by a real date plus ``suffix``, by date. Other files are ignored."""
     extracts = {}
     for name in Folder(spark, folder).names():
@@ -48,14 +49,20 @@ def list_extracts(spark: SparkSession, folder: str, suffix: str = EXTRACT_SUFFIX
 
 
 def read_extracts(
-    spark: SparkSession, folder: str, suffix: str = EXTRACT_SUFFIX, multiline: bool = False
+    spark: SparkSession,
+    folder: str,
+    suffix: str = EXTRACT_SUFFIX,
+    multiline: bool = False,
+    dates: Container[date] | None = None,
 ) -> ExtractFiles:
-    """Read the dated extracts of ``folder`` as one table of text, whatever their column order.
+    """Read the extracts of ``folder``, or of some ``dates``, as one table of text.
 
-    A file that lacks a required column is rejected. ``multiline`` allows line breaks inside quotes
-    at the cost of one more pass; without it, a line that leaves a quote open is malformed.
+    Columns may be in any order; a file that lacks a required one is rejected. ``multiline`` allows
+    line breaks inside quotes at the cost of one more pass. Without it, a line that leaves a quote
+    open is malformed.
     """
-    names = list(list_extracts(spark, folder, suffix).values())
+    listed = dated_files(spark, folder, suffix)
+    names = [name for day, name in listed.items() if dates is None or day in dates]
     files = _describe(spark, folder, names, EXTRACT_FIELDS)
     usable = [row.file_name for row in files.where(has_fields(EXTRACT_FIELDS)).collect()]
     rejected = sorted(set(names) - set(usable))
@@ -67,6 +74,7 @@ def read_extracts(
     return ExtractFiles(
         rows=parse_lines(lines, EXTRACT_FIELDS).select(DATE, *EXTRACT_FIELDS),
         malformed_lines=lines.where(~fits_layout()).select("file_name", "line_bytes"),
+        dates=[day for day, name in listed.items() if name in usable],
         rejected_files=rejected,
     )
 

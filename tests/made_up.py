@@ -30,6 +30,14 @@ ROSTER = Roster(
 HEADER = "Nom, prénom;Code postal;Année financière;Entité politique;Type d'entité politique;Montant total"
 
 
+class Stopped(Exception):
+    """A job was stopped on purpose."""
+
+
+def stop(*_, **__):
+    raise Stopped
+
+
 def day(number: int) -> date:
     """The ``number``-th day of a made-up archive that starts on Monday, 4 March 2024."""
     return date(2024, 3, 3) + timedelta(number)
