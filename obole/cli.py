@@ -21,7 +21,7 @@ from obole.session import build_session
 from obole.sources.extract_files import EXTRACT_SUFFIX
 from obole.sources.stored import superseded
 from obole.sources.tables import read_roster, read_table
-from obole.streaming.batches import Feed
+from obole.streaming.batches import FILES_PER_BATCH, Feed
 from obole.streaming.first_seen import FirstSeenDonors
 from obole.streaming.ingest import ExtractIngest
 from obole.streaming.nightly import NightlyStream
@@ -180,7 +180,7 @@ def stream(
     data: str,
     output: str,
     interval: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Run a streaming job over a landing folder, resuming where it stopped."""
     feed, roster = Feed(landing, files_per_batch, interval), read_roster(spark, data)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from obole.columns import DATE, DONOR, PARTY, TOTAL, TOTALS_DATE, YEAR
 from obole.functions.parsing import missing_to_null
-from obole.jobs.nightly import process_dates, rebuild_histories, refresh
+from obole.jobs.nightly import in_steps, process_dates, rebuild_histories, refresh
 from obole.jobs.outputs import Outputs
 from obole.plans.downloads import DOWNLOAD, Deliveries
 from obole.plans.geography import load_lookup
@@ -100,7 +100,9 @@ def refresh_from_archive(
 ) -> list[date]:
     """Process the archived dates that are new, or were replaced since they were processed."""
     changed = dict(archive.versions().items() - outputs.done().items())
-    process_dates(Register(archive.snapshots.read(changed), roster), lookup, outputs, changed)
+    for dates in in_steps(sorted(changed)):
+        snapshots = Register(archive.snapshots.read(dates), roster)
+        process_dates(snapshots, lookup, outputs, {day: changed[day] for day in dates})
     rebuild_histories(outputs)
     return sorted(changed)
 

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obole.jobs.nightly import process_dates, rebuild_histories
+from obole.jobs.nightly import in_steps, process_dates, rebuild_histories
 from obole.jobs.outputs import Outputs
 from obole.plans.geography import district_activity, district_lookup
 from obole.plans.register import Register
@@ -40,12 +40,14 @@ class ExtractFolder:
 
         Returns their dates. A rejected file stays pending until a good one takes its place.
         """
-        pending = self._read(outputs.pending(self._dates(), redo))
-        if pending.dates:
-            register, lookup = Register(pending.rows, self.roster), self._lookup(postal_file)
-            process_dates(register, lookup, outputs, dict.fromkeys(pending.dates))
+        processed = []
+        for dates in in_steps(outputs.pending(self._dates(), redo)):
+            extracts = self._read(dates)
+            register, lookup = Register(extracts.rows, self.roster), self._lookup(postal_file)
+            process_dates(register, lookup, outputs, dict.fromkeys(extracts.dates))
+            processed += extracts.dates
         rebuild_histories(outputs)
-        return pending.dates
+        return processed
 
     def _dates(self) -> list[date]:
         return sorted(extract_files.dated_files(self.spark, self.folder, self.suffix))

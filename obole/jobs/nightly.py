@@ -1,7 +1,7 @@
 """The nightly job: four outputs for every new snapshot, then the three histories."""
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from obole.plans.totals import district_totals, party_totals, party_totals_from_
 from obole.session import run_together, scratch_folder
 from obole.sources.stored import Csv, PartitionedTable
 
+DATES_PER_STEP = 32
 WRITERS = 8
 
 log = logging.getLogger(__name__)
@@ -39,11 +40,18 @@ def refresh(
     A late snapshot of any age is accepted, and repairs the changes of the dates after it.
     """
     pending = outputs.pending(register.dates, redo)
-    process_dates(register, lookup, outputs, dict.fromkeys(pending))
+    for dates in in_steps(pending):
+        process_dates(register, lookup, outputs, dict.fromkeys(dates))
     rebuild_histories(outputs)
     return pending
 
 
+def in_steps(dates: Sequence[date]) -> Iterator[Sequence[date]]:
+    """A backlog about a month at a time, so that a stop loses no more work than that."""
+    for start in range(0, len(dates), DATES_PER_STEP):
+        yield dates[start : start + DATES_PER_STEP]
+
+
 def process_dates(
     register: Register, lookup: DataFrame, outputs: Outputs, sources: Mapping[date, str | None]
 ) -> None:

@@ -16,10 +16,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obole.operators.joins import broadcast_if_small
 from obole.session import materialize
 
-CROWD = 32
+CROWD = 64
+MAX_BROADCAST_BUCKETS = 1_000_000
 
 
 def similar_pairs(
@@ -36,10 +36,15 @@ def similar_pairs(
         max_distance,
     )
     settled = []
-    while not (crowded := materialize(_crowded_buckets(entries, max_distance, crowd))).isEmpty():
-        crowded = broadcast_if_small(crowded)
-        settled.append(entries.join(crowded, "bucket", "left_anti"))
-        trimmed = _trim_common_ends(entries.join(crowded, "bucket"))
+    while True:
+        crowded = materialize(_crowded_buckets(entries, max_distance, crowd))
+        count = crowded.count()
+        if count == 0:
+            break
+        strategy = "broadcast" if count <= MAX_BROADCAST_BUCKETS else "merge"
+        settled.append(entries.join(crowded.hint(strategy), "bucket", "left_anti"))
+        pending = entries.join(crowded.hint(strategy), "bucket")
+        trimmed = _trim(pending.join(_common_ends(pending).hint(strategy), "bucket"))
         entries = materialize(_split_buckets(trimmed, max_distance))
 
     pairs = _compare(reduce(DataFrame.unionByName, settled, entries), max_distance)
@@ -68,8 +73,8 @@ def _crowded_buckets(entries: DataFrame, max_distance: int, crowd: int) -> DataF
     return buckets.where("is_crowded").select("bucket")
 
 
-def _trim_common_ends(entries: DataFrame) -> DataFrame:
-    """Drop the start and end that a whole bucket shares, since they cannot tell its texts apart."""
+def _common_ends(entries: DataFrame) -> DataFrame:
+    """Per bucket, how many characters all its rests share at the ``start`` and at the ``end``."""
 
     def shared_start(text: Column) -> Column:
         low, high = F.split(F.min(text), ""), F.split(F.max(text), "")
@@ -78,20 +83,26 @@ def _trim_common_ends(entries: DataFrame) -> DataFrame:
 
     rest = F.col("rest")
     start = shared_start(rest)
-    end = F.least(shared_start(F.reverse(rest)), F.greatest(F.min(F.length(rest)) - start, F.lit(0)))
-    ends = entries.groupBy("bucket").agg(start.alias("start"), end.alias("end"))
-    middle = rest.substr(F.col("start") + 1, F.length(rest) - F.col("start") - F.col("end"))
-    return (
-        entries.join(broadcast_if_small(materialize(ends)), "bucket")
-        .withColumn("rest", middle)
-        .drop("start", "end")
-    )
+    room = F.greatest(F.min(F.length(rest)) - start, F.lit(0))
+    end = F.least(shared_start(F.reverse(rest)), room)
+    return entries.groupBy("bucket").agg(start.alias("start"), end.alias("end"))
+
+
+def _trim(entries: DataFrame) -> DataFrame:
+    """Drop the common ends, since pieces of them could not tell a bucket's texts apart."""
+    rest, start, end = F.col("rest"), F.col("start"), F.col("end")
+    middle = rest.substr(start + 1, F.length(rest) - start - end)
+    return entries.withColumn("rest", middle).drop("start", "end")
 
 
 def _split_buckets(entries: DataFrame, max_distance: int) -> DataFrame:
-    """Move each entry to one bucket per piece that it could share, and cut that piece out."""
+    """Move each entry to one bucket per piece that it could share, and cut that piece out.
+
+    A rest too short to cut has a single empty piece, so its bucket stays together.
+    """
     rest, width, excess = F.col("rest"), F.col("width"), F.col("excess")
     piece, shift = F.col("piece"), F.col("shift")
+    last_piece = F.when(width > max_distance, max_distance).otherwise(0)
 
     def boundary(number: Column) -> Column:
         return F.floor(width * number / (max_distance + 1)).cast("int")
@@ -104,17 +115,14 @@ def _split_buckets(entries: DataFrame, max_distance: int) -> DataFrame:
     start, end = boundary(piece) + shift, boundary(piece + 1) + shift
     shared = rest.substr(start + 1, end - start)
     remainder = F.concat(F.left(rest, start), F.substr(rest, end + 1))
-
-    measured = entries.withColumn("width", _anchor_length())
-    split = (
-        measured.where(width > max_distance)
-        .withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(max_distance))))
+    return (
+        entries.withColumn("width", _anchor_length())
+        .withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
         .withColumn("shift", F.explode(shifts))
         .where((start >= 0) & (end <= F.length(rest)))
         .withColumns({"bucket": F.xxhash64("bucket", piece, shared), "rest": remainder})
+        .select(entries.columns)
     )
-    too_short = measured.where(width <= max_distance)
-    return split.select(entries.columns).union(too_short.select(entries.columns))
 
 
 def _compare(entries: DataFrame, max_distance: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Estimates over the whole archive from summaries of bounded size; no gift or donor is shuffled."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,19 +10,22 @@ from obole.columns import AMOUNT, DATE, NAME, PARTY, PARTY_NO, POSTAL, YEAR
 from obole.operators.frequent import frequent_values
 from obole.plans.register import Register
 
-# 2^14 HyperLogLog registers: at most 16 kB, and a standard error of 0.8%.
-REGISTER_BITS = 14
-# A KLL sketch of this size is off by about 0.15 points of rank at worst.
+# A HyperLogLog sketch with 2^14 buckets takes at most 16 kB and has a standard error of 0.8%.
+DONOR_SKETCH_BITS = 14
+# A KLL sketch of this size is seldom off by more than 0.15 points of rank.
 QUANTILE_SKETCH_SIZE = 2048
 
 PERCENTS = (25, 50, 75, 90, 99)
 HEAVY_ONE_IN = 500
 
 
-def _donor_sketch() -> Column:
+def _nightly_sketches(register: Register) -> DataFrame:
+    """The rows and a ``sketch`` of the donors of each snapshot, party and year."""
     # The hash skips nulls, so without the flag a lone name would equal a lone postal code.
     donor = F.xxhash64(NAME, F.col(NAME).isNull(), POSTAL)
-    return F.hll_sketch_agg(donor, REGISTER_BITS).alias("sketch")
+    return register.gifts.groupBy(DATE, PARTY_NO, YEAR).agg(
+        F.count("*").alias("n_rows"), F.hll_sketch_agg(donor, DONOR_SKETCH_BITS).alias("sketch")
+    )
 
 
 def _estimate(sketch: Column) -> Column:
@@ -31,20 +35,21 @@ def _estimate(sketch: Column) -> Column:
 
 def distinct_donor_estimates(register: Register) -> DataFrame:
     """Rows and estimated distinct donors per snapshot, party and year."""
-    return (
-        register.gifts.groupBy(DATE, PARTY_NO, YEAR)
-        .agg(F.count("*").alias("n_rows"), _donor_sketch())
-        .select(DATE, register.roster.name(), YEAR, "n_rows", _estimate(F.col("sketch")))
+    return _nightly_sketches(register).select(
+        DATE, register.roster.name(), YEAR, "n_rows", _estimate(F.col("sketch"))
     )
 
 
 def donor_sketches(register: Register) -> DataFrame:
-    """One mergeable ``sketch`` of the donors of each party and year, over all snapshots."""
+    """One mergeable ``sketch`` of the donors of each party and year, over all snapshots.
+
+    Merging night by night first spares any one task the sketches of the whole scan.
+    """
     return (
-        register.gifts.groupBy(PARTY_NO, YEAR)
-        .agg(_donor_sketch())
+        _nightly_sketches(register)
         .where(F.col(YEAR).isNotNull())
-        .select(register.roster.name(), YEAR, "sketch")
+        .groupBy(register.roster.name(), YEAR)
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
 
 
@@ -70,6 +75,7 @@ def amount_quantiles(register: Register, percents: Sequence[int] = PERCENTS) ->
     estimates = F.map_from_arrays(
         F.lit(list(percents)), F.kll_sketch_get_quantile_bigint("sketch", ranks)
     )
+    amount = (F.col("cents") * Decimal("0.01")).cast("decimal(18,2)").alias("amount_estimate")
     return (
         register.gifts_with_year.groupBy(DATE, PARTY_NO, YEAR)
         .agg(
@@ -78,15 +84,7 @@ def amount_quantiles(register: Register, percents: Sequence[int] = PERCENTS) ->
         )
         .where(F.col("n_amounts") > 0)
         .select("*", F.explode(estimates).alias("pct", "cents"))
-        .withColumn("amount_estimate", (F.col("cents").cast("decimal(18,0)") / 100))
-        .select(
-            DATE,
-            register.roster.name(),
-            YEAR,
-            "pct",
-            "n_amounts",
-            F.col("amount_estimate").cast("decimal(18,2)"),
-        )
+        .select(DATE, register.roster.name(), YEAR, "pct", "n_amounts", amount)
     )
 
 

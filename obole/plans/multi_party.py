@@ -20,6 +20,10 @@ MIN_AMOUNT = 50
 MIN_PARTIES = 2
 TOP_COMBINATIONS = 100
 
+# A placeholder donor can have more rows than one string can hold codes. A longer run of one code
+# is written with its count instead, as in "ABO*12000000", which loses nothing.
+LONGEST_SPELLED_RUN = 10_000_000
+
 
 def rows_per_year(snapshot: Register) -> DataFrame:
     """The number of gifts per fiscal year; an unreadable year is a group of its own."""
@@ -88,10 +92,14 @@ class MultiPartyYears:
 
     def _label(self) -> Column:
         """The label is spelled out from counts at the last moment; no rows are collected for it."""
-        runs = [
-            F.repeat(F.lit(f"-{code}"), F.col("row_counts")[place].cast("int"))
-            for place, code in enumerate(self.roster.numbers_by_code)
-        ]
+
+        def run(code: str, count: Column) -> Column:
+            spelled_out = F.repeat(F.lit(f"-{code}"), count.cast("int"))
+            abridged = F.concat(F.lit(f"-{code}*"), count.cast("string"))
+            return F.when(count <= LONGEST_SPELLED_RUN, spelled_out).otherwise(abridged)
+
+        codes = enumerate(self.roster.numbers_by_code)
+        runs = [run(code, F.col("row_counts")[place]) for place, code in codes]
         return F.substr(F.concat(*runs), F.lit(2)).alias("paires")
 
 

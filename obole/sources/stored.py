@@ -7,7 +7,9 @@ are no longer current are listed by ``superseded``, for the owner of the storage
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable
+from contextlib import suppress
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,28 +26,36 @@ WRITE_PREFIX = "write="
 class Manifest:
     """A small JSON document, kept as numbered files of which the last whole one counts.
 
-    It expects one writer at a time.
+    It expects one writer at a time, and its earlier files must be left in place.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self._folder = Folder(spark, f"{location}/{MANIFEST_FOLDER}")
 
     def read(self) -> dict:
-        return self._latest()[1]
+        for number in reversed(range(self._length())):
+            # A file that a stopped job cut short never took effect.
+            with suppress(json.JSONDecodeError):
+                return json.loads(self._folder.read(self._name(number)))
+        return {}
 
     def update(self, **changes) -> None:
-        number, content = self._latest()
-        self._folder.create(f"{number + 1:010d}.json", json.dumps(content | changes).encode())
-
-    def _latest(self) -> tuple[int, dict]:
-        names = [name for name in self._folder.names() if name.endswith(".json")]
-        number = int(names[-1].removesuffix(".json")) if names else 0
-        for name in reversed(names):
-            try:
-                return number, json.loads(self._folder.read(name))
-            except json.JSONDecodeError:
-                continue  # Cut short by a stopped job, so it never took effect.
-        return number, {}
+        self._folder.create(self._name(self._length()), json.dumps(self.read() | changes).encode())
+
+    def _length(self) -> int:
+        """The number of files, found by bisection since a stream adds one with every batch."""
+
+        def is_free(number: int) -> bool:
+            return not self._folder.is_file(self._name(number))
+
+        free = 0
+        while not is_free(free):
+            free = 2 * free + 1
+        return bisect_left(range(free), True, lo=free // 2, key=is_free)
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:010d}.json"
 
 
 class Parquet:

@@ -12,6 +12,7 @@ from obole.sources.stored import PartitionedTable
 from obole.sources.tables import SCHEMAS
 
 BATCH = "batch_id"
+FILES_PER_BATCH = 20_000
 MAX_PARTS = 16
 
 
@@ -23,14 +24,13 @@ class Feed:
     """
 
     location: str
-    files_per_batch: int | None = None
+    files_per_batch: int = FILES_PER_BATCH
     interval: str | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The feed as a stream, with the declared schema of the input table ``table``."""
         reader = spark.readStream.schema(SCHEMAS[table])
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         parent, _, name = self.location.rstrip("/").rpartition("/")
         # The file source takes a lone file only when it is given as a pattern.
         is_file = bool(parent) and Folder(spark, parent).is_file(name)

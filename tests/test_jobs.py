@@ -88,6 +88,13 @@ def test_a_stop_before_the_histories_does_not_redo_the_dates(spark, monkeypatch,
     assert daily_changes(outputs) == {day(1): None, day(2): 10}
 
 
+def test_a_backlog_is_processed_in_steps(spark, monkeypatch, outputs):
+    monkeypatch.setattr(nightly, "DATES_PER_STEP", 2)
+    nightly.refresh(register(spark, nights(1, 2, 3)), lookup(spark), outputs)
+    assert daily_changes(outputs) == {day(1): None, day(2): 10, day(3): 10}
+    assert len({Path(folder).parent for folder in outputs.party_totals.partitions().values()}) == 2
+
+
 def test_a_named_date_is_processed_again(spark, outputs):
     nightly.refresh(register(spark, nights(1, 2)), lookup(spark), outputs)
     corrected = register(spark, [*nights(1), gift("b", "Union", amount="15", on=2)])

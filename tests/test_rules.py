@@ -185,6 +185,11 @@ def test_the_threshold_selects_donor_years_but_not_their_gifts(spark):
     assert found.amounts().first()[3:] == (2, None, 50, 0, 0, Decimal(65))
 
 
+def test_a_label_too_long_for_a_string_keeps_its_count(spark):
+    rows = spark.sql("SELECT 2024 AS annee_financiere, array(2L, 0L, 0L, 0L, 3000000000L) AS row_counts")
+    assert MultiPartyYears(rows, ROSTER).top_combinations().first().paires == "ABO-ABO-UV*3000000000"
+
+
 def test_the_versions_give_back_every_snapshot(spark, awkward_dir):
     archive = Register.load(spark, awkward_dir)
     on_each_date = changes.contribution_versions(archive).withColumn(

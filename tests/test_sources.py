@@ -127,12 +127,19 @@ def test_a_failed_write_leaves_the_earlier_content(spark, tmp_path):
 def test_a_manifest_that_was_cut_short_never_took_effect(spark, tmp_path):
     manifest = Manifest(spark, str(tmp_path))
     manifest.update(a=1)
-    (tmp_path / "_manifest" / "0000000002.json").write_text('{"a": ')
+    (tmp_path / "_manifest" / "0000000001.json").write_text('{"a": ')
     assert manifest.read() == {"a": 1}
     manifest.update(b=2)
     assert manifest.read() == {"a": 1, "b": 2}
 
 
+def test_the_last_of_many_manifests_counts(spark, tmp_path):
+    manifest = Manifest(spark, str(tmp_path))
+    for number in range(20):
+        manifest.update(number=number)
+        assert manifest.read() == {"number": number}
+
+
 def stand_in_session(master: str, **settings: str) -> SimpleNamespace:
     """Enough of a session for choosing a folder; a real one cannot change these settings."""
     chosen = [None]
