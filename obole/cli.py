@@ -1,4 +1,4 @@
-"""The command line: ``python -m obole <command>``. Every location may be any path Spark can read."""
+"""The command line: ``python -m obole <command>``. A folder may be on any Spark file system."""
 
 import argparse
 import inspect
@@ -32,7 +32,7 @@ SHOWN_ROWS = 100
 # Every argument of any command. A command takes those that its function names as parameters:
 # positional if the parameter has no default, and as an option if it has one.
 ARGUMENTS = {
-    "name": {"help": "a name from the list command", "choices": catalog.queries(), "metavar": "name"},
+    "name": {"help": "see the list command", "choices": catalog.queries(), "metavar": "name"},
     "job": {"choices": ["nightly", "ingest", "first-seen", "weekly"]},
     "data": {"help": "folder of the input tables"},
     "output": {"help": "folder of the job's stored tables"},
@@ -42,7 +42,7 @@ ARGUMENTS = {
     "published_dir": {"help": "folder of files named <date>_<output>.csv"},
     "landing": {"help": "Parquet folder in which new rows land"},
     "to": {"help": "folder to write to"},
-    "parties": {"help": "folder of the parties and party_aliases tables (default: Québec's parties)"},
+    "parties": {"help": "folder of the two party tables (default: the parties of Québec)"},
     "suffix": {"help": "what follows the date in an extract's name (default: %(default)s)"},
     "multiline": {"help": "allow line breaks inside quoted fields", "action": "store_true"},
     "from_extracts": {"help": "the data folder holds extract files", "action": "store_true"},
@@ -98,7 +98,9 @@ def file_snapshots(spark: SparkSession, data: str, archive_dir: str) -> None:
     archive.Archive(spark, archive_dir).add_snapshots(read_table(spark, data, "contributions"))
 
 
-def file_downloads(spark: SparkSession, data: str, archive_dir: str, output: str | None = None) -> None:
+def file_downloads(
+    spark: SparkSession, data: str, archive_dir: str, output: str | None = None
+) -> None:
     """File the downloads in the archive and, given an output folder, bring that up to date."""
     stored = archive.Archive(spark, archive_dir)
     stored.file_downloads(Deliveries.load(spark, data))
@@ -165,7 +167,9 @@ def merge_ledger(spark: SparkSession, data: str, output: str) -> None:
     ledger.merge_into_ledger(Register.load(spark, data), output)
 
 
-def purge_posts(spark: SparkSession, output: str, cutoff_year: int, data: str | None = None) -> None:
+def purge_posts(
+    spark: SparkSession, output: str, cutoff_year: int, data: str | None = None
+) -> None:
     """Take old posts out of the stored timeline, after storing the posts table if given one."""
     timeline = retention.Timeline(spark, output)
     if data:

@@ -108,7 +108,7 @@ def refresh_from_archive(
 
 
 def compare_histories(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The later party history, with ``row_state`` saying whether a row is added, changed or same."""
+    """The later party history, with each row's ``row_state``: added, changed or same."""
     key = [TOTALS_DATE, PARTY]
     values = F.struct(*COMPARED)
     state = (
@@ -136,7 +136,7 @@ def query_archive_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_refresh_after_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the nightly job, carry the downloads through it, and show what they did to the history."""
+    """Run the nightly job, carry the downloads through it, and show how the history changed."""
     outputs, archive = Outputs(spark, scratch_folder(spark)), Archive(spark, scratch_folder(spark))
     register, lookup = Register.load(spark, data_dir), load_lookup(spark, data_dir)
     run_together(

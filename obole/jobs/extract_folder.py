@@ -11,7 +11,13 @@ from obole.jobs.outputs import Outputs
 from obole.plans.geography import district_activity, district_lookup
 from obole.plans.register import Register
 from obole.roster import Roster
-from obole.sources import extract_files
+from obole.sources.extract_files import (
+    EXTRACT_SUFFIX,
+    ExtractFiles,
+    dated_files,
+    read_extracts,
+    read_postal_file,
+)
 
 
 @dataclass(frozen=True)
@@ -21,12 +27,13 @@ class ExtractFolder:
     spark: SparkSession
     folder: str
     roster: Roster
-    suffix: str = extract_files.EXTRACT_SUFFIX
+    suffix: str = EXTRACT_SUFFIX
     multiline: bool = False
 
     def activity(self, postal_file: str) -> DataFrame:
         """Clean and enrich all extracts, and total them by snapshot, party and district."""
-        return district_activity(Register(self._read().rows, self.roster), self._lookup(postal_file))
+        register = Register(self._read().rows, self.roster)
+        return district_activity(register, self._lookup(postal_file))
 
     def latest(self) -> Register:
         """The newest extract that has all the required columns."""
@@ -50,10 +57,10 @@ class ExtractFolder:
         return processed
 
     def _dates(self) -> list[date]:
-        return sorted(extract_files.dated_files(self.spark, self.folder, self.suffix))
+        return sorted(dated_files(self.spark, self.folder, self.suffix))
 
-    def _read(self, dates: Container[date] | None = None) -> extract_files.ExtractFiles:
-        return extract_files.read_extracts(self.spark, self.folder, self.suffix, self.multiline, dates)
+    def _read(self, dates: Container[date] | None = None) -> ExtractFiles:
+        return read_extracts(self.spark, self.folder, self.suffix, self.multiline, dates)
 
     def _lookup(self, postal_file: str) -> DataFrame:
-        return district_lookup(extract_files.read_postal_file(self.spark, postal_file, self.multiline))
+        return district_lookup(read_postal_file(self.spark, postal_file, self.multiline))

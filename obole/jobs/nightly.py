@@ -120,7 +120,7 @@ def rebuild_switch_history(outputs: Outputs) -> None:
 def overview(outputs: Outputs) -> DataFrame:
     """Each row of the stored party history, with what the other stored tables hold for it."""
     key = [TOTALS_DATE, PARTY]
-    districts = outputs.district_history.read().groupBy(key).agg(F.count("*").alias("district_rows"))
+    districts = outputs.district_history.read()
     flows, switchers = (
         table.read().withColumnRenamed(FLOWS_DATE, TOTALS_DATE)
         for table in (outputs.switch_flows, outputs.switch_history)
@@ -128,7 +128,7 @@ def overview(outputs: Outputs) -> DataFrame:
     return (
         outputs.party_history.read()
         .select(*key, YEAR, TOTAL, "donateurs", "nouveaux_donateurs", "diff_hier", "diff_semaine")
-        .join(districts, key, "left")
+        .join(districts.groupBy(key).agg(F.count("*").alias("district_rows")), key, "left")
         .join(flows.groupBy(key).agg(F.count("*").alias("flow_rows")), key, "left")
         .join(switchers, key, "left")
         .fillna(0, ["district_rows", "flow_rows"])
@@ -166,6 +166,7 @@ def query_district_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_switch_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one CSV switch summary per date, and stack them by column name into one history."""
     outputs = Outputs(spark, scratch_folder(spark), Csv)
-    store_dated(outputs.switch_summary, switch_summary(switch_flows(Register.load(spark, data_dir))))
+    flows = switch_flows(Register.load(spark, data_dir))
+    store_dated(outputs.switch_summary, switch_summary(flows))
     rebuild_switch_history(outputs)
     return history.SWITCH_ORDER.number(outputs.switch_history.read())

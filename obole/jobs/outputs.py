@@ -35,7 +35,9 @@ DATED_OUTPUTS = {
 class Outputs:
     """The tables under one output folder. The dated ones are stored in ``file_format``."""
 
-    def __init__(self, spark: SparkSession, folder: str, file_format: type[Parquet | Csv] = Parquet):
+    def __init__(
+        self, spark: SparkSession, folder: str, file_format: type[Parquet | Csv] = Parquet
+    ):
         self.spark = spark
         self.dated = {
             name: PartitionedTable(spark, f"{folder}/{name}", schema, column, file_format)

@@ -67,6 +67,7 @@ def _compare(
         return rows.unpivot([F.col(summary.column).alias(DATE), PARTY], values, "measure", name)
 
     dates = summary.partitions().keys() & detail.partitions().keys()
-    stored, derived = figures(summary.read(dates), "stored"), figures(add_up(detail.read(dates)), "derived")
+    stored = figures(summary.read(dates), "stored")
+    derived = figures(add_up(detail.read(dates)), "derived")
     both = stored.join(derived, [DATE, PARTY, "measure"], "full")
     return both.where(~F.col("stored").eqNullSafe(F.col("derived")))

@@ -45,7 +45,9 @@ def pending_snapshots(raw: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-def resume(register: Register, lookup: DataFrame, listing: DataFrame, outputs: Outputs) -> list[date]:
+def resume(
+    register: Register, lookup: DataFrame, listing: DataFrame, outputs: Outputs
+) -> list[date]:
     """Write all four outputs of each date that ``listing`` shows unfinished, and return the dates.
 
     Dates that an earlier call already finished in ``outputs`` are not written again.

@@ -61,7 +61,7 @@ def query_contribution_defects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_contribution_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the snapshots into a versioned table that tells what the register said on any date."""
+    """Compact the snapshots into versions, which tell what the register said on any date."""
     return store_versions(Register.load(spark, data_dir), scratch_folder(spark))
 
 

@@ -19,7 +19,9 @@ MAX_ITERATIONS = 50
 TOLERANCE = 1e-5
 
 
-def fit(examples: DataFrame, features: Sequence[Column], outcome: Column) -> LogisticRegressionModel:
+def fit(
+    examples: DataFrame, features: Sequence[Column], outcome: Column
+) -> LogisticRegressionModel:
     """Learn the probability of a boolean ``outcome``."""
     cells = examples.groupBy(
         F.array(*[feature.cast("double") for feature in features]).alias("values"),
@@ -43,5 +45,6 @@ def fit(examples: DataFrame, features: Sequence[Column], outcome: Column) -> Log
 
 def probability(model: LogisticRegressionModel, features: Sequence[Column]) -> Column:
     """The model's probability as a plain expression, which scores without building vectors."""
-    terms = (float(weight) * value.cast("double") for weight, value in zip(model.coefficients, features))
+    weights = map(float, model.coefficients)
+    terms = [weight * feature.cast("double") for weight, feature in zip(weights, features)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -72,7 +72,8 @@ def _features() -> list[Column]:
     def if_switching(rates: str) -> Column:
         return F.coalesce(F.when(~stays, F.get(rates, party)), F.lit(0.0))
 
-    return [stays, stays & backed, ~stays & backed, if_switching("routes"), if_switching("leanings")]
+    record = [stays, stays & backed, ~stays & backed]
+    return [*record, if_switching("routes"), if_switching("leanings")]
 
 
 def score_next_party(snapshot: Register, lookup: DataFrame, model_dir: str) -> DataFrame:
@@ -82,8 +83,8 @@ def score_next_party(snapshot: Register, lookup: DataFrame, model_dir: str) -> D
     chosen = F.col(PARTY_NO) == F.col("choice")
     model = logistic.fit(candidates.where(~F.col("is_test")), _features(), chosen)
     model.save(model_dir)
-    scored = candidates.where("is_test").withColumn("score", logistic.probability(model, _features()))
-    return scored.select(
+    scored = candidates.withColumn("score", logistic.probability(model, _features()))
+    return scored.where("is_test").select(
         *DONOR,
         roster.name(),
         roster.name("origin").alias(ORIGIN),

@@ -34,8 +34,8 @@ def district_profiles(snapshot: Register, lookup: DataFrame) -> DataFrame:
 def district_segments(snapshot: Register, lookup: DataFrame, count: int = SEGMENTS) -> DataFrame:
     """Each district's segment, numbered by first district, and its distance from the centre."""
     # The electoral map bounds this table. A fixed layout makes the seeded clustering repeatable.
-    profiles = district_profiles(snapshot, lookup).repartition(1).sortWithinPartitions(DISTRICT_CODE)
-    clustered = _cluster(materialize(profiles), count)
+    profiles = district_profiles(snapshot, lookup).repartition(1)
+    clustered = _cluster(materialize(profiles.sortWithinPartitions(DISTRICT_CODE)), count)
 
     centre = F.array(*[F.avg(F.col("profile")[party]) for party in snapshot.roster.numbers])
     segments = (
@@ -54,9 +54,9 @@ def _cluster(profiles: DataFrame, count: int) -> DataFrame:
     if profiles.select("profile").distinct().count() <= count:
         return profiles.withColumn("cluster", F.col("profile"))
     points = profiles.withColumn("features", array_to_vector("profile"))
+    estimator = KMeans(k=count, tol=0, maxIter=MAX_ITERATIONS, predictionCol="cluster")
     for seed in SEEDS:
-        estimator = KMeans(k=count, seed=seed, tol=0, maxIter=MAX_ITERATIONS, predictionCol="cluster")
-        model = estimator.fit(points)
+        model = estimator.setSeed(seed).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == count:
             return model.transform(points)
     raise RuntimeError(f"found no division of the districts into {count} segments")

@@ -119,7 +119,9 @@ def _usual_rate(closed_totals: DataFrame) -> DataFrame:
     return (
         closed_totals.withColumn("growth", growth)
         .groupBy(PARTY_NO)
-        .agg((expected / DAYS_PER_YEAR).alias("usual_daily_rate"), variance.alias("yearly_variance"))
+        .agg(
+            (expected / DAYS_PER_YEAR).alias("usual_daily_rate"), variance.alias("yearly_variance")
+        )
     )
 
 

@@ -17,11 +17,8 @@ def connected_components(
     ``ends`` name the two different nodes of each edge. Nearly all blocks have a handful of edges
     and are settled within one aggregate. Larger ones are contracted across the cluster.
     """
-    graph = materialize(
-        edges.select(
-            F.col(block).alias("block"), F.greatest(*ends).alias("high"), F.least(*ends).alias("low")
-        )
-    )
+    high, low = F.greatest(*ends).alias("high"), F.least(*ends).alias("low")
+    graph = materialize(edges.select(F.col(block).alias("block"), high, low))
     large = graph.groupBy("block").count().where(F.col("count") > small_block_edges).drop("count")
     if large.isEmpty():
         return _merge_within_rows(graph).withColumnRenamed("block", block)
@@ -80,5 +77,6 @@ def _link_lower_neighbours(graph: DataFrame) -> DataFrame:
 def _is_stars(graph: DataFrame) -> bool:
     """Whether every node with a lower neighbour has no other edge."""
     roles = F.stack(F.lit(2), "high", F.lit(True), "low", F.lit(False)).alias("node", "is_leaf")
-    nodes = graph.select("block", roles).groupBy("block", "node")
-    return nodes.agg((F.bool_or("is_leaf") & (F.count("*") > 1)).alias("inner")).where("inner").isEmpty()
+    is_inner = F.bool_or("is_leaf") & (F.count("*") > 1)
+    nodes = graph.select("block", roles).groupBy("block", "node").agg(is_inner.alias("is_inner"))
+    return nodes.where("is_inner").isEmpty()

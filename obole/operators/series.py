@@ -55,7 +55,7 @@ def with_baselines(
 
 
 def fill_calendar(dated: DataFrame, date: str) -> DataFrame:
-    """Repeat each row of a table with one row per date for every ``calendar_date`` up to the next."""
+    """Given one row per date, repeat each for every ``calendar_date`` before the next one."""
     last_day = F.coalesce(F.date_sub(F.lead(date).over(Window.orderBy(date)), 1), date)
     return (
         dated.withColumn("_last_day", last_day)

@@ -53,7 +53,7 @@ def similar_pairs(
 
 
 def _length_buckets(texts: DataFrame, max_distance: int) -> DataFrame:
-    """``excess`` is how much longer a probe is than the anchors of its bucket; null for an anchor."""
+    """``excess`` is how much longer a probe is than its bucket's anchors; null for an anchor."""
     roles = F.array(F.lit(None), *map(F.lit, range(max_distance + 1)))
     entries = texts.withColumn("excess", F.explode(roles)).withColumn("rest", F.col("text"))
     return entries.withColumn("bucket", F.xxhash64("block", _anchor_length()))

@@ -95,7 +95,9 @@ def leaders(totals: DataFrame) -> DataFrame:
     )
 
 
-def trend_forecast(totals: DataFrame, days_ahead: int = WEEK_DAYS, min_points: int = 3) -> DataFrame:
+def trend_forecast(
+    totals: DataFrame, days_ahead: int = WEEK_DAYS, min_points: int = 3
+) -> DataFrame:
     """The least-squares line of each series in the open year, now and ``days_ahead`` from now.
 
     The sums behind the line are exact, so a constant series gives exactly that constant.

@@ -22,7 +22,7 @@ def streak(years: Column, last: Column) -> Column:
 
 
 def donor_lifecycle(snapshot: Register) -> DataFrame:
-    """Each party's distinct donors per year: new, retained, regained, and lapsed since last year."""
+    """Each party's distinct donors per year: new, retained, regained and newly lapsed."""
     year, years = F.col("given"), F.col("years")
     stage = (
         F.when(year == F.array_min(years), "new")
@@ -91,7 +91,7 @@ def lapsed_donors(snapshot: Register) -> DataFrame:
 
 
 def yearly_switch_flows(snapshot: Register) -> DataFrame:
-    """Stayers and switchers between every two consecutive years, among donors with one row in each."""
+    """Stayers and switchers between consecutive years, among donors with one row in each."""
     by_year = Window.partitionBy(*DONOR).orderBy(YEAR)
     follows = F.lag(YEAR).over(by_year) == F.col(YEAR) - 1
     from_origin = F.sum("n").over(Window.partitionBy(YEAR, ORIGIN))
@@ -113,18 +113,14 @@ def party_share_projection(snapshot: Register, years: int = PROJECTED_YEARS) ->
 
     The rates have one entry per pair of parties, so the chain is stepped within a single row.
     """
-    rates = (
-        yearly_switch_flows(snapshot)
-        .groupBy(ORIGIN, PARTY)
-        .agg(F.sum("n").alias("n"))
-    )
+    flows = yearly_switch_flows(snapshot).groupBy(ORIGIN, PARTY).agg(F.sum("n").alias("n"))
     donors_now = (
         snapshot.gifts_with_open_year.where(F.col(YEAR) == F.col(OPEN_YEAR))
         .groupBy(snapshot.roster.name())
         .agg(F.count("*").alias("n"))
     )
     # Today's donors enter as flows from nowhere, which makes today's shares their rates.
-    counts = rates.unionByName(donors_now, allowMissingColumns=True).agg(
+    counts = flows.unionByName(donors_now, allowMissingColumns=True).agg(
         F.sort_array(F.collect_list(F.struct(ORIGIN, PARTY, "n"))).alias("counts"),
         F.count_if(F.col(ORIGIN).isNull()).alias("parties_now"),
     )
@@ -144,7 +140,8 @@ def party_share_projection(snapshot: Register, years: int = PROJECTED_YEARS) ->
         shares = F.element_at(path, -1)
 
         def next_share(_: Column, place: Column) -> Column:
-            return array_sum(F.zip_with(shares, "rates", lambda held, row: held * F.get(row, place)))
+            inflows = F.zip_with(shares, "rates", lambda held, rates: held * F.get(rates, place))
+            return array_sum(inflows)
 
         return F.concat(path, F.array(F.transform(shares, next_share)))
 

@@ -125,7 +125,8 @@ def _party_agreement(snapshot: Register) -> tuple[float, float]:
         .groupBy(PARTY)
         .agg(F.sum("n").cast("double").alias("n"), F.sum(stayed).alias("stayed"))
     )
-    total, stayers, squares = per_party.agg(F.sum("n"), F.sum("stayed"), F.sum(F.col("n") ** 2)).first()
+    overall = per_party.agg(F.sum("n"), F.sum("stayed"), F.sum(F.col("n") ** 2))
+    total, stayers, squares = overall.first()
     if not total:
         return ASSUMED_LOYALTY, 1 / max(len(snapshot.roster.names), 1)
     loyalty = (stayers + ASSUMED_LOYALTY * ASSUMPTION_WEIGHT) / (total + ASSUMPTION_WEIGHT)
@@ -137,9 +138,8 @@ def _with_confidence(candidates: DataFrame, loyalty: float, chance: float) -> Da
     # Loyalty fades towards chance with every year that passes. The lift is what is left of it.
     memory = (loyalty - chance) / (1 - chance) if loyalty > chance else 0.0
     lift = (1 - chance) * F.pow(F.lit(memory), gap)
-    classed = candidates.withColumn(
-        "class", F.array(F.least("addresses", F.lit(POOLED_ADDRESSES)), F.least(gap, F.lit(POOLED_GAP)))
-    )
+    traits = [F.least("addresses", F.lit(POOLED_ADDRESSES)), F.least(gap, F.lit(POOLED_GAP))]
+    classed = candidates.withColumn("class", F.array(*traits))
     surplus = F.count_if("same_party") - chance * F.count("*")
     real = (surplus + ASSUMED_REAL * ASSUMPTION_WEIGHT) / (F.sum(lift) + ASSUMPTION_WEIGHT)
     shares = classed.groupBy("class").agg(
@@ -151,8 +151,8 @@ def _with_confidence(candidates: DataFrame, loyalty: float, chance: float) -> Da
 
     as_mover = F.col("real") * likelihood(chance + lift)
     as_strangers = (1 - F.col("real")) * likelihood(F.lit(chance))
-    confidence = F.coalesce(F.try_divide(as_mover, as_mover + as_strangers), "real")
-    return classed.join(F.broadcast(shares), "class").withColumn("confidence", F.round(confidence, 4))
+    confidence = F.round(F.coalesce(F.try_divide(as_mover, as_mover + as_strangers), "real"), 4)
+    return classed.join(F.broadcast(shares), "class").withColumn("confidence", confidence)
 
 
 def _with_first_code(links: DataFrame) -> DataFrame:

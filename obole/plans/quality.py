@@ -56,7 +56,8 @@ def snapshot_health(raw: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("n_rows"), F.sum(F.col("count") - 1).alias("n_repeats"))
         .withColumn("rows_before", F.lag("n_rows").over(Window.orderBy(DATE)))
     )
-    filed, rows, before = F.col("calendar_date") == F.col(DATE), F.col("n_rows"), F.col("rows_before")
+    filed = F.col("calendar_date") == F.col(DATE)
+    rows, before = F.col("n_rows"), F.col("rows_before")
     shrunk = rows * 100 < before * SHRUNK_BELOW_PERCENT
     return fill_calendar(nights, DATE).select(
         "calendar_date",

@@ -3,7 +3,8 @@ WITH gifts AS (
     SELECT linked, entite_politique,
            max(annee_financiere) OVER () - annee_financiere AS years_back,
            dense_rank() OVER (ORDER BY linked, code_postal,
-                                       coalesce(if(linked, identity_name, NULL), nom_prenom)) AS donor
+                                       coalesce(if(linked, identity_name, NULL), nom_prenom))
+               AS donor
     FROM latest_gifts LEFT JOIN donor_identity_clusters USING (nom_prenom, code_postal),
          (VALUES (false), (true)) views(linked)
 ), lone AS (

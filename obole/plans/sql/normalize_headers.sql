@@ -15,7 +15,8 @@ WITH RECURSIVE headings AS (
     UNION ALL
     SELECT p.download_id, p.field_no, p.raw_name,
            list_append(taken, list_filter(
-               list_transform(range(1, p.field_no + 1), lambda i: if(i = 1, name, name || '_' || i)),
+               list_transform(range(1, p.field_no + 1),
+                              lambda i: if(i = 1, name, name || '_' || i)),
                lambda candidate: NOT list_contains(taken, candidate))[1])
     FROM named n JOIN plain p ON p.download_id = n.download_id AND p.field_no = n.field_no + 1
 )

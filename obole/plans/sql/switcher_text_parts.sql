@@ -11,7 +11,8 @@ SELECT snapshot_date AS report_date,
               open_year - 1, open_year, snapshot_date) AS heading,
        (SELECT body FROM party_lines WHERE date = snapshot_date) AS body,
        (SELECT body FROM party_lines WHERE is_latest) AS latest_body,
-       format('(un transfuge donne à un parti par année en {0} et {1} et a changé entre {0} et {1})',
+       format('(un transfuge donne à un parti par année en {0} et {1}'
+                  || ' et a changé entre {0} et {1})',
               open_year - 1, open_year) AS footer
 FROM open_years
 WHERE open_year IS NOT NULL

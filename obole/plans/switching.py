@@ -30,9 +30,9 @@ from obole.roster import Roster
 
 
 def switchers(register: Register) -> DataFrame:
-    """Per snapshot, the donors who switched between the year before the open one and the open one."""
+    """Per snapshot, the donors who switched party going into the open year."""
     years_back = F.col(OPEN_YEAR) - F.col(YEAR)
-    name = register.roster.name
+    parties = [register.roster.name("now"), register.roster.name("before").alias(ORIGIN)]
     return (
         register.gifts_with_open_year.where(years_back <= 1)
         .groupBy(DATE, OPEN_YEAR, *DONOR)
@@ -41,7 +41,7 @@ def switchers(register: Register) -> DataFrame:
             only_value(F.when(years_back == 1, F.col(PARTY_NO))).alias("before"),
         )
         .where(F.col("now") != F.col("before"))
-        .select(DATE, *DONOR, F.col(OPEN_YEAR).alias(YEAR), name("now"), name("before").alias(ORIGIN))
+        .select(DATE, *DONOR, F.col(OPEN_YEAR).alias(YEAR), *parties)
     )
 
 
@@ -105,7 +105,8 @@ def switch_matrix(flows: DataFrame, roster: Roster) -> DataFrame:
 def district_net_migration(register: Register, lookup: DataFrame) -> DataFrame:
     """Arrivals, departures and net gain per snapshot, district and party."""
     per_code = switchers(register).groupBy(DATE, POSTAL, PARTY, ORIGIN).count()
-    return margins(with_district(per_code, lookup), [DATE, *DISTRICT], ORIGIN, PARTY, "count").select(
+    edges = with_district(per_code, lookup)
+    return margins(edges, [DATE, *DISTRICT], ORIGIN, PARTY, "count").select(
         DATE,
         *DISTRICT,
         F.col("node").alias(PARTY),

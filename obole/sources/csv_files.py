@@ -59,9 +59,8 @@ def _scan(spark: SparkSession, header: bytes, files: list[str], schema: StructTy
     names = next(csv.reader([header.decode("utf-8-sig")]))
     if missing := [name for name in schema.names if name not in names]:
         raise ValueError(f"{files[0]} lacks the columns {missing}")
-    layout = StructType(
-        [schema[name] if name in schema.names else StructField(name, StringType()) for name in names]
-    )
+    types = {field.name: field.dataType for field in schema}
+    layout = StructType([StructField(name, types.get(name, StringType())) for name in names])
     reader = spark.read.schema(layout).options(**DIALECT, multiLine=True, mode="FAILFAST")
     return reader.csv(files).select(*schema.names)
 

@@ -93,7 +93,9 @@ def read_postal_file(spark: SparkSession, path: str, multiline: bool = False) ->
     return parse_lines(lines, POSTAL_FIELDS).select("line_no", *POSTAL_FIELDS)
 
 
-def _describe(spark: SparkSession, folder: str, names: list[str], fields: Sequence[str]) -> DataFrame:
+def _describe(
+    spark: SparkSession, folder: str, names: list[str], fields: Sequence[str]
+) -> DataFrame:
     """The name, header and layout of each file."""
     first_line = Folder(spark, folder).first_line
     headers = {

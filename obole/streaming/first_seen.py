@@ -17,7 +17,7 @@ SCHEMA = """
 
 
 class FirstSeenDonors:
-    """No donor is ever forgotten, so the register lives in a table and not in the stream's state."""
+    """No donor is ever forgotten, so the register is a stored table and not streaming state."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark

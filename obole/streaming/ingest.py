@@ -30,7 +30,9 @@ class ExtractIngest:
 
     def __init__(self, spark: SparkSession, output_dir: str):
         def by_batch(name: str, schema: str) -> PartitionedTable:
-            return PartitionedTable(spark, f"{output_dir}/{name}", f"{schema}, {BATCH} bigint", BATCH)
+            return PartitionedTable(
+                spark, f"{output_dir}/{name}", f"{schema}, {BATCH} bigint", BATCH
+            )
 
         self.spark = spark
         self.output_dir = output_dir
@@ -39,7 +41,7 @@ class ExtractIngest:
         self._counts = RunningAggregate(spark, f"{output_dir}/counts", COUNTS_SCHEMA, _add_counts)
 
     def start(self, feed: Feed, downloads: DataFrame, roster: Roster) -> StreamingQuery:
-        """Follow a feed of lines. Those of downloads with a bad name, status or header are skipped."""
+        """Follow a feed of lines, skipping downloads with a bad name, status or header."""
         sound = screen_downloads(downloads).where(F.col("fault").isNull())
         layouts = broadcast_if_small(materialize(sound.select(DOWNLOAD, DATE, "layout")))
         return feed.start(
@@ -63,9 +65,8 @@ class ExtractIngest:
             lambda: self.cleaned.replace(clean_contributions(parsed, DOWNLOAD, "line_no", BATCH)),
             lambda: self.malformed.replace(lines.where(~fits_layout())),
         )
-        received = lines.select(
-            DOWNLOAD, DATE, F.lit(1).alias("n_lines"), (~fits_layout()).cast("int").alias("n_malformed")
-        )
+        malformed = (~fits_layout()).cast("int").alias("n_malformed")
+        received = lines.select(DOWNLOAD, DATE, F.lit(1).alias("n_lines"), malformed)
         kept = self.cleaned.read([batch_id]).select(
             DOWNLOAD, DATE, F.lit(1).alias("n_kept"), F.col(AMOUNT).alias("amount")
         )

@@ -23,7 +23,7 @@ WEEKLY_SCHEMA = f"""
 
 
 class WeeklyDistrictTotals:
-    """A snapshot may span batches, so batches add up by date and the weeks are derived from that."""
+    """A snapshot may span batches, so batches add up by date and the weeks follow from that."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
@@ -35,9 +35,10 @@ class WeeklyDistrictTotals:
         """Follow a feed of raw contributions, which may come in any order and any batches."""
 
         def store_batch(gifts: DataFrame, batch_id: int) -> None:
-            per_code = gifts.groupBy(DATE, PARTY_NO, YEAR, POSTAL).agg(F.sum(AMOUNT).alias("amount"))
-            placed = with_district(per_code, lookup)
-            self.daily.add(placed.select(DATE, roster.name(), YEAR, DISTRICT_CODE, "amount"), batch_id)
+            per_code = gifts.groupBy(DATE, PARTY_NO, YEAR, POSTAL)
+            placed = with_district(per_code.agg(F.sum(AMOUNT).alias("amount")), lookup)
+            amounts = placed.select(DATE, roster.name(), YEAR, DISTRICT_CODE, "amount")
+            self.daily.add(amounts, batch_id)
             self.weekly.replace(_by_week(self.daily.read()))
 
         gifts = Register(feed.read(self.spark, "contributions"), roster).gifts

@@ -23,7 +23,7 @@ def run_sql(statement: str, data_dir: str):
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """Names, types and rows must be equal. Row order is ignored, and doubles may differ by noise."""
+    """Names, types and rows must be equal, apart from row order and noise in doubles."""
     expected = run_sql(statement, data_dir)
     types = [str(kind).lower() for kind in expected.types]
     assert result.dtypes == [

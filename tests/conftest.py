@@ -51,7 +51,9 @@ def large_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
-    return made_up.write_tables(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables(seed=1))
+    return made_up.write_tables(
+        tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables(seed=1)
+    )
 
 
 @pytest.fixture(scope="session")

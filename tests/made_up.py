@@ -27,7 +27,10 @@ ROSTER = Roster(
     codes={"Aube": "ABO", "Élan": "EC", "Le cœur": "MCO", "Rivages": "PRO", "Union": "UV"},
     aliases={"Union  (ancien nom)": "Union", "Aube - L’équipe": "Aube", "Vieux nom": "Dissous"},
 )
-HEADER = "Nom, prénom;Code postal;Année financière;Entité politique;Type d'entité politique;Montant total"
+HEADER = (
+    "Nom, prénom;Code postal;Année financière;Entité politique;Type d'entité politique;"
+    "Montant total"
+)
 
 
 class Stopped(Exception):
@@ -65,7 +68,10 @@ def register(spark: SparkSession, gifts: list[tuple]) -> Register:
 
 
 def lookup(spark: SparkSession) -> DataFrame:
-    lines = [(1, "A1A1A1", "001", "Amont", "Bourg", "Nord"), (2, "B2B2B2", "002", "Aval", "Port", "Sud")]
+    lines = [
+        (1, "A1A1A1", "001", "Amont", "Bourg", "Nord"),
+        (2, "B2B2B2", "002", "Aval", "Port", "Sud"),
+    ]
     return district_lookup(frame(spark, "postal_districts", lines))
 
 
@@ -91,7 +97,7 @@ LISTED_CODES = ["A1A1A1", "B2B2B2", "C3C3C3", "D4D4D4", "E5E5E5", "F6F6F6", "G7G
 ODD_YEARS = [*MISSING, " 2023 ", "2020-2021", "2O22", "+202", "2023\n", "\t2023", "٢٠٢٣", "0001"]
 ODD_PARTIES = [*MISSING, "aube", "Elan", "Union (ancien nom)", "Dissous", *ROSTER.aliases]
 ODD_KINDS = [*MISSING, "parti", "Parti ", "Candidat"]
-READABLE_AMOUNTS = ["50", "49,99", "49,995", "0", "-12,345", "+7.5", " 2,50 ", "-0,004", "1234567,5"]
+ODD_AMOUNTS = ["50", "49,99", "49,995", "0", "-12,345", "+7.5", " 2,50 ", "-0,004", "1234567,5"]
 UNREADABLE_AMOUNTS = [*MISSING, "1 234,50", "1e3", "5,", ",5", "5\n", "1,2,3", "1" * 16]
 
 
@@ -124,7 +130,7 @@ def _awkward_contributions(rng: random.Random) -> list[tuple]:
 
     def row(last_year: int) -> tuple:
         year = last_year - rng.choice([0, 0, 1, 1, 2, 3, 5])
-        amount = pick(f"{rng.randrange(400)},{rng.choice(['00', '50', '33'])}", READABLE_AMOUNTS, 0.2)
+        amount = pick(f"{rng.randrange(400)},{rng.choice(['00', '50', '33'])}", ODD_AMOUNTS, 0.2)
         return (
             *pick(rng.choice(donors), [("Anonyme", "Z0Z0Z0")], 0.2),
             pick(str(year), ODD_YEARS, 0.1),
@@ -166,7 +172,8 @@ def encode_line(fields, always_quote: bool = False) -> bytes:
 
     def written(field: str | None) -> str:
         text = (field or "").replace("\n", " ")
-        return '"' + text.replace('"', '""') + '"' if always_quote or set(text) & set(';"') else text
+        quoted = '"' + text.replace('"', '""') + '"'
+        return quoted if always_quote or set(text) & set(';"') else text
 
     return ";".join(map(written, fields)).encode("cp1252", "replace")
 
@@ -174,13 +181,14 @@ def encode_line(fields, always_quote: bool = False) -> bytes:
 def _awkward_downloads(rng: random.Random, contributions: list[tuple]) -> tuple[list, list]:
     usual = HEADER.encode("cp1252")
     reordered = encode_line(["", *reversed(HEADER.upper().split(";")), "Code-Postal", "x"], True)
-    broken = [b"", b"a;b", b'"open;b;c;d;e;f', b'a"b;c;d;e;f;g', b'"a"b;c;d;e;f;g', b";;;;;;", b";;;;;"]
+    broken = [b"", b"a;b", b'"open;b;c;d;e;f', b'a"b;c;d;e;f;g', b'"a"b;c;d;e;f;g', b";;;;;;"]
+    clashing = b"a;A;a_2;a;;_; \x8cuf \xc6\x9f\xdf\x81l\x92O"
 
     def sample() -> list[tuple]:
         return [row[1:] for row in rng.sample(contributions, 150)]
 
     def plain() -> list[bytes]:
-        return [*map(encode_line, sample()), *broken, b'\x81\x9d;"NA";2024;Aube;Parti;""']
+        return [*map(encode_line, sample()), *broken, b";;;;;", b'\x81\x9d;"NA";2024;Aube;Parti;""']
 
     shuffled = [encode_line(["?", *row[::-1], "X", None], rng.random() < 0.5) for row in sample()]
     attempts = [
@@ -189,14 +197,14 @@ def _awkward_downloads(rng: random.Random, contributions: list[tuple]) -> tuple[
         (f"{day(10)}contributions.csv", 2, 299, reordered, shuffled + broken),
         (f"{day(10)}contributions.csv", 3, 300, usual, plain()),
         (f"{day(10)}contributions.csv", 4, 200, usual, []),
-        (f"{day(16)}contributions.csv", 1, 200, usual, broken[:5]),
+        (f"{day(16)}contributions.csv", 1, 200, usual, broken),
         (f"{day(18)}contributions.csv", 9, 200, usual, plain()),
         (f"{day(18)}contributions.csv", 8, 200, usual, plain()),
         (f"{day(19)}contributions.csv", 1, None, usual, plain()),
         (f"{day(19)}contributions.csv", 1, 200, None, plain()),
         (f"{day(19)}contributions.csv", 1, 200, b"", plain()),
         (f"{day(19)}contributions.csv", 1, 200, usual + b';"open', plain()),
-        (f"{day(19)}contributions.csv", 1, 200, b"a;A;a_2;a;;_; \x8cuf \xc6\x9f\xdf\x81l\x92O", broken),
+        (f"{day(19)}contributions.csv", 1, 200, clashing, broken),
         (f"{day(19)}Contributions.csv", 1, 200, usual, broken),
         (f"{day(19)}contributions.csv\n", 1, 200, usual, broken),
         ("2023-02-29contributions.csv", 1, 500, usual, broken),

@@ -34,13 +34,18 @@ def test_from_downloads_to_the_report(run, small_dir, tmp_path):
 
 def test_a_folder_of_extracts_with_the_default_parties(run, tmp_path):
     # The donor and the gifts are made up for the test.
-    gifts = [f"Essai, Jo;H0H0H0;2024;{party};Parti;60" for party in ("Parti québécois", "Québec solidaire")]
+    parties = ("Parti québécois", "Québec solidaire")
+    gifts = [f"Essai, Jo;H0H0H0;2024;{party};Parti;60" for party in parties]
     (tmp_path / f"{day(1)}-dons.csv").write_text("\n".join([HEADER, *gifts]), encoding="cp1252")
     (tmp_path / "codes.txt").write_text("CO_POSTL;CO_CIRC;NM_CIRC\nH0H0H0;001;Amont\n")
 
-    run("refresh-extracts", tmp_path, tmp_path / "codes.txt", tmp_path / "out", "--suffix=-dons.csv")
+    run(
+        "refresh-extracts", tmp_path, tmp_path / "codes.txt", tmp_path / "out", "--suffix=-dons.csv"
+    )
     assert "Parti québécois  60$" in run("daily-report", tmp_path / "out", tmp_path / "report")
-    top = run("multi-party-donors", tmp_path, tmp_path / "multi", "--from-extracts", "--suffix=-dons.csv")
+    top = run(
+        "multi-party-donors", tmp_path, tmp_path / "multi", "--from-extracts", "--suffix=-dons.csv"
+    )
     assert "PQ-QS" in top
 
 

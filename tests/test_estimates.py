@@ -45,7 +45,9 @@ def assert_close(estimate: int, gifts: list) -> None:
 
 def test_distinct_donors_are_within_five_percent(archive, groups):
     rows = estimates.distinct_donor_estimates(archive).collect()
-    assert_same_rows([row[:4] for row in rows], [(*key, len(gifts)) for key, gifts in groups.items()])
+    assert_same_rows(
+        [row[:4] for row in rows], [(*key, len(gifts)) for key, gifts in groups.items()]
+    )
     for row in rows:
         assert_close(row.donors_estimate, groups[row[:3]])
 
@@ -84,12 +86,12 @@ def test_quantiles_are_real_amounts_within_one_point_of_rank(archive, groups):
         if key[2] is not None
     }
     rows = estimates.amount_quantiles(archive).collect()
-    assert_same_rows(
-        [row[:5] for row in rows],
-        [(*key, pct, len(known)) for key, known in amounts.items() if known for pct in estimates.PERCENTS],
-    )
+    expected = [(*key, pct, len(amounts[key])) for key in amounts for pct in estimates.PERCENTS]
+    assert_same_rows([row[:5] for row in rows], [group for group in expected if group[-1]])
     for *key, pct, count, estimate in rows:
-        below, up_to = (search(amounts[tuple(key)], estimate) for search in (bisect_left, bisect_right))
+        below, up_to = (
+            search(amounts[tuple(key)], estimate) for search in (bisect_left, bisect_right)
+        )
         assert below < up_to
         assert 100 * up_to >= (pct - 1) * count and 100 * below <= (pct + 1) * count
     assert max(row.amount_estimate for row in rows) == Decimal("999999999999999.99")

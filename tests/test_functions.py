@@ -32,7 +32,8 @@ def test_amounts(spark, configure, ansi):
         "9" * 15 + ",999": "1" + "0" * 15,
     }
     unreadable = [None, "", "NA", "1 234,50", "1,200,00", "5,", ",5", "1e3", "5\n", "\t5", "9" * 16]
-    expected = {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(unreadable)
+    expected = {text: Decimal(value) for text, value in readable.items()}
+    expected |= dict.fromkeys(unreadable)
     assert apply(spark, parsing.parse_amount, expected) == expected
 
 
@@ -48,8 +49,8 @@ def test_only_empty_text_and_na_are_missing(spark):
 
 
 def test_a_file_name_needs_a_real_date_and_the_exact_suffix(spark):
-    refused = ["2023-02-29x.csv", "2024-2-29x.csv", "2024-02-29x.csv.tmp", "2024-02-29xacsv", "x.csv"]
-    expected = {"2024-02-29x.csv": date(2024, 2, 29)} | dict.fromkeys(refused)
+    refused = ["2023-02-29x.csv", "2024-2-29x.csv", "2024-02-29x.csv.tmp", "2024-02-29xacsv"]
+    expected = {"2024-02-29x.csv": date(2024, 2, 29), "x.csv": None} | dict.fromkeys(refused)
     assert apply(spark, lambda name: parsing.date_in_name(name, "x.csv"), expected) == expected
 
 
@@ -93,7 +94,8 @@ def test_headings_become_ascii_names(spark):
 
 def test_a_repeated_name_takes_the_smallest_free_suffix(spark):
     expected = {"a a_2 a a a_2": ["a", "a_2", "a_3", "a_4", "a_2_2"], "a a": ["a", "a_2"]}
-    assert apply(spark, lambda names: delimited.make_unique(F.split(names, " ")), expected) == expected
+    unique = apply(spark, lambda names: delimited.make_unique(F.split(names, " ")), expected)
+    assert unique == expected
 
 
 def test_division_rounds_exactly_with_halves_to_even(spark):
@@ -106,7 +108,8 @@ def test_division_rounds_exactly_with_halves_to_even(spark):
 def test_dollars(spark):
     expected = {"2.5": "2$", "3.5": "4$", "-0.5": "0$", "-1234.5": "-1 234$", None: None}
     expected["12345678901"] = "12 345 678 901$"
-    assert apply(spark, lambda text: display.dollars(text.cast("decimal(28,2)")), expected) == expected
+    shown = apply(spark, lambda text: display.dollars(text.cast("decimal(28,2)")), expected)
+    assert shown == expected
 
 
 def test_percentages(spark):

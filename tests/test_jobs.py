@@ -20,7 +20,18 @@ from obole.plans.register import Register
 from obole.sources.stored import Manifest
 from obole.sources.tables import read_table
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.made_up import HEADER, ROSTER, Stopped, day, encode_line, frame, gift, lookup, register, stop
+from tests.made_up import (
+    HEADER,
+    ROSTER,
+    Stopped,
+    day,
+    encode_line,
+    frame,
+    gift,
+    lookup,
+    register,
+    stop,
+)
 
 
 def nights(*numbers: int) -> list[tuple]:

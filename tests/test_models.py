@@ -42,15 +42,16 @@ WHERE annee_financiere = 2023 AND snapshot_date = (SELECT max(snapshot_date) FRO
 
 
 def area_under_curve(score: pd.Series, outcome: pd.Series) -> float:
-    positives = outcome.sum()
-    return (score.rank()[outcome].sum() - positives * (positives + 1) / 2) / positives / (~outcome).sum()
+    return (score.rank()[outcome].mean() - (outcome.sum() + 1) / 2) / (~outcome).sum()
 
 
 def with_another_future(snapshot: Register) -> Register:
     """The same past, in other partitions, with other parties and amounts from the test year on."""
     is_future = F.trim("annee_financiere").isin("2023", "2024") & snapshot.is_gift
     replaced = {"entite_politique": snapshot.roster.names[0], "montant_total": "1"}
-    altered = {name: F.when(is_future, value).otherwise(F.col(name)) for name, value in replaced.items()}
+    altered = {
+        name: F.when(is_future, value).otherwise(F.col(name)) for name, value in replaced.items()
+    }
     return Register(snapshot.raw.withColumns(altered).repartition(3), snapshot.roster)
 
 
@@ -76,14 +77,16 @@ def test_return_scores_do_not_see_the_test_year(spark, awkward_dir, tmp_path):
 
 def test_next_party_beats_a_fixed_loyalty_on_the_held_out_year(spark, large_dir, tmp_path):
     snapshot, districts = Register.load(spark, large_dir).latest(), load_lookup(spark, large_dir)
-    chosen = score_next_party(snapshot, districts, str(tmp_path / "model")).where("chosen").toPandas()
+    scores = score_next_party(snapshot, districts, str(tmp_path / "model"))
+    chosen = scores.where("chosen").toPandas()
     baseline = np.where(chosen.entite_politique == chosen.parti_origine, 0.8, 0.05)
     assert len(chosen) > 1000
     assert -np.log(chosen.probability).mean() < -np.log(baseline).mean()
 
 
 def test_next_party_probabilities_add_up_and_do_not_see_the_test_year(spark, awkward_dir, tmp_path):
-    snapshot, districts = Register.load(spark, awkward_dir).latest(), load_lookup(spark, awkward_dir)
+    snapshot = Register.load(spark, awkward_dir).latest()
+    districts = load_lookup(spark, awkward_dir)
     scores = score_next_party(snapshot, districts, str(tmp_path / "a"))
     assert_matches_sql(scores.drop("probability"), PARTY_OUTCOMES, awkward_dir)
     per_donor = scores.toPandas().groupby(["nom_prenom", "code_postal"], dropna=False).probability
@@ -104,7 +107,9 @@ def test_models_without_earlier_years_give_even_odds(spark, tmp_path):
 def test_every_district_is_nearest_to_its_own_segment(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     snapshot, districts = Register.load(spark, data_dir).latest(), load_lookup(spark, data_dir)
-    profiles = {row.co_circ: row.profile for row in district_profiles(snapshot, districts).collect()}
+    profiles = {
+        row.co_circ: row.profile for row in district_profiles(snapshot, districts).collect()
+    }
     rows = sorted(district_segments(snapshot, districts).collect())
     assert [row.co_circ for row in rows] == sorted(profiles)
 
@@ -113,7 +118,9 @@ def test_every_district_is_nearest_to_its_own_segment(spark, request, tables):
         members[row.segment].append(profiles[row.co_circ])
     assert list(members) == [1, 2, 3, 4]
     for row in rows:
-        to_centres = [math.dist(profiles[row.co_circ], np.mean(m, axis=0)) for m in members.values()]
+        to_centres = [
+            math.dist(profiles[row.co_circ], np.mean(m, axis=0)) for m in members.values()
+        ]
         assert row.distance == pytest.approx(to_centres[row.segment - 1]) == min(to_centres)
 
     reshuffled = Register(snapshot.raw.repartition(3), snapshot.roster)
@@ -152,7 +159,8 @@ def test_moves_are_found_among_namesakes(spark):
 def test_a_chain_of_moves_is_one_donor(spark):
     homes = {2020: "Z9Z9Z9", 2021: "b2b 2b2", 2023: "B2B2B2", 2024: "A1A1A1"}
     gifts = [gift("mover", "Aube", year, code=code) for year, code in homes.items()]
-    gifts += [gift("twins", "Aube", year, code=code) for year, code in ((2023, "X"), (2023, "Y"), (2024, "Z"))]
+    namesakes = {"X": 2023, "Y": 2023, "Z": 2024}
+    gifts += [gift("ambiguous", "Aube", year, code=code) for code, year in namesakes.items()]
     gifts += [gift(None, "Aube", year, code=str(year)) for year in (2023, 2024)]
     snapshot = register(spark, gifts)
     assert_same_rows(
@@ -167,7 +175,9 @@ def test_a_chain_of_moves_is_one_donor(spark):
     assert (counts.nouveaux_donateurs, counts.linked_new) == (3, 2)
 
 
-@pytest.mark.parametrize("as_of, worst_error", [(date(2024, 3, 20), 0.15), (date(2024, 10, 1), 0.05)])
+@pytest.mark.parametrize(
+    "as_of, worst_error", [(date(2024, 3, 20), 0.15), (date(2024, 10, 1), 0.05)]
+)
 def test_year_end_intervals_cover_held_out_totals(spark, as_of, worst_error):
     rng, gifts, finals = random.Random(7), [], {}
     for party in map(str, range(60)):
@@ -182,16 +192,23 @@ def test_year_end_intervals_cover_held_out_totals(spark, as_of, worst_error):
                 gifts.append(gift("a", party, 2024, f"{total:.2f}", on=night))
         finals[party] = total
 
-    archive = Register(frame(spark, "contributions", gifts), Roster({party: party for party in finals}))
+    archive = Register(
+        frame(spark, "contributions", gifts), Roster({party: party for party in finals})
+    )
     rows = [(finals[row.entite_politique], row) for row in year_end_forecast(archive).collect()]
-    assert all(row.raised <= row.lower_amount < row.forecast_amount < row.upper_amount for _, row in rows)
+    assert all(
+        row.raised <= row.lower_amount < row.forecast_amount < row.upper_amount for _, row in rows
+    )
     assert np.mean([row.lower_amount <= final <= row.upper_amount for final, row in rows]) >= 0.85
-    assert np.mean([abs(float(row.forecast_amount) / final - 1) for final, row in rows]) < worst_error
+    assert np.mean(
+        [abs(float(row.forecast_amount) / final - 1) for final, row in rows]
+    ) < worst_error
 
 
 def test_a_year_that_has_ended_is_forecast_as_it_stands(spark):
     (row,) = year_end_forecast(register(spark, [gift("a", "Aube", 2023)])).collect()
-    assert (row.days_left, row.lower_amount, row.forecast_amount, row.upper_amount) == (0, 100, 100, 100)
+    assert row.days_left == 0
+    assert row.lower_amount == row.forecast_amount == row.upper_amount == 100
 
 
 def test_a_single_snapshot_is_forecast_from_the_year_so_far(spark):

@@ -34,7 +34,9 @@ def test_null_matches_null_but_not_empty_text(spark, how, expected):
 def test_the_first_row_per_key_keeps_its_nulls(spark):
     rows = [("a", 7, "late"), ("a", 2, None), (None, 9, "late"), (None, 3, "first")]
     listed = frame(spark, "key string, line int, value string", rows).repartition(3)
-    assert_same_rows(first_per_key(listed, ["key"], "line").collect(), [("a", None), (None, "first")])
+    assert_same_rows(
+        first_per_key(listed, ["key"], "line").collect(), [("a", None), (None, "first")]
+    )
 
 
 @pytest.mark.parametrize("hot_key", ["hot", None, "unlisted"])
@@ -105,7 +107,9 @@ def mistyped_texts(seed: int, count: int) -> list[str]:
 
 @pytest.mark.parametrize("max_distance, crowd", [(2, 1000), (2, 4), (1, 2), (3, 12), (0, 2)])
 def test_similar_pairs_equal_brute_force_however_buckets_split(spark, max_distance, crowd):
-    rows = [("rare" if n % 9 == 0 else "hot", n, text) for n, text in enumerate(mistyped_texts(1, 300))]
+    rows = [
+        ("rare" if n % 9 == 0 else "hot", n, text) for n, text in enumerate(mistyped_texts(1, 300))
+    ]
     table = frame(spark, "code string, id int, text string", rows)
     found = similarity.similar_pairs(table, "code", "id", F.col("text"), max_distance, crowd)
     expected = [

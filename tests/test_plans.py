@@ -17,7 +17,7 @@ ANALYSES = [name for name, query in QUERIES.items() if query.__module__.startswi
 
 @pytest.fixture
 def plan(spark, small_dir, capsys, configure):
-    """The plan of a DataFrame or of a named query, with only the broadcasts that the code asks for."""
+    """The plan of a DataFrame or a named query, with only the broadcasts that it asks for."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.maxMetadataStringLength", 5000)
 
@@ -52,7 +52,8 @@ def test_gifts_are_reduced_before_their_first_shuffle(plan, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["party_totals", "district_totals", "switch_summary", "multi_party_amounts", "donor_paths"]
+    "name",
+    ["party_totals", "district_totals", "switch_summary", "multi_party_amounts", "donor_paths"],
 )
 def test_donors_are_shuffled_once(plan, name):
     assert len(re.findall(r"Exchange hashpartitioning\(.*nom_prenom", plan(name))) == 1
@@ -80,7 +81,9 @@ def test_each_task_keeps_only_its_own_first_rows(plan, name):
 
 def test_the_postal_lookup_is_broadcast_only_if_measured_small(spark, plan, small_dir):
     facts, lookup = read_table(spark, small_dir, "contributions"), load_lookup(spark, small_dir)
-    small, large = (plan(lookup_join(facts, lookup, "code_postal", limit)) for limit in (10**6, 100))
+    small, large = (
+        plan(lookup_join(facts, lookup, "code_postal", limit)) for limit in (10**6, 100)
+    )
     assert "SortMergeJoin" not in small
     assert re.search("SortMergeJoin .*_salt", large)
     assert re.search("SortMergeJoin .*code_postal", plan("district_totals"))

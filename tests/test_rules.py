@@ -24,7 +24,9 @@ def switch(name, origin, destination, **details) -> list[tuple]:
 
 
 def test_an_alias_is_replaced_once_and_even_overrides_a_standard_name(spark):
-    roster = Roster({"A": "a", "B": "b", "C": "c"}, {"old": "A", "A": "B", "older": "old", "C": "gone"})
+    roster = Roster(
+        {"A": "a", "B": "b", "C": "c"}, {"old": "A", "A": "B", "older": "old", "C": "gone"}
+    )
     raw = frame(spark, "contributions", [gift(name, name) for name in ("old", "A", "older", "C")])
     cleaned = clean_contributions(Register(raw, roster))
     assert table(cleaned, "nom_prenom", "entite_politique") == [("A", "B"), ("old", "A")]
@@ -57,7 +59,8 @@ def test_the_open_year_is_per_snapshot_and_ignores_untracked_rows(spark):
 
 def test_returning_means_the_same_party_in_any_earlier_year_and_rows_are_counted(spark):
     gifts = [
-        *[gift(None, "Aube", 2019, code="NA"), gift("", "Aube", code=None), gift("NA", "Aube", code="")],
+        gift(None, "Aube", 2019, code="NA"),
+        *[gift("", "Aube", code=None), gift("NA", "Aube", code="")],
         *switch("came over", "Union", "Aube", amount="50"),
         *[gift("moved", "Aube", 2023, code="B2B2B2"), gift("moved", "Aube", amount="0")],
     ]
@@ -115,8 +118,11 @@ def test_one_flow_fills_the_summary_the_matrix_and_the_ranking(spark):
 
 def test_a_gap_nulls_the_strict_changes_but_not_the_as_of_ones(spark):
     nights = (1, 4, 5, 6, 7, 8, 9, 10, 11)
-    totals = party_totals(register(spark, [gift("a", "Aube", amount=f"{n},5", on=n) for n in nights]))
-    strict = {row[0]: row[1:] for row in table(history.party_history(totals), "date_cumulatif", "diff_hier", "diff_semaine")}
+    totals = party_totals(
+        register(spark, [gift("a", "Aube", amount=f"{n},5", on=n) for n in nights])
+    )
+    rows = history.party_history(totals).collect()
+    strict = {row.date_cumulatif: (row.diff_hier, row.diff_semaine) for row in rows}
     assert [strict[day(n)] for n in (4, 8, 11)] == [(None, None), (1, None), (1, 7)]
 
     as_of = {row[0]: row[2:] for row in history.asof_comparison(totals).collect()}
@@ -154,9 +160,12 @@ def test_the_scoreboard_reaches_back_for_totals_and_further_for_flows(spark):
 def test_the_layout_of_the_texts(spark):
     gifts = register(spark, [*switch("a", "Élan", "Union", amount="2,50"), gift("b", "Aube")])
     totals, summary = party_totals(gifts), switching.switch_summary(switching.switch_flows(gifts))
-    reports = frame(spark, "report_date date, annee_financiere int, date date", [(day(1), 2024, day(1))])
+    reports = frame(
+        spark, "report_date date, annee_financiere int, date date", [(day(1), 2024, day(1))]
+    )
     assert digests.amounts_digest(history.asof_comparison(totals)).first().digest == (
-        "Cumulatif 2024-03-04 (différence NA jour/0jours)\n\nAube  100$ (NA / 0)\nUnion  2$ (NA / 0)"
+        "Cumulatif 2024-03-04 (différence NA jour/0jours)\n\n"
+        "Aube  100$ (NA / 0)\nUnion  2$ (NA / 0)"
     )
     assert digests.switchers_digest(reports, summary, ROSTER).first().digest.splitlines()[:4] == [
         "Nombre de transfuges 2023-2024 au 2024-03-04",
@@ -164,7 +173,9 @@ def test_the_layout_of_the_texts(spark):
         "UV    1-  0=  1",
         "EC    0-  1= -1",
     ]
-    short = digests.Wording(donors="{lines}", donors_line="{entite_politique}: {percent}%", max_length=14)
+    short = digests.Wording(
+        donors="{lines}", donors_line="{entite_politique}: {percent}%", max_length=14
+    )
     assert digests.donors_digest(totals, short).first().digest == "Aube: 100%\nUni"
 
 
@@ -186,8 +197,11 @@ def test_the_threshold_selects_donor_years_but_not_their_gifts(spark):
 
 
 def test_a_label_too_long_for_a_string_keeps_its_count(spark):
-    rows = spark.sql("SELECT 2024 AS annee_financiere, array(2L, 0L, 0L, 0L, 3000000000L) AS row_counts")
-    assert MultiPartyYears(rows, ROSTER).top_combinations().first().paires == "ABO-ABO-UV*3000000000"
+    rows = spark.sql(
+        "SELECT 2024 AS annee_financiere, array(2L, 0L, 0L, 0L, 3000000000L) AS row_counts"
+    )
+    (top,) = MultiPartyYears(rows, ROSTER).top_combinations().collect()
+    assert top.paires == "ABO-ABO-UV*3000000000"
 
 
 def test_the_versions_give_back_every_snapshot(spark, awkward_dir):
@@ -195,6 +209,6 @@ def test_the_versions_give_back_every_snapshot(spark, awkward_dir):
     on_each_date = changes.contribution_versions(archive).withColumn(
         "snapshot_date", F.explode(F.lit(archive.dates))
     )
-    expected = changes.states(archive.gifts).withColumn("entite_politique", ROSTER.name()).drop("party_no")
+    expected = changes.states(archive.gifts).select("*", ROSTER.name()).drop("party_no")
     restored = changes.versions_on(on_each_date, F.col("snapshot_date")).select(expected.columns)
     assert_same_rows(restored.collect(), expected.collect())

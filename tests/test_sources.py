@@ -25,7 +25,9 @@ def write(path: Path, *lines: str, end: str = "\r\n") -> str:
 
 
 def test_extracts_are_found_by_name_and_read_by_heading(spark, tmp_path):
-    write(tmp_path / f"{day(1)} dons+.csv", HEADER, '"Cœur; l’""é""";NA;2024;Aube;Parti; 5 €', "a;b")
+    write(
+        tmp_path / f"{day(1)} dons+.csv", HEADER, '"Cœur; l’""é""";NA;2024;Aube;Parti; 5 €', "a;b"
+    )
     reordered = ";".join(["Remarque", *reversed(HEADER.upper().split(";"))])
     write(tmp_path / f"{day(2)} dons+.csv", reordered, 'x;7;Parti;Union;"";A1;Roy', end="\n")
     write(tmp_path / f"{day(3)} dons+.csv", "<!DOCTYPE html>", "a;b;c;d;e;f")
@@ -53,7 +55,9 @@ def test_a_folder_without_extracts_has_no_rows(spark, tmp_path):
 def test_the_first_postal_line_wins_however_the_file_is_split(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", 700)
     lines = [f"P{n % 97};{999 - n:03};Circ {n}" for n in range(900)]
-    postal = read_postal_file(spark, write(tmp_path / "codes.txt", "CO_POSTL;CO_CIRC;NM_CIRC", *lines))
+    postal = read_postal_file(
+        spark, write(tmp_path / "codes.txt", "CO_POSTL;CO_CIRC;NM_CIRC", *lines)
+    )
     assert postal.select("line_no.split").distinct().count() > 10
     assert_same_rows(
         district_lookup(postal).collect(), [(*line.split(";"), None, None) for line in lines[:97]]
@@ -111,7 +115,8 @@ def test_partitions_read_back_and_are_replaced_even_by_nothing(spark, tmp_path,
     table.replace(frame(spark, DATED, [(day(2), "new")]), [day(3)])
     assert_same_rows(table.read().collect(), [*kept, (day(2), "new")])
     assert table.read([day(2), day(3), day(9)]).collect() == [(day(2), "new")]
-    assert [folder[-10:] for folder in superseded(spark, str(tmp_path))] == [str(day(2)), str(day(3))]
+    unused = superseded(spark, str(tmp_path))
+    assert [folder.rpartition("=")[2] for folder in unused] == [str(day(2)), str(day(3))]
 
 
 def test_a_failed_write_leaves_the_earlier_content(spark, tmp_path):

@@ -54,7 +54,8 @@ def test_first_seen_donors(spark, tmp_path, awkward_dir):
 
 
 def test_weekly_totals_count_no_row_twice(spark, tmp_path, awkward_dir):
-    job, districts = WeeklyDistrictTotals(spark, str(tmp_path / "out")), load_lookup(spark, awkward_dir)
+    job = WeeklyDistrictTotals(spark, str(tmp_path / "out"))
+    districts = load_lookup(spark, awkward_dir)
     table = Path(awkward_dir, "contributions.parquet")
     deliver_with_a_failure(table, tmp_path / "in", lambda feed: job.start(feed, ROSTER, districts))
     expected = sql_definition("stream_weekly_district_totals")
