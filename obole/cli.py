@@ -16,7 +16,7 @@ from obole.plans import history, multi_party
 from obole.plans.downloads import Deliveries
 from obole.plans.geography import load_lookup
 from obole.plans.register import Register
-from obole.roster import QUEBEC, Roster
+from obole.roster import QUEBEC
 from obole.session import build_session
 from obole.sources.extract_files import EXTRACT_SUFFIX
 from obole.sources.stored import superseded
@@ -45,7 +45,6 @@ ARGUMENTS = {
     "parties": {"help": "folder of the two party tables (default: the parties of Québec)"},
     "suffix": {"help": "what follows the date in an extract's name (default: %(default)s)"},
     "multiline": {"help": "allow line breaks inside quoted fields", "action": "store_true"},
-    "from_extracts": {"help": "the data folder holds extract files", "action": "store_true"},
     "redo": {"help": "dates to process again", "nargs": "+", "type": date.fromisoformat},
     "dates": {"help": "yyyy-MM-dd or yyyyMMdd (default: the two latest)", "nargs": 2},
     "cutoff_year": {"help": "the first year to keep", "type": int},
@@ -70,21 +69,6 @@ def refresh(spark: SparkSession, data: str, output: str, redo: Sequence[date] =
     nightly.run_nightly(spark, data, output, redo)
 
 
-def refresh_extracts(
-    spark: SparkSession,
-    extracts: str,
-    postal_file: str,
-    output: str,
-    parties: str | None = None,
-    suffix: str = EXTRACT_SUFFIX,
-    multiline: bool = False,
-    redo: Sequence[date] = (),
-) -> None:
-    """Run the nightly job on a folder of extract files."""
-    folder = ExtractFolder(spark, extracts, _roster(spark, parties), suffix, multiline)
-    folder.refresh(postal_file, Outputs(spark, output), redo)
-
-
 def finish(spark: SparkSession, data: str, output: str) -> None:
     """Process the dates that the output_files table shows as unfinished."""
     outputs, listing = Outputs(spark, output), read_table(spark, data, "output_files")
@@ -102,11 +86,27 @@ def file_downloads(
     spark: SparkSession, data: str, archive_dir: str, output: str | None = None
 ) -> None:
     """File the downloads in the archive and, given an output folder, bring that up to date."""
-    stored = archive.Archive(spark, archive_dir)
-    stored.file_downloads(Deliveries.load(spark, data))
+    archive.Archive(spark, archive_dir).file_downloads(Deliveries.load(spark, data))
+    if output:
+        _refresh_from_archive(spark, data, archive_dir, output)
+
+
+def file_extracts(
+    spark: SparkSession,
+    extracts: str,
+    postal_file: str,
+    data: str,
+    output: str | None = None,
+    parties: str | None = None,
+    suffix: str = EXTRACT_SUFFIX,
+    multiline: bool = False,
+    redo: Sequence[date] = (),
+) -> None:
+    """Turn new extract files into input tables and, given an output folder, update that."""
+    roster = read_roster(spark, parties) if parties else QUEBEC
+    ExtractFolder(spark, extracts, postal_file, roster, suffix, multiline).file_in(data, redo)
     if output:
-        roster, lookup = read_roster(spark, data), load_lookup(spark, data)
-        archive.refresh_from_archive(stored, roster, lookup, Outputs(spark, output))
+        _refresh_from_archive(spark, data, data, output)
 
 
 def adopt(spark: SparkSession, published_dir: str, output: str) -> None:
@@ -122,9 +122,9 @@ def verify(spark: SparkSession, output: str) -> None:
         raise SystemExit("the stored outputs disagree")
 
 
-def daily_report(spark: SparkSession, output: str, to: str, parties: str | None = None) -> None:
+def daily_report(spark: SparkSession, data: str, output: str, to: str) -> None:
     """Write the report of the latest date, and print its three texts."""
-    texts = report.daily_report(Outputs(spark, output), _roster(spark, parties), to)
+    texts = report.daily_report(Outputs(spark, output), read_roster(spark, data), to)
     print("\n\n".join(row.digest for row in texts.orderBy("kind").collect()))
 
 
@@ -148,17 +148,11 @@ def multi_party_donors(
     spark: SparkSession,
     data: str,
     output: str,
-    from_extracts: bool = False,
-    parties: str | None = None,
-    suffix: str = EXTRACT_SUFFIX,
     min_amount: int = multi_party.MIN_AMOUNT,
     min_parties: int = multi_party.MIN_PARTIES,
 ) -> None:
     """Analyse the latest snapshot for donors who back several parties in one year."""
-    if from_extracts:
-        register = ExtractFolder(spark, data, _roster(spark, parties), suffix).latest()
-    else:
-        register = Register.load(spark, data)
+    register = Register.load(spark, data)
     _show(studies.analyse_multi_party(register, output, min_amount, min_parties))
 
 
@@ -211,10 +205,10 @@ def unused_folders(spark: SparkSession, output: str) -> None:
 COMMANDS = (
     query,
     refresh,
-    refresh_extracts,
     finish,
     file_snapshots,
     file_downloads,
+    file_extracts,
     adopt,
     verify,
     daily_report,
@@ -228,8 +222,10 @@ COMMANDS = (
 )
 
 
-def _roster(spark: SparkSession, folder: str | None) -> Roster:
-    return read_roster(spark, folder) if folder else QUEBEC
+def _refresh_from_archive(spark: SparkSession, data: str, archive_dir: str, output: str) -> None:
+    stored, outputs = archive.Archive(spark, archive_dir), Outputs(spark, output)
+    roster, lookup = read_roster(spark, data), load_lookup(spark, data)
+    archive.refresh_from_archive(stored, roster, lookup, outputs)
 
 
 def _show(rows: DataFrame) -> None:

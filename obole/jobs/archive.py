@@ -1,6 +1,7 @@
 """The stored archive of raw snapshots: filing downloads in it, and refreshing from it."""
 
 import logging
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from obole.plans.geography import load_lookup
 from obole.plans.register import Register
 from obole.roster import Roster
 from obole.session import run_together, scratch_folder
+from obole.sources.extract_files import ExtractFiles
 from obole.sources.stored import PartitionedTable
 from obole.sources.tables import SCHEMAS, read_table
 
@@ -24,25 +26,40 @@ log = logging.getLogger(__name__)
 
 
 class Archive:
-    """Raw snapshots stored by date, and a quarantine for what could not be filed."""
+    """Raw snapshots stored by date, and a quarantine for what could not be filed.
+
+    The snapshots are the ``contributions`` table of ``folder``, so queries can run on them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         def table(name: str, schema: str, column: str) -> PartitionedTable:
             return PartitionedTable(spark, f"{folder}/{name}", schema, column)
 
         self.spark = spark
-        self.snapshots = table("snapshots", f"{SCHEMAS['contributions']}, {DOWNLOAD} bigint", DATE)
-        self.rejected = table("rejected", f"{SCHEMAS['downloads']}, verdict string", DOWNLOAD)
-        self.unusable = table("unusable", f"{SCHEMAS['download_lines']}, reason string", DOWNLOAD)
+        archived = f"{SCHEMAS['contributions']}, {DOWNLOAD} bigint"
+        self.snapshots = table("contributions", archived, DATE)
+        self.rejected = table(
+            "quarantine/downloads", f"{SCHEMAS['downloads']}, verdict string", DOWNLOAD
+        )
+        self.unusable = table(
+            "quarantine/download_lines", f"{SCHEMAS['download_lines']}, reason string", DOWNLOAD
+        )
+        self.malformed = table("quarantine/file_lines", f"{DATE} date, line_bytes binary", DATE)
 
     def versions(self) -> dict[date, str]:
         """Every filed date, even one without rows, with a text that changes when its rows do."""
         folders = self.snapshots.partitions()
         return {date.fromisoformat(day): folder or "empty" for day, folder in folders.items()}
 
-    def add_snapshots(self, raw: DataFrame) -> None:
-        """File rows that are already parsed, replacing the dates they have."""
-        self.snapshots.replace(raw.withColumn(DOWNLOAD, F.lit(None)))
+    def add_snapshots(self, raw: DataFrame, dates: Iterable[date] = ()) -> None:
+        """File rows that are already parsed, replacing the dates they have and also ``dates``."""
+        self.snapshots.replace(raw.withColumn(DOWNLOAD, F.lit(None)), dates)
+
+    def file_extracts(self, extracts: ExtractFiles) -> None:
+        """File extracts that were read from disk, after setting their malformed lines aside."""
+        if extracts.dates:
+            self.malformed.replace(extracts.malformed_lines, extracts.dates)
+            self.add_snapshots(extracts.rows, extracts.dates)
 
     def file_downloads(self, deliveries: Deliveries) -> list[date]:
         """Let each accepted download replace its date, and return the dates that were replaced.
@@ -77,14 +94,14 @@ class Archive:
 
     def contents(self) -> DataFrame:
         """Per stored date: its download, rows and donors, and whether it replaced another."""
-        replaced = [day for day, receipt in self._receipts().items() if receipt["replaced"]]
+        replacing = [filed[DOWNLOAD] for filed in self._receipts().values() if filed["replaced"]]
         return (
             self.snapshots.read()
             .groupBy(DATE, DOWNLOAD, *[missing_to_null(F.col(name)) for name in DONOR])
             .count()
             .groupBy(DATE, DOWNLOAD)
             .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_donors"))
-            .withColumn("replaced", F.col(DATE).cast("string").isin(replaced))
+            .withColumn("replaced", F.coalesce(F.col(DOWNLOAD).isin(replacing), F.lit(False)))
         )
 
     def _receipts(self) -> dict[str, dict]:

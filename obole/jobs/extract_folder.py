@@ -1,13 +1,15 @@
-"""Working straight from a folder of dated extract files and the postal code file."""
+"""Working from a folder of dated extract files and the postal code file."""
 
 from collections.abc import Container, Iterable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from obole.jobs.nightly import in_steps, process_dates, rebuild_histories
-from obole.jobs.outputs import Outputs
+from obole.jobs.archive import Archive
+from obole.jobs.nightly import in_steps, pending_dates
+from obole.operators.ordering import number_rows
 from obole.plans.geography import district_activity, district_lookup
 from obole.plans.register import Register
 from obole.roster import Roster
@@ -18,49 +20,46 @@ from obole.sources.extract_files import (
     read_extracts,
     read_postal_file,
 )
+from obole.sources.tables import store_roster, store_table
 
 
 @dataclass(frozen=True)
 class ExtractFolder:
-    """Extracts named by their date plus ``suffix``. A job opens only those it needs."""
+    """Extracts named by their date plus ``suffix``, with the postal file and parties to use."""
 
     spark: SparkSession
     folder: str
+    postal_file: str
     roster: Roster
     suffix: str = EXTRACT_SUFFIX
     multiline: bool = False
 
-    def activity(self, postal_file: str) -> DataFrame:
+    def activity(self) -> DataFrame:
         """Clean and enrich all extracts, and total them by snapshot, party and district."""
-        register = Register(self._read().rows, self.roster)
-        return district_activity(register, self._lookup(postal_file))
+        lookup = district_lookup(read_postal_file(self.spark, self.postal_file, self.multiline))
+        return district_activity(Register(self._read().rows, self.roster), lookup)
 
-    def latest(self) -> Register:
-        """The newest extract that has all the required columns."""
-        for day in reversed(self._dates()):
-            if (extract := self._read([day])).dates:
-                return Register(extract.rows, self.roster, known_dates=extract.dates)
-        raise FileNotFoundError(f"{self.folder} has no usable file named <date>{self.suffix}")
+    def file_in(self, data_dir: str, redo: Iterable[date] = ()) -> list[date]:
+        """Keep ``data_dir`` current as a folder of input tables, and return the dates filed.
 
-    def refresh(self, postal_file: str, outputs: Outputs, redo: Iterable[date] = ()) -> list[date]:
-        """The nightly job for the extracts that are not done, and those in ``redo``.
-
-        Returns their dates. A rejected file stays pending until a good one takes its place.
+        Each extract is parsed once, unless its date is in ``redo``. A rejected file stays pending
+        until a good one takes its place.
         """
-        processed = []
-        for dates in in_steps(outputs.pending(self._dates(), redo)):
-            extracts = self._read(dates)
-            register, lookup = Register(extracts.rows, self.roster), self._lookup(postal_file)
-            process_dates(register, lookup, outputs, dict.fromkeys(extracts.dates))
-            processed += extracts.dates
-        rebuild_histories(outputs)
-        return processed
+        store_roster(self.spark, self.roster, data_dir)
+        store_table(self._numbered_postal_lines(), data_dir, "postal_districts")
 
-    def _dates(self) -> list[date]:
-        return sorted(dated_files(self.spark, self.folder, self.suffix))
+        archive, filed = Archive(self.spark, data_dir), []
+        available = dated_files(self.spark, self.folder, self.suffix)
+        for dates in in_steps(pending_dates(available, archive.versions(), redo)):
+            extracts = self._read(dates)
+            archive.file_extracts(extracts)
+            filed += extracts.dates
+        return filed
 
     def _read(self, dates: Container[date] | None = None) -> ExtractFiles:
         return read_extracts(self.spark, self.folder, self.suffix, self.multiline, dates)
 
-    def _lookup(self, postal_file: str) -> DataFrame:
-        return district_lookup(read_postal_file(self.spark, postal_file, self.multiline))
+    def _numbered_postal_lines(self) -> DataFrame:
+        lines = read_postal_file(self.spark, self.postal_file, self.multiline)
+        numbered = number_rows(lines, band=F.col("line_no.split"), order=["line_no"])
+        return numbered.withColumn("line_no", F.col("row_no"))

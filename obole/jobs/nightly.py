@@ -39,13 +39,23 @@ def refresh(
 
     A late snapshot of any age is accepted, and repairs the changes of the dates after it.
     """
-    pending = outputs.pending(register.dates, redo)
+    pending = pending_dates(register.dates, outputs.done(), redo)
     for dates in in_steps(pending):
         process_dates(register, lookup, outputs, dict.fromkeys(dates))
     rebuild_histories(outputs)
     return pending
 
 
+def pending_dates(
+    available: Iterable[date], done: Iterable[date], redo: Iterable[date]
+) -> list[date]:
+    """The available dates that are not done, together with those named in ``redo``."""
+    available, redo = set(available), set(redo)
+    if unknown := redo - available:
+        raise ValueError(f"there is no snapshot for {sorted(map(str, unknown))}")
+    return sorted(available.difference(done) | redo)
+
+
 def in_steps(dates: Sequence[date]) -> Iterator[Sequence[date]]:
     """A backlog about a month at a time, so that a stop loses no more work than that."""
     for start in range(0, len(dates), DATES_PER_STEP):
@@ -63,7 +73,7 @@ def process_dates(
         return
     dates = sorted(sources)
     log.info("processing %d snapshots from %s to %s", len(dates), dates[0], dates[-1])
-    snapshots = register.on(dates)
+    snapshots = register.on(dates).prepared()
     outputs.reopen(dates)
     run_together(
         outputs.spark,

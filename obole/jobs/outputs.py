@@ -61,13 +61,6 @@ class Outputs:
         marks = self._progress.read().get("done", {})
         return {date.fromisoformat(day): source for day, source in marks.items()}
 
-    def pending(self, available: Iterable[date], redo: Iterable[date] = ()) -> list[date]:
-        """The available dates that are not done, together with those named in ``redo``."""
-        available, redo = set(available), set(redo)
-        if unknown := redo - available:
-            raise ValueError(f"there is no snapshot for {sorted(map(str, unknown))}")
-        return sorted((available - self.done().keys()) | redo)
-
     def mark_done(self, sources: Mapping[date, str | None]) -> None:
         self._record(self.done() | dict(sources))
 

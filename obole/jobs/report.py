@@ -89,7 +89,8 @@ def district_movers(outputs: Outputs, *dates: date | str) -> DataFrame:
 
 def query_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the party and switch histories, write the report from them, and return its texts."""
-    outputs, register = Outputs(spark, scratch_folder(spark)), Register.load(spark, data_dir)
+    outputs = Outputs(spark, scratch_folder(spark))
+    register = Register.load(spark, data_dir).prepared()
 
     def store_party_history() -> None:
         nightly.store_dated(outputs.party_totals, party_totals(register))

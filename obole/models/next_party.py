@@ -42,7 +42,7 @@ def transitions(snapshot: Register, lookup: DataFrame) -> DataFrame:
         )
         .dropna(subset=["choice", "origin"])
     )
-    return lookup_join(steps, lookup.select(POSTAL, DISTRICT_CODE), POSTAL)
+    return lookup_join(steps, lookup.select(POSTAL, DISTRICT_CODE), [POSTAL])
 
 
 def _log_rates(past: DataFrame, key: str, roster: Roster, smoothing: int, name: str) -> DataFrame:
@@ -59,7 +59,7 @@ def _candidates(steps: DataFrame, roster: Roster) -> DataFrame:
     routes = _log_rates(switches, "origin", roster, ROUTE_SMOOTHING, "routes")
     leanings = _log_rates(switches, DISTRICT_CODE, roster, DISTRICT_SMOOTHING, "leanings")
     return (
-        lookup_join(steps, leanings, DISTRICT_CODE)
+        lookup_join(steps, leanings, [DISTRICT_CODE])
         .join(F.broadcast(routes), "origin", "left")
         .withColumn(PARTY_NO, F.explode(F.lit(list(roster.numbers)).cast("array<int>")))
     )

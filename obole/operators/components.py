@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obole.operators.joins import broadcast_if_small
+from obole.operators.joins import broadcast_if_small, lookup_join
 from obole.session import materialize
 
 SMALL_BLOCK_EDGES = 256
@@ -49,9 +49,11 @@ def _contract(graph: DataFrame) -> DataFrame:
 
     The steps are those of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC
     2014). Their number grows with the logarithm of a chain's length, and edges never multiply.
+    The centre of a large star is a hot key, which the lookups spread.
     """
     while True:
-        graph = materialize(_link_lower_neighbours(_link_higher_neighbours(graph)))
+        graph = materialize(_link_higher_neighbours(graph))
+        graph = materialize(_link_lower_neighbours(graph))
         if _is_stars(graph):
             break
     nodes = F.explode(F.array("high", "low")).alias("node")
@@ -64,13 +66,13 @@ def _lowest_neighbours(graph: DataFrame) -> DataFrame:
 
 def _link_higher_neighbours(graph: DataFrame) -> DataFrame:
     lowest = _lowest_neighbours(graph).withColumnRenamed("high", "low")
-    moved = graph.join(lowest, ["block", "low"], "left")
+    moved = lookup_join(graph, lowest, ["block", "low"])
     return moved.select("block", "high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _link_lower_neighbours(graph: DataFrame) -> DataFrame:
     node = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    moved = graph.join(_lowest_neighbours(graph), ["block", "high"])
+    moved = lookup_join(graph, _lowest_neighbours(graph), ["block", "high"])
     return moved.select("block", node.alias("high"), F.col("lowest").alias("low")).distinct()
 
 

@@ -45,7 +45,7 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
-    key: str,
+    keys: Sequence[str],
     max_bytes: int = BROADCAST_BYTES,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
@@ -55,26 +55,23 @@ def lookup_join(
     key that has more than ``rows_per_task`` facts spread over as many tasks as it needs.
     """
     if measured_bytes(lookup) <= max_bytes:
-        return join_null_safe(facts, F.broadcast(lookup), [key], "left")
-    return _salted_join(facts, lookup, key, rows_per_task)
+        return join_null_safe(facts, F.broadcast(lookup), keys, "left")
+    return _salted_join(facts, lookup, keys, rows_per_task)
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, key: str, rows_per_task: int) -> DataFrame:
-    hot_keys = broadcast_if_small(
-        materialize(
-            facts.groupBy(key)
-            .agg(F.ceil(F.count("*") / rows_per_task).alias("_ways"))
-            .where(F.col("_ways") > 1)
-        )
-    )
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], rows_per_task: int
+) -> DataFrame:
+    loads = facts.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).alias("_ways"))
+    hot_keys = broadcast_if_small(materialize(loads.where(F.col("_ways") > 1)))
     ways = F.coalesce("_ways", F.lit(1))
     # The partition number spreads rows that are exact copies. Unlike a random number, it gives
     # a task that is run again the same salts as before.
-    salted = join_null_safe(facts, hot_keys, [key], "left").withColumn(
+    salted = join_null_safe(facts, hot_keys, keys, "left").withColumn(
         "_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), ways)
     )
-    copies = join_null_safe(lookup, hot_keys, [key], "left").withColumn(
+    copies = join_null_safe(lookup, hot_keys, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), ways - 1))
     )
-    joined = join_null_safe(salted.drop("_ways"), copies.drop("_ways"), [key, "_salt"], "left")
+    joined = join_null_safe(salted.drop("_ways"), copies.drop("_ways"), [*keys, "_salt"], "left")
     return joined.drop("_salt")

@@ -128,7 +128,7 @@ def query_switchers_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_snapshot_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three texts of every snapshot as one table, for publishing missed nights afterwards."""
-    register = Register.load(spark, data_dir)
+    register = Register.load(spark, data_dir).prepared()
     totals, summary = materialize(party_totals(register)), switch_summary(switch_flows(register))
     reports = _own_flows(totals, TOTALS_DATE, YEAR).distinct()
     return stack_digests(

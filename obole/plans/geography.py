@@ -55,7 +55,7 @@ def with_district(per_code: DataFrame, lookup: DataFrame) -> DataFrame:
 def enriched_contributions(register: Register, lookup: DataFrame) -> DataFrame:
     """Every cleaned gift with its district, which is null if the postal code is not listed."""
     gifts = clean_contributions(register).drop(PARTY_CODE)
-    return lookup_join(gifts, lookup.select(POSTAL, *DISTRICT), POSTAL)
+    return lookup_join(gifts, lookup.select(POSTAL, *DISTRICT), [POSTAL])
 
 
 def _activity_per_code(gifts: DataFrame, *keys: str) -> DataFrame:

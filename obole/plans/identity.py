@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from obole.columns import DONOR, NAME, OPEN_YEAR, PARTY_NO, POSTAL, YEAR
 from obole.functions.parsing import fold_name
 from obole.operators.components import connected_components
+from obole.operators.joins import lookup_join
 from obole.operators.similarity import similar_pairs
 from obole.plans.multi_party import distinct_donors
 from obole.plans.register import Register
@@ -34,14 +35,17 @@ def identity_clusters(snapshot: Register, max_edits: int = MAX_EDITS) -> DataFra
     nodes = donors.select(POSTAL, "folded").distinct()
     links = similar_pairs(nodes, POSTAL, "folded", F.col("folded"), max_edits)
     chains = connected_components(links, POSTAL, ("first", "second"))
-    members = donors.join(
-        chains.withColumnRenamed("node", "folded"), [POSTAL, "folded"], "left"
-    ).withColumn("component", F.coalesce("component", "folded"))
-    identities = members.groupBy(POSTAL, "component").agg(
-        F.min(NAME).alias("identity_name"), F.count("*").alias("n_variants")
+    placed = donors.join(chains.withColumnRenamed("node", "folded"), [POSTAL, "folded"], "left")
+    members = materialize(placed.select(*DONOR, F.coalesce("component", "folded").alias("chain")))
+    shared = (
+        members.groupBy(POSTAL, "chain")
+        .agg(F.min(NAME).alias("smallest"), F.count("*").alias("size"))
+        .where(F.col("size") > 1)
     )
-    return members.join(identities, [POSTAL, "component"]).select(
-        *DONOR, "identity_name", "n_variants"
+    return lookup_join(members, shared, [POSTAL, "chain"]).select(
+        *DONOR,
+        F.coalesce("smallest", NAME).alias("identity_name"),
+        F.coalesce("size", F.lit(1)).alias("n_variants"),
     )
 
 

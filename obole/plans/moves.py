@@ -173,7 +173,7 @@ def with_districts(links: DataFrame, lookup: DataFrame) -> DataFrame:
         districts = lookup.select(
             F.col(POSTAL).alias(f"{side}_code"), F.col(DISTRICT_CODE).alias(f"{side}_district")
         )
-        links = lookup_join(links, districts, f"{side}_code")
+        links = lookup_join(links, districts, [f"{side}_code"])
     return links
 
 

@@ -4,7 +4,7 @@ Every snapshot restates all fiscal years, so nothing is ever added across snapsh
 through one plan, with the snapshot date as part of every key.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -24,14 +24,11 @@ SEARCH_GROWTH = 4
 
 @dataclass(frozen=True, eq=False)
 class Register:
-    """Raw snapshots, batch or streaming, together with the parties to track.
-
-    A caller that knows the dates of ``raw`` can pass them as ``known_dates``, which saves a scan.
-    """
+    """Raw snapshots, batch or streaming, together with the parties to track."""
 
     raw: DataFrame
     roster: Roster
-    known_dates: Sequence[date] | None = None
+    known_open_years: DataFrame | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "Register":
@@ -40,8 +37,6 @@ class Register:
     @cached_property
     def dates(self) -> list[date]:
         """The snapshot dates in order. There is at most one per day."""
-        if self.known_dates is not None:
-            return sorted(self.known_dates)
         return sorted(row[DATE] for row in self.raw.select(DATE).distinct().collect())
 
     def on(self, dates: Iterable[date]) -> "Register":
@@ -51,6 +46,10 @@ class Register:
     def latest(self) -> "Register":
         return self.on(self.dates[-1:])
 
+    def prepared(self) -> "Register":
+        """The same register with its open years computed once, for a job of several plans."""
+        return Register(self.raw, self.roster, materialize(self.open_years))
+
     def newest_result(self, compute: Callable[["Register"], DataFrame]) -> DataFrame:
         """``compute`` over the newest snapshots, going back only as far as needed to get a row."""
         for recent in self._widening_search(1):
@@ -104,6 +103,8 @@ class Register:
     @cached_property
     def open_years(self) -> DataFrame:
         """Each snapshot's ``open_year``: the latest fiscal year of its gifts, not of the clock."""
+        if self.known_open_years is not None:
+            return self.known_open_years
         gift_year = F.when(self.is_gift, parse_year(F.col(YEAR)))
         return self.raw.groupBy(DATE).agg(F.max(gift_year).alias(OPEN_YEAR))
 

@@ -28,7 +28,8 @@ RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
 
 def csv_writer(rows: DataFrame, records_per_file: int = RECORDS_PER_FILE) -> DataFrameWriter:
     """A writer for the dialect. Files are kept short because quoted line breaks bar splitting."""
-    return rows.write.format("csv").options(**DIALECT, maxRecordsPerFile=records_per_file)
+    writer = rows.write.format("csv").options(**DIALECT, maxRecordsPerFile=records_per_file)
+    return writer.option("comment", "\0")  # Otherwise a record that starts with # is quoted.
 
 
 def csv_files_in(spark: SparkSession, folder: str) -> list[str]:

@@ -73,7 +73,7 @@ def read_extracts(
     lines = _read_lines(spark, folder, usable, dated, multiline)
     return ExtractFiles(
         rows=parse_lines(lines, EXTRACT_FIELDS).select(DATE, *EXTRACT_FIELDS),
-        malformed_lines=lines.where(~fits_layout()).select("file_name", "line_bytes"),
+        malformed_lines=lines.where(~fits_layout()).select(DATE, "line_bytes"),
         dates=[day for day, name in listed.items() if name in usable],
         rejected_files=rejected,
     )

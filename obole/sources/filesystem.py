@@ -20,6 +20,9 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._child(name))
+
     def is_file(self, name: str) -> bool:
         return self._system.isFile(self._child(name))
 

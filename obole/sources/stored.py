@@ -46,7 +46,7 @@ class Manifest:
         """The number of files, found by bisection since a stream adds one with every batch."""
 
         def is_free(number: int) -> bool:
-            return not self._folder.is_file(self._name(number))
+            return not self._folder.has(self._name(number))
 
         free = 0
         while not is_free(free):
@@ -58,6 +58,11 @@ class Manifest:
         return f"{number:010d}.json"
 
 
+def _current_folders(manifest: Manifest) -> set[str]:
+    content = manifest.read()
+    return {content.get("folder"), *content.get("partitions", {}).values()} - {None}
+
+
 class Parquet:
     """The working format. Filters on the partition column prune whole folders."""
 
@@ -124,8 +129,7 @@ class StoredTable(_Stored):
 
     def read(self) -> DataFrame:
         """The content as of now, unaffected by later replacements; empty if there is none yet."""
-        name = self.manifest.read().get("folder")
-        return self._read([name] if name else [])
+        return self._read(sorted(_current_folders(self.manifest)))
 
     def current_folder(self) -> str:
         """Where the files of the current content are, for readers outside this library."""
@@ -193,8 +197,7 @@ def superseded(spark: SparkSession, location: str) -> list[str]:
     if MANIFEST_FOLDER not in names:
         return [path for name in names for path in superseded(spark, f"{location}/{name}")]
 
-    content = Manifest(spark, location).read()
-    current = {content.get("folder"), *content.get("partitions", {}).values()}
+    current = _current_folders(Manifest(spark, location))
     unused = []
     for name in names:
         if name.startswith(WRITE_PREFIX) and name not in current:

@@ -1,8 +1,16 @@
-"""The input tables: Parquet files or folders named ``<table>.parquet``, with declared schemas."""
+"""The input tables and their declared schemas.
 
+A table is a Parquet file or folder named ``<table>.parquet``. Once a job has stored one under
+``<table>``, as filing extracts does, that one is read instead.
+"""
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from obole.roster import Roster
+from obole.sources.filesystem import Folder
+from obole.sources.stored import MANIFEST_FOLDER, StoredTable
 
 SCHEMAS = {
     "contributions": """
@@ -23,10 +31,23 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if Folder(spark, f"{data_dir}/{name}").has(MANIFEST_FOLDER):
+        return StoredTable(spark, f"{data_dir}/{name}", SCHEMAS[name]).read()
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def store_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    StoredTable(rows.sparkSession, f"{data_dir}/{name}", SCHEMAS[name]).replace(rows)
+
+
 def read_roster(spark: SparkSession, data_dir: str) -> Roster:
     return Roster.from_tables(
         read_table(spark, data_dir, "parties"), read_table(spark, data_dir, "party_aliases")
     )
+
+
+def store_roster(spark: SparkSession, roster: Roster, data_dir: str) -> None:
+    for name, entries in (("parties", roster.codes), ("party_aliases", roster.aliases)):
+        columns = [pa.array(list(side), pa.string()) for side in (entries, entries.values())]
+        rows = spark.createDataFrame(pa.table(columns, StructType.fromDDL(SCHEMAS[name]).names))
+        store_table(rows.coalesce(1), data_dir, name)

@@ -1,5 +1,7 @@
 """Decoding, parsing and cleaning the lines of downloads as they arrive."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,7 +39,7 @@ class ExtractIngest:
         self.spark = spark
         self.output_dir = output_dir
         self.cleaned = by_batch("cleaned", CLEANED_SCHEMA)
-        self.malformed = by_batch("malformed", SCHEMAS["download_lines"])
+        self.malformed = by_batch("malformed", f"{SCHEMAS['download_lines']}, {DATE} date")
         self._counts = RunningAggregate(spark, f"{output_dir}/counts", COUNTS_SCHEMA, _add_counts)
 
     def start(self, feed: Feed, downloads: DataFrame, roster: Roster) -> StreamingQuery:
@@ -65,12 +67,15 @@ class ExtractIngest:
             lambda: self.cleaned.replace(clean_contributions(parsed, DOWNLOAD, "line_no", BATCH)),
             lambda: self.malformed.replace(lines.where(~fits_layout())),
         )
-        malformed = (~fits_layout()).cast("int").alias("n_malformed")
-        received = lines.select(DOWNLOAD, DATE, F.lit(1).alias("n_lines"), malformed)
-        kept = self.cleaned.read([batch_id]).select(
-            DOWNLOAD, DATE, F.lit(1).alias("n_kept"), F.col(AMOUNT).alias("amount")
-        )
-        self._counts.add(received.unionByName(kept, allowMissingColumns=True), batch_id)
+        tallies = [
+            lines.select(DOWNLOAD, DATE, F.lit(1).alias("n_lines")),
+            self.malformed.read([batch_id]).select(DOWNLOAD, DATE, F.lit(1).alias("n_malformed")),
+            self.cleaned.read([batch_id]).select(
+                DOWNLOAD, DATE, F.lit(1).alias("n_kept"), F.col(AMOUNT).alias("amount")
+            ),
+        ]
+        stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+        self._counts.add(reduce(stack, tallies), batch_id)
 
 
 def _add_counts(counts: DataFrame) -> DataFrame:

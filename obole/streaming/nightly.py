@@ -17,6 +17,7 @@ class NightlyStream:
 
     A large snapshot is many files, and nothing makes them fall into one batch. So a batch only
     says which dates got rows, and those dates are then read whole from the landing folder.
+    Partition that folder by date, so that no other date is opened.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):

@@ -25,7 +25,7 @@ def test_from_downloads_to_the_report(run, small_dir, tmp_path):
     run("file-snapshots", small_dir, archive)
     run("file-downloads", small_dir, archive, "--output", output)
     run("verify", output)
-    texts = run("daily-report", output, tmp_path / "report", "--parties", small_dir)
+    texts = run("daily-report", small_dir, output, tmp_path / "report")
     assert texts.startswith("Cumulatif 2024-03-22")
     assert "2024-03-08" in run("movers", output, "--dates", "20240307", "2024-03-08")
     assert len(run("export", output, tmp_path / "csv").splitlines()) == 3
@@ -39,14 +39,12 @@ def test_a_folder_of_extracts_with_the_default_parties(run, tmp_path):
     (tmp_path / f"{day(1)}-dons.csv").write_text("\n".join([HEADER, *gifts]), encoding="cp1252")
     (tmp_path / "codes.txt").write_text("CO_POSTL;CO_CIRC;NM_CIRC\nH0H0H0;001;Amont\n")
 
-    run(
-        "refresh-extracts", tmp_path, tmp_path / "codes.txt", tmp_path / "out", "--suffix=-dons.csv"
-    )
-    assert "Parti québécois  60$" in run("daily-report", tmp_path / "out", tmp_path / "report")
-    top = run(
-        "multi-party-donors", tmp_path, tmp_path / "multi", "--from-extracts", "--suffix=-dons.csv"
-    )
-    assert "PQ-QS" in top
+    tables, output = tmp_path / "tables", tmp_path / "output"
+    options = ["--output", output, "--suffix=-dons.csv"]
+    run("file-extracts", tmp_path, tmp_path / "codes.txt", tables, *options)
+    assert "Parti québécois  60$" in run("daily-report", tables, output, tmp_path / "report")
+    assert "PQ-QS" in run("multi-party-donors", tables, tmp_path / "multi")
+    assert "Amont" in run("query", "district_leaders", tables)
 
 
 def test_a_query_is_written_to_a_new_folder(spark, run, small_dir, tmp_path):

@@ -15,6 +15,7 @@ from obole.jobs.published import adopt_published, disagreements
 from obole.jobs.resume import output_counts, resume
 from obole.jobs.retention import Timeline
 from obole.plans.downloads import Deliveries
+from obole.plans.geography import load_lookup
 from obole.plans.history import PARTY_ORDER
 from obole.plans.register import Register
 from obole.sources.stored import Manifest
@@ -163,22 +164,27 @@ def test_a_correction_without_rows_empties_the_outputs_of_its_date(spark, tmp_pa
     assert refresh_from_archive(archive, ROSTER, lookup(spark), outputs) == []
 
 
-def test_an_error_page_in_the_extract_folder_stays_pending(spark, tmp_path, outputs):
+def test_extracts_are_filed_once_and_an_error_page_stays_pending(spark, tmp_path):
     def deliver(night: int, header: str) -> None:
-        lines = [header.encode("cp1252"), *(encode_line(row[1:]) for row in nights(night))]
+        lines = [header.encode("cp1252"), *(encode_line(row[1:]) for row in nights(night)), b"cut"]
         (tmp_path / f"{day(night)}contributions.csv").write_bytes(b"\n".join(lines))
 
-    postal_file = tmp_path / "codes.txt"
-    postal_file.write_text("CO_POSTL;CO_CIRC;NM_CIRC\nA1A1A1;001;Amont\n")
-    folder = ExtractFolder(spark, str(tmp_path), ROSTER)
+    postal_file, tables = tmp_path / "codes.txt", str(tmp_path / "tables")
+    postal_file.write_text("CO_POSTL;CO_CIRC;NM_CIRC\nA1A1A1;002;Aval\nA1A1A1;001;Amont\n")
+    folder = ExtractFolder(spark, str(tmp_path), str(postal_file), ROSTER)
     deliver(1, HEADER)
     deliver(2, "<!DOCTYPE html>")
-    assert folder.latest().dates == [day(1)]
-    assert folder.refresh(str(postal_file), outputs) == [day(1)]
-
+    assert folder.file_in(tables) == [day(1)]
     deliver(2, HEADER)
-    assert folder.refresh(str(postal_file), outputs) == [day(2)]
-    assert daily_changes(outputs) == {day(1): None, day(2): 10}
+    assert folder.file_in(tables) == [day(2)]
+    assert folder.file_in(tables, redo=[day(1)]) == [day(1)]
+
+    filed = Register.load(spark, tables)
+    assert filed.roster == ROSTER
+    assert_same_rows(filed.raw.collect(), nights(1, 2))
+    assert load_lookup(spark, tables).first().nm_circ == "Aval"
+    quarantined = Archive(spark, tables).malformed.read()
+    assert_same_rows(quarantined.collect(), [(day(1), b"cut"), (day(2), b"cut")])
 
 
 def test_adopted_files_enter_the_history_and_are_checked(spark, tmp_path, outputs):

@@ -48,7 +48,7 @@ def test_a_large_lookup_spreads_a_hot_key_and_loses_nothing(spark, configure, ho
     facts = frame(spark, "key string", [(key,) for key in keys]).repartition(32)
     lookup = frame(spark, "key string, value int", list(values.items()))
 
-    joined = lookup_join(facts, lookup, "key", max_bytes=100, rows_per_task=100)
+    joined = lookup_join(facts, lookup, ["key"], max_bytes=100, rows_per_task=100)
     rows = joined.withColumn("task", F.spark_partition_id()).collect()
     assert_same_rows([row[:2] for row in rows], [(key, values.get(key)) for key in keys])
     assert max(Counter(row.task for row in rows).values()) < len(keys) / 3

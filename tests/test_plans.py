@@ -82,7 +82,7 @@ def test_each_task_keeps_only_its_own_first_rows(plan, name):
 def test_the_postal_lookup_is_broadcast_only_if_measured_small(spark, plan, small_dir):
     facts, lookup = read_table(spark, small_dir, "contributions"), load_lookup(spark, small_dir)
     small, large = (
-        plan(lookup_join(facts, lookup, "code_postal", limit)) for limit in (10**6, 100)
+        plan(lookup_join(facts, lookup, ["code_postal"], limit)) for limit in (10**6, 100)
     )
     assert "SortMergeJoin" not in small
     assert re.search("SortMergeJoin .*_salt", large)

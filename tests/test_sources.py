@@ -43,7 +43,7 @@ def test_extracts_are_found_by_name_and_read_by_heading(spark, tmp_path):
             (day(2), "Roy", "A1", None, "Union", "Parti", "7"),
         ],
     )
-    assert extracts.malformed_lines.collect() == [(f"{day(1)} dons+.csv", b"a;b")]
+    assert extracts.malformed_lines.collect() == [(day(1), b"a;b")]
     assert extracts.dates == [day(1), day(2)]
     assert extracts.rejected_files == [f"{day(3)} dons+.csv", f"{day(4)} dons+.csv"]
 
