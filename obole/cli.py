@@ -45,6 +45,7 @@ ARGUMENTS = {
     "parties": {"help": "folder of the two party tables (default: the parties of Québec)"},
     "suffix": {"help": "what follows the date in an extract's name (default: %(default)s)"},
     "multiline": {"help": "allow line breaks inside quoted fields", "action": "store_true"},
+    "dated": {"help": "also publish the four outputs of each date", "action": "store_true"},
     "redo": {"help": "dates to process again", "nargs": "+", "type": date.fromisoformat},
     "dates": {"help": "yyyy-MM-dd or yyyyMMdd (default: the two latest)", "nargs": 2},
     "cutoff_year": {"help": "the first year to keep", "type": int},
@@ -128,7 +129,7 @@ def daily_report(spark: SparkSession, data: str, output: str, to: str) -> None:
     print("\n\n".join(row.digest for row in texts.orderBy("kind").collect()))
 
 
-def export(spark: SparkSession, output: str, to: str) -> None:
+def export(spark: SparkSession, output: str, to: str, dated: bool = False) -> None:
     """Publish the three histories as sorted CSV, and print where their files are."""
     outputs = Outputs(spark, output)
     for name, table, order in (
@@ -137,6 +138,8 @@ def export(spark: SparkSession, output: str, to: str) -> None:
         ("switch_history", outputs.switch_history, history.SWITCH_ORDER),
     ):
         print(report.export_history(table, order, f"{to}/{name}"))
+    if dated:
+        report.export_dated(outputs, to)
 
 
 def movers(spark: SparkSession, output: str, dates: Sequence[str] = ()) -> None:

@@ -74,6 +74,12 @@ def export_history(stored: StoredTable, order: history.HistoryOrder, export_dir:
     return export.current_folder()
 
 
+def export_dated(outputs: Outputs, export_dir: str) -> None:
+    """Publish the four dated outputs as one CSV file per date, in place of the last export."""
+    for name, export in Outputs(outputs.spark, export_dir, Csv).dated.items():
+        nightly.store_dated(export, outputs.dated[name].read(), list(outputs.done()))
+
+
 def district_movers(outputs: Outputs, *dates: date | str) -> DataFrame:
     """Compare the stored district totals of two dates, reading no others.
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from obole.functions.display import NULL_TEXT
 from obole.operators.ordering import number_rows
-from obole.sources.filesystem import Folder
+from obole.sources.filesystem import Folder, split_path
 
 DIALECT = {
     "header": True,
@@ -50,7 +50,7 @@ def read_by_name(spark: SparkSession, files: Iterable[str], schema: StructType)
     """
     files_by_header = defaultdict(list)
     for file in files:
-        folder, _, name = file.rpartition("/")
+        folder, name = split_path(file)
         files_by_header[Folder(spark, folder).first_line(name) or b""].append(file)
     scans = [_scan(spark, header, alike, schema) for header, alike in files_by_header.items()]
     return reduce(DataFrame.unionByName, scans) if scans else no_rows(spark, schema)

@@ -18,7 +18,7 @@ from obole.functions.delimited import QUOTE, count_byte
 from obole.functions.parsing import DATE_PATTERN, date_in_name
 from obole.operators.ordering import running_total
 from obole.operators.records import fits_layout, has_fields, parse_lines, with_layout
-from obole.sources.filesystem import Folder
+from obole.sources.filesystem import Folder, split_path
 
 EXTRACT_SUFFIX = "contributions.csv"
 MAX_LINES_PER_RECORD = 100_000
@@ -84,7 +84,7 @@ def read_postal_file(spark: SparkSession, path: str, multiline: bool = False) ->
 
     The code and its district are required; a missing municipality or region is null.
     """
-    folder, _, name = path.rpartition("/")
+    folder, name = split_path(path)
     file = _describe(spark, folder, [name], POSTAL_FIELDS)
     required = POSTAL_FIELDS[:3]
     if file.where(has_fields(required)).isEmpty():

@@ -5,6 +5,12 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
+def split_path(path: str) -> tuple[str, str]:
+    """The folder and the name of a path or URL."""
+    folder, separator, name = path.rstrip("/").rpartition("/")
+    return folder or separator or ".", name
+
+
 class Folder:
     """A folder, which need not exist yet."""
 

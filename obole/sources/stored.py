@@ -30,6 +30,7 @@ class Manifest:
     """
 
     def __init__(self, spark: SparkSession, location: str):
+        self._location = location
         self._folder = Folder(spark, f"{location}/{MANIFEST_FOLDER}")
 
     def read(self) -> dict:
@@ -51,6 +52,9 @@ class Manifest:
         free = 0
         while not is_free(free):
             free = 2 * free + 1
+        if free == 0 and self._folder.names():
+            # Carrying on would take the table for empty, and all its data for unused.
+            raise FileNotFoundError(f"the first manifest file of {self._location} is missing")
         return bisect_left(range(free), True, lo=free // 2, key=is_free)
 
     @staticmethod

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from obole.sources.filesystem import Folder
+from obole.sources.filesystem import Folder, split_path
 from obole.sources.stored import PartitionedTable
 from obole.sources.tables import SCHEMAS
 
@@ -31,9 +31,9 @@ class Feed:
         """The feed as a stream, with the declared schema of the input table ``table``."""
         reader = spark.readStream.schema(SCHEMAS[table])
         reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        parent, _, name = self.location.rstrip("/").rpartition("/")
+        parent, name = split_path(self.location)
         # The file source takes a lone file only when it is given as a pattern.
-        is_file = bool(parent) and Folder(spark, parent).is_file(name)
+        is_file = Folder(spark, parent).is_file(name)
         return reader.parquet(f"{parent}/{{{name}}}" if is_file else self.location)
 
     def start(

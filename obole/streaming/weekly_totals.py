@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from obole.columns import AMOUNT, DATE, DISTRICT_CODE, PARTY, PARTY_NO, POSTAL, YEAR
 from obole.functions.arithmetic import sum_known
-from obole.plans.geography import load_lookup, with_district
+from obole.operators.joins import lookup_join
+from obole.plans.geography import load_lookup
 from obole.plans.register import Register
 from obole.roster import Roster
-from obole.session import scratch_folder
+from obole.session import materialize, scratch_folder
 from obole.sources.stored import StoredTable
 from obole.sources.tables import read_roster
 from obole.streaming.batches import Feed, RunningAggregate
@@ -33,11 +34,13 @@ class WeeklyDistrictTotals:
 
     def start(self, feed: Feed, roster: Roster, lookup: DataFrame) -> StreamingQuery:
         """Follow a feed of raw contributions, which may come in any order and any batches."""
+        districts = materialize(lookup.select(POSTAL, DISTRICT_CODE))
 
         def store_batch(gifts: DataFrame, batch_id: int) -> None:
-            per_code = gifts.groupBy(DATE, PARTY_NO, YEAR, POSTAL)
-            placed = with_district(per_code.agg(F.sum(AMOUNT).alias("amount")), lookup)
-            amounts = placed.select(DATE, roster.name(), YEAR, DISTRICT_CODE, "amount")
+            placed = lookup_join(gifts, districts, [POSTAL])
+            amounts = placed.select(
+                DATE, roster.name(), YEAR, DISTRICT_CODE, F.col(AMOUNT).alias("amount")
+            )
             self.daily.add(amounts, batch_id)
             self.weekly.replace(_by_week(self.daily.read()))
 

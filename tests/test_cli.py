@@ -28,7 +28,8 @@ def test_from_downloads_to_the_report(run, small_dir, tmp_path):
     texts = run("daily-report", small_dir, output, tmp_path / "report")
     assert texts.startswith("Cumulatif 2024-03-22")
     assert "2024-03-08" in run("movers", output, "--dates", "20240307", "2024-03-08")
-    assert len(run("export", output, tmp_path / "csv").splitlines()) == 3
+    assert len(run("export", output, tmp_path / "csv", "--dated").splitlines()) == 3
+    assert len(list(tmp_path.glob("csv/*/*/*=2024-03-22/*.csv"))) == 4
     assert run("unused-folders", archive).strip().endswith("snapshot_date=2024-03-13")
 
 
@@ -50,3 +51,25 @@ def test_a_folder_of_extracts_with_the_default_parties(run, tmp_path):
 def test_a_query_is_written_to_a_new_folder(spark, run, small_dir, tmp_path):
     run("query", "rows_per_year", small_dir, "--to", tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).columns == ["annee_financiere", "n"]
+
+
+def test_the_housekeeping_commands(run, small_dir, tmp_path):
+    assert "transfuges_summary" in run("finish", small_dir, tmp_path / "output")
+    run("merge-ledger", small_dir, tmp_path / "ledger")
+    assert list(tmp_path.glob("ledger/*/*.parquet"))
+    assert "|2022 " in run("purge-posts", tmp_path / "timeline", 2023, "--data", small_dir)
+    assert "|2022 " not in run("purge-posts", tmp_path / "timeline", 2023)
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        ("nightly", "contributions"),
+        ("ingest", "download_lines"),
+        ("first-seen", "contributions"),
+        ("weekly", "contributions"),
+    ],
+)
+def test_a_stream_catches_up_and_stops(run, small_dir, tmp_path, job, table):
+    run("stream", job, f"{small_dir}/{table}.parquet", small_dir, tmp_path)
+    assert list(tmp_path.rglob("*.parquet"))

@@ -145,6 +145,15 @@ def test_the_last_of_many_manifests_counts(spark, tmp_path):
         assert manifest.read() == {"number": number}
 
 
+def test_data_is_not_reported_unused_when_its_manifest_is_damaged(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), DATED)
+    table.replace(frame(spark, DATED, [(day(1), "a")]))
+    first = tmp_path / "_manifest" / "0000000000.json"
+    first.rename(first.with_stem("0000000007"))
+    with pytest.raises(FileNotFoundError, match="first manifest"):
+        superseded(spark, str(tmp_path))
+
+
 def stand_in_session(master: str, **settings: str) -> SimpleNamespace:
     """Enough of a session for choosing a folder; a real one cannot change these settings."""
     chosen = [None]
