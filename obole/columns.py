@@ -17,6 +17,7 @@ AMOUNT = "montant_total"
 PARTY_NO = "party_no"
 PARTY_CODE = "party_code"
 OPEN_YEAR = "open_year"
+AMOUNT_TEXT = "amount_text"
 
 # The postal code file.
 LISTED_POSTAL = "co_postl"

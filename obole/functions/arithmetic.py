@@ -1,5 +1,6 @@
 """Sums, ratios and rounding. Money stays in exact decimals; only ratios are doubles."""
 
+from collections.abc import Iterable
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -33,6 +34,12 @@ def share(part: Column, whole: Column) -> Column:
     return F.try_divide(part.cast("double"), whole.cast("double"))
 
 
+def fractions(category: str, categories: Iterable, weight: str) -> Column:
+    """Aggregate: an array with the share of ``weight`` that falls to each of ``categories``."""
+    parts = [F.when(F.col(category) == value, F.col(weight)).otherwise(0) for value in categories]
+    return F.array(*[share(F.sum(part), F.sum(weight)) for part in parts]).cast("array<double>")
+
+
 def whole_units(amount: Column) -> Column:
     """A decimal rounded to whole units, with halves going to the even neighbour."""
     return F.bround(amount, 0)
@@ -55,3 +62,12 @@ def array_median(values: Column) -> Column:
 def array_sum(values: Column) -> Column:
     """The sum of an array of numbers, as a double."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def times_matrix(vector: Column, matrix: Column) -> Column:
+    """An array of doubles times a square matrix that is given as an array of rows."""
+
+    def entry(_: Column, place: Column) -> Column:
+        return array_sum(F.zip_with(vector, matrix, lambda value, row: value * F.get(row, place)))
+
+    return F.transform(vector, entry)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obole.columns import DISTRICT_CODE, PARTY_NO, POSTAL
-from obole.functions.arithmetic import array_sum
+from obole.functions.arithmetic import array_sum, fractions
 from obole.plans.geography import load_lookup, with_district
 from obole.plans.register import Register
 from obole.session import materialize
@@ -18,16 +18,12 @@ MAX_ITERATIONS = 500
 
 def district_profiles(snapshot: Register, lookup: DataFrame) -> DataFrame:
     """Each district's ``n_rows`` and ``profile``, the parties' fractions of those rows."""
-    rows = F.sum("count")
-    fractions = [
-        F.sum(F.when(F.col(PARTY_NO) == party, F.col("count")).otherwise(0)) / rows
-        for party in snapshot.roster.numbers
-    ]
+    profile = fractions(PARTY_NO, snapshot.roster.numbers, "count")
     return (
         with_district(snapshot.gifts.groupBy(POSTAL, PARTY_NO).count(), lookup)
         .where(F.col(DISTRICT_CODE).isNotNull())
         .groupBy(DISTRICT_CODE)
-        .agg(rows.alias("n_rows"), F.array(*fractions).cast("array<double>").alias("profile"))
+        .agg(F.sum("count").alias("n_rows"), profile.alias("profile"))
     )
 
 

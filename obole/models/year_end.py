@@ -11,11 +11,11 @@ The interval covers the noise of single days, the uncertainty of both rates, and
 
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obole.columns import DATE, OPEN_YEAR, PARTY_NO, YEAR
-from obole.functions.arithmetic import MONEY
+from obole.functions.arithmetic import MONEY, share, sum_known
 from obole.operators.series import change
 from obole.plans.changes import states
 from obole.plans.register import Register
@@ -31,66 +31,70 @@ def year_end_forecast(register: Register, level: float = LEVEL) -> DataFrame:
     Unreadable amounts are skipped. ``daily_pace``, ``usual_daily_rate`` and ``pace_weight`` show
     how a forecast came about; a rate is null if there is nothing to estimate it from.
     """
-    raised, days_left, weight = F.col("raised"), F.col("days_left"), F.col("pace_weight")
-    pace, usual = F.col("daily_pace"), F.col("usual_daily_rate")
+    daily_rate = _blend(F.col("daily_pace"), F.col("usual_daily_rate"))
+    to_come = F.col("days_left") * F.greatest(daily_rate, F.lit(0))
+    margin = NormalDist().inv_cdf((1 + level) / 2) * F.sqrt(_variance_to_come())
 
-    def blend(of_pace, of_usual):
-        return F.coalesce(weight * of_pace + (1 - weight) * of_usual, of_pace, of_usual)
-
-    # A rate whose spread cannot be measured is taken to be as uncertain as it is large.
-    pace_variance = F.coalesce(F.col("daily_variance") / F.col("days_observed"), pace**2)
-    usual_variance = F.coalesce(F.col("yearly_variance") / DAYS_PER_YEAR**2, usual**2)
-    disagreement = F.coalesce(weight * (1 - weight) * (pace - usual) ** 2, F.lit(0))
-    variance = days_left**2 * (blend(pace_variance, usual_variance) + disagreement)
-    variance += days_left * F.coalesce("daily_variance", F.lit(0))
-    margin = NormalDist().inv_cdf((1 + level) / 2) * F.sqrt(variance)
-    to_come = days_left * F.greatest(blend(pace, usual), F.lit(0))
-
-    def total_with(amount):
-        return (raised + F.greatest(amount, F.lit(0)).cast(MONEY)).cast(MONEY)
+    def total_with(amount: Column) -> Column:
+        return (F.col("raised") + F.greatest(amount, F.lit(0)).cast(MONEY)).cast(MONEY)
 
     return _evidence(register).select(
         register.roster.name(),
         F.col(OPEN_YEAR).alias(YEAR),
         "as_of",
-        days_left,
-        raised,
+        "days_left",
+        "raised",
         total_with(to_come).alias("forecast_amount"),
         total_with(to_come - margin).alias("lower_amount"),
         total_with(to_come + margin).alias("upper_amount"),
         F.lit(level).alias("level"),
-        pace,
-        usual,
-        weight,
+        "daily_pace",
+        "usual_daily_rate",
+        "pace_weight",
+    )
+
+
+def _blend(of_pace: Column, of_usual: Column) -> Column:
+    weight = F.col("pace_weight")
+    return F.coalesce(weight * of_pace + (1 - weight) * of_usual, of_pace, of_usual)
+
+
+def _variance_to_come() -> Column:
+    pace, usual, weight = F.col("daily_pace"), F.col("usual_daily_rate"), F.col("pace_weight")
+    # A rate whose spread cannot be measured is taken to be as uncertain as it is large.
+    uncertainty = _blend(
+        F.coalesce(F.col("daily_variance") / F.col("days_observed"), pace**2),
+        F.coalesce(F.col("yearly_variance") / DAYS_PER_YEAR**2, usual**2),
     )
+    disagreement = F.coalesce(weight * (1 - weight) * (pace - usual) ** 2, F.lit(0))
+    noise, days = F.coalesce("daily_variance", F.lit(0)), F.col("days_left")
+    return days**2 * (uncertainty + disagreement) + days * noise
 
 
 def _evidence(register: Register) -> DataFrame:
-    """Per party, what this year's snapshots and the closed years say about the daily rate."""
-    totals = materialize(states(register.gifts_with_year, [PARTY_NO, YEAR]))
+    """Per party, what it has raised, the two rates, and the weight of the pace."""
+    totals = materialize(states(register.gifts, [PARTY_NO, YEAR]).dropna())
     latest = totals.agg(F.max(F.struct(DATE, YEAR))).scalar()
     totals = totals.withColumns({"as_of": latest[DATE], OPEN_YEAR: latest[YEAR]})
     is_open, current = F.col(YEAR) == F.col(OPEN_YEAR), totals.where(F.col(DATE) == F.col("as_of"))
 
     year_end = F.make_date(OPEN_YEAR, F.lit(12), F.lit(31))
     days_left = F.least(F.greatest(F.datediff(year_end, "as_of"), F.lit(0)), F.dayofyear(year_end))
-    raised = F.sum(F.when(is_open, F.col("amount")).otherwise(0)).cast(MONEY)
+    observed = F.col("days_observed") / (F.col("days_observed") + days_left)
     # With neither a second snapshot nor a closed year, the year so far is the only evidence.
-    so_far = F.col("raised") / F.greatest(F.dayofyear(year_end) - days_left, F.lit(1))
     no_history = F.col("usual_daily_rate").isNull()
-    observed = F.col("days_observed") / (F.col("days_observed") + days_left)
+    so_far = share(F.col("raised"), F.greatest(F.dayofyear(year_end) - days_left, F.lit(1)))
+    weighed = {
+        "days_left": days_left,
+        "daily_pace": F.coalesce("daily_pace", F.when(no_history, so_far)),
+        "pace_weight": F.when(no_history, 1.0).otherwise(F.coalesce(observed, F.lit(0.0))),
+    }
     return (
         current.groupBy(PARTY_NO, OPEN_YEAR, "as_of")
-        .agg(raised.alias("raised"))
+        .agg(sum_known(F.when(is_open, F.col("amount"))).alias("raised"))
         .join(_pace(totals.where(is_open)), PARTY_NO, "left")
         .join(_usual_rate(current.where(~is_open)), PARTY_NO, "left")
-        .withColumns(
-            {
-                "days_left": days_left,
-                "daily_pace": F.coalesce("daily_pace", F.when(no_history, so_far.cast("double"))),
-                "pace_weight": F.when(no_history, 1.0).otherwise(F.coalesce(observed, F.lit(0.0))),
-            }
-        )
+        .withColumns(weighed)
     )
 
 

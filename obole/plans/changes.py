@@ -102,17 +102,16 @@ def _entry_events(register: Register) -> DataFrame:
     before, now = ["rows_before", "amount_before"], ["n_rows", "amount"]
     differs = ~F.struct(*before).eqNullSafe(F.struct(*now))
     absent = [F.lit(None), F.lit(None)]
-    events = F.stack(
-        F.lit(2),
-        *[differs, DATE, "previous_date", *before, *now],
-        *["vanishes", "next_date", DATE, *now, *absent],
-    )
+    # A state can give two events: it begins on its own date, and vanishes on the next.
+    columns = ["happens", DATE, "previous_date", *OLD_AND_NEW]
+    beginning = [differs, DATE, "previous_date", *before, *now]
+    vanishing = ["vanishes", "next_date", DATE, *now, *absent]
     return (
         states(register.gifts)
         .join(F.broadcast(register.calendar), DATE)
         .withColumns(neighbours)
         .where(differs | F.col("vanishes"))
-        .select(*ENTRY, events.alias("happens", DATE, "previous_date", *OLD_AND_NEW))
+        .select(*ENTRY, F.stack(F.lit(2), *beginning, *vanishing).alias(*columns))
         .where("happens")
     )
 

@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obole.columns import AMOUNT, DONOR, OPEN_YEAR, ORIGIN, PARTY, PARTY_NO, YEAR
-from obole.functions.arithmetic import array_sum, only_value, share, sum_known
+from obole.functions.arithmetic import fractions, only_value, share, sum_known, times_matrix
 from obole.plans.register import Register
 
 STAGES = ("new", "retained", "regained", "lapsed")
 PROJECTED_YEARS = 20
 
 
-def streak(years: Column, last: Column) -> Column:
+def _streak(years: Column, last: Column) -> Column:
     """How many consecutive years, ending with ``last``, an array of distinct years holds."""
     newest_first = F.sort_array(F.filter(years, lambda year: year <= last), asc=False)
     return F.size(F.filter(newest_first, lambda year, place: year == last - place))
@@ -84,7 +84,7 @@ def lapsed_donors(snapshot: Register) -> DataFrame:
             snapshot.roster.name(),
             "last_amount",
             F.size("years").alias("years_given"),
-            streak(F.col("years"), last_year).alias("streak_years"),
+            _streak(F.col("years"), last_year).alias("streak_years"),
             "gives_elsewhere",
         )
     )
@@ -109,50 +109,45 @@ def yearly_switch_flows(snapshot: Register) -> DataFrame:
 
 
 def party_share_projection(snapshot: Register, years: int = PROJECTED_YEARS) -> DataFrame:
-    """The parties' shares of donors in the coming years, if the past switching rates hold.
+    """The parties' shares of donors in the coming years, if the past switching rates hold."""
 
-    The rates have one entry per pair of parties, so the chain is stepped within a single row.
+    def add_a_year(path: Column, _: Column) -> Column:
+        return F.array_append(path, times_matrix(F.element_at(path, -1), F.col("rates")))
+
+    path = F.aggregate(F.array_repeat(F.lit(0), years), F.array("today"), add_a_year)
+    return (
+        _shares_and_rates(snapshot)
+        .select(F.posexplode(path).alias("years_ahead", "shares"))
+        .select("years_ahead", F.posexplode("shares").alias(PARTY_NO, "donor_share"))
+        .select(snapshot.roster.name(), "years_ahead", "donor_share")
+    )
+
+
+def _shares_and_rates(snapshot: Register) -> DataFrame:
+    """One row: the parties' shares ``today``, and the matrix of yearly ``rates`` between them.
+
+    A party that has never been an origin keeps its donors.
     """
-    flows = yearly_switch_flows(snapshot).groupBy(ORIGIN, PARTY).agg(F.sum("n").alias("n"))
+    parties = snapshot.roster.names
     donors_now = (
         snapshot.gifts_with_open_year.where(F.col(YEAR) == F.col(OPEN_YEAR))
         .groupBy(snapshot.roster.name())
         .agg(F.count("*").alias("n"))
     )
-    # Today's donors enter as flows from nowhere, which makes today's shares their rates.
-    counts = flows.unionByName(donors_now, allowMissingColumns=True).agg(
-        F.sort_array(F.collect_list(F.struct(ORIGIN, PARTY, "n"))).alias("counts"),
-        F.count_if(F.col(ORIGIN).isNull()).alias("parties_now"),
-    )
-    parties = F.lit(snapshot.roster.names).cast("array<string>")
-
-    def rates_from(origin: Column) -> Column:
-        leaving = F.filter("counts", lambda flow: flow[ORIGIN].eqNullSafe(origin))
-
-        def rate_to(party: Column) -> Column:
-            arriving = F.filter(leaving, lambda flow: flow[PARTY] == party)
-            observed = share(array_sum(arriving["n"]), array_sum(leaving["n"]))
-            return F.coalesce(observed, (origin == party).cast("double"))
-
-        return F.transform(parties, rate_to)
-
-    def step(path: Column, _: Column) -> Column:
-        shares = F.element_at(path, -1)
-
-        def next_share(_: Column, place: Column) -> Column:
-            inflows = F.zip_with(shares, "rates", lambda held, rates: held * F.get(rates, place))
-            return array_sum(inflows)
-
-        return F.concat(path, F.array(F.transform(shares, next_share)))
-
-    today = rates_from(F.lit(None))
-    path = F.aggregate(F.array_repeat(F.lit(0), years), F.array(today), step)
-    return (
-        counts.where(F.col("parties_now") > 0)
-        .withColumn("rates", F.transform(parties, rates_from))
-        .select(F.posexplode(path).alias("years_ahead", "shares"))
-        .select("years_ahead", F.posexplode("shares").alias(PARTY_NO, "donor_share"))
-        .select(snapshot.roster.name(), "years_ahead", "donor_share")
+    # Today's donors enter as flows without an origin, whose rates are then today's shares.
+    flows = yearly_switch_flows(snapshot).unionByName(donors_now, allowMissingColumns=True)
+    per_origin = flows.groupBy(ORIGIN).agg(fractions(PARTY, parties, "n").alias("rates"))
+
+    def rates_from(origin: str | None) -> Column:
+        return F.max(F.when(F.col(ORIGIN).eqNullSafe(origin), F.col("rates")))
+
+    matrix = [
+        F.coalesce(rates_from(origin), F.lit([float(party == origin) for party in parties]))
+        for origin in parties
+    ]
+    return per_origin.agg(
+        rates_from(None).alias("today"),
+        F.array(*matrix).cast("array<array<double>>").alias("rates"),
     )
 
 

@@ -12,7 +12,18 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from obole.columns import AMOUNT, DATE, ENTITY_TYPE, NAME, OPEN_YEAR, PARTY, PARTY_NO, POSTAL, YEAR
+from obole.columns import (
+    AMOUNT,
+    AMOUNT_TEXT,
+    DATE,
+    ENTITY_TYPE,
+    NAME,
+    OPEN_YEAR,
+    PARTY,
+    PARTY_NO,
+    POSTAL,
+    YEAR,
+)
 from obole.functions.parsing import missing_to_null, parse_amount, parse_year
 from obole.roster import Roster
 from obole.session import materialize
@@ -32,6 +43,7 @@ class Register:
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "Register":
+        """The contributions and parties in a folder of input tables."""
         return cls(read_table(spark, data_dir, "contributions"), read_roster(spark, data_dir))
 
     @cached_property
@@ -44,6 +56,7 @@ class Register:
         return Register(self.raw.where(F.col(DATE).isin(list(dates))), self.roster)
 
     def latest(self) -> "Register":
+        """Only the newest snapshot, as expected wherever an argument is named ``snapshot``."""
         return self.on(self.dates[-1:])
 
     def prepared(self) -> "Register":
@@ -91,6 +104,7 @@ class Register:
             POSTAL: missing_to_null(F.col(POSTAL)),
             YEAR: parse_year(F.col(YEAR)),
             AMOUNT: parse_amount(F.col(AMOUNT)),
+            AMOUNT_TEXT: F.col(AMOUNT),
             PARTY_NO: self.roster.number_of_spelling(PARTY),
         }
         return self.raw.where(self.is_gift).withColumns(typed).drop(PARTY, ENTITY_TYPE)

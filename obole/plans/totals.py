@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from obole.columns import (
     AMOUNT,
+    AMOUNT_TEXT,
     DATE,
     DISTRICT,
     DONOR,
@@ -21,6 +22,7 @@ from obole.columns import (
     YEAR,
 )
 from obole.functions.arithmetic import MONEY, share, sum_known, sum_strict
+from obole.functions.parsing import parse_amount
 from obole.plans.geography import load_lookup, with_district
 from obole.plans.register import Register
 
@@ -62,11 +64,13 @@ def _donor_totals(register: Register, skip_unreadable: bool) -> DataFrame:
     One aggregate sees a donor's open and earlier years together. There is no self-join, and a
     donor with very many rows is reduced before the shuffle.
     """
-    amount, is_open = F.col(AMOUNT), F.col(YEAR) == F.col(OPEN_YEAR)
-    total = sum_known(F.when(is_open, amount)) if skip_unreadable else sum_strict(amount, is_open)
-    returning = F.col("first_year") < F.col(OPEN_YEAR)
+    is_open, returning = F.col(YEAR) == F.col(OPEN_YEAR), F.col("first_year") < F.col(OPEN_YEAR)
+    # Most rows are of earlier years, whose amounts need not be parsed.
+    open_amount = F.when(is_open, parse_amount(F.col(AMOUNT_TEXT)))
+    total = sum_known(AMOUNT) if skip_unreadable else sum_strict(F.col(AMOUNT), is_open)
     return (
-        register.gifts_with_open_year.groupBy(DATE, OPEN_YEAR, PARTY_NO, *DONOR)
+        register.gifts_with_open_year.withColumn(AMOUNT, open_amount)
+        .groupBy(DATE, OPEN_YEAR, PARTY_NO, *DONOR)
         .agg(
             total.alias(TOTAL),
             F.count_if(is_open).alias("donateurs"),
