@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obole.functions import delimited
+from obole.functions.evaluation import computed_once
 from obole.functions.parsing import missing_to_null
 
 
@@ -19,7 +20,7 @@ def with_layout(files: DataFrame, fields: Sequence[str]) -> DataFrame:
     positions = [F.array_position(names, field).cast("int").alias(field) for field in fields]
     normalized = F.transform(delimited.headings(F.col("header_line")), delimited.snake_case)
     return (
-        files.withColumn("_names", _computed_once(normalized))
+        files.withColumn("_names", computed_once(normalized))
         .withColumn("layout", F.struct(F.array_size(names).alias("width"), *positions))
         .drop("_names")
     )
@@ -45,13 +46,8 @@ def parse_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     }
     return (
         lines.withColumn("_text", delimited.decode_windows_1252(F.col("line_bytes")))
-        .withColumn("_values", _computed_once(delimited.split_fields(F.col("_text"))))
+        .withColumn("_values", computed_once(delimited.split_fields(F.col("_text"))))
         .where(F.array_size("_values") == F.col("layout.width"))
         .withColumns(values)
         .drop("line_bytes", "layout", "_text", "_values")
     )
-
-
-def _computed_once(value: Column) -> Column:
-    """Keep the optimizer from copying a costly expression into each later filter on it."""
-    return F.explode(F.array(value))

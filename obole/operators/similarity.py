@@ -16,9 +16,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obole.functions.evaluation import computed_once
 from obole.session import materialize
 
+# How many texts one text may be compared with in a bucket. Comparing long ones costs far more.
 CROWD = 64
+LONG_TEXT = 100
+LONG_TEXT_CROWD = 8
+
 MAX_BROADCAST_BUCKETS = 1_000_000
 
 
@@ -65,10 +70,9 @@ def _anchor_length() -> Column:
 
 def _crowded_buckets(entries: DataFrame, max_distance: int, crowd: int) -> DataFrame:
     """Once the rests are no longer than the edits allowed, a bucket is left to be compared."""
-    probes = F.count("excess")
-    is_crowded = (F.least(probes, F.count("*") - probes) > crowd) & (
-        F.max(_anchor_length()) > max_distance
-    )
+    probes, width = F.count("excess"), F.max(_anchor_length())
+    allowed = F.when(width > LONG_TEXT, min(crowd, LONG_TEXT_CROWD)).otherwise(crowd)
+    is_crowded = (F.least(probes, F.count("*") - probes) > allowed) & (width > max_distance)
     buckets = entries.groupBy("bucket").agg(is_crowded.alias("is_crowded"))
     return buckets.where("is_crowded").select("bucket")
 
@@ -126,20 +130,26 @@ def _split_buckets(entries: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _compare(entries: DataFrame, max_distance: int) -> DataFrame:
-    anchors = entries.where(F.col("excess").isNull()).select(
-        "bucket", "block", F.col("label").alias("anchor"), F.col("text").alias("anchor_text")
-    )
+    renamed = {name: f"anchor_{name}" for name in ("label", "text", "rest")}
+    anchors = entries.where(F.col("excess").isNull()).drop("excess").withColumnsRenamed(renamed)
+
+    def distance(name: str) -> Column:
+        """Negative beyond ``max_distance``."""
+        return F.levenshtein(f"anchor_{name}", name, max_distance)
+
     # Texts of one length meet in both roles; one of the two meetings is enough.
-    once = (F.col("excess") > 0) | (F.col("anchor") < F.col("label"))
+    once = (F.col("excess") > 0) | (F.col("anchor_label") < F.col("label"))
+    # After a split the rests are the quicker test, and rule out most pairs.
+    promising = (F.col("rest") == F.col("text")) | (distance("rest") >= 0)
     return (
         entries.where(F.col("excess").isNotNull())
-        .join(anchors, ["bucket", "block"])
-        .where(once)
+        .join(anchors.hint("merge"), ["bucket", "block"])  # Size estimates miss the fan-out.
+        .where(once & promising)
         .select(
             "block",
-            F.least("anchor", "label").alias("first"),
-            F.greatest("anchor", "label").alias("second"),
-            F.levenshtein("anchor_text", "text", max_distance).alias("distance"),
+            F.least("anchor_label", "label").alias("first"),
+            F.greatest("anchor_label", "label").alias("second"),
+            computed_once(distance("text")).alias("distance"),
         )
         .where(F.col("distance") >= 0)
     )

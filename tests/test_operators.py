@@ -130,6 +130,25 @@ def test_a_crowded_block_is_not_compared_in_all_pairs(spark, monkeypatch):
     assert compared < 20 * len(texts)
 
 
+def test_long_texts_are_compared_whole(spark):
+    rng = random.Random(4)
+    middle = "".join(rng.choices("cdefgh ", k=150))
+    ends = sorted(
+        {("".join(rng.choices("ab", k=3)), "".join(rng.choices("xy", k=3))) for _ in range(40)}
+    )
+    rows = [
+        ("hot", n, f"{'début ' * 300}{head}{middle}{tail}") for n, (head, tail) in enumerate(ends)
+    ]
+    table = frame(spark, "code string, id int, text string", rows)
+    expected = [
+        ("hot", a, b, distance)
+        for a, b in combinations(range(len(ends)), 2)
+        if (distance := sum(map(edit_distance, ends[a], ends[b]))) <= 2
+    ]
+    found = similarity.similar_pairs(table, "code", "id", F.col("text"), 2)
+    assert_same_rows(found.collect(), expected)
+
+
 @pytest.mark.parametrize("small_block_edges", [0, 50, 1000])
 def test_components_equal_brute_force_on_either_path(spark, small_block_edges):
     rng = random.Random(3)

@@ -1,6 +1,7 @@
 """The physical plans have the shape that large inputs need."""
 
 import re
+from collections.abc import Iterator
 
 import pytest
 
@@ -32,25 +33,26 @@ def scans_of_contributions(plan: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and "snapshot_date" in line]
 
 
-@pytest.mark.parametrize("name", ANALYSES)
-def test_no_python_and_no_join_without_keys(plan, name):
-    assert not re.search("Python|Pandas|InArrow|CartesianProduct|NestedLoopJoin", plan(name))
-
-
-@pytest.mark.parametrize("name", ANALYSES)
-def test_gifts_are_reduced_before_their_first_shuffle(plan, name):
-    """Nothing then sends all rows of a hot donor, postal code or party to one task."""
+def paths_to_contributions(plan: str) -> Iterator[str]:
+    """For each scan of the contributions, the operators from the top of the plan down to it."""
     ancestors = {}
-    for line in plan(name).splitlines():
+    for line in plan.splitlines():
         operator = line.lstrip(" :+-")
         depth = len(line) - len(operator)
         ancestors = {above: text for above, text in ancestors.items() if above < depth}
         if scans_of_contributions(line):
-            path = "\n".join(ancestors.values())
-            assert "Exchange" not in path or "Aggregate" in path.rpartition("Exchange")[2]
+            yield "\n".join(ancestors.values())
         ancestors[depth] = operator
 
 
+@pytest.mark.parametrize("name", ANALYSES)
+def test_a_plan_stays_in_the_jvm_joins_on_keys_and_reduces_gifts_before_shuffling(plan, name):
+    text = plan(name)
+    assert not re.search("Python|Pandas|InArrow|CartesianProduct|NestedLoopJoin", text)
+    for path in paths_to_contributions(text):
+        assert "Exchange" not in path or "Aggregate" in path.rpartition("Exchange")[2]
+
+
 @pytest.mark.parametrize(
     "name",
     ["party_totals", "district_totals", "switch_summary", "multi_party_amounts", "donor_paths"],
