@@ -17,7 +17,7 @@ from obole.plans.totals import district_totals, party_totals, party_totals_from_
 from obole.session import run_together, scratch_folder
 from obole.sources.stored import Csv, PartitionedTable
 
-DATES_PER_STEP = 32
+DATES_PER_STEP = 100
 WRITERS = 8
 
 log = logging.getLogger(__name__)
@@ -57,7 +57,7 @@ def pending_dates(
 
 
 def in_steps(dates: Sequence[date]) -> Iterator[Sequence[date]]:
-    """A backlog about a month at a time, so that a stop loses no more work than that."""
+    """A backlog a few months at a time, so that a stop loses no more work than that."""
     for start in range(0, len(dates), DATES_PER_STEP):
         yield dates[start : start + DATES_PER_STEP]
 

@@ -29,10 +29,11 @@ def transitions(snapshot: Register, lookup: DataFrame) -> DataFrame:
     by_year = Window.partitionBy(*DONOR).orderBy(YEAR)
     before_origin = by_year.rowsBetween(Window.unboundedPreceding, -2)
     follows = F.lag(YEAR).over(by_year) == F.col(YEAR) - 1
+    parties = snapshot.roster.parties_present()
     steps = (
         snapshot.gifts_with_open_year.where(F.col(YEAR) < F.col(OPEN_YEAR))
         .groupBy(*DONOR, YEAR, OPEN_YEAR)
-        .agg(only_value(PARTY_NO).alias("choice"), F.collect_set(PARTY_NO).alias("parties"))
+        .agg(only_value(PARTY_NO).alias("choice"), parties.alias("parties"))
         .select(
             *DONOR,
             "choice",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from obole.columns import AMOUNT, DONOR, OPEN_YEAR, ORIGIN, PARTY, PARTY_NO, YEAR
 from obole.functions.arithmetic import fractions, only_value, share, sum_known, times_matrix
 from obole.plans.register import Register
+from obole.roster import MAX_ENTRIES
 
 STAGES = ("new", "retained", "regained", "lapsed")
 PROJECTED_YEARS = 20
@@ -154,10 +155,14 @@ def _shares_and_rates(snapshot: Register) -> DataFrame:
 def donor_paths(snapshot: Register) -> DataFrame:
     """The routes that donors take between parties, such as ``PRO>ABO+PRO>ABO``, and their use."""
     roster, record = snapshot.roster, F.col("record")
-    backing = F.struct(YEAR, roster.code(roster.name()).alias("code"))
+    # A year and a party are packed into one integer, since sets of structs are slower.
+    backing = F.col(YEAR) * MAX_ENTRIES + F.col(PARTY_NO)
+    years = F.array_distinct(F.transform(record, lambda item: item - item % MAX_ENTRIES))
 
     def step(year: Column) -> Column:
-        return F.array_join(F.filter(record, lambda item: item[YEAR] == year)["code"], "+")
+        backed = F.filter(record, lambda item: item.between(year, year + MAX_ENTRIES - 1))
+        codes = F.transform(backed, lambda item: roster.code(roster.name(item - year)))
+        return F.array_join(F.sort_array(F.array_distinct(codes)), "+")
 
     def is_turn(this: Column, place: Column) -> Column:
         return ~this.eqNullSafe(F.get("steps", place - 1))
@@ -165,10 +170,12 @@ def donor_paths(snapshot: Register) -> DataFrame:
     return (
         snapshot.gifts_with_year.groupBy(*DONOR)
         .agg(F.sort_array(F.collect_set(backing)).alias("record"), F.sum(AMOUNT).alias("amount"))
-        .withColumn("steps", F.transform(F.array_distinct(record[YEAR]), step))
+        .groupBy("record")  # Many donors have the same record, which is then spelled out once.
+        .agg(F.count("*").alias("n_donors"), F.sum("amount").alias("amount"))
+        .withColumn("steps", F.transform(years, step))
         .withColumn("turns", F.filter("steps", is_turn))
         .groupBy(F.array_join("turns", ">").alias("party_path"), F.size("turns").alias("n_steps"))
-        .agg(F.count("*").alias("n_donors"), sum_known("amount").alias("amount"))
+        .agg(F.sum("n_donors").alias("n_donors"), sum_known("amount").alias("amount"))
     )
 
 

@@ -9,10 +9,12 @@ only by chance, so the agreement among similar candidates shows what share of th
 share and a candidate's own agreement give its confidence, as in Fellegi-Sunter record linkage.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from obole.columns import DISTRICT_CODE, DONOR, NAME, ORIGIN, PARTY, PARTY_NO, POSTAL, YEAR
+from obole.columns import DISTRICT_CODE, DONOR, NAME, ORIGIN, PARTY, POSTAL, YEAR
 from obole.functions.parsing import tidy_postal_code
 from obole.operators.joins import lookup_join
 from obole.plans.geography import load_lookup
@@ -67,22 +69,16 @@ def moves(snapshot: Register, min_confidence: float = MIN_CONFIDENCE) -> DataFra
 
 
 def _stays(snapshot: Register) -> DataFrame:
-    """Each donor's first and last year, with the parties backed in those years."""
-    record = F.col("record")
+    """Each donor's first and last year, overall and by party."""
 
-    def end(year: Column) -> Column:
-        parties = F.filter(record, lambda gift: gift[YEAR] == year)[PARTY_NO]
-        return F.struct(year.alias(YEAR), POSTAL, parties.alias("parties"))
+    def end(extreme: Callable[[Column], Column]) -> Column:
+        years = snapshot.roster.per_party(extreme, F.col(YEAR))
+        return F.struct(extreme(F.col(YEAR)).alias(YEAR), POSTAL, years.alias("by_party"))
 
     return (
         snapshot.gifts_with_year.dropna(subset=list(DONOR))
         .groupBy(*DONOR)
-        .agg(F.collect_set(F.struct(YEAR, PARTY_NO)).alias("record"))
-        .select(
-            NAME,
-            end(F.array_min(record[YEAR])).alias("arrival"),
-            end(F.array_max(record[YEAR])).alias("departure"),
-        )
+        .agg(end(F.min).alias("arrival"), end(F.max).alias("departure"))
     )
 
 
@@ -93,6 +89,10 @@ def _handovers(stays: DataFrame) -> DataFrame:
     def lone(condition: Column) -> Column:
         return F.when(F.count_if(condition) == 1, F.max(F.when(condition, F.col("event"))))
 
+    def bridges(last: Column, first: Column) -> Column:
+        return last.eqNullSafe(F.col("old")[YEAR]) & first.eqNullSafe(F.col("new")[YEAR])
+
+    same_party = F.array_contains(F.zip_with("old.by_party", "new.by_party", bridges), True)
     name = Window.partitionBy(NAME)  # One row per year, however common the name.
     return (
         stays.select(NAME, events.alias("arrives", "event"))
@@ -112,7 +112,7 @@ def _handovers(stays: DataFrame) -> DataFrame:
             F.col("new")[POSTAL].alias("new_code"),
             F.col("old")[YEAR].alias("last_year_before"),
             F.col("new")[YEAR].alias("first_year_after"),
-            F.arrays_overlap("old.parties", "new.parties").alias("same_party"),
+            same_party.alias("same_party"),
         )
     )
 

@@ -1,6 +1,6 @@
 """The parties to track, and the names under which they are published."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -80,6 +80,18 @@ class Roster:
         """The short code for a standard name; null for any other text."""
         return F.try_element_at(self._code_map, name).alias(PARTY_CODE)
 
+    def per_party(self, aggregate: Callable[[Column], Column], value: Column) -> Column:
+        """Aggregate: an array with ``aggregate`` of an integer ``value`` for each party number.
+
+        Its state has a fixed width, which makes it much faster than collecting a set.
+        """
+        parts = [aggregate(F.when(F.col(PARTY_NO) == number, value)) for number in self.numbers]
+        return F.array(*parts).cast("array<int>")
+
+    def parties_present(self) -> Column:
+        """Aggregate: the distinct party numbers of a group, in order."""
+        return F.array_compact(self.per_party(F.max, F.col(PARTY_NO)))
+
     @cached_property
     def _spelling_map(self) -> Column:
         return _literal_map(self.spellings).cast("map<string,int>")

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One snapshot is a sliver of an unpartitioned archive. Fine splits spread it over many cores.
+    "spark.sql.files.minPartitionNum": "200",
     # The JVM never compiles a longer method, so past this size fused code is the slower kind.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The jobs share many stages, whose generated classes are worth keeping.
