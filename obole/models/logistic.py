@@ -33,7 +33,7 @@ def fit(
     )
     training = (
         cells.union(blanks)
-        .repartition(1)
+        .repartition(1)  # The features bound this table, whatever the number of examples.
         .sortWithinPartitions("values", "label", "weight")
         .select(array_to_vector("values").alias("features"), "label", "weight")
     )

@@ -61,7 +61,7 @@ def _candidates(steps: DataFrame, roster: Roster) -> DataFrame:
     leanings = _log_rates(switches, DISTRICT_CODE, roster, DISTRICT_SMOOTHING, "leanings")
     return (
         lookup_join(steps, leanings, [DISTRICT_CODE])
-        .join(F.broadcast(routes), "origin", "left")
+        .join(F.broadcast(routes), "origin", "left")  # One row per party.
         .withColumn(PARTY_NO, F.explode(F.lit(list(roster.numbers)).cast("array<int>")))
     )
 

@@ -14,6 +14,7 @@ from obole.session import materialize
 SEGMENTS = 4
 SEEDS = range(20)
 MAX_ITERATIONS = 500
+DISTRICTS_PER_TASK = 100_000
 
 
 def district_profiles(snapshot: Register, lookup: DataFrame) -> DataFrame:
@@ -29,10 +30,7 @@ def district_profiles(snapshot: Register, lookup: DataFrame) -> DataFrame:
 
 def district_segments(snapshot: Register, lookup: DataFrame, count: int = SEGMENTS) -> DataFrame:
     """Each district's segment, numbered by first district, and its distance from the centre."""
-    # The electoral map bounds this table. A fixed layout makes the seeded clustering repeatable.
-    profiles = district_profiles(snapshot, lookup).repartition(1)
-    clustered = _cluster(materialize(profiles.sortWithinPartitions(DISTRICT_CODE)), count)
-
+    clustered = _cluster(materialize(district_profiles(snapshot, lookup)), count)
     centre = F.array(*[F.avg(F.col("profile")[party]) for party in snapshot.roster.numbers])
     segments = (
         clustered.groupBy("cluster")
@@ -47,9 +45,15 @@ def district_segments(snapshot: Register, lookup: DataFrame, count: int = SEGMEN
 
 def _cluster(profiles: DataFrame, count: int) -> DataFrame:
     """Run k-means until no district moves, starting again if a cluster ends up empty."""
-    if profiles.select("profile").distinct().count() <= count:
+    districts, different = profiles.agg(F.count("*"), F.count_distinct("profile")).first()
+    if different <= count:
         return profiles.withColumn("cluster", F.col("profile"))
-    points = profiles.withColumn("features", array_to_vector("profile"))
+    # A layout that depends only on the districts makes the seeded clustering repeatable.
+    points = materialize(
+        profiles.repartition(1 + districts // DISTRICTS_PER_TASK, DISTRICT_CODE)
+        .sortWithinPartitions(DISTRICT_CODE)
+        .withColumn("features", array_to_vector("profile"))
+    )
     estimator = KMeans(k=count, tol=0, maxIter=MAX_ITERATIONS, predictionCol="cluster")
     for seed in SEEDS:
         model = estimator.setSeed(seed).fit(points)

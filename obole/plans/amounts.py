@@ -29,6 +29,7 @@ def top_donors(snapshot: Register, count: int = TOP_DONORS) -> DataFrame:
     order = [F.desc("amount"), *map(F.asc_nulls_last, DONOR)]
     largest = top_per_group(_donor_totals(snapshot), PARTY_YEAR, order, count, "donor_rank")
     raised = _readable_gifts(snapshot).groupBy(*PARTY_YEAR).agg(F.sum(AMOUNT).alias("raised"))
+    # Parties and four-digit years bound the broadcast.
     return largest.join(F.broadcast(raised), PARTY_YEAR).select(
         snapshot.roster.name(),
         YEAR,

@@ -9,8 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from obole.columns import AMOUNT, DATE, DONOR, OPEN_YEAR, PARTY_NO, YEAR
+from obole.columns import (
+    AMOUNT,
+    DATE,
+    DISTRICT,
+    DONOR,
+    NAME,
+    OPEN_YEAR,
+    PARTY,
+    PARTY_NO,
+    POSTAL,
+    YEAR,
+)
 from obole.functions.arithmetic import sum_known
+from obole.plans.geography import load_lookup, with_district
 from obole.plans.register import Register
 
 ENTRY = (*DONOR, YEAR, PARTY_NO)
@@ -42,6 +54,23 @@ def _on_both_sides(rows: DataFrame, register: Register) -> DataFrame:
 
 def jump_attribution(register: Register) -> DataFrame:
     """Each night's change in a party's open-year total, split by what happened to its donors."""
+    return _attribute(register)
+
+
+def district_jump_attribution(register: Register, lookup: DataFrame) -> DataFrame:
+    """``jump_attribution`` by district, for the districts in which something changed.
+
+    It tells a fundraising evening, with many added donors, from one large gift or a correction.
+    """
+    per_code = _attribute(register, POSTAL)
+    keys = [DATE, PARTY, YEAR]
+    measures = per_code.drop(*keys, POSTAL).columns
+    changed = per_code.where(F.greatest(*[F.col(name) != 0 for name in measures]))
+    sums = [F.sum(name).cast(per_code.schema[name].dataType).alias(name) for name in measures]
+    return with_district(changed, lookup).groupBy(*keys, *DISTRICT).agg(*sums)
+
+
+def _attribute(register: Register, *places: str) -> DataFrame:
     is_new, amount, gain = F.col("is_new"), F.col(AMOUNT), F.col("gain")
     added, removed = F.col("added"), F.col("removed")
     stayed = ~added & ~removed
@@ -58,7 +87,7 @@ def jump_attribution(register: Register) -> DataFrame:
             F.bool_and(~is_new).alias("removed"),
             F.sum(F.when(is_new, amount).otherwise(-amount)).alias("gain"),
         )
-        .groupBy(DATE, register.roster.name(), YEAR)
+        .groupBy(DATE, register.roster.name(), YEAR, *places)
         .agg(
             F.count_if(added).alias("n_added"),
             money("added_amount", added, gain),
@@ -131,6 +160,29 @@ def snapshot_changes(register: Register) -> DataFrame:
     )
 
 
+def postal_code_corrections(register: Register) -> DataFrame:
+    """The nights on which a donor's entries moved to another postal code and kept their state.
+
+    The change feed shows each as one entry removed and another added. They are matched only if no
+    other entry of that name, year, party and state came or went on that night.
+    """
+    removed, added = F.col("new_rows").isNull(), F.col("old_rows").isNull()
+    state = [F.coalesce(f"old_{name}", f"new_{name}").alias(name) for name in ("rows", "amount")]
+    return (
+        _entry_events(register)
+        .where((removed | added) & F.col("previous_date").isNotNull() & F.col(NAME).isNotNull())
+        .groupBy(DATE, NAME, YEAR, PARTY_NO, *state)
+        .agg(
+            ((F.count_if(removed) == 1) & (F.count_if(added) == 1)).alias("matched"),
+            F.max(F.when(removed, F.col(POSTAL))).alias("old_code"),
+            F.max(F.when(added, F.col(POSTAL))).alias("new_code"),
+        )
+        .where("matched")
+        .groupBy(DATE, NAME, "old_code", "new_code")
+        .agg(F.count("*").alias("n_entries"), sum_known("amount").alias("amount"))
+    )
+
+
 def contribution_versions(register: Register) -> DataFrame:
     """One row per run of consecutive snapshots in which an entry keeps its state.
 
@@ -170,3 +222,13 @@ def query_jump_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_closed_year_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nights on which the register rewrote a party's totals for an earlier fiscal year."""
     return closed_year_restatements(Register.load(spark, data_dir))
+
+
+def query_district_jump_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each night's change in a party's district total, by what happened to its donors."""
+    return district_jump_attribution(Register.load(spark, data_dir), load_lookup(spark, data_dir))
+
+
+def query_postal_code_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postal codes that the register put right on a later night, and the money they moved."""
+    return postal_code_corrections(Register.load(spark, data_dir))

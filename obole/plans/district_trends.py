@@ -54,7 +54,7 @@ def daily_series(totals: DataFrame) -> DataFrame:
     a snapshot restates everything. ``totals`` is read several times, so it should be stored.
     """
     nights = totals.select(F.col(TOTALS_DATE).alias("source_date"), YEAR).distinct()
-    days = F.broadcast(fill_calendar(nights, "source_date"))
+    days = F.broadcast(fill_calendar(nights, "source_date"))  # One row per day.
     grid = (
         totals.groupBy(*SERIES)
         .agg(F.min(TOTALS_DATE).alias("first_date"))

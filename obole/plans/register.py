@@ -129,7 +129,10 @@ class Register:
 
     @property
     def calendar(self) -> DataFrame:
-        """``open_years`` with ``previous_date``, ``previous_open_year`` and ``next_date``."""
+        """``open_years`` with ``previous_date``, ``previous_open_year`` and ``next_date``.
+
+        With one row per date, it is safe to sort in one task and to broadcast.
+        """
         by_date = Window.orderBy(DATE)
         neighbours = {
             "previous_date": F.lag(DATE).over(by_date),

@@ -144,6 +144,9 @@ def _awkward_contributions(rng: random.Random) -> list[tuple]:
     for night in (1, 2, 5, 6, 8, *range(9, 18)):
         current = [kept for kept in current if rng.random() > 0.02] + rng.sample(current, 2)
         current += [row(2023 if night < 6 else 2024) for _ in range(100 if night == 6 else 8)]
+        for place in rng.sample(range(len(current)), 3):
+            name, _, *others = current[place]
+            current[place] = (name, rng.choice(LISTED_CODES), *others)
         rows += [(day(night), *fields) for fields in current if rng.random() > 0.01]
     # One night has no tracked party at all, and another no readable year.
     rows += [gift("Seul", "Dissous", on=3), gift("Seul", "Aube", year="?", on=7)]
