@@ -86,10 +86,11 @@ class Archive:
 
     def quarantine(self, deliveries: Deliveries) -> None:
         """Keep the rejected downloads and all lines that give no row, by download."""
+        lines = deliveries.malformed_lines().unionByName(deliveries.rejected_lines())
         run_together(
             self.spark,
             lambda: self.rejected.replace(deliveries.rejected()),
-            lambda: self.unusable.replace(deliveries.unusable_lines()),
+            lambda: self.unusable.replace(lines),
         )
 
     def contents(self) -> DataFrame:
@@ -140,7 +141,7 @@ def compare_histories(before: DataFrame, after: DataFrame) -> DataFrame:
 def query_parse_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted downloads as one dated table of text, with malformed lines quarantined."""
     deliveries = Deliveries.load(spark, data_dir)
-    Archive(spark, scratch_folder(spark)).unusable.replace(deliveries.unusable_lines())
+    Archive(spark, scratch_folder(spark)).unusable.replace(deliveries.malformed_lines())
     return deliveries.rows()
 
 

@@ -17,6 +17,7 @@ from obole.sources.tables import read_table
 
 DOWNLOAD = "download_id"
 ACCEPTED = "accepted"
+MALFORMED = "malformed"
 
 
 def normalize_headers(downloads: DataFrame) -> DataFrame:
@@ -85,21 +86,22 @@ class Deliveries:
 
     def rows(self) -> DataFrame:
         """The well-formed lines of the accepted downloads, as dated text fields."""
-        layouts = F.broadcast(self.accepted().select(DOWNLOAD, DATE, "layout"))
-        parsed = parse_lines(self.lines.join(layouts, DOWNLOAD), EXTRACT_FIELDS)
+        parsed = parse_lines(self._accepted_lines(), EXTRACT_FIELDS)
         return parsed.select(DOWNLOAD, "line_no", DATE, *EXTRACT_FIELDS)
 
-    def unusable_lines(self) -> DataFrame:
-        """Every line that gives no row, with ``malformed`` or its download's verdict as reason."""
-        verdicts = broadcast_if_small(self._verdicts.select(DOWNLOAD, "verdict", "layout"))
-        reason = F.when(F.col("verdict") != ACCEPTED, F.col("verdict")).when(
-            ~fits_layout(), "malformed"
-        )
-        return (
-            self.lines.join(verdicts, DOWNLOAD)
-            .select(DOWNLOAD, "line_no", "line_bytes", reason.alias("reason"))
-            .where(F.col("reason").isNotNull())
-        )
+    def malformed_lines(self) -> DataFrame:
+        """The other lines of the accepted downloads, with ``malformed`` as ``reason``."""
+        malformed = self._accepted_lines().where(~fits_layout())
+        return malformed.select(*self.lines.columns, F.lit(MALFORMED).alias("reason"))
+
+    def rejected_lines(self) -> DataFrame:
+        """The lines of the rejected downloads, with the verdict as ``reason``."""
+        reasons = self.rejected().select(DOWNLOAD, F.col("verdict").alias("reason"))
+        return self.lines.join(broadcast_if_small(reasons), DOWNLOAD)
+
+    def _accepted_lines(self) -> DataFrame:
+        layouts = self.accepted().select(DOWNLOAD, DATE, "layout")
+        return self.lines.join(F.broadcast(layouts), DOWNLOAD)
 
 
 def query_normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,14 +38,17 @@ class ExtractFiles:
 
 def dated_files(spark: SparkSession, folder: str, suffix: str) -> dict[date, str]:
     """The files named by a real date plus ``suffix``, by date. Other files are ignored."""
-    extracts = {}
-    for name in Folder(spark, folder).names():
+    parent, folder_name = split_path(folder)
+    names, files = Folder(spark, folder).names(), {}
+    if not names and not Folder(spark, parent).has(folder_name):
+        raise FileNotFoundError(f"there is no folder {folder}")
+    for name in names:
         if named := re.fullmatch(f"({DATE_PATTERN}){re.escape(suffix)}", name):
             try:
-                extracts[date.fromisoformat(named[1])] = name
+                files[date.fromisoformat(named[1])] = name
             except ValueError:
                 log.warning("ignoring %s: there is no such day", name)
-    return extracts
+    return files
 
 
 def read_extracts(
@@ -82,7 +85,8 @@ def read_extracts(
 def read_postal_file(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read the postal code file. ``line_no`` sorts in file order, however the file is split.
 
-    The code and its district are required; a missing municipality or region is null.
+    The code and its district are required; a missing municipality or region is null. Malformed
+    lines are skipped, so their codes count as unlisted.
     """
     folder, name = split_path(path)
     file = _describe(spark, folder, [name], POSTAL_FIELDS)

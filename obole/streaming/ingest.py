@@ -10,7 +10,7 @@ from obole.columns import AMOUNT, DATE, EXTRACT_FIELDS
 from obole.functions.arithmetic import sum_known
 from obole.operators.joins import broadcast_if_small
 from obole.operators.records import fits_layout, parse_lines
-from obole.plans.downloads import DOWNLOAD, screen_downloads
+from obole.plans.downloads import DOWNLOAD, MALFORMED, screen_downloads
 from obole.plans.register import Register, clean_contributions
 from obole.roster import Roster
 from obole.session import materialize, run_together, scratch_folder
@@ -20,7 +20,9 @@ from obole.streaming.batches import BATCH, Feed, RunningAggregate
 
 CLEANED_SCHEMA = """
     download_id bigint, line_no bigint, snapshot_date date, nom_prenom string, code_postal string,
-    annee_financiere int, entite_politique string, party_code string, montant_total decimal(18,2)"""
+    annee_financiere int, entite_politique string, party_code string, montant_total decimal(18,2),
+    batch_id bigint"""
+LINES_SCHEMA = f"{SCHEMAS['download_lines']}, snapshot_date date, reason string, batch_id bigint"
 COUNTS_SCHEMA = """
     download_id bigint, snapshot_date date, n_lines bigint, n_malformed bigint, n_kept bigint,
     amount decimal(28,2)"""
@@ -31,26 +33,26 @@ class ExtractIngest:
     """Cleaned rows, a quarantine and counts. All are stored by batch, so a replay adds nothing."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        def by_batch(name: str, schema: str) -> PartitionedTable:
-            return PartitionedTable(
-                spark, f"{output_dir}/{name}", f"{schema}, {BATCH} bigint", BATCH
-            )
-
         self.spark = spark
         self.output_dir = output_dir
-        self.cleaned = by_batch("cleaned", CLEANED_SCHEMA)
-        self.malformed = by_batch("malformed", f"{SCHEMAS['download_lines']}, {DATE} date")
+        self.cleaned = PartitionedTable(spark, f"{output_dir}/cleaned", CLEANED_SCHEMA, BATCH)
+        self.quarantine = PartitionedTable(spark, f"{output_dir}/quarantine", LINES_SCHEMA, BATCH)
         self._counts = RunningAggregate(spark, f"{output_dir}/counts", COUNTS_SCHEMA, _add_counts)
 
     def start(self, feed: Feed, downloads: DataFrame, roster: Roster) -> StreamingQuery:
-        """Follow a feed of lines, skipping downloads with a bad name, status or header."""
+        """Follow a feed of lines. ``downloads`` is read once, at the start.
+
+        The lines of a download that it lacks, or that has a bad name, status or header, go to the
+        quarantine as ``unusable_download`` and are not counted.
+        """
         sound = screen_downloads(downloads).where(F.col("fault").isNull())
         layouts = broadcast_if_small(materialize(sound.select(DOWNLOAD, DATE, "layout")))
-        return feed.start(
-            feed.read(self.spark, "download_lines"),
-            self.output_dir,
-            lambda lines, batch_id: self._store(lines.join(layouts, DOWNLOAD), roster, batch_id),
-        )
+
+        def store_batch(lines: DataFrame, batch_id: int) -> None:
+            placed = lines.join(layouts, DOWNLOAD, "left").withColumn(BATCH, F.lit(batch_id))
+            self._store(placed, roster, batch_id)
+
+        return feed.start(feed.read(self.spark, "download_lines"), self.output_dir, store_batch)
 
     def counts(self) -> DataFrame:
         """Per download, its lines so far, what became of them, and the amount of those kept."""
@@ -60,22 +62,24 @@ class ExtractIngest:
         )
 
     def _store(self, lines: DataFrame, roster: Roster, batch_id: int) -> None:
-        lines = lines.withColumn(BATCH, F.lit(batch_id))
-        parsed = Register(parse_lines(lines, EXTRACT_FIELDS), roster)
+        is_usable = F.col(DATE).isNotNull()
+        parsed = Register(parse_lines(lines.where(is_usable), EXTRACT_FIELDS), roster)
+        reason = F.when(is_usable, MALFORMED).otherwise("unusable_download")
+        set_aside = lines.where(~fits_layout()).withColumn("reason", reason)
         run_together(
             self.spark,
             lambda: self.cleaned.replace(clean_contributions(parsed, DOWNLOAD, "line_no", BATCH)),
-            lambda: self.malformed.replace(lines.where(~fits_layout())),
+            lambda: self.quarantine.replace(set_aside),
         )
         tallies = [
             lines.select(DOWNLOAD, DATE, F.lit(1).alias("n_lines")),
-            self.malformed.read([batch_id]).select(DOWNLOAD, DATE, F.lit(1).alias("n_malformed")),
+            self.quarantine.read([batch_id]).select(DOWNLOAD, DATE, F.lit(1).alias("n_malformed")),
             self.cleaned.read([batch_id]).select(
                 DOWNLOAD, DATE, F.lit(1).alias("n_kept"), F.col(AMOUNT).alias("amount")
             ),
         ]
         stack = partial(DataFrame.unionByName, allowMissingColumns=True)
-        self._counts.add(reduce(stack, tallies), batch_id)
+        self._counts.add(reduce(stack, tallies).where(is_usable), batch_id)
 
 
 def _add_counts(counts: DataFrame) -> DataFrame:

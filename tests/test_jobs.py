@@ -1,6 +1,7 @@
 """Stopping, restarting and correcting the jobs that store their results. Gifts are made up."""
 
 from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -206,6 +207,23 @@ def test_adopted_files_enter_the_history_and_are_checked(spark, tmp_path, output
     }
 
 
+def test_adopted_totals_lose_their_floating_point_noise(spark, tmp_path, outputs):
+    header = ",".join(outputs.party_totals.schema.names)
+    for night, total in ((1, "1e5"), (2, "100100.09999999999")):
+        row = f"Union,2024,{total},2,0,2,0,{total},1,1,{day(night)}"
+        (tmp_path / f"{day(night)}_cumulatif.csv").write_text(f"{header}\n{row}\n")
+    adopt_published(str(tmp_path), outputs)
+    assert daily_changes(outputs) == {day(1): None, day(2): Decimal("100.10")}
+
+
+def test_every_line_is_either_filed_or_quarantined(spark, tmp_path, small_dir):
+    archive, delivered = Archive(spark, str(tmp_path)), Deliveries.load(spark, small_dir)
+    archive.file_downloads(delivered)
+    stored = archive.snapshots.read().count() + archive.unusable.read().count()
+    assert stored == delivered.lines.count()
+    assert archive.rejected.read().count() + len(archive.versions()) == delivered.downloads.count()
+
+
 def test_what_is_published_from_the_stored_outputs(spark, tmp_path, outputs):
     gifts = [*nights(1, 2, 3), gift("b", "Union", amount="70", on=4)]
     nightly.refresh(register(spark, gifts), lookup(spark), outputs)

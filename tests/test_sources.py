@@ -52,6 +52,11 @@ def test_a_folder_without_extracts_has_no_rows(spark, tmp_path):
     assert read_extracts(spark, str(tmp_path), multiline=True).rows.collect() == []
 
 
+def test_a_mistyped_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_extracts(spark, str(tmp_path / "nowhere"))
+
+
 def test_the_first_postal_line_wins_however_the_file_is_split(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", 700)
     lines = [f"P{n % 97};{999 - n:03};Circ {n}" for n in range(900)]

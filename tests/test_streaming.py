@@ -69,9 +69,15 @@ def test_ingest_stores_each_line_exactly_once(spark, tmp_path, awkward_dir):
     deliver_with_a_failure(table, tmp_path / "in", lambda feed: job.start(feed, downloads, ROSTER))
     assert_matches_sql(job.counts(), sql_definition("stream_extract_ingest"), awkward_dir)
 
-    for stored, count in ((job.cleaned, "n_kept"), (job.malformed, "n_malformed")):
-        lines = stored.read().select("download_id", "line_no").collect()
-        assert len(lines) == len(set(lines)) == job.counts().agg(F.sum(count)).first()[0] > 0
+    counted = job.counts().agg(F.sum("n_kept"), F.sum("n_malformed"), F.sum("n_lines")).first()
+    quarantine = job.quarantine.read()
+    for stored, expected in (
+        (job.cleaned.read(), counted[0]),
+        (quarantine.where("reason = 'malformed'"), counted[1]),
+        (quarantine.where("reason = 'unusable_download'"), len(pq.read_table(table)) - counted[2]),
+    ):
+        lines = stored.select("download_id", "line_no").collect()
+        assert len(lines) == len(set(lines)) == expected > 0
 
 
 def test_the_nightly_stream_is_right_even_if_snapshots_span_batches(spark, tmp_path, awkward_dir):
