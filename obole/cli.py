@@ -247,6 +247,7 @@ def _describe(parser: argparse.ArgumentParser, command: Callable) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that ``argv``, or else the process arguments, name."""
     parser = argparse.ArgumentParser(prog="obole", description="Analyse political contributions.")
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="List the queries.").set_defaults(command=None)

@@ -17,6 +17,7 @@ def _statements() -> dict[str, str]:
 
 
 def has_definition(name: str) -> bool:
+    """Whether SQL states the query ``name``. It cannot for estimates and models."""
     return name in _statements()
 
 

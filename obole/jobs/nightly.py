@@ -91,12 +91,14 @@ def store_dated(table: PartitionedTable, rows: DataFrame, dates: Sequence[date]
 def store_totals(
     snapshots: Register, lookup: DataFrame, outputs: Outputs, dates: Sequence[date]
 ) -> None:
+    """Store the district totals of ``dates``, and the party totals that they add up to."""
     store_dated(outputs.district_totals, district_totals(snapshots, lookup), dates)
     districts = outputs.district_totals.read(dates)
     store_dated(outputs.party_totals, party_totals_from_districts(districts), dates)
 
 
 def store_flows(snapshots: Register, outputs: Outputs, dates: Sequence[date]) -> None:
+    """Store the switch flows of ``dates``, and their summary."""
     store_dated(outputs.switch_flows, switch_flows(snapshots), dates)
     store_dated(outputs.switch_summary, switch_summary(outputs.switch_flows.read(dates)), dates)
 
@@ -114,16 +116,19 @@ def rebuild_histories(outputs: Outputs) -> None:
 
 
 def rebuild_party_history(outputs: Outputs) -> None:
+    """Replace the sorted party history, from the stored totals of all dates."""
     rows = history.party_history(outputs.party_totals.read())
     outputs.party_history.replace(history.PARTY_ORDER.sort(rows))
 
 
 def rebuild_district_history(outputs: Outputs) -> None:
+    """Replace the sorted district history, from the stored totals of all dates."""
     rows = history.district_history(outputs.district_totals.read())
     outputs.district_history.replace(history.DISTRICT_ORDER.sort(rows))
 
 
 def rebuild_switch_history(outputs: Outputs) -> None:
+    """Replace the sorted switch history, from the stored summaries of all dates."""
     outputs.switch_history.replace(history.SWITCH_ORDER.sort(outputs.switch_summary.read()))
 
 

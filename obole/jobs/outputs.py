@@ -62,6 +62,7 @@ class Outputs:
         return {date.fromisoformat(day): source for day, source in marks.items()}
 
     def mark_done(self, sources: Mapping[date, str | None]) -> None:
+        """Record that the dates of ``sources`` have all four outputs."""
         self._record(self.done() | dict(sources))
 
     def reopen(self, dates: Iterable[date]) -> None:
@@ -71,6 +72,7 @@ class Outputs:
             self._record({day: done[day] for day in done.keys() - reopened})
 
     def histories_are_stale(self) -> bool:
+        """Whether any dated output has changed since the histories were built."""
         return self._progress.read().get("histories_stale", False)
 
     def mark_histories_current(self) -> None:

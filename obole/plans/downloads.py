@@ -82,6 +82,7 @@ class Deliveries:
         return self._verdicts.where(F.col("verdict") == ACCEPTED)
 
     def rejected(self) -> DataFrame:
+        """The downloads that failed a check or were superseded, with their verdicts."""
         return self._verdicts.where(F.col("verdict") != ACCEPTED)
 
     def rows(self) -> DataFrame:

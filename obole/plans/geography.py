@@ -44,6 +44,7 @@ def district_lookup(postal_file: DataFrame) -> DataFrame:
 
 
 def load_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The district lookup of a folder of input tables."""
     return district_lookup(read_table(spark, data_dir, "postal_districts"))
 
 

@@ -29,9 +29,11 @@ class HistoryOrder:
     keys: Sequence[str]
 
     def sort(self, history: DataFrame) -> DataFrame:
+        """The history sorted across partitions, so that its files are written in order."""
         return history.orderBy(F.desc(self.date), *map(F.asc_nulls_last, self.keys))
 
     def number(self, history: DataFrame) -> DataFrame:
+        """The history with its position in this order as ``row_no``."""
         within_date = [F.asc_nulls_last(key) for key in self.keys]
         return number_rows(history, band=-F.unix_date(self.date), order=within_date)
 

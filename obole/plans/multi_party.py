@@ -49,6 +49,7 @@ class MultiPartyYears:
     def find(
         cls, snapshot: Register, min_amount: int = MIN_AMOUNT, min_parties: int = MIN_PARTIES
     ) -> "MultiPartyYears":
+        """Gifts are not added up: a party counts if one row reaches ``min_amount``."""
         party, amount, roster = F.col(PARTY_NO), F.col(AMOUNT), snapshot.roster
         backed = [
             F.max(F.when((party == number) & (amount >= min_amount), 1).otherwise(0))
@@ -67,6 +68,7 @@ class MultiPartyYears:
         return self.rows.select(*DONOR, YEAR, "n")
 
     def donors(self) -> DataFrame:
+        """The donors who qualify in any year, once each."""
         return self.rows.select(*DONOR).distinct()
 
     def amounts(self) -> DataFrame:
@@ -118,6 +120,7 @@ def party_overlap(snapshot: Register) -> DataFrame:
     backs_a, backs_b = F.get("backs", a), F.get("backs", b)
 
     def donors(condition: Column) -> Column:
+        """The donors who qualify in any year, once each."""
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     return (

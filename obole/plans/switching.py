@@ -78,6 +78,7 @@ def balances(summary: DataFrame) -> DataFrame:
 
 
 def latest_balances(summary: DataFrame) -> DataFrame:
+    """Each party's balance on the latest date that has switchers."""
     return balances(at_latest(summary, FLOWS_DATE)).drop(FLOWS_DATE)
 
 

@@ -120,6 +120,7 @@ def _with_shares(measures: DataFrame, *places: str) -> DataFrame:
 
 
 def load_district_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The district totals of all snapshots in a folder of input tables."""
     return district_totals(Register.load(spark, data_dir), load_lookup(spark, data_dir))
 
 

@@ -31,22 +31,26 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The input table ``name`` in its declared schema, which saves a job to infer one."""
     if Folder(spark, f"{data_dir}/{name}").has(MANIFEST_FOLDER):
         return StoredTable(spark, f"{data_dir}/{name}", SCHEMAS[name]).read()
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def store_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Make ``rows`` the input table ``name``."""
     StoredTable(rows.sparkSession, f"{data_dir}/{name}", SCHEMAS[name]).replace(rows)
 
 
 def read_roster(spark: SparkSession, data_dir: str) -> Roster:
+    """The parties to track, from the two configuration tables."""
     return Roster.from_tables(
         read_table(spark, data_dir, "parties"), read_table(spark, data_dir, "party_aliases")
     )
 
 
 def store_roster(spark: SparkSession, roster: Roster, data_dir: str) -> None:
+    """Write ``roster`` as the two configuration tables."""
     for name, entries in (("parties", roster.codes), ("party_aliases", roster.aliases)):
         columns = [pa.array(list(side), pa.string()) for side in (entries, entries.values())]
         rows = spark.createDataFrame(pa.table(columns, StructType.fromDDL(SCHEMAS[name]).names))

@@ -74,5 +74,6 @@ class RunningAggregate:
         self._parts.replace(part.withColumn(BATCH, F.lit(batch_id)), folded, last_batch=batch_id)
 
     def read(self) -> DataFrame:
+        """The aggregate over all batches so far."""
         rows = self._parts.read().drop(BATCH)
         return self._merge(rows) if len(self._parts.filled_partitions()) > 1 else rows
