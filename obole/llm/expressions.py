@@ -1,0 +1,16 @@
+"""Column helpers for the operators that stay inside the JVM."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated once, even if ``use`` reads it inside a loop."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def positions(count: Column) -> Column:
+    """The numbers from 1 to ``count``; none if ``count`` is not positive."""
+    return F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array())
