@@ -1,9 +1,18 @@
-"""Control over how often Spark evaluates an expression."""
+"""Control over how often Spark evaluates an expression, and the limit of what one can hold."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LONGEST_STRING_BYTES = 2**31 - 16
+
 
 def computed_once(value: Column) -> Column:
     """``value`` as a new column that the optimizer will not copy into each later filter on it."""
     return F.explode(F.array(value))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated once, even if ``use`` reads it inside a loop."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -1,14 +1,15 @@
 """An exact edit-distance self-join within blocks of any size.
 
 Texts meet in buckets. Each text is the *anchor* of the bucket for its own length, and a *probe* in
-the buckets for that length and the shorter ones within reach. Only a bucket with few anchors or
-few probes is compared, so the work per text is bounded.
+the buckets for that length and the shorter ones within reach. Only a bucket with few pairs of an
+anchor and a probe is compared, so the work of a task is bounded.
 
 A crowded bucket is split by the pigeonhole principle (Li, Deng, Wang and Feng, "Pass-Join", VLDB
 2012): if an anchor is cut into one more piece than there are edits, some piece survives intact in
 every text it matches, at nearly the same place. Texts that share a piece form a smaller bucket, in
-which only the *rest* of each text is still in question. That repeats until no bucket is crowded,
-and it never separates a matching pair.
+which only the *rest* of each text is still in question. That never separates a matching pair, so it
+cannot thin out a family of true variants either. Each split therefore doubles the size that a
+bucket may have, and splitting ends where it has stopped paying.
 """
 
 from functools import reduce
@@ -16,14 +17,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obole.functions.edit_distance import edit_distance
 from obole.functions.evaluation import computed_once
 from obole.session import materialize
 
-# How many texts one text may be compared with in a bucket. Comparing long ones costs far more.
 CROWD = 64
-LONG_TEXT = 100
-LONG_TEXT_CROWD = 8
-
 MAX_BROADCAST_BUCKETS = 1_000_000
 
 
@@ -33,34 +31,59 @@ def similar_pairs(
     """Every two rows of a block whose ``text`` is at most ``max_distance`` edits apart.
 
     ``block`` and ``label`` must be non-null and identify a row. The result has ``block``,
-    ``first`` and ``second`` (the labels, in order) and ``distance``. ``crowd`` only sets when a
-    bucket is split, and does not change the result.
+    ``first`` and ``second`` (the labels, in order) and ``distance``. A bucket with more pairs than
+    ``crowd`` texts would have is split, which does not change the result.
     """
-    entries = _length_buckets(
-        rows.select(F.col(block).alias("block"), F.col(label).alias("label"), text.alias("text")),
-        max_distance,
-    )
+    texts = rows.select(F.col(block).alias("block"), F.col(label).alias("label"), text.alias("rest"))
+    entries = _length_buckets(texts, max_distance)
+    if (crowded := _crowded_buckets(entries, max_distance, crowd)) is None:
+        return _compare(entries, max_distance).withColumnRenamed("block", block)
+
+    # From here on a short id stands for the row, and only the shrinking rest is copied.
+    row_id = F.unhex(F.sha1(F.to_json(F.struct("block", "label"))))
+    pending = entries.join(crowded, "bucket").withColumn("label", row_id).drop("block")
+    candidates = _candidates(pending, max_distance, crowd)
+    verified = _verify(candidates, texts.withColumn("id", row_id), max_distance)
+    direct = _compare(entries.join(crowded, "bucket", "left_anti"), max_distance)
+    return direct.unionByName(verified).withColumnRenamed("block", block)
+
+
+def _candidates(pending: DataFrame, max_distance: int, crowd: int) -> DataFrame:
+    """The pairs of labels whose rests match in some bucket, once each."""
     settled = []
     while True:
-        crowded = materialize(_crowded_buckets(entries, max_distance, crowd))
-        count = crowded.count()
-        if count == 0:
-            break
-        strategy = "broadcast" if count <= MAX_BROADCAST_BUCKETS else "merge"
-        settled.append(entries.join(crowded.hint(strategy), "bucket", "left_anti"))
-        pending = entries.join(crowded.hint(strategy), "bucket")
-        trimmed = _trim(pending.join(_common_ends(pending).hint(strategy), "bucket"))
+        pending, crowd = pending.where("has_pairs").drop("has_pairs"), 2 * crowd
+        trimmed = _trim(pending.join(_joinable(materialize(_common_ends(pending))), "bucket"))
         entries = materialize(_split_buckets(trimmed, max_distance))
+        if (crowded := _crowded_buckets(entries, max_distance, crowd)) is None:
+            break
+        settled.append(entries.join(crowded, "bucket", "left_anti"))
+        pending = entries.join(crowded, "bucket")
+
+    entries = _over_all_tasks(reduce(DataFrame.unionByName, settled, entries), "bucket")
+    return _compare(entries, max_distance).select("first", "second").distinct()
+
+
+def _verify(candidates: DataFrame, texts: DataFrame, max_distance: int) -> DataFrame:
+    for side, prefix in (("first", "anchor_"), ("second", "")):
+        renamed = {name: prefix + name for name in ("block", "label", "rest")}
+        candidates = candidates.join(texts.withColumnsRenamed(renamed | {"id": side}), side)
+    return _within_distance(_over_all_tasks(candidates, "first", "second"), max_distance)
+
 
-    pairs = _compare(reduce(DataFrame.unionByName, settled, entries), max_distance)
-    # After a split, a pair that shares several pieces is found once for each.
-    return (pairs.distinct() if settled else pairs).withColumnRenamed("block", block)
+def _over_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Few bytes can mean much work here, so Spark must not merge the partitions by their size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _joinable(buckets: DataFrame) -> DataFrame:
+    return buckets.hint("broadcast" if buckets.count() <= MAX_BROADCAST_BUCKETS else "merge")
 
 
 def _length_buckets(texts: DataFrame, max_distance: int) -> DataFrame:
     """``excess`` is how much longer a probe is than its bucket's anchors; null for an anchor."""
     roles = F.array(F.lit(None), *map(F.lit, range(max_distance + 1)))
-    entries = texts.withColumn("excess", F.explode(roles)).withColumn("rest", F.col("text"))
+    entries = texts.withColumn("excess", F.explode(roles))
     return entries.withColumn("bucket", F.xxhash64("block", _anchor_length()))
 
 
@@ -68,13 +91,17 @@ def _anchor_length() -> Column:
     return F.length("rest") - F.coalesce("excess", F.lit(0))
 
 
-def _crowded_buckets(entries: DataFrame, max_distance: int, crowd: int) -> DataFrame:
-    """Once the rests are no longer than the edits allowed, a bucket is left to be compared."""
-    probes, width = F.count("excess"), F.max(_anchor_length())
-    allowed = F.when(width > LONG_TEXT, min(crowd, LONG_TEXT_CROWD)).otherwise(crowd)
-    is_crowded = (F.least(probes, F.count("*") - probes) > allowed) & (width > max_distance)
-    buckets = entries.groupBy("bucket").agg(is_crowded.alias("is_crowded"))
-    return buckets.where("is_crowded").select("bucket")
+def _crowded_buckets(entries: DataFrame, max_distance: int, crowd: int) -> DataFrame | None:
+    """None if there is none. Rests no longer than the edits allowed all match, and are left."""
+    probes = F.count("excess")
+    anchors = F.count("*") - probes
+    load = F.greatest(probes * anchors.cast("double"), F.count("*"))
+    is_crowded = (load > crowd**2) & (F.max(_anchor_length()) > max_distance)
+    buckets = entries.groupBy("bucket").agg(
+        is_crowded.alias("is_crowded"), (F.least(probes, anchors) > 0).alias("has_pairs")
+    )
+    crowded = materialize(buckets.where("is_crowded").drop("is_crowded"))
+    return None if crowded.isEmpty() else _joinable(crowded)
 
 
 def _common_ends(entries: DataFrame) -> DataFrame:
@@ -130,26 +157,21 @@ def _split_buckets(entries: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _compare(entries: DataFrame, max_distance: int) -> DataFrame:
-    renamed = {name: f"anchor_{name}" for name in ("label", "text", "rest")}
+    renamed = {name: f"anchor_{name}" for name in ("label", "rest")}
     anchors = entries.where(F.col("excess").isNull()).drop("excess").withColumnsRenamed(renamed)
-
-    def distance(name: str) -> Column:
-        """Negative beyond ``max_distance``."""
-        return F.levenshtein(f"anchor_{name}", name, max_distance)
-
     # Texts of one length meet in both roles; one of the two meetings is enough.
     once = (F.col("excess") > 0) | (F.col("anchor_label") < F.col("label"))
-    # After a split the rests are the quicker test, and rule out most pairs.
-    promising = (F.col("rest") == F.col("text")) | (distance("rest") >= 0)
-    return (
-        entries.where(F.col("excess").isNotNull())
-        .join(anchors.hint("merge"), ["bucket", "block"])  # Size estimates miss the fan-out.
-        .where(once & promising)
-        .select(
-            "block",
-            F.least("anchor_label", "label").alias("first"),
-            F.greatest("anchor_label", "label").alias("second"),
-            computed_once(distance("text")).alias("distance"),
-        )
-        .where(F.col("distance") >= 0)
-    )
+    keys = [name for name in ("bucket", "block") if name in entries.columns]
+    # Size estimates miss the fan-out, so the join is not left to them.
+    meetings = entries.where(F.col("excess").isNotNull()).join(anchors.hint("merge"), keys)
+    return _within_distance(meetings.where(once), max_distance)
+
+
+def _within_distance(pairs: DataFrame, max_distance: int) -> DataFrame:
+    distance = edit_distance(F.col("anchor_rest"), F.col("rest"), max_distance)
+    return pairs.select(
+        *{"block"}.intersection(pairs.columns),
+        F.least("anchor_label", "label").alias("first"),
+        F.greatest("anchor_label", "label").alias("second"),
+        computed_once(distance).alias("distance"),
+    ).where(F.col("distance") >= 0)

@@ -29,14 +29,15 @@ def name_variant_pairs(snapshot: Register, max_edits: int = MAX_EDITS) -> DataFr
 def identity_clusters(snapshot: Register, max_edits: int = MAX_EDITS) -> DataFrame:
     """Each donor with the smallest name, and the number of names, in their chain of variants.
 
-    Names that differ only in case or padding are one node, so they are never paired.
+    Names that differ only in case or padding are one node, so they are never paired. Nodes are
+    digests, which keeps the links small however long the names are.
     """
-    donors = _complete_donors(snapshot)
-    nodes = donors.select(POSTAL, "folded").distinct()
-    links = similar_pairs(nodes, POSTAL, "folded", F.col("folded"), max_edits)
+    donors = _complete_donors(snapshot).withColumn("node", F.sha1("folded"))
+    nodes = donors.select(POSTAL, "node", "folded").distinct()
+    links = similar_pairs(nodes, POSTAL, "node", F.col("folded"), max_edits)
     chains = connected_components(links, POSTAL, ("first", "second"))
-    placed = donors.join(chains.withColumnRenamed("node", "folded"), [POSTAL, "folded"], "left")
-    members = materialize(placed.select(*DONOR, F.coalesce("component", "folded").alias("chain")))
+    placed = donors.join(chains, [POSTAL, "node"], "left")
+    members = materialize(placed.select(*DONOR, F.coalesce("component", "node").alias("chain")))
     shared = (
         members.groupBy(POSTAL, "chain")
         .agg(F.min(NAME).alias("smallest"), F.count("*").alias("size"))

@@ -2,18 +2,20 @@
 
 import random
 from collections import Counter
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, product
 
 import pytest
 from pyspark.sql import functions as F
 
+from obole.functions import edit_distance as distances
 from obole.operators import similarity
 from obole.operators.components import connected_components
 from obole.operators.frequent import frequent_values
 from obole.operators.joins import first_per_key, join_null_safe, lookup_join
 from obole.operators.ordering import number_rows, running_total
+from obole.plans.identity import identity_clusters, name_variant_pairs
 from tests.comparison import assert_same_rows
-from tests.made_up import frame
+from tests.made_up import frame, gift, register
 
 
 @pytest.mark.parametrize(
@@ -130,6 +132,24 @@ def test_a_crowded_block_is_not_compared_in_all_pairs(spark, monkeypatch):
     assert compared < 20 * len(texts)
 
 
+@pytest.mark.parametrize("max_distance", [0, 2, 3])
+def test_skipping_equal_stretches_gives_the_edit_distance(spark, monkeypatch, max_distance):
+    monkeypatch.setattr(distances, "LONG_TEXT_BYTES", -1)
+    pairs = list(product(mistyped_texts(3, 60), repeat=2))
+    found = distances.edit_distance(F.col("a"), F.col("b"), max_distance)
+    for a, b, distance in frame(spark, "a string, b string", pairs).select("*", found).collect():
+        assert distance == (edit_distance(a, b) if edit_distance(a, b) <= max_distance else -1)
+
+
+def test_a_family_of_long_variants_gives_all_pairs_and_one_identity(spark):
+    name = "".join(random.Random(6).choices("abcdefghé", k=1900))
+    variants = [f"{name[:place]}z{name[place + 1 :]}" for place in range(50, 1850, 9)]
+    snapshot = register(spark, [gift(variant, "Aube") for variant in variants])
+    assert name_variant_pairs(snapshot).groupBy("distance").count().collect() == [(2, 19_900)]
+    identities = identity_clusters(snapshot).select("identity_name", "n_variants").distinct()
+    assert identities.collect() == [(min(variants), 200)]
+
+
 def test_long_texts_are_compared_whole(spark):
     rng = random.Random(4)
     middle = "".join(rng.choices("cdefgh ", k=150))
