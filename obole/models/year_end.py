@@ -6,7 +6,10 @@ year's total plus the average yearly growth, spread over a year. A few weeks of
 about the many months ahead, so the pace weighs as much as the days observed do against the days
 left.
 
-The interval covers the noise of single days, the uncertainty of both rates, and their disagreement.
+The amount still to come cannot be negative, so its interval is log-normal: a factor above and a
+factor below. Both cover the noise of single days and the uncertainty of the rates. Where the rates
+disagree, each widens only its own side, so a fast start raises the upper bound and not the risk of
+a shortfall.
 """
 
 from statistics import NormalDist
@@ -23,6 +26,8 @@ from obole.session import materialize
 
 LEVEL = 0.9
 DAYS_PER_YEAR = 365.25
+# A rate counts as at least this part of the blended one, since a standstill has no logarithm.
+LEAST_RATIO = 0.1
 
 
 def year_end_forecast(register: Register, level: float = LEVEL) -> DataFrame:
@@ -32,21 +37,25 @@ def year_end_forecast(register: Register, level: float = LEVEL) -> DataFrame:
     how a forecast came about; a rate is null if there is nothing to estimate it from.
     """
     daily_rate = _blend(F.col("daily_pace"), F.col("usual_daily_rate"))
-    to_come = F.col("days_left") * F.greatest(daily_rate, F.lit(0))
-    margin = NormalDist().inv_cdf((1 + level) / 2) * F.sqrt(_variance_to_come())
+    to_come = F.col("days_left") * F.col("rate")
+
+    def bound(side: int) -> Column:
+        spread = NormalDist().inv_cdf((1 + level) / 2) * F.sqrt(_log_variance(side))
+        return to_come * F.exp(side * spread)
 
     def total_with(amount: Column) -> Column:
         return (F.col("raised") + F.greatest(amount, F.lit(0)).cast(MONEY)).cast(MONEY)
 
-    return _evidence(register).select(
+    evidence = _evidence(register).withColumn("rate", F.when(daily_rate > 0, daily_rate))
+    return evidence.select(
         register.roster.name(),
         F.col(OPEN_YEAR).alias(YEAR),
         "as_of",
         "days_left",
         "raised",
         total_with(to_come).alias("forecast_amount"),
-        total_with(to_come - margin).alias("lower_amount"),
-        total_with(to_come + margin).alias("upper_amount"),
+        total_with(bound(-1)).alias("lower_amount"),
+        total_with(bound(1)).alias("upper_amount"),
         F.lit(level).alias("level"),
         "daily_pace",
         "usual_daily_rate",
@@ -59,16 +68,22 @@ def _blend(of_pace: Column, of_usual: Column) -> Column:
     return F.coalesce(weight * of_pace + (1 - weight) * of_usual, of_pace, of_usual)
 
 
-def _variance_to_come() -> Column:
-    pace, usual, weight = F.col("daily_pace"), F.col("usual_daily_rate"), F.col("pace_weight")
+def _log_variance(side: int) -> Column:
+    """The variance of the logarithm of the amount to come, below (-1) or above (1) the forecast."""
+    pace, usual, rate = F.col("daily_pace"), F.col("usual_daily_rate"), F.col("rate")
     # A rate whose spread cannot be measured is taken to be as uncertain as it is large.
     uncertainty = _blend(
         F.coalesce(F.col("daily_variance") / F.col("days_observed"), pace**2),
         F.coalesce(F.col("yearly_variance") / DAYS_PER_YEAR**2, usual**2),
     )
-    disagreement = F.coalesce(weight * (1 - weight) * (pace - usual) ** 2, F.lit(0))
-    noise, days = F.coalesce("daily_variance", F.lit(0)), F.col("days_left")
-    return days**2 * (uncertainty + disagreement) + days * noise
+    noise = F.coalesce(F.try_divide("daily_variance", "days_left"), F.lit(0))
+
+    def pull(other: Column) -> Column:
+        ratio = other / rate
+        distance = side * F.log(F.when(ratio < LEAST_RATIO, LEAST_RATIO).otherwise(ratio))
+        return F.when(distance < 0, 0).otherwise(distance**2)
+
+    return F.log1p((uncertainty + noise) / rate**2) + _blend(pull(pace), pull(usual))
 
 
 def _evidence(register: Register) -> DataFrame:

@@ -1,8 +1,9 @@
 """Donors who changed postal code, and so look like one lapsed donor and one new one.
 
-The only traces of a move are the name and the timing: gifts stop at one address and later start at
-another. Such a handover is a candidate if no namesake stops or starts in those years or between
-them. Candidates are read off each name's timeline, so namesakes are never paired up.
+The only traces of a move are the name and the timing: gifts stop at one address and start at
+another, in the same year or later. Such a handover is a candidate if no namesake stops or starts in
+the same way at that time. Candidates are read off each name's timeline, so namesakes are never
+paired up. Two addresses that are both seen in one year only have no order, and are not linked.
 
 Some candidates are two people all the same. Movers mostly keep their party while strangers agree
 only by chance, so the agreement among similar candidates shows what share of them is real. That
@@ -83,31 +84,49 @@ def _stays(snapshot: Register) -> DataFrame:
 
 
 def _handovers(stays: DataFrame) -> DataFrame:
-    """A name's lone departures that are directly followed by a lone arrival."""
-    events = F.stack(F.lit(2), F.lit(True), "arrival", F.lit(False), "departure")
+    """Each stay that ends, with the stay of the same name that directly follows it.
 
-    def lone(condition: Column) -> Column:
-        return F.when(F.count_if(condition) == 1, F.max(F.when(condition, F.col("event"))))
+    Within a year, an older stay ends first, then comes one seen in that year only, then one that
+    goes on. A year with two stays of one of these kinds is left out.
+    """
+    first, last = F.col("arrival")[YEAR], F.col("departure")[YEAR]
+    kind = F.when(first == last, "brief").when(last == F.col(YEAR), "ending").otherwise("starting")
+    stay = F.struct("arrival", "departure").alias("stay")
+    events = stays.withColumn(YEAR, F.explode(F.array_distinct(F.array(first, last))))
+
+    def of_kind(name: str) -> Column:
+        return F.max(F.when(F.col("kind") == name, F.col("stay"))).alias(name)
+
+    kinds = ("ending", "brief", "starting")
+    is_clear = F.greatest(*[F.count_if(F.col("kind") == name) for name in kinds]) == 1
+    has_no_successor = F.col("is_clear") & F.col("starting").isNull()
+    left_open = F.when(has_no_successor, F.coalesce("brief", "ending"))
+    name = Window.partitionBy(NAME)  # One row per year, however common the name.
+    earlier = F.coalesce("ending", F.lag(left_open).over(name.orderBy(YEAR)))
+    old, new = F.col("earlier.departure"), F.get("in_turn", F.col("step") + 1)["arrival"]
 
     def bridges(last: Column, first: Column) -> Column:
         return last.eqNullSafe(F.col("old")[YEAR]) & first.eqNullSafe(F.col("new")[YEAR])
 
     same_party = F.array_contains(F.zip_with("old.by_party", "new.by_party", bridges), True)
-    name = Window.partitionBy(NAME)  # One row per year, however common the name.
     return (
-        stays.select(NAME, events.alias("arrives", "event"))
-        .groupBy(NAME, F.col("event")[YEAR].alias(YEAR))
+        events.select(NAME, YEAR, kind.alias("kind"), stay)
+        .groupBy(NAME, YEAR)
         .agg(
-            lone(F.col("arrives")).alias("new"),
-            lone(~F.col("arrives")).alias("departure"),
-            F.count_if("arrives").alias("arrivals"),
+            *map(of_kind, kinds),
+            is_clear.alias("is_clear"),
+            F.count_if(F.col("kind") != "ending").alias("arrivals"),
         )
-        .withColumn("old", F.lag("departure").over(name.orderBy(YEAR)))
+        .withColumn("in_turn", F.array_compact(F.array(earlier, "brief", "starting")))
         .withColumn("addresses", F.sum("arrivals").over(name))
-        .dropna(subset=["old", "new"])
+        .where("is_clear")
+        .select("*", F.posexplode("in_turn").alias("step", "earlier"))
+        .withColumns({"old": old, "new": new})
+        .dropna(subset=["new"])
         .select(
             NAME,
             "addresses",
+            "step",
             F.col("old")[POSTAL].alias("old_code"),
             F.col("new")[POSTAL].alias("new_code"),
             F.col("old")[YEAR].alias("last_year_before"),
@@ -137,7 +156,7 @@ def _with_confidence(candidates: DataFrame, loyalty: float, chance: float) -> Da
     gap = F.col("first_year_after") - F.col("last_year_before")
     # Loyalty fades towards chance with every year that passes. The lift is what is left of it.
     memory = (loyalty - chance) / (1 - chance) if loyalty > chance else 0.0
-    lift = (1 - chance) * F.pow(F.lit(memory), gap)
+    lift = (1 - chance) * F.pow(F.lit(memory), F.greatest(gap, F.lit(1)))
     traits = [F.least("addresses", F.lit(POOLED_ADDRESSES)), F.least(gap, F.lit(POOLED_GAP))]
     classed = candidates.withColumn("class", F.array(*traits))
     surplus = F.count_if("same_party") - chance * F.count("*")
@@ -156,8 +175,8 @@ def _with_confidence(candidates: DataFrame, loyalty: float, chance: float) -> Da
 
 
 def _with_first_code(links: DataFrame) -> DataFrame:
-    """Walk back through the name's earlier moves, of which there is at most one per year."""
-    so_far = Window.partitionBy(NAME).orderBy("first_year_after")
+    """Walk back through the name's earlier moves, of which there is at most two per year."""
+    so_far = Window.partitionBy(NAME).orderBy("first_year_after", "step")
     newest_first = F.reverse(F.collect_list(F.struct("old_code", "new_code")).over(so_far))
 
     def step_back(code: Column, move: Column) -> Column:

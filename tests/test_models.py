@@ -17,11 +17,11 @@ from obole.models.next_party import score_next_party
 from obole.models.segments import district_profiles, district_segments
 from obole.models.year_end import year_end_forecast
 from obole.plans.geography import load_lookup
-from obole.plans.moves import moved_donor_counts, moves
+from obole.plans.moves import moved_donor_counts, moves, query_link_moved_donors
 from obole.plans.register import Register
 from obole.roster import Roster
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.made_up import ROSTER, day, frame, gift, lookup, register
+from tests.made_up import ROSTER, day, frame, gift, lookup, register, write_tables
 
 RETURN_OUTCOMES = with_dependencies("""
 -- uses: latest_gifts
@@ -134,13 +134,18 @@ def test_equal_profiles_share_a_segment(spark):
 
 
 def made_up_population(seed: int) -> tuple[list[tuple], set[tuple]]:
-    """The gifts of people who often share a name and sometimes move, and their true moves."""
+    """The gifts of people who often share a name and sometimes move, and their true moves.
+
+    Half of the movers give from both addresses in the year of the move.
+    """
     rng, gifts, true_moves = random.Random(seed), [], set()
     for person in range(3000):
         name, party, home = f"Nom {rng.randrange(8000)}", rng.choice(ROSTER.names), f"{person}-0"
         first = rng.randint(2015, 2024)
         for year in range(first, min(first + rng.randint(1, 7), 2025)):
             if year > first and rng.random() < 0.1:
+                if rng.random() < 0.5:
+                    gifts.append(gift(name, party, year, code=home))
                 true_moves.add((name, home, home := f"{person}-{year}"))
             party = party if rng.random() < 0.85 else rng.choice(ROSTER.names)
             gifts.append(gift(name, party, year, code=home))
@@ -153,9 +158,22 @@ def test_moves_are_found_among_namesakes(spark):
     right = [(row.nom_prenom, row.old_code, row.new_code) in true_moves for row in links]
     precision, recall = np.mean(right), sum(right) / len(true_moves)
     assert precision > 0.85 and recall > 0.75
+    assert np.mean([row.last_year_before == row.first_year_after for row in links]) > 0.35
     assert np.mean([row.confidence for row in links]) == pytest.approx(precision, abs=0.06)
 
 
+def test_a_move_within_a_year_is_linked_with_its_districts(spark, tmp_path):
+    homes = {"A1": (2020, 2021, 2022), "B2": (2022, 2023, 2024), "unlisted": (2024,)}
+    gifts = [gift("a", "Aube", year, code=code) for code in homes for year in homes[code]]
+    codes = [(1, "A1", "001", "Amont", None, None), (2, "B2", "002", "Aval", None, None)]
+    tables = write_tables(tmp_path, contributions=gifts, postal_districts=codes)
+    links = query_link_moved_donors(spark, tables)
+    assert_same_rows(
+        links.select("first_code", "new_code", "old_district", "new_district").collect(),
+        [("A1", "B2", "001", "002"), ("A1", "unlisted", "002", None)],
+    )
+
+
 def test_a_chain_of_moves_is_one_donor(spark):
     homes = {2020: "Z9Z9Z9", 2021: "b2b 2b2", 2023: "B2B2B2", 2024: "A1A1A1"}
     gifts = [gift("mover", "Aube", year, code=code) for year, code in homes.items()]
@@ -176,9 +194,9 @@ def test_a_chain_of_moves_is_one_donor(spark):
 
 
 @pytest.mark.parametrize(
-    "as_of, worst_error", [(date(2024, 3, 20), 0.15), (date(2024, 10, 1), 0.05)]
+    "as_of, worst_error, widest", [(date(2024, 3, 20), 0.15, 0.45), (date(2024, 10, 1), 0.05, 0.15)]
 )
-def test_year_end_intervals_cover_held_out_totals(spark, as_of, worst_error):
+def test_year_end_intervals_cover_held_out_totals(spark, as_of, worst_error, widest):
     rng, gifts, finals = random.Random(7), [], {}
     for party in map(str, range(60)):
         level = rng.uniform(5e4, 5e5)
@@ -203,6 +221,21 @@ def test_year_end_intervals_cover_held_out_totals(spark, as_of, worst_error):
     assert np.mean(
         [abs(float(row.forecast_amount) / final - 1) for final, row in rows]
     ) < worst_error
+    widths = [float(row.upper_amount - row.lower_amount) / final for final, row in rows]
+    assert np.mean(widths) < widest
+
+
+def test_a_fast_start_widens_the_interval_upwards_only(spark):
+    closed = {2020: 34_000, 2021: 37_000, 2022: 35_000, 2023: 36_000}
+    gifts = [gift("a", "Aube", year, str(total), on=21) for year, total in closed.items()]
+    gifts += [gift("a", "Aube", 2024, str(800 * n + n % 3 * 50), on=n) for n in range(1, 22)]
+    (row,) = year_end_forecast(register(spark, gifts)).collect()
+
+    # The year may go on at the usual 100 a day, or keep its eightfold pace for another two months.
+    back_to_usual = 100 * row.days_left
+    lower, upper = row.lower_amount - row.raised, row.upper_amount - row.raised
+    assert 0.6 * back_to_usual < lower < back_to_usual
+    assert back_to_usual + 700 * 60 < upper < 3.5 * back_to_usual
 
 
 def test_a_year_that_has_ended_is_forecast_as_it_stands(spark):
@@ -213,4 +246,5 @@ def test_a_year_that_has_ended_is_forecast_as_it_stands(spark):
 
 def test_a_single_snapshot_is_forecast_from_the_year_so_far(spark):
     (row,) = year_end_forecast(register(spark, [gift("a", "Aube", amount="64")])).collect()
-    assert (row.raised, row.forecast_amount, row.lower_amount) == (64, 366, 64)
+    assert (row.raised, row.forecast_amount) == (64, 366)
+    assert 64 < row.lower_amount < 366 < row.upper_amount
