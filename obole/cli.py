@@ -5,16 +5,19 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from obole import catalog
 from obole.jobs import archive, ledger, nightly, published, report, resume, retention, studies
 from obole.jobs.extract_folder import ExtractFolder
-from obole.jobs.outputs import Outputs
-from obole.plans import history, multi_party
+from obole.jobs.outputs import HISTORIES, Outputs
+from obole.jobs.publish import Publication
+from obole.plans import multi_party
 from obole.plans.downloads import Deliveries
 from obole.plans.geography import load_lookup
+from obole.plans.published_files import PublishedFiles
 from obole.plans.register import Register
 from obole.roster import QUEBEC
 from obole.session import build_session
@@ -72,10 +75,14 @@ def refresh(spark: SparkSession, data: str, output: str, redo: Sequence[date] =
 
 def finish(spark: SparkSession, data: str, output: str) -> None:
     """Process the dates that the output_files table shows as unfinished."""
-    outputs, listing = Outputs(spark, output), read_table(spark, data, "output_files")
-    dates = resume.resume(Register.load(spark, data), load_lookup(spark, data), listing, outputs)
-    nightly.rebuild_histories(outputs)
+    outputs, register = Outputs(spark, output), Register.load(spark, data)
+    listing = read_table(spark, data, "output_files")
+    dates = resume.resume(register, load_lookup(spark, data), listing, outputs)
     _show(resume.output_counts(outputs, dates).orderBy("snapshot_date", "output_name"))
+    try:
+        resume.rebuild_whole_histories(register, outputs)
+    except resume.MissingDates as missing:
+        raise SystemExit(f"the histories were not rebuilt: {missing}; run refresh") from missing
 
 
 def file_snapshots(spark: SparkSession, data: str, archive_dir: str) -> None:
@@ -84,10 +91,14 @@ def file_snapshots(spark: SparkSession, data: str, archive_dir: str) -> None:
 
 
 def file_downloads(
-    spark: SparkSession, data: str, archive_dir: str, output: str | None = None
+    spark: SparkSession,
+    data: str,
+    archive_dir: str,
+    output: str | None = None,
+    suffix: str = EXTRACT_SUFFIX,
 ) -> None:
     """File the downloads in the archive and, given an output folder, bring that up to date."""
-    archive.Archive(spark, archive_dir).file_downloads(Deliveries.load(spark, data))
+    archive.Archive(spark, archive_dir).file_downloads(Deliveries.load(spark, data, suffix))
     if output:
         _refresh_from_archive(spark, data, archive_dir, output)
 
@@ -110,9 +121,31 @@ def file_extracts(
         _refresh_from_archive(spark, data, data, output)
 
 
-def adopt(spark: SparkSession, published_dir: str, output: str) -> None:
-    """Take over dated CSV outputs that were produced elsewhere."""
-    published.adopt_published(published_dir, Outputs(spark, output))
+def adopt(spark: SparkSession, published_dir: str, output: str, data: str | None = None) -> None:
+    """Take over dated CSV outputs made elsewhere, except for dates that the input tables have."""
+    files = PublishedFiles.in_folder(spark, published_dir)
+    extracts = Register.load(spark, data).versions if data else ()
+    print(f"adopted {published.adopt_published(files, Outputs(spark, output), extracts)} files")
+
+
+def publish(spark: SparkSession, data: str, published_dir: str) -> None:
+    """Write the nights that the public CSV folder lacks, and its three whole histories."""
+    Publication(spark, published_dir).update(Register.load(spark, data), load_lookup(spark, data))
+
+
+def publish_extracts(
+    spark: SparkSession,
+    extracts: str,
+    postal_file: str,
+    published_dir: str,
+    parties: str | None = None,
+    suffix: str = EXTRACT_SUFFIX,
+    multiline: bool = False,
+) -> None:
+    """Do the same as publish, straight from a folder of extract files."""
+    roster = read_roster(spark, parties) if parties else QUEBEC
+    folder = ExtractFolder(spark, extracts, postal_file, roster, suffix, multiline)
+    folder.publish(Publication(spark, published_dir))
 
 
 def verify(spark: SparkSession, output: str) -> None:
@@ -132,12 +165,9 @@ def daily_report(spark: SparkSession, data: str, output: str, to: str) -> None:
 def export(spark: SparkSession, output: str, to: str, dated: bool = False) -> None:
     """Publish the three histories as sorted CSV, and print where their files are."""
     outputs = Outputs(spark, output)
-    for name, table, order in (
-        ("party_history", outputs.party_history, history.PARTY_ORDER),
-        ("district_history", outputs.district_history, history.DISTRICT_ORDER),
-        ("switch_history", outputs.switch_history, history.SWITCH_ORDER),
-    ):
-        print(report.export_history(table, order, f"{to}/{name}"))
+    for history in HISTORIES:
+        stored, folder = outputs.histories[history.name], f"{to}/{history.published_name}"
+        print(report.export_history(stored, history.order, folder))
     if dated:
         report.export_dated(outputs, to)
 
@@ -159,9 +189,9 @@ def multi_party_donors(
     _show(studies.analyse_multi_party(register, output, min_amount, min_parties))
 
 
-def merge_ledger(spark: SparkSession, data: str, output: str) -> None:
-    """Merge the snapshots that the ledger has not seen yet."""
-    ledger.merge_into_ledger(Register.load(spark, data), output)
+def merge_ledger(spark: SparkSession, data: str, output: str, redo: Sequence[date] = ()) -> None:
+    """Merge the snapshots that the ledger has not seen yet, or that were corrected since."""
+    ledger.merge_into_ledger(Register.load(spark, data), output, redo)
 
 
 def purge_posts(
@@ -189,7 +219,7 @@ def stream(
         case "nightly":
             running = NightlyStream(spark, output).start(feed, roster, load_lookup(spark, data))
         case "ingest":
-            downloads = read_table(spark, data, "downloads")
+            downloads = partial(read_table, spark, data, "downloads")
             running = ExtractIngest(spark, output).start(feed, downloads, roster)
         case "first-seen":
             running = FirstSeenDonors(spark, output).start(feed, roster)
@@ -213,6 +243,8 @@ COMMANDS = (
     file_downloads,
     file_extracts,
     adopt,
+    publish,
+    publish_extracts,
     verify,
     daily_report,
     export,

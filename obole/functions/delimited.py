@@ -1,4 +1,4 @@
-"""Lines of semicolon-separated Windows-1252 text.
+"""Lines of semicolon-separated Windows-1252 text, and of the comma-separated published files.
 
 Spark's CSV reader does not accept this charset, binds columns by position, and quietly repairs
 broken quoting. The extracts change layout from night to night and their broken lines must be set
@@ -62,6 +62,20 @@ def _split_quoted(text: Column) -> Column:
     return F.when(text.rlike(WELL_FORMED), F.split(values, BOUNDARY))
 
 
+def split_at_commas(text: Column) -> Column:
+    """The unquoted values of a published line, in any script; null if its quoting is broken."""
+    field = FIELD.replace(SEPARATOR, ",")
+
+    def unquoted(value: Column) -> Column:
+        inner = value.substr(F.lit(2), F.length(value) - 2)
+        single = F.replace(inner, F.lit(QUOTE * 2), F.lit(QUOTE))
+        return F.when(value.startswith(QUOTE), single).otherwise(value)
+
+    written = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({field})"), 1)
+    quoted = F.when(text.rlike(WELL_FORMED.replace(SEPARATOR, ",")), F.transform(written, unquoted))
+    return F.when(text.contains(QUOTE), quoted).otherwise(F.split(text, ","))
+
+
 def _plain_letters() -> dict[str, str]:
     """Each Windows-1252 character that is an ASCII letter apart from its case and accent."""
     charset = bytes(range(256)).decode("cp1252", "ignore")

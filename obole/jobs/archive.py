@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from obole.columns import DATE, DONOR, PARTY, TOTAL, TOTALS_DATE, YEAR
 from obole.functions.parsing import missing_to_null
-from obole.jobs.nightly import in_steps, process_dates, rebuild_histories, refresh
+from obole.jobs.nightly import refresh
 from obole.jobs.outputs import Outputs
 from obole.plans.downloads import DOWNLOAD, Deliveries
 from obole.plans.geography import load_lookup
@@ -18,7 +18,7 @@ from obole.roster import Roster
 from obole.session import run_together, scratch_folder
 from obole.sources.extract_files import ExtractFiles
 from obole.sources.stored import PartitionedTable
-from obole.sources.tables import SCHEMAS, read_table
+from obole.sources.tables import SCHEMAS, filed_versions, read_roster, read_table
 
 COMPARED = (YEAR, TOTAL, "donateurs", "diff_hier", "diff_semaine")
 
@@ -36,6 +36,7 @@ class Archive:
             return PartitionedTable(spark, f"{folder}/{name}", schema, column)
 
         self.spark = spark
+        self.folder = folder
         archived = f"{SCHEMAS['contributions']}, {DOWNLOAD} bigint"
         self.snapshots = table("contributions", archived, DATE)
         self.rejected = table(
@@ -46,14 +47,26 @@ class Archive:
         )
         self.malformed = table("quarantine/file_lines", f"{DATE} date, line_bytes binary", DATE)
 
-    def versions(self) -> dict[date, str]:
-        """Every filed date, even one without rows, with a text that changes when its rows do."""
-        folders = self.snapshots.partitions()
-        return {date.fromisoformat(day): folder or "empty" for day, folder in folders.items()}
+    def versions(self) -> dict[date, str | None]:
+        """Every filed date, even one without rows, with its version as in ``filed_versions``."""
+        return filed_versions(self.spark, self.folder) if self.snapshots.partitions() else {}
+
+    def register(self, roster: Roster) -> Register:
+        """The filed snapshots as of now."""
+        versions = self.versions()
+        return Register(self.snapshots.read(), roster, versions)
 
     def add_snapshots(self, raw: DataFrame, dates: Iterable[date] = ()) -> None:
-        """File rows that are already parsed, replacing the dates they have and also ``dates``."""
+        """File rows that are already parsed, replacing the dates they have and also ``dates``.
+
+        The first rows of an archive are its originals: outputs that were made from them while they
+        were a plain table stay valid.
+        """
+        is_first = not self.snapshots.partitions()
         self.snapshots.replace(raw.withColumn(DOWNLOAD, F.lit(None)), dates)
+        if is_first:
+            folders = self.snapshots.partitions().values()
+            self.snapshots.manifest.update(originals=sorted(filter(None, folders)))
 
     def file_extracts(self, extracts: ExtractFiles) -> None:
         """File extracts that were read from disk, after setting their malformed lines aside."""
@@ -82,6 +95,8 @@ class Archive:
 
         run_together(self.spark, store_rows, lambda: self.quarantine(deliveries))
         log.info("filed %d downloads", len(fresh))
+        if not fresh and deliveries.are_all_misnamed():
+            log.warning("no download is named by a date and then %r", deliveries.suffix)
         return sorted(map(date.fromisoformat, fresh))
 
     def quarantine(self, deliveries: Deliveries) -> None:
@@ -117,12 +132,7 @@ def refresh_from_archive(
     archive: Archive, roster: Roster, lookup: DataFrame, outputs: Outputs
 ) -> list[date]:
     """Process the archived dates that are new, or were replaced since they were processed."""
-    changed = dict(archive.versions().items() - outputs.done().items())
-    for dates in in_steps(sorted(changed)):
-        snapshots = Register(archive.snapshots.read(dates), roster)
-        process_dates(snapshots, lookup, outputs, {day: changed[day] for day in dates})
-    rebuild_histories(outputs)
-    return sorted(changed)
+    return refresh(archive.register(roster), lookup, outputs)
 
 
 def compare_histories(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -156,12 +166,11 @@ def query_archive_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_refresh_after_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly job, carry the downloads through it, and show how the history changed."""
     outputs, archive = Outputs(spark, scratch_folder(spark)), Archive(spark, scratch_folder(spark))
-    register, lookup = Register.load(spark, data_dir), load_lookup(spark, data_dir)
-    run_together(
-        spark,
-        lambda: refresh(register, lookup, outputs),
-        lambda: archive.file_downloads(Deliveries.load(spark, data_dir)),
-    )
+    roster, lookup = read_roster(spark, data_dir), load_lookup(spark, data_dir)
+    archive.add_snapshots(read_table(spark, data_dir, "contributions"))
+    refresh_from_archive(archive, roster, lookup, outputs)
     before = outputs.party_history.read()
-    refresh_from_archive(archive, register.roster, lookup, outputs)
+
+    archive.file_downloads(Deliveries.load(spark, data_dir))
+    refresh_from_archive(archive, roster, lookup, outputs)
     return compare_histories(before, outputs.party_history.read())

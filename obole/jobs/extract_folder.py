@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 
 from obole.jobs.archive import Archive
 from obole.jobs.nightly import in_steps, pending_dates
+from obole.jobs.publish import Publication
 from obole.operators.ordering import number_rows
 from obole.plans.geography import district_activity, district_lookup
 from obole.plans.register import Register
 from obole.roster import Roster
+from obole.session import materialize
 from obole.sources.extract_files import (
     EXTRACT_SUFFIX,
     ExtractFiles,
-    dated_files,
+    list_extracts,
     read_extracts,
     read_postal_file,
 )
+from obole.sources.stored import store
 from obole.sources.tables import store_roster, store_table
 
 
@@ -36,20 +39,29 @@ class ExtractFolder:
 
     def activity(self) -> DataFrame:
         """Clean and enrich all extracts, and total them by snapshot, party and district."""
-        lookup = district_lookup(read_postal_file(self.spark, self.postal_file, self.multiline))
-        return district_activity(Register(self._read().rows, self.roster), lookup)
+        return district_activity(Register(self._read().rows, self.roster), self._lookup())
+
+    def publish(self, publication: Publication) -> list[date]:
+        """Update a public folder, reading only the extracts of the nights that it lacks."""
+        available = list_extracts(self.spark, self.folder, self.suffix)
+        extracts = self._read(available.keys() - publication.finished_dates())
+        register = Register(extracts.rows, self.roster, dict.fromkeys(extracts.dates))
+        return publication.update(register, self._lookup())
 
     def file_in(self, data_dir: str, redo: Iterable[date] = ()) -> list[date]:
         """Keep ``data_dir`` current as a folder of input tables, and return the dates filed.
 
         Each extract is parsed once, unless its date is in ``redo``. A rejected file stays pending
-        until a good one takes its place.
+        until a good one takes its place. Malformed lines of all files go to the quarantine.
         """
         store_roster(self.spark, self.roster, data_dir)
-        store_table(self._numbered_postal_lines(), data_dir, "postal_districts")
+        postal_lines = materialize(self._numbered_postal_lines())
+        store_table(postal_lines, data_dir, "postal_districts")
+        malformed = postal_lines.select("line_no", "malformed_line").dropna()
+        store(malformed, f"{data_dir}/quarantine/postal_lines")
 
         archive, filed = Archive(self.spark, data_dir), []
-        available = dated_files(self.spark, self.folder, self.suffix)
+        available = list_extracts(self.spark, self.folder, self.suffix)
         for dates in in_steps(pending_dates(available, archive.versions(), redo)):
             extracts = self._read(dates)
             archive.file_extracts(extracts)
@@ -59,6 +71,9 @@ class ExtractFolder:
     def _read(self, dates: Container[date] | None = None) -> ExtractFiles:
         return read_extracts(self.spark, self.folder, self.suffix, self.multiline, dates)
 
+    def _lookup(self) -> DataFrame:
+        return district_lookup(read_postal_file(self.spark, self.postal_file, self.multiline))
+
     def _numbered_postal_lines(self) -> DataFrame:
         lines = read_postal_file(self.spark, self.postal_file, self.multiline)
         numbered = number_rows(lines, band=F.col("line_no.split"), order=["line_no"])

@@ -1,5 +1,6 @@
 """A stored ledger with one current row for every entry that the register has ever shown."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,19 +18,31 @@ SCHEMA = """
     n_rows bigint, amount decimal(28,2), is_current boolean"""
 
 
-def merge_into_ledger(register: Register, ledger_dir: str) -> DataFrame:
+def merge_into_ledger(register: Register, ledger_dir: str, redo: Iterable[date] = ()) -> DataFrame:
     """Merge the snapshots that the ledger has not seen, in any order, and return the ledger.
 
-    The new ledger and the list of its dates take effect in one step. A failed merge leaves the
-    earlier ledger readable, and no date is ever counted twice.
+    The new ledger and the versions of its dates take effect in one step. A failed merge leaves the
+    earlier ledger readable, and no date is ever counted twice. A merged date cannot be taken out
+    again, so if one was replaced since, or is named in ``redo``, the ledger is built anew.
     """
     ledger = StoredTable(register.raw.sparkSession, ledger_dir, SCHEMA)
-    merged = {date.fromisoformat(day) for day in ledger.manifest.read().get("dates", [])}
-    if fresh := set(register.dates) - merged:
-        dates = sorted(merged | fresh)
-        sightings = ledger.read().drop("is_current").unionByName(_sightings(register.on(fresh)))
-        rows = _combine(sightings).withColumn("is_current", F.col("last_seen") == dates[-1])
-        ledger.replace(rows, dates=list(map(str, dates)))
+    notes, earlier = ledger.manifest.read(), ledger.read().drop("is_current")
+    versions = notes.get("versions", {})
+    merged = {date.fromisoformat(day): versions.get(day) for day in notes.get("dates", [])}
+    if corrected := register.changed_since(merged) | (merged.keys() & set(redo)):
+        if lost := sorted(map(str, merged.keys() - register.versions.keys())):
+            raise ValueError(f"a correction needs all merged snapshots again, also {lost}")
+        merged, earlier = {}, earlier.limit(0)
+
+    fresh = {day: register.versions[day] for day in register.dates if day not in merged}
+    if fresh or corrected:
+        merged = dict(sorted((merged | fresh).items()))
+        rows = _combine(earlier.unionByName(_sightings(register.on(fresh))))
+        ledger.replace(
+            rows.withColumn("is_current", F.col("last_seen") == max(merged, default=None)),
+            dates=list(map(str, merged)),
+            versions={str(day): version for day, version in merged.items() if version},
+        )
     return ledger.read()
 
 

@@ -3,17 +3,26 @@
 import logging
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obole.columns import FLOWS_DATE, PARTY, TOTAL, TOTALS_DATE, YEAR
-from obole.jobs.outputs import Outputs
+from obole.jobs.outputs import (
+    DISTRICT_HISTORY,
+    HISTORIES,
+    PARTY_HISTORY,
+    SWITCH_HISTORY,
+    History,
+    Outputs,
+)
 from obole.plans import history
 from obole.plans.geography import load_lookup
 from obole.plans.register import Register
 from obole.plans.switching import switch_flows, switch_summary
-from obole.plans.totals import district_totals, party_totals, party_totals_from_districts
+from obole.plans.tallies import dated_outputs
+from obole.plans.totals import district_totals, party_totals
 from obole.session import run_together, scratch_folder
 from obole.sources.stored import Csv, PartitionedTable
 
@@ -35,13 +44,16 @@ def run_nightly(
 def refresh(
     register: Register, lookup: DataFrame, outputs: Outputs, redo: Iterable[date] = ()
 ) -> list[date]:
-    """Process the snapshots that are not done, and those in ``redo``. Returns their dates.
+    """Process the snapshots that are not done, were replaced since, or are named in ``redo``.
 
-    A late snapshot of any age is accepted, and repairs the changes of the dates after it.
+    Returns their dates. A late snapshot of any age repairs the changes of the dates after it.
     """
-    pending = pending_dates(register.dates, outputs.done(), redo)
+    done, redo = outputs.done(), set(redo)
+    settled = done.keys() - register.changed_since(done) - redo
+    snapshots = register.without(settled).prepared()
+    pending = pending_dates(snapshots.versions, settled, redo)
     for dates in in_steps(pending):
-        process_dates(register, lookup, outputs, dict.fromkeys(dates))
+        process_dates(snapshots, lookup, outputs, {day: snapshots.versions[day] for day in dates})
     rebuild_histories(outputs)
     return pending
 
@@ -73,13 +85,9 @@ def process_dates(
         return
     dates = sorted(sources)
     log.info("processing %d snapshots from %s to %s", len(dates), dates[0], dates[-1])
-    snapshots = register.on(dates).prepared()
+    computed = dated_outputs(register.on(dates), lookup)
     outputs.reopen(dates)
-    run_together(
-        outputs.spark,
-        lambda: store_totals(snapshots, lookup, outputs, dates),
-        lambda: store_flows(snapshots, outputs, dates),
-    )
+    store_outputs(computed, outputs, dates)
     outputs.mark_done(sources)
 
 
@@ -88,48 +96,24 @@ def store_dated(table: PartitionedTable, rows: DataFrame, dates: Sequence[date]
     table.replace(rows.repartitionById(WRITERS, F.unix_date(table.column)), dates)
 
 
-def store_totals(
-    snapshots: Register, lookup: DataFrame, outputs: Outputs, dates: Sequence[date]
+def store_outputs(
+    computed: Mapping[str, DataFrame], outputs: Outputs, dates: Sequence[date] = ()
 ) -> None:
-    """Store the district totals of ``dates``, and the party totals that they add up to."""
-    store_dated(outputs.district_totals, district_totals(snapshots, lookup), dates)
-    districts = outputs.district_totals.read(dates)
-    store_dated(outputs.party_totals, party_totals_from_districts(districts), dates)
-
-
-def store_flows(snapshots: Register, outputs: Outputs, dates: Sequence[date]) -> None:
-    """Store the switch flows of ``dates``, and their summary."""
-    store_dated(outputs.switch_flows, switch_flows(snapshots), dates)
-    store_dated(outputs.switch_summary, switch_summary(outputs.switch_flows.read(dates)), dates)
+    """Store several dated outputs, given by their published names, at the same time."""
+    writes = [partial(store_dated, outputs.dated[name], computed[name], dates) for name in computed]
+    run_together(outputs.spark, *writes)
 
 
 def rebuild_histories(outputs: Outputs) -> None:
     """Rebuild the three histories if a date was processed since they were last built."""
     if outputs.histories_are_stale():
-        run_together(
-            outputs.spark,
-            lambda: rebuild_party_history(outputs),
-            lambda: rebuild_district_history(outputs),
-            lambda: rebuild_switch_history(outputs),
-        )
+        run_together(outputs.spark, *[partial(rebuild_history, outputs, one) for one in HISTORIES])
         outputs.mark_histories_current()
 
 
-def rebuild_party_history(outputs: Outputs) -> None:
-    """Replace the sorted party history, from the stored totals of all dates."""
-    rows = history.party_history(outputs.party_totals.read())
-    outputs.party_history.replace(history.PARTY_ORDER.sort(rows))
-
-
-def rebuild_district_history(outputs: Outputs) -> None:
-    """Replace the sorted district history, from the stored totals of all dates."""
-    rows = history.district_history(outputs.district_totals.read())
-    outputs.district_history.replace(history.DISTRICT_ORDER.sort(rows))
-
-
-def rebuild_switch_history(outputs: Outputs) -> None:
-    """Replace the sorted switch history, from the stored summaries of all dates."""
-    outputs.switch_history.replace(history.SWITCH_ORDER.sort(outputs.switch_summary.read()))
+def rebuild_history(outputs: Outputs, which: History) -> None:
+    """Replace one sorted history, from the stored outputs of all dates."""
+    outputs.histories[which.name].replace(which.build(outputs.dated[which.source].read()))
 
 
 def overview(outputs: Outputs) -> DataFrame:
@@ -159,7 +143,7 @@ def query_party_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dated party totals, and consolidate them with daily and weekly changes."""
     outputs = Outputs(spark, scratch_folder(spark))
     store_dated(outputs.party_totals, party_totals(Register.load(spark, data_dir)))
-    rebuild_party_history(outputs)
+    rebuild_history(outputs, PARTY_HISTORY)
     return history.PARTY_ORDER.number(outputs.party_history.read())
 
 
@@ -168,7 +152,7 @@ def build_district_history(spark: SparkSession, data_dir: str, output_dir: str)
     outputs = Outputs(spark, output_dir)
     totals = district_totals(Register.load(spark, data_dir), load_lookup(spark, data_dir))
     store_dated(outputs.district_totals, totals)
-    rebuild_district_history(outputs)
+    rebuild_history(outputs, DISTRICT_HISTORY)
     return outputs
 
 
@@ -183,5 +167,5 @@ def query_switch_history(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = Outputs(spark, scratch_folder(spark), Csv)
     flows = switch_flows(Register.load(spark, data_dir))
     store_dated(outputs.switch_summary, switch_summary(flows))
-    rebuild_switch_history(outputs)
+    rebuild_history(outputs, SWITCH_HISTORY)
     return history.SWITCH_ORDER.number(outputs.switch_history.read())

@@ -1,35 +1,52 @@
 """The nightly job's output folder: four dated outputs, three histories, and what is done."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from obole.columns import FLOWS_DATE, TOTALS_DATE
+from obole.functions.arithmetic import MONEY
+from obole.layouts import DATED_OUTPUTS
+from obole.plans import history
 from obole.sources.stored import Csv, Manifest, Parquet, PartitionedTable, StoredTable
 
-MEASURES = """
-    montant_cumulatif decimal(28,2), donateurs bigint, anciens_donateurs bigint,
-    nouveaux_donateurs bigint, cumulatif_anciens decimal(28,2), cumulatif_nouveaux decimal(28,2),
-    pct_nouveaux_donateurs double, pct_cumulatif_nouveaux double, date_cumulatif date"""
-CHANGES = "diff_hier decimal(28,2), diff_semaine decimal(28,2)"
 
-PARTY_TOTALS = f"entite_politique string, annee_financiere int, {MEASURES}"
-DISTRICT_TOTALS = (
-    f"entite_politique string, annee_financiere int, co_circ string, nm_circ string, {MEASURES}"
+class History(NamedTuple):
+    """All dates of the output ``source`` as one sorted table, perhaps ``with_changes``."""
+
+    name: str
+    published_name: str
+    source: str
+    order: history.HistoryOrder
+    with_changes: Callable[[DataFrame], DataFrame] | None = None
+
+    @property
+    def schema(self) -> str:
+        changes = f", diff_hier {MONEY}, diff_semaine {MONEY}" if self.with_changes else ""
+        return DATED_OUTPUTS[self.source].schema + changes
+
+    def build(self, dated: DataFrame) -> DataFrame:
+        return self.order.sort(self.with_changes(dated) if self.with_changes else dated)
+
+
+PARTY_HISTORY, DISTRICT_HISTORY, SWITCH_HISTORY = HISTORIES = (
+    History(
+        "party_history",
+        "cumulatif_quotidiens.csv",
+        "cumulatif",
+        history.PARTY_ORDER,
+        history.party_history,
+    ),
+    History(
+        "district_history",
+        "cumulatifs_circ_quotidiens.csv",
+        "cumulatif_circ",
+        history.DISTRICT_ORDER,
+        history.district_history,
+    ),
+    History("switch_history", "transfuges_summary.csv", "transfuges_summary", history.SWITCH_ORDER),
 )
-SWITCH_FLOWS = "entite_politique string, parti_origine string, n bigint, date date"
-SWITCH_SUMMARY = (
-    "entite_politique string, transfuges_entrants bigint, transfuges_sortants bigint, date date"
-)
-
-# The published name of each dated output, with its schema and date column.
-DATED_OUTPUTS = {
-    "cumulatif": (PARTY_TOTALS, TOTALS_DATE),
-    "cumulatif_circ": (DISTRICT_TOTALS, TOTALS_DATE),
-    "transfuges_od": (SWITCH_FLOWS, FLOWS_DATE),
-    "transfuges_summary": (SWITCH_SUMMARY, FLOWS_DATE),
-}
 
 
 class Outputs:
@@ -39,21 +56,19 @@ class Outputs:
         self, spark: SparkSession, folder: str, file_format: type[Parquet | Csv] = Parquet
     ):
         self.spark = spark
+        self.folder = folder
         self.dated = {
-            name: PartitionedTable(spark, f"{folder}/{name}", schema, column, file_format)
-            for name, (schema, column) in DATED_OUTPUTS.items()
+            name: PartitionedTable(spark, f"{folder}/{name}", one.schema, one.date, file_format)
+            for name, one in DATED_OUTPUTS.items()
         }
         self.party_totals = self.dated["cumulatif"]
         self.district_totals = self.dated["cumulatif_circ"]
         self.switch_flows = self.dated["transfuges_od"]
         self.switch_summary = self.dated["transfuges_summary"]
-
-        def history(name: str, schema: str) -> StoredTable:
-            return StoredTable(spark, f"{folder}/{name}_history", schema)
-
-        self.party_history = history("party", f"{PARTY_TOTALS}, {CHANGES}")
-        self.district_history = history("district", f"{DISTRICT_TOTALS}, {CHANGES}")
-        self.switch_history = history("switch", SWITCH_SUMMARY)
+        self.histories = {
+            one.name: StoredTable(spark, f"{folder}/{one.name}", one.schema) for one in HISTORIES
+        }
+        self.party_history, self.district_history, self.switch_history = self.histories.values()
         self._progress = Manifest(spark, f"{folder}/progress")
 
     def done(self) -> dict[date, str | None]:
@@ -75,6 +90,9 @@ class Outputs:
         """Whether any dated output has changed since the histories were built."""
         return self._progress.read().get("histories_stale", False)
 
+    def mark_histories_stale(self) -> None:
+        self._progress.update(histories_stale=True)
+
     def mark_histories_current(self) -> None:
         self._progress.update(histories_stale=False)
 

@@ -1,73 +1,126 @@
-"""Outputs that were published as flat CSV files, and checking that stored outputs agree."""
+"""Taking over outputs that were published as CSV files, and checking that stored outputs agree."""
 
-from collections.abc import Callable
+import logging
+from collections.abc import Iterable
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obole.columns import DATE, PARTY, TOTAL
-from obole.functions.arithmetic import MONEY
+from obole.columns import PARTY, TOTAL, TOTALS_DATE
 from obole.jobs.nightly import rebuild_histories, store_dated
 from obole.jobs.outputs import Outputs
+from obole.plans.published_files import OUTPUT_DATE, PublishedFiles
+from obole.plans.register import Register
 from obole.plans.switching import switch_summary
-from obole.plans.totals import party_totals_from_districts
-from obole.session import run_together
-from obole.sources.csv_files import read_by_name
-from obole.sources.extract_files import dated_files
-from obole.sources.stored import PartitionedTable
+from obole.session import materialize, run_together, scratch_folder
+from obole.sources.stored import PartitionedTable, StoredTable
 
+FIGURE = "decimal(38,2)"
+ADDITIVE = (
+    TOTAL,
+    "donateurs",
+    "anciens_donateurs",
+    "nouveaux_donateurs",
+    "cumulatif_anciens",
+    "cumulatif_nouveaux",
+)
 
-def adopt_published(folder: str, outputs: Outputs) -> None:
-    """Take over the files ``<date>_<output>.csv`` of ``folder``, whose extracts may be long gone.
+log = logging.getLogger(__name__)
 
-    All of them enter the histories. The dates that have all four count as done.
+
+def quarantine_bad_lines(files: PublishedFiles, output_dir: str) -> StoredTable:
+    """Store the lines that give no row, unless the same ones are stored already."""
+    lines, location = materialize(files.bad_lines()), f"{output_dir}/quarantine/published_lines"
+    table = StoredTable(lines.sparkSession, location, lines.schema)
+    digest = F.bit_xor(F.xxhash64(*lines.columns))
+    content = list(lines.agg(F.count("*"), digest).first())
+    if content != table.manifest.read().get("content"):
+        table.replace(lines, content=content)
+    return table
+
+
+def adopt_published(files: PublishedFiles, outputs: Outputs, extracts: Iterable[date] = ()) -> int:
+    """Store the good rows of published files, whose extracts may be long gone, as they are.
+
+    Dates in ``extracts``, and outputs that are stored already, are passed over. An adopted date
+    enters the histories but is not marked done, so its extract replaces it if one turns up.
+    Returns the number of files adopted.
     """
-    spark = outputs.spark
-    listed = {name: dated_files(spark, folder, f"_{name}.csv") for name in outputs.dated}
+    computed = outputs.done().keys() | set(extracts)
 
-    def adopt(name: str) -> None:
-        table, files = outputs.dated[name], [f"{folder}/{file}" for file in listed[name].values()]
-        store_dated(table, read_by_name(spark, files, table.schema), list(listed[name]))
+    def is_new(name: str, days: set[date]) -> list[date]:
+        stored = outputs.dated[name].partitions()
+        return sorted(day for day in days - computed if str(day) not in stored)
 
-    run_together(spark, *[partial(adopt, name) for name in listed])
-    outputs.mark_done(dict.fromkeys(set.intersection(*map(set, listed.values()))))
+    def adopt(name: str, days: list[date]) -> None:
+        table = outputs.dated[name]
+        store_dated(table, files.rows(name).where(F.col(table.column).isin(days)), days)
+
+    quarantine_bad_lines(files, outputs.folder)
+    new = {name: is_new(name, days) for name, days in files.accepted_dates().items()}
+    if writes := [partial(adopt, name, days) for name, days in new.items() if days]:
+        outputs.mark_histories_stale()
+        run_together(outputs.spark, *writes)
+    else:
+        log.warning("no published file could be adopted")
     rebuild_histories(outputs)
+    return sum(map(len, new.values()))
 
 
 def disagreements(outputs: Outputs) -> DataFrame:
     """The stored figures that their detail does not add up to; none if the folder is sound.
 
     Party totals are checked against district totals, and switch summaries against flows, on the
-    dates that have both. A side without a row shows as null.
+    dates that have both. A party that one side lacks has 0 there, and null equals only null.
     """
-    totals = _compare(
-        outputs.party_totals,
-        outputs.district_totals,
-        party_totals_from_districts,
-        [TOTAL, "donateurs", "anciens_donateurs", "cumulatif_anciens"],
-    )
-    flows = _compare(
-        outputs.switch_summary,
-        outputs.switch_flows,
-        switch_summary,
-        ["transfuges_entrants", "transfuges_sortants"],
-    )
-    return totals.union(flows)
-
-
-def _compare(
-    summary: PartitionedTable,
-    detail: PartitionedTable,
-    add_up: Callable[[DataFrame], DataFrame],
-    measures: list[str],
-) -> DataFrame:
-    def figures(rows: DataFrame, name: str) -> DataFrame:
-        values = [F.col(measure).cast(MONEY).alias(measure) for measure in measures]
-        return rows.unpivot([F.col(summary.column).alias(DATE), PARTY], values, "measure", name)
-
-    dates = summary.partitions().keys() & detail.partitions().keys()
-    stored = figures(summary.read(dates), "stored")
-    derived = figures(add_up(detail.read(dates)), "derived")
-    both = stored.join(derived, [DATE, PARTY, "measure"], "full")
-    return both.where(~F.col("stored").eqNullSafe(F.col("derived")))
+    sums = [
+        F.when(F.count(name) == F.count("*"), F.sum(F.col(name).cast(FIGURE))).alias(name)
+        for name in ADDITIVE
+    ]
+    districts = outputs.district_totals.read().groupBy(TOTALS_DATE, PARTY).agg(*sums)
+    margins = switch_summary(outputs.switch_flows.read().withColumn("n", F.col("n").cast(FIGURE)))
+    totals = _compare(outputs.party_totals, outputs.district_totals, districts)
+    return totals.union(_compare(outputs.switch_summary, outputs.switch_flows, margins))
+
+
+def _compare(summary: PartitionedTable, detail: PartitionedTable, added: DataFrame) -> DataFrame:
+    dates = sorted(summary.partitions().keys() & detail.partitions().keys())
+    measures = added.drop(summary.column, PARTY).columns
+
+    def figures(rows: DataFrame, side: str) -> DataFrame:
+        return (
+            rows.where(F.col(summary.column).isin(list(map(date.fromisoformat, dates))))
+            .unpivot(
+                [F.col(summary.column).alias(OUTPUT_DATE), PARTY],
+                [F.col(measure).cast(FIGURE).alias(measure) for measure in measures],
+                "measure",
+                f"{side}_value",
+            )
+            .withColumn(f"in_{side}", F.lit(True))
+        )
+
+    key = [OUTPUT_DATE, PARTY, "measure"]
+    both = figures(summary.read(), "summary").join(figures(added, "detail"), key, "full")
+    values = [
+        F.when(F.col(f"in_{side}"), F.col(f"{side}_value")).otherwise(0).alias(f"{side}_value")
+        for side in ("summary", "detail")
+    ]
+    compared = both.select(*key, *values, F.col("in_summary").isNotNull().alias("in_summary"))
+    return compared.where(~F.col("summary_value").eqNullSafe(F.col("detail_value")))
+
+
+def query_validate_published_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which published files are dated outputs, and how many of their lines are good rows."""
+    files = PublishedFiles.load(spark, data_dir)
+    quarantine_bad_lines(files, scratch_folder(spark))
+    return files.validate()
+
+
+def query_adopt_published_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over the published nights that have no extract, and list where they disagree."""
+    outputs = Outputs(spark, scratch_folder(spark))
+    extracts = Register.load(spark, data_dir).versions
+    adopt_published(PublishedFiles.load(spark, data_dir), outputs, extracts)
+    return disagreements(outputs)

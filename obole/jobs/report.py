@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 
 from obole.columns import FLOWS_DATE, TOTALS_DATE, YEAR
 from obole.jobs import nightly
-from obole.jobs.outputs import Outputs
+from obole.jobs.outputs import PARTY_HISTORY, SWITCH_HISTORY, History, Outputs
 from obole.operators.series import at_latest
 from obole.plans import digests, history
 from obole.plans.geography import load_lookup
 from obole.plans.register import Register
 from obole.plans.scoreboard import format_scoreboard, scoreboard, trend_series
 from obole.plans.switching import net_migration, switch_matrix
-from obole.plans.totals import district_totals, party_totals
+from obole.plans.tallies import dated_outputs
+from obole.plans.totals import district_totals
 from obole.roster import Roster
 from obole.session import run_together, scratch_folder
 from obole.sources.csv_files import read_written_records
-from obole.sources.stored import Csv, StoredTable, store
+from obole.sources.public_folder import PublicFolder
+from obole.sources.stored import StoredTable, store
 
 
 def daily_report(
@@ -26,7 +28,7 @@ def daily_report(
 ) -> DataFrame:
     """Write the report's tables, chart series and texts to ``report_dir``, and return the texts."""
     totals, summary = outputs.party_history.read(), outputs.switch_history.read()
-    flow_dates = outputs.switch_summary.filled_partitions()[-1:]
+    flow_dates = outputs.switch_flows.filled_partitions()[-1:]
     flows = outputs.switch_flows.read(flow_dates)
 
     def write(name: str, rows: DataFrame) -> DataFrame:
@@ -65,19 +67,20 @@ def _latest_texts(
 
 
 def export_history(stored: StoredTable, order: history.HistoryOrder, export_dir: str) -> str:
-    """Publish a history as CSV in place of the last export, and return the folder of its files.
+    """Publish a history as CSV files in ``export_dir``, in place of the last export; return it.
 
     The files are sorted by name and within, so reading them in turn gives the published order.
     """
-    export = StoredTable(stored.spark, export_dir, stored.schema, Csv)
-    export.replace(order.sort(stored.read()))
-    return export.current_folder()
+    PublicFolder(stored.spark, export_dir).write_parts(order.sort(stored.read()))
+    return export_dir
 
 
 def export_dated(outputs: Outputs, export_dir: str) -> None:
-    """Publish the four dated outputs as one CSV file per date, in place of the last export."""
-    for name, export in Outputs(outputs.spark, export_dir, Csv).dated.items():
-        nightly.store_dated(export, outputs.dated[name].read(), list(outputs.done()))
+    """Publish each stored output of each date as ``<date>_<output>.csv``, in place of the last."""
+    folder = PublicFolder(outputs.spark, export_dir)
+    for name, table in outputs.dated.items():
+        dates = sorted(map(date.fromisoformat, table.partitions()))
+        folder.write_dated({name: table.read()}, dates)
 
 
 def district_movers(outputs: Outputs, *dates: date | str) -> DataFrame:
@@ -95,18 +98,18 @@ def district_movers(outputs: Outputs, *dates: date | str) -> DataFrame:
 
 def query_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the party and switch histories, write the report from them, and return its texts."""
-    outputs = Outputs(spark, scratch_folder(spark))
-    register = Register.load(spark, data_dir).prepared()
-
-    def store_party_history() -> None:
-        nightly.store_dated(outputs.party_totals, party_totals(register))
-        nightly.rebuild_party_history(outputs)
+    outputs, register = Outputs(spark, scratch_folder(spark)), Register.load(spark, data_dir)
+    computed = dated_outputs(register, lookup=None)
 
-    def store_switch_history() -> None:
-        nightly.store_flows(register, outputs, register.dates)
-        nightly.rebuild_switch_history(outputs)
+    def store_history(which: History) -> None:
+        outputs.histories[which.name].replace(which.build(computed[which.source]))
 
-    run_together(spark, store_party_history, store_switch_history)
+    run_together(
+        spark,
+        lambda: store_history(PARTY_HISTORY),
+        lambda: store_history(SWITCH_HISTORY),
+        lambda: nightly.store_dated(outputs.switch_flows, computed["transfuges_od"]),
+    )
     return daily_report(outputs, register.roster, scratch_folder(spark))
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obole.columns import DATE
-from obole.jobs.nightly import process_dates
-from obole.jobs.outputs import DATED_OUTPUTS, Outputs
+from obole.jobs.nightly import process_dates, rebuild_histories
+from obole.jobs.outputs import Outputs
+from obole.layouts import DATED_OUTPUTS
 from obole.plans.geography import load_lookup
 from obole.plans.register import Register
 from obole.session import scratch_folder
@@ -24,6 +25,10 @@ COUNTED = {
 }
 
 
+class MissingDates(ValueError):
+    """The stored outputs lack dates of the register."""
+
+
 def pending_snapshots(raw: DataFrame, listing: DataFrame) -> DataFrame:
     """The snapshot dates for which ``listing`` lacks any ``<date>_<output>.csv``."""
     expected = F.format_string("%s_%s.csv", F.col(DATE).cast("string"), "output")
@@ -54,10 +59,22 @@ def resume(
     """
     pending = pending_snapshots(register.raw, listing).select(DATE)
     unfinished = sorted(row[DATE] for row in pending.collect())
-    process_dates(register, lookup, outputs, dict.fromkeys(unfinished - outputs.done().keys()))
+    versions = register.known_versions or {}
+    sources = {day: versions.get(day) for day in unfinished - outputs.done().keys()}
+    process_dates(register, lookup, outputs, sources)
     return unfinished
 
 
+def rebuild_whole_histories(register: Register, outputs: Outputs) -> None:
+    """Rebuild the histories, unless they would lack dates and so give wrong changes.
+
+    The listing of a stopped run names its finished dates, but does not bring their rows.
+    """
+    if absent := sorted(register.dates - outputs.done().keys()):
+        raise MissingDates(f"{len(absent)} dates, from {absent[0]} on, have no stored outputs")
+    rebuild_histories(outputs)
+
+
 def output_counts(outputs: Outputs, dates: list[date]) -> DataFrame:
     """For each of ``dates`` and each output, its stored rows and the sum of its counting column."""
     stored = [

@@ -29,13 +29,15 @@ class Timeline:
     def purge(self, cutoff_year: int) -> DataFrame:
         """Take out the posts from before ``cutoff_year``, and return their ids.
 
-        The ids are written first, so a stop in between loses none of them.
+        The ids are written first, so a stop in between loses none of them. No reader of the
+        timeline then sees those posts. Their files wait in ``_retired`` for the owner to erase.
         """
         years = [year for year in self.posts.filled_partitions() if int(year) < cutoff_year]
         if years:
             expired = self.posts.read(years).groupBy("id_str", CREATED_YEAR)
             self.purged.replace(expired.agg(F.count("*").alias("n_rows")))
             self.posts.empty(years)
+        self.posts.retire_superseded()
         return self.purged.read(years)
 
 

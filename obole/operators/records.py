@@ -32,11 +32,10 @@ def has_fields(fields: Sequence[str]) -> Column:
     return F.coalesce(F.array_min(positions) > 0, F.lit(False))
 
 
-def fits_layout() -> Column:
-    """Whether ``line_bytes`` is properly quoted and has as many fields as its ``layout``."""
-    return F.coalesce(
-        delimited.count_fields(F.col("line_bytes")) == F.col("layout.width"), F.lit(False)
-    )
+def fits_layout(line: Column | None = None) -> Column:
+    """Whether a line, by default ``line_bytes``, is properly quoted and as wide as ``layout``."""
+    fields = delimited.count_fields(F.col("line_bytes") if line is None else line)
+    return F.coalesce(fields == F.col("layout.width"), F.lit(False))
 
 
 def parse_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:

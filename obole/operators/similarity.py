@@ -34,7 +34,7 @@ def similar_pairs(
     ``first`` and ``second`` (the labels, in order) and ``distance``. A bucket with more pairs than
     ``crowd`` texts would have is split, which does not change the result.
     """
-    texts = rows.select(F.col(block).alias("block"), F.col(label).alias("label"), text.alias("rest"))
+    texts = rows.select(block, label, text).toDF("block", "label", "rest")
     entries = _length_buckets(texts, max_distance)
     if (crowded := _crowded_buckets(entries, max_distance, crowd)) is None:
         return _compare(entries, max_distance).withColumnRenamed("block", block)

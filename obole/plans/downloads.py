@@ -54,10 +54,10 @@ class Deliveries:
     suffix: str = EXTRACT_SUFFIX
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> "Deliveries":
-        return cls(
-            read_table(spark, data_dir, "downloads"), read_table(spark, data_dir, "download_lines")
-        )
+    def load(cls, spark: SparkSession, data_dir: str, suffix: str = EXTRACT_SUFFIX) -> "Deliveries":
+        """The two tables of downloads, whose names are a date and then ``suffix``."""
+        downloads = read_table(spark, data_dir, "downloads")
+        return cls(downloads, read_table(spark, data_dir, "download_lines"), suffix)
 
     def validate(self) -> DataFrame:
         """Each download with its ``verdict``. Of the sound ones of a date, the last is accepted."""
@@ -85,6 +85,10 @@ class Deliveries:
         """The downloads that failed a check or were superseded, with their verdicts."""
         return self._verdicts.where(F.col("verdict") != ACCEPTED)
 
+    def are_all_misnamed(self) -> bool:
+        """Whether there are downloads and none has a date, which points to a wrong ``suffix``."""
+        return bool(self._verdicts.agg(F.bool_and(F.col(DATE).isNull())).first()[0])
+
     def rows(self) -> DataFrame:
         """The well-formed lines of the accepted downloads, as dated text fields."""
         parsed = parse_lines(self._accepted_lines(), EXTRACT_FIELDS)

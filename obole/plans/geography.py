@@ -34,8 +34,8 @@ LEVELS = ("municipality", "district", "region", "all")
 
 
 def _postal_lines(postal_file: DataFrame) -> DataFrame:
-    fields = {name: missing_to_null(F.col(name)) for name in POSTAL_FIELDS}
-    return postal_file.withColumns(fields).withColumnRenamed(LISTED_POSTAL, POSTAL)
+    fields = [missing_to_null(F.col(name)).alias(name) for name in POSTAL_FIELDS]
+    return postal_file.select("line_no", *fields).withColumnRenamed(LISTED_POSTAL, POSTAL)
 
 
 def district_lookup(postal_file: DataFrame) -> DataFrame:

@@ -4,11 +4,12 @@ Every snapshot restates all fiscal years, so nothing is ever added across snapsh
 through one plan, with the snapshot date as part of every key.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from obole.columns import (
 from obole.functions.parsing import missing_to_null, parse_amount, parse_year
 from obole.roster import Roster
 from obole.session import materialize
-from obole.sources.tables import read_roster, read_table
+from obole.sources.tables import EMPTY, filed_versions, read_roster, read_table
 
 PARTY_TYPE = "Parti"
 SEARCH_GROWTH = 4
@@ -39,29 +40,61 @@ class Register:
 
     raw: DataFrame
     roster: Roster
-    known_open_years: DataFrame | None = None
+    known_versions: Mapping[date, str | None] | None = None
+    known_open_years: Mapping[date, int | None] | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "Register":
         """The contributions and parties in a folder of input tables."""
-        return cls(read_table(spark, data_dir, "contributions"), read_roster(spark, data_dir))
+        versions = filed_versions(spark, data_dir)
+        raw = read_table(spark, data_dir, "contributions")
+        return cls(raw, read_roster(spark, data_dir), versions)
+
+    @cached_property
+    def versions(self) -> Mapping[date, str | None]:
+        """Each date with its version, as in ``filed_versions``. Only a plain table is scanned."""
+        if self.known_versions is not None:
+            return self.known_versions
+        return {row[DATE]: None for row in self.raw.select(DATE).distinct().collect()}
 
     @cached_property
     def dates(self) -> list[date]:
-        """The snapshot dates in order. There is at most one per day."""
-        return sorted(row[DATE] for row in self.raw.select(DATE).distinct().collect())
+        """The dates that have rows, in order. There is at most one snapshot per day."""
+        return sorted(day for day, version in self.versions.items() if version != EMPTY)
+
+    def changed_since(self, seen: Mapping[date, str | None]) -> set[date]:
+        """The dates of ``seen`` whose rows have been replaced since they had that version."""
+        known = self.known_versions or {}
+        return {day for day in known.keys() & seen.keys() if known[day] not in (None, seen[day])}
 
     def on(self, dates: Iterable[date]) -> "Register":
         """Only the given snapshots. The filter is a literal, so no other date is read."""
-        return Register(self.raw.where(F.col(DATE).isin(list(dates))), self.roster)
+        dates = set(dates)
+        return self._where(F.col(DATE).isin(sorted(dates)), lambda day: day in dates)
+
+    def without(self, dates: Iterable[date]) -> "Register":
+        """All but the given snapshots."""
+        dates = set(dates)
+        return self._where(~F.col(DATE).isin(sorted(dates)), lambda day: day not in dates)
+
+    def _where(self, condition: Column, keeps: Callable[[date], bool]) -> "Register":
+        versions, open_years = (
+            known and {day: value for day, value in known.items() if keeps(day)}
+            for known in (self.known_versions, self.known_open_years)
+        )
+        return Register(self.raw.where(condition), self.roster, versions, open_years)
 
     def latest(self) -> "Register":
         """Only the newest snapshot, as expected wherever an argument is named ``snapshot``."""
         return self.on(self.dates[-1:])
 
     def prepared(self) -> "Register":
-        """The same register with its open years computed once, for a job of several plans."""
-        return Register(self.raw, self.roster, materialize(self.open_years))
+        """The same register after one pass for its dates and open years, for several plans."""
+        if self.known_open_years is not None:
+            return self
+        open_years = dict(self.open_years.collect())
+        versions = dict.fromkeys(open_years) | dict(self.known_versions or {})
+        return Register(self.raw, self.roster, versions, open_years)
 
     def newest_result(self, compute: Callable[["Register"], DataFrame]) -> DataFrame:
         """``compute`` over the newest snapshots, going back only as far as needed to get a row."""
@@ -117,8 +150,9 @@ class Register:
     @cached_property
     def open_years(self) -> DataFrame:
         """Each snapshot's ``open_year``: the latest fiscal year of its gifts, not of the clock."""
-        if self.known_open_years is not None:
-            return self.known_open_years
+        if (known := self.known_open_years) is not None:
+            columns = [pa.array(list(known), pa.date32()), pa.array(known.values(), pa.int32())]
+            return self.raw.sparkSession.createDataFrame(pa.table(columns, [DATE, OPEN_YEAR]))
         gift_year = F.when(self.is_gift, parse_year(F.col(YEAR)))
         return self.raw.groupBy(DATE).agg(F.max(gift_year).alias(OPEN_YEAR))
 

@@ -42,20 +42,20 @@ def party_totals(register: Register, skip_unreadable: bool = False) -> DataFrame
 
     One unreadable amount makes the sums of its group null, unless ``skip_unreadable`` is set.
     """
-    return _with_shares(_add_up(_donor_totals(register, skip_unreadable)))
+    return add_up_totals(_donor_totals(register, skip_unreadable))
 
 
 def district_totals(
     register: Register, lookup: DataFrame, skip_unreadable: bool = False
 ) -> DataFrame:
     """The measures per snapshot, party and district. Unlisted codes form the null district."""
-    per_code = _add_up(_donor_totals(register, skip_unreadable), POSTAL)
-    return _with_shares(_add_up(with_district(per_code, lookup), *DISTRICT), *DISTRICT)
+    per_code = add_up(_donor_totals(register, skip_unreadable), POSTAL)
+    return add_up_totals(with_district(per_code, lookup), *DISTRICT)
 
 
-def party_totals_from_districts(districts: DataFrame) -> DataFrame:
-    """The same rows as ``party_totals``, without a second pass over the gifts."""
-    return _with_shares(_add_up(districts))
+def add_up_totals(measures: DataFrame, *places: str) -> DataFrame:
+    """All measures per snapshot, party and ``places``, from the additive ones of finer groups."""
+    return _with_shares(add_up(measures, *places), *places)
 
 
 def _donor_totals(register: Register, skip_unreadable: bool) -> DataFrame:
@@ -90,7 +90,8 @@ def _donor_totals(register: Register, skip_unreadable: bool) -> DataFrame:
     )
 
 
-def _add_up(measures: DataFrame, *places: str) -> DataFrame:
+def add_up(measures: DataFrame, *places: str) -> DataFrame:
+    """The four additive measures per snapshot, party and ``places``."""
     return measures.groupBy(TOTALS_DATE, YEAR, PARTY, *places).agg(
         sum_strict(F.col(TOTAL)).alias(TOTAL),
         F.sum("donateurs").alias("donateurs"),

@@ -5,23 +5,22 @@ Files are read line by line, so one large file is shared among many tasks.
 
 import logging
 import re
-from collections.abc import Container, Sequence
+from collections.abc import Container, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obole.columns import DATE, EXTRACT_FIELDS, POSTAL_FIELDS
-from obole.functions.delimited import QUOTE, count_byte
-from obole.functions.parsing import DATE_PATTERN, date_in_name
-from obole.operators.ordering import running_total
+from obole.columns import DATE, EXTRACT_FIELDS, LISTED_POSTAL, POSTAL_FIELDS
+from obole.functions.delimited import QUOTE, SEPARATOR, decode_windows_1252
+from obole.functions.parsing import DATE_PATTERN, date_in_name, missing_to_null
 from obole.operators.records import fits_layout, has_fields, parse_lines, with_layout
 from obole.sources.filesystem import Folder, split_path
+from obole.sources.text_lines import read_lines, read_records, without_carriage_return
 
 EXTRACT_SUFFIX = "contributions.csv"
-MAX_LINES_PER_RECORD = 100_000
 
 log = logging.getLogger(__name__)
 
@@ -39,9 +38,15 @@ class ExtractFiles:
 def dated_files(spark: SparkSession, folder: str, suffix: str) -> dict[date, str]:
     """The files named by a real date plus ``suffix``, by date. Other files are ignored."""
     parent, folder_name = split_path(folder)
-    names, files = Folder(spark, folder).names(), {}
+    names = Folder(spark, folder).names()
     if not names and not Folder(spark, parent).has(folder_name):
         raise FileNotFoundError(f"there is no folder {folder}")
+    return dated_names(names, suffix)
+
+
+def dated_names(names: Iterable[str], suffix: str) -> dict[date, str]:
+    """Those of ``names`` that are a real date plus ``suffix``, by date."""
+    files = {}
     for name in names:
         if named := re.fullmatch(f"({DATE_PATTERN}){re.escape(suffix)}", name):
             try:
@@ -51,6 +56,14 @@ def dated_files(spark: SparkSession, folder: str, suffix: str) -> dict[date, str
     return files
 
 
+def list_extracts(spark: SparkSession, folder: str, suffix: str) -> dict[date, str]:
+    """The extracts of a folder by date, with a warning if ``suffix`` matches no file."""
+    listed = dated_files(spark, folder, suffix)
+    if not listed:
+        log.warning("no file in %s is named by a date and then %r", folder, suffix)
+    return listed
+
+
 def read_extracts(
     spark: SparkSession,
     folder: str,
@@ -61,10 +74,10 @@ def read_extracts(
     """Read the extracts of ``folder``, or of some ``dates``, as one table of text.
 
     Columns may be in any order; a file that lacks a required one is rejected. ``multiline`` allows
-    line breaks inside quotes at the cost of one more pass. Without it, a line that leaves a quote
-    open is malformed.
+    line breaks inside quotes at the cost of one more pass. Either way, a stray quote makes only its
+    own line malformed.
     """
-    listed = dated_files(spark, folder, suffix)
+    listed = list_extracts(spark, folder, suffix)
     names = [name for day, name in listed.items() if dates is None or day in dates]
     files = _describe(spark, folder, names, EXTRACT_FIELDS)
     usable = [row.file_name for row in files.where(has_fields(EXTRACT_FIELDS)).collect()]
@@ -85,8 +98,9 @@ def read_extracts(
 def read_postal_file(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read the postal code file. ``line_no`` sorts in file order, however the file is split.
 
-    The code and its district are required; a missing municipality or region is null. Malformed
-    lines are skipped, so their codes count as unlisted.
+    The code and its district are required; a missing municipality or region is null. A malformed
+    line is reported and kept as ``malformed_line``. It has its code, as far as that can be read,
+    but no district, so that no later line for the code takes its place.
     """
     folder, name = split_path(path)
     file = _describe(spark, folder, [name], POSTAL_FIELDS)
@@ -94,7 +108,16 @@ def read_postal_file(spark: SparkSession, path: str, multiline: bool = False) ->
     if file.where(has_fields(required)).isEmpty():
         raise ValueError(f"{path} lacks one of the columns {required}")
     lines = _read_lines(spark, folder, [name], file, multiline)
-    return parse_lines(lines, POSTAL_FIELDS).select("line_no", *POSTAL_FIELDS)
+    fields = F.split(F.replace(decode_windows_1252(F.col("line_bytes")), F.lit(QUOTE)), SEPARATOR)
+    malformed = lines.where(~fits_layout()).select(
+        "line_no",
+        missing_to_null(F.get(fields, F.col("layout")[LISTED_POSTAL] - 1)).alias(LISTED_POSTAL),
+        F.col("line_bytes").alias("malformed_line"),
+    )
+    if count := malformed.count():
+        log.warning("%s has %d malformed lines, which give their codes no district", path, count)
+    parsed = parse_lines(lines, POSTAL_FIELDS).select("line_no", *POSTAL_FIELDS)
+    return parsed.unionByName(malformed, allowMissingColumns=True)
 
 
 def _describe(
@@ -113,49 +136,17 @@ def _read_lines(
     spark: SparkSession, folder: str, names: list[str], files: DataFrame, multiline: bool
 ) -> DataFrame:
     """The data lines of the named files, each with the columns that ``files`` has for its file."""
-    position = F.struct(
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-    )
-    lines = spark.read.text([f"{folder}/{name}" for name in names], lineSep="\n").select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        position.alias("line_no"),
-        F.col("value").cast("binary").alias("line_bytes"),
-    )
-    if multiline:
-        lines = _join_continued_lines(lines)
 
-    line = F.col("line_bytes")
-    carriage_return = (F.substring(line, -1, 1) == F.lit(b"\r")).cast("int")
+    def read(some: list[str]) -> DataFrame:
+        # There is at most one file per date, so their list is safe to broadcast.
+        return read_lines(spark, folder, some).join(F.broadcast(files), "file_name")
+
+    def fits(line: Column) -> Column:
+        return fits_layout(without_carriage_return(line))
+
+    lines = read_records(read, names, SEPARATOR, fits) if multiline else read(names)
     return (
-        lines.withColumn("line_bytes", F.substring(line, 1, F.length(line) - carriage_return))
-        .join(F.broadcast(files), "file_name")  # One row per date at most.
-        .where(line != F.col("header_line"))
+        lines.withColumn("line_bytes", without_carriage_return(F.col("line_bytes")))
+        .where(F.col("line_bytes") != F.col("header_line"))
         .drop("header_line")
     )
-
-
-def _join_continued_lines(lines: DataFrame) -> DataFrame:
-    """Put each record that has line breaks inside quotes back together.
-
-    A line with an odd number of quotes opens or closes such a record. Counting those lines through
-    the file tells every split whether it begins inside one.
-    """
-    toggles = count_byte(F.col("line_bytes"), QUOTE) % 2
-    if not lines.agg(F.max(toggles)).first()[0]:
-        return lines
-
-    counted = running_total(
-        lines, toggles, band=F.col("line_no.split"), order=["line_no"], groups=["file_name"]
-    ).withColumn("record", F.shiftright("weight_before", 1))
-    is_piece = (toggles == 1) | (F.col("weight_before") % 2 == 1)
-    pieces = counted.where(is_piece).groupBy("file_name", "record")
-
-    runaway = (F.sum(toggles) < 2) | (F.count("*") > MAX_LINES_PER_RECORD)
-    if unclosed := pieces.agg(runaway.alias("runaway")).where("runaway").first():
-        raise ValueError(f"{unclosed.file_name} leaves a quote open; read it without multiline")
-
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_bytes")))["line_bytes"]
-    joined = F.array_join(in_order.cast("array<string>"), "\n").cast("binary")
-    records = pieces.agg(F.min("line_no").alias("line_no"), joined.alias("line_bytes"))
-    return counted.where(~is_piece).select(lines.columns).union(records.select(lines.columns))

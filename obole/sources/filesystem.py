@@ -49,5 +49,17 @@ class Folder:
         with closing(self._system.create(self._child(name), False)) as stream:
             stream.write(content)
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder within this one; fail if the new name is taken."""
+        target = self._child(new_name)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._child(name), target):
+            raise OSError(f"cannot rename {name} to {new_name} in {self._path}")
+
+    def stamps(self) -> dict[str, tuple[int, int]]:
+        """The size and the time of the last change of everything directly inside, by name."""
+        entries = self._system.listStatus(self._path) if self._system.exists(self._path) else []
+        return {e.getPath().getName(): (e.getLen(), e.getModificationTime()) for e in entries}
+
     def _child(self, name: str):
         return self._path_type(self._path, f"./{name}")

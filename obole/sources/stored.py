@@ -21,6 +21,13 @@ from obole.sources.filesystem import Folder
 
 MANIFEST_FOLDER = "_manifest"
 WRITE_PREFIX = "write="
+# Spark and other readers pass over a folder whose name starts with an underscore.
+RETIRED_FOLDER, STAGING_FOLDER = "_retired", "_staging"
+
+
+def unique_name() -> str:
+    """A name that sorts by the time it was made."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
 class Manifest:
@@ -108,9 +115,18 @@ class _Stored:
         self.file_format = file_format
         self.manifest = Manifest(spark, location)
 
+    def retire_superseded(self) -> None:
+        """Move what is no longer current to where a plain read of the folder does not look.
+
+        Nothing is deleted, but a DataFrame that was read before the last change stops working.
+        """
+        folder = Folder(self.spark, self.location)
+        for name in _unused_writes(self.spark, self.location):
+            folder.move(name, f"{RETIRED_FOLDER}/{unique_name()}")
+
     def _write(self, rows: DataFrame, partition_by: list[str]) -> str:
         """Write ``rows`` in the declared schema to a new folder, and return its name."""
-        name = f"{WRITE_PREFIX}{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        name = WRITE_PREFIX + unique_name()
         typed = rows.selectExpr(
             *[f"cast(`{f.name}` as {f.dataType.simpleString()}) `{f.name}`" for f in self.schema]
         )
@@ -198,14 +214,18 @@ def superseded(spark: SparkSession, location: str) -> list[str]:
     """
     folder = Folder(spark, location)
     names = [name for name in folder.names() if not folder.is_file(name)]
-    if MANIFEST_FOLDER not in names:
-        return [path for name in names for path in superseded(spark, f"{location}/{name}")]
+    unused = _unused_writes(spark, location) if MANIFEST_FOLDER in names else []
+    unused += [name for name in names if name in (RETIRED_FOLDER, STAGING_FOLDER)]
+    inner = [name for name in names if not name.startswith((WRITE_PREFIX, "_"))]
+    below = [path for name in inner for path in superseded(spark, f"{location}/{name}")]
+    return [f"{location}/{name}" for name in unused] + below
+
 
-    current = _current_folders(Manifest(spark, location))
-    unused = []
-    for name in names:
+def _unused_writes(spark: SparkSession, location: str) -> list[str]:
+    current, unused = _current_folders(Manifest(spark, location)), []
+    for name in Folder(spark, location).names():
         if name.startswith(WRITE_PREFIX) and name not in current:
             children = Folder(spark, f"{location}/{name}").names()
             partitions = {f"{name}/{child}" for child in children if "=" in child}
             unused += sorted(partitions - current) if partitions & current else [name]
-    return [f"{location}/{name}" for name in unused]
+    return unused

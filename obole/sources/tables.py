@@ -4,13 +4,18 @@ A table is a Parquet file or folder named ``<table>.parquet``. Once a job has st
 ``<table>``, as filing extracts does, that one is read instead.
 """
 
+import re
+from datetime import date
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from obole.columns import DATE
+from obole.functions.parsing import DATE_PATTERN
 from obole.roster import Roster
 from obole.sources.filesystem import Folder
-from obole.sources.stored import MANIFEST_FOLDER, StoredTable
+from obole.sources.stored import MANIFEST_FOLDER, Manifest, StoredTable
 
 SCHEMAS = {
     "contributions": """
@@ -26,8 +31,10 @@ SCHEMAS = {
         header_line binary""",
     "download_lines": "download_id bigint, line_no bigint, line_bytes binary",
     "output_files": "file_name string, modified_at timestamp_ntz",
+    "published_lines": "line_no bigint, file_name string, line_text string",
     "posts": "id_str string, created_at timestamp_ntz, full_text string",
 }
+EMPTY = "empty"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,6 +44,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def filed_versions(spark: SparkSession, data_dir: str) -> dict[date, str | None] | None:
+    """The version of each date of ``contributions``, if its layout tells without reading a row.
+
+    A version is a text that changes whenever the date's rows are replaced. It is None for the rows
+    that an archive began with, as it is for a plain table, and ``EMPTY`` for a date without rows.
+    """
+    stored = Manifest(spark, f"{data_dir}/contributions").read()
+    if "partitions" in stored:
+        originals = set(stored.get("originals", ()))
+        return {
+            date.fromisoformat(day): None if folder in originals else folder or EMPTY
+            for day, folder in stored["partitions"].items()
+        }
+    names = [] if stored else Folder(spark, f"{data_dir}/contributions.parquet").names()
+    named = [re.fullmatch(f"{DATE}=({DATE_PATTERN})", name) for name in names]
+    return {date.fromisoformat(name[1]): None for name in named if name} or None
+
+
 def store_table(rows: DataFrame, data_dir: str, name: str) -> None:
     """Make ``rows`` the input table ``name``."""
     StoredTable(rows.sparkSession, f"{data_dir}/{name}", SCHEMAS[name]).replace(rows)

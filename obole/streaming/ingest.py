@@ -1,5 +1,6 @@
 """Decoding, parsing and cleaning the lines of downloads as they arrive."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,16 +40,18 @@ class ExtractIngest:
         self.quarantine = PartitionedTable(spark, f"{output_dir}/quarantine", LINES_SCHEMA, BATCH)
         self._counts = RunningAggregate(spark, f"{output_dir}/counts", COUNTS_SCHEMA, _add_counts)
 
-    def start(self, feed: Feed, downloads: DataFrame, roster: Roster) -> StreamingQuery:
-        """Follow a feed of lines. ``downloads`` is read once, at the start.
+    def start(
+        self, feed: Feed, read_downloads: Callable[[], DataFrame], roster: Roster
+    ) -> StreamingQuery:
+        """Follow a feed of lines. The table of downloads is read anew for every batch.
 
-        The lines of a download that it lacks, or that has a bad name, status or header, go to the
-        quarantine as ``unusable_download`` and are not counted.
+        A download must be in it before its lines land. The lines of one that is not, or that has a
+        bad name, status or header, go to the quarantine as ``unusable_download``, uncounted.
         """
-        sound = screen_downloads(downloads).where(F.col("fault").isNull())
-        layouts = broadcast_if_small(materialize(sound.select(DOWNLOAD, DATE, "layout")))
 
         def store_batch(lines: DataFrame, batch_id: int) -> None:
+            sound = screen_downloads(read_downloads()).where(F.col("fault").isNull())
+            layouts = broadcast_if_small(materialize(sound.select(DOWNLOAD, DATE, "layout")))
             placed = lines.join(layouts, DOWNLOAD, "left").withColumn(BATCH, F.lit(batch_id))
             self._store(placed, roster, batch_id)
 
@@ -91,6 +94,6 @@ def query_stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame
     """Stream the raw lines through parsing and cleaning, and return the counts per download."""
     job = ExtractIngest(spark, scratch_folder(spark))
     feed = Feed(f"{data_dir}/download_lines.parquet")
-    downloads = read_table(spark, data_dir, "downloads")
+    downloads = partial(read_table, spark, data_dir, "downloads")
     job.start(feed, downloads, read_roster(spark, data_dir)).awaitTermination()
     return job.counts()

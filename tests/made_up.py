@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from obole.layouts import DATED_OUTPUTS, published_name
 from obole.plans.geography import district_lookup
 from obole.plans.register import Register
 from obole.roster import Roster
@@ -113,6 +114,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "download_lines": lines,
         "output_files": _awkward_listing(rng),
         "posts": _awkward_posts(),
+        "published_lines": _awkward_published_lines(rng),
     }
 
 
@@ -235,3 +237,33 @@ def _awkward_posts() -> list[tuple]:
         ("9999999999999999999", datetime(2020, 1, 1), "😀"),
     ]
     return posts + posts[:2]
+
+
+USUAL_VALUES = {
+    "string": [*ROSTER.names[:3], '"a, ""b"""', "\N{SYMBOL FOR UNIT SEPARATOR} "],
+    "int": ["2023", '"2024"'],
+    "bigint": ["0", "1", "2", "007"],
+    "decimal(28,2)": ["100", "1e3", "1657.0800000000002", "-0.005", "2.5E-1", "1e-40", "NA"],
+    "double": ["0.5", "1e-4", "-1", ""],
+}
+ODD_VALUES = ["", "NA", '"NA"', " 1", *"+1 -1 1. .5 1e26 1e999 Inf".split(), "9" * 27, 'a"b']
+
+
+def _awkward_published_lines(rng: random.Random) -> list[tuple]:
+    def line(columns: list[tuple[str, str]], night: int) -> str:
+        usual = USUAL_VALUES | {"date": [str(day(night))] * 9 + [str(day(0))]}
+        fields = [rng.choice(ODD_VALUES if rng.random() < 0.02 else usual[k]) for _, k in columns]
+        return ",".join(fields) + rng.choice([""] * 30 + [",", ',"open', "\r"])
+
+    strays = ("notes.txt", "2023-02-29_cumulatif.csv", "transfuges_summary.csv")
+    files = dict.fromkeys(strays, ["a", ""])
+    for night in range(-9, 3):
+        for name, output in DATED_OUTPUTS.items():
+            columns = rng.sample(list(output.columns.items()), len(output.columns))
+            columns = rng.choice([columns] * 12 + [columns[1:], columns + columns[:1]])
+            header = ",".join(rng.choice([column, f'"{column}"']) for column, _ in columns)
+            body = [line(columns, night) for _ in range(rng.choice([0, 3, 8, 8]))]
+            body += rng.choice([[], ["", header]])
+            files[published_name(day(night), name)] = [header, *body]
+    lines = [(name, text) for name, texts in files.items() for text in texts]
+    return rng.sample([(3 * number, *line) for number, line in enumerate(lines)], len(lines))

@@ -3,6 +3,7 @@
 import pytest
 
 from obole import cli
+from obole.jobs.outputs import Outputs
 from tests.made_up import HEADER, day
 
 
@@ -29,7 +30,8 @@ def test_from_downloads_to_the_report(run, small_dir, tmp_path):
     assert texts.startswith("Cumulatif 2024-03-22")
     assert "2024-03-08" in run("movers", output, "--dates", "20240307", "2024-03-08")
     assert len(run("export", output, tmp_path / "csv", "--dated").splitlines()) == 3
-    assert len(list(tmp_path.glob("csv/*/*/*=2024-03-22/*.csv"))) == 4
+    assert len(list(tmp_path.glob("csv/2024-03-22_*.csv"))) == 4
+    assert run("adopt", tmp_path / "csv", tmp_path / "adopted") == "adopted 112 files\n"
     assert run("unused-folders", archive).strip().endswith("snapshot_date=2024-03-13")
 
 
@@ -47,14 +49,30 @@ def test_a_folder_of_extracts_with_the_default_parties(run, tmp_path):
     assert "PQ-QS" in run("multi-party-donors", tables, tmp_path / "multi")
     assert "Amont" in run("query", "district_leaders", tables)
 
+    run("publish", tables, tmp_path / "a")
+    run("publish-extracts", tmp_path, tmp_path / "codes.txt", tmp_path / "b", "--suffix=-dons.csv")
+    from_tables, from_files = (tmp_path / f"{x}/{day(1)}_cumulatif_circ.csv" for x in "ab")
+    assert "Amont,60.00" in from_files.read_text()
+    assert set(from_tables.read_text().splitlines()) == set(from_files.read_text().splitlines())
+
 
 def test_a_query_is_written_to_a_new_folder(spark, run, small_dir, tmp_path):
     run("query", "rows_per_year", small_dir, "--to", tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).columns == ["annee_financiere", "n"]
 
 
+def test_finish_refuses_to_build_histories_that_lack_dates(spark, run, small_dir, tmp_path):
+    history = Outputs(spark, str(tmp_path)).party_history
+    with pytest.raises(SystemExit, match="17 dates"):
+        run("finish", small_dir, tmp_path)
+    assert history.read().isEmpty()
+
+    run("refresh", small_dir, tmp_path)
+    assert "transfuges_summary" in run("finish", small_dir, tmp_path)
+    assert history.read().select("date_cumulatif").distinct().count() == 25
+
+
 def test_the_housekeeping_commands(run, small_dir, tmp_path):
-    assert "transfuges_summary" in run("finish", small_dir, tmp_path / "output")
     run("merge-ledger", small_dir, tmp_path / "ledger")
     assert list(tmp_path.glob("ledger/*/*.parquet"))
     assert "|2022 " in run("purge-posts", tmp_path / "timeline", 2023, "--data", small_dir)

@@ -1,7 +1,7 @@
 """Stopping, restarting and correcting the jobs that store their results. Gifts are made up."""
 
+from dataclasses import replace
 from datetime import datetime
-from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -11,16 +11,17 @@ from obole.jobs import nightly, report
 from obole.jobs.archive import Archive, refresh_from_archive
 from obole.jobs.extract_folder import ExtractFolder
 from obole.jobs.ledger import merge_into_ledger
-from obole.jobs.outputs import DATED_OUTPUTS, Outputs
-from obole.jobs.published import adopt_published, disagreements
-from obole.jobs.resume import output_counts, resume
+from obole.jobs.outputs import Outputs
+from obole.jobs.published import disagreements
+from obole.jobs.resume import MissingDates, output_counts, rebuild_whole_histories, resume
 from obole.jobs.retention import Timeline
+from obole.layouts import DATED_OUTPUTS
 from obole.plans.downloads import Deliveries
 from obole.plans.geography import load_lookup
 from obole.plans.history import PARTY_ORDER
 from obole.plans.register import Register
-from obole.sources.stored import Manifest
-from obole.sources.tables import read_table
+from obole.sources.stored import Manifest, superseded
+from obole.sources.tables import read_table, store_roster
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.made_up import (
     HEADER,
@@ -136,6 +137,13 @@ def test_resuming_touches_only_unfinished_dates_and_only_once(spark, tmp_path, o
     resume(snapshots, lookup(spark), listing, outputs)
     assert files(tmp_path) == before
 
+    with pytest.raises(MissingDates, match=str(day(1))):
+        rebuild_whole_histories(snapshots, outputs)
+    assert outputs.histories_are_stale() and outputs.party_history.read().isEmpty()
+    nightly.process_dates(snapshots, lookup(spark), outputs, {day(1): None})
+    rebuild_whole_histories(snapshots, outputs)
+    assert daily_changes(outputs) == {day(1): None, day(2): 90}
+
 
 def test_filing_is_repeatable_and_an_older_download_never_displaces_a_newer(spark, tmp_path):
     archive = Archive(spark, str(tmp_path))
@@ -188,32 +196,52 @@ def test_extracts_are_filed_once_and_an_error_page_stays_pending(spark, tmp_path
     assert_same_rows(quarantined.collect(), [(day(1), b"cut"), (day(2), b"cut")])
 
 
-def test_adopted_files_enter_the_history_and_are_checked(spark, tmp_path, outputs):
-    (tmp_path / f"{day(1)}_transfuges_od.csv").write_text(
-        f"entite_politique,parti_origine,n,date\nUnion,Aube,3,{day(1)}\n"
-    )
-    # The columns are in another order, and the party that only lost donors was left out.
-    (tmp_path / f"{day(1)}_transfuges_summary.csv").write_text(
-        f"date,transfuges_sortants,transfuges_entrants,entite_politique\n{day(1)},0,3,Union\n"
-    )
-    (tmp_path / "transfuges_summary.csv").write_text("a consolidated history, not a dated output")
-    adopt_published(str(tmp_path), outputs)
-
-    assert outputs.switch_history.read().collect() == [("Union", 3, 0, day(1))]
-    assert outputs.done() == {}
-    assert {row[1:] for row in disagreements(outputs).collect()} == {
-        ("Aube", "transfuges_entrants", None, 0),
-        ("Aube", "transfuges_sortants", None, 3),
+@pytest.mark.parametrize(
+    "first, second", [("plain", "archive"), ("tables", "archive"), ("archive", "tables")]
+)
+def test_only_delivered_dates_are_recomputed_by_any_entry_point(
+    spark, tmp_path, outputs, first, second
+):
+    tables, seed = str(tmp_path / "tables"), frame(spark, "contributions", nights(1, 2, 3))
+    archive = Archive(spark, tables)
+    archive.add_snapshots(seed)
+    store_roster(spark, ROSTER, tables)
+    refresh = {
+        "plain": lambda: nightly.refresh(Register(seed, ROSTER), lookup(spark), outputs),
+        "tables": lambda: nightly.refresh(Register.load(spark, tables), lookup(spark), outputs),
+        "archive": lambda: refresh_from_archive(archive, ROSTER, lookup(spark), outputs),
     }
+    assert refresh[first]() == [day(1), day(2), day(3)]
+
+    for night in (2, 4):
+        line = encode_line(gift("b", "Union", amount="25")[1:])
+        archive.file_downloads(deliveries(spark, night, 9, night, [line]))
+    assert refresh[second]() == [day(2), day(4)]
+    assert daily_changes(outputs) == {day(1): None, day(2): 15, day(3): 5, day(4): -5}
+    assert [again() for again in refresh.values()] == [[], [], []]
+
+
+def test_a_suffix_that_no_download_has_is_reported(spark, tmp_path, caplog):
+    misnamed = replace(deliveries(spark, 7, 9, 2, [b";;;;;"]), suffix="-dons.csv")
+    assert Archive(spark, str(tmp_path)).file_downloads(misnamed) == []
+    assert "-dons.csv" in caplog.text
 
 
-def test_adopted_totals_lose_their_floating_point_noise(spark, tmp_path, outputs):
-    header = ",".join(outputs.party_totals.schema.names)
-    for night, total in ((1, "1e5"), (2, "100100.09999999999")):
-        row = f"Union,2024,{total},2,0,2,0,{total},1,1,{day(night)}"
-        (tmp_path / f"{day(night)}_cumulatif.csv").write_text(f"{header}\n{row}\n")
-    adopt_published(str(tmp_path), outputs)
-    assert daily_changes(outputs) == {day(1): None, day(2): Decimal("100.10")}
+def test_a_folder_is_totalled_by_district_and_bad_postal_lines_are_quarantined(spark, tmp_path):
+    gifts = [gift("a", "Aube"), gift("a", "Aube", 2020), gift("b", "Union", code="B2B2B2")]
+    lines = [HEADER.encode("cp1252"), *(encode_line(row[1:]) for row in gifts)]
+    (tmp_path / f"{day(1)}contributions.csv").write_bytes(b"\n".join(lines))
+    postal_file = tmp_path / "codes.txt"
+    postal_file.write_text("CO_POSTL;CO_CIRC;NM_CIRC\nA1A1A1;001;Amont\nB2B2B2;002\nB2B2B2;003;X\n")
+    folder = ExtractFolder(spark, str(tmp_path), str(postal_file), ROSTER)
+    assert_same_rows(
+        folder.activity().collect(),
+        [(day(1), "Aube", "001", "Amont", 2, 200, 1), (day(1), "Union", None, None, 1, 100, 1)],
+    )
+
+    folder.file_in(str(tmp_path / "tables"))
+    quarantined = spark.read.parquet(str(tmp_path / "tables/quarantine/postal_lines"))
+    assert quarantined.select("line_no", "malformed_line").collect() == [(2, b"B2B2B2;002")]
 
 
 def test_every_line_is_either_filed_or_quarantined(spark, tmp_path, small_dir):
@@ -247,6 +275,7 @@ def test_what_is_published_from_the_stored_outputs(spark, tmp_path, outputs):
     assert header.split(",") == outputs.party_history.schema.names
     assert newest == f"Union,2024,70.00,1,0,1,0.00,70.00,1.0,1.0,{day(4)},40.00,NA"
     assert len(older) == 3
+    assert spark.read.csv(str(tmp_path / "csv"), header=True).count() == 4
 
 
 def test_the_ledger_is_the_same_in_any_batches_and_survives_a_failure(
@@ -265,6 +294,25 @@ def test_the_ledger_is_the_same_in_any_batches_and_survives_a_failure(
     assert_matches_sql(ledger, sql_definition("ledger_upsert"), awkward_dir)
 
 
+def test_the_ledger_follows_a_corrected_date(spark, tmp_path):
+    archive, ledger = Archive(spark, str(tmp_path / "archive")), str(tmp_path / "ledger")
+
+    def merged(snapshots: Register, **options) -> tuple:
+        (row,) = merge_into_ledger(snapshots, ledger, **options).collect()
+        return row.first_amount, row.amount, row.n_snapshots
+
+    def gifts(*amounts: tuple[int, str]) -> list[tuple]:
+        return [gift("a", "Aube", amount=amount, on=night) for night, amount in amounts]
+
+    archive.add_snapshots(frame(spark, "contributions", gifts((1, "5"), (2, "10"))))
+    assert merged(archive.register(ROSTER)) == (5, 10, 2)
+    archive.add_snapshots(frame(spark, "contributions", gifts((2, "99"))))
+    with pytest.raises(ValueError, match="all merged snapshots"):
+        merged(archive.register(ROSTER).latest())
+    assert merged(archive.register(ROSTER)) == (5, 99, 2)
+    assert merged(register(spark, gifts((1, "6"), (2, "99"))), redo=[day(1)]) == (6, 99, 2)
+
+
 def test_a_purge_keeps_repeats_ignores_the_time_zone_and_runs_once(
     spark, configure, tmp_path, awkward_dir
 ):
@@ -276,3 +324,7 @@ def test_a_purge_keeps_repeats_ignores_the_time_zone_and_runs_once(
     assert timeline.purge(2023).collect() == []
     assert [row.id_str for row in timeline.posts.read().collect()] == ["0002", "0002"]
     assert timeline.purged.read().count() == 2
+
+    plainly_read = spark.read.parquet(str(tmp_path / "posts")).collect()
+    assert [row.id_str for row in plainly_read] == ["0002", "0002"]
+    assert superseded(spark, str(tmp_path)) == [str(tmp_path / "posts/_retired")]

@@ -2,15 +2,18 @@
 
 import re
 from collections.abc import Iterator
+from dataclasses import replace
 
 import pytest
 
 from obole.catalog import queries
 from obole.jobs.archive import Archive
 from obole.operators.joins import lookup_join
+from obole.plans import tallies
 from obole.plans.geography import load_lookup
 from obole.plans.register import Register
-from obole.sources.tables import read_table
+from obole.session import materialize
+from obole.sources.tables import read_table, store_roster
 
 QUERIES = queries()
 ANALYSES = [name for name, query in QUERIES.items() if query.__module__.startswith("obole.plans")]
@@ -61,6 +64,34 @@ def test_donors_are_shuffled_once(plan, name):
     assert len(re.findall(r"Exchange hashpartitioning\(.*nom_prenom", plan(name))) == 1
 
 
+def test_all_four_nightly_outputs_share_one_shuffle_of_donors(spark, plan, monkeypatch, small_dir):
+    computed = []
+
+    def record(rows):
+        computed.append(plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(tallies, "materialize", record)
+    register, lookup = Register.load(spark, small_dir).prepared(), load_lookup(spark, small_dir)
+    outputs = tallies.dated_outputs(register, lookup)
+    everything = "\n".join([*computed, *map(plan, outputs.values())])
+    assert len(outputs) == 4 and len(scans_of_contributions(everything)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(.*nom_prenom", everything)) == 1
+
+
+def test_the_dates_of_a_stored_or_partitioned_archive_are_listed_without_a_job(
+    spark, small_dir, tmp_path
+):
+    plain = Register.load(spark, small_dir)
+    stored, partitioned = str(tmp_path / "stored"), str(tmp_path / "partitioned")
+    Archive(spark, stored).add_snapshots(plain.raw)
+    plain.raw.write.partitionBy("snapshot_date").parquet(f"{partitioned}/contributions.parquet")
+    for folder in (stored, partitioned):
+        store_roster(spark, plain.roster, folder)
+        without_rows = replace(Register.load(spark, folder), raw=None)
+        assert without_rows.dates == plain.dates
+
+
 def test_filters_and_columns_reach_the_scan(plan):
     (scan,) = scans_of_contributions(plan("rows_per_year"))
     pushed, _, columns = scan.partition("PushedFilters")[2].partition("ReadSchema")

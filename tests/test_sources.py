@@ -48,8 +48,9 @@ def test_extracts_are_found_by_name_and_read_by_heading(spark, tmp_path):
     assert extracts.rejected_files == [f"{day(3)} dons+.csv", f"{day(4)} dons+.csv"]
 
 
-def test_a_folder_without_extracts_has_no_rows(spark, tmp_path):
+def test_a_folder_without_extracts_has_no_rows_and_a_warning(spark, tmp_path, caplog):
     assert read_extracts(spark, str(tmp_path), multiline=True).rows.collect() == []
+    assert "no file" in caplog.text and "contributions.csv" in caplog.text
 
 
 def test_a_mistyped_folder_is_an_error(spark, tmp_path):
@@ -86,11 +87,43 @@ def test_records_with_line_breaks_survive_splitting(spark, configure, tmp_path):
     )
 
 
-def test_an_open_quote_never_swallows_the_lines_after_it(spark, tmp_path):
+@pytest.mark.parametrize("multiline", [False, True])
+def test_an_open_quote_never_swallows_the_lines_after_it(spark, tmp_path, multiline):
     write(tmp_path / f"{day(1)}contributions.csv", HEADER, '"a;b;c;d;e;f', "a;b;c;d;e;f")
-    assert read_extracts(spark, str(tmp_path)).rows.count() == 1
-    with pytest.raises(ValueError, match="leaves a quote open"):
-        read_extracts(spark, str(tmp_path), multiline=True)
+    extracts = read_extracts(spark, str(tmp_path), multiline=multiline)
+    assert extracts.rows.count() == 1
+    assert extracts.malformed_lines.collect() == [(day(1), b'"a;b;c;d;e;f')]
+
+
+def test_two_stray_quotes_cost_only_their_own_lines(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 5000)
+    opening, broken_over_lines = '"a;b;c;d;e;f', '"two\nlines";b;c;d;e;f'
+    cases = [('a"b;c;d;e;f;g', 1001), ('a";b;c;d;e;f', 1001), ('a";b', 1), (opening, 3)]
+    closings = dict(enumerate(cases, 1))
+    for night, (closing, between) in closings.items():
+        lines = [opening, *["a;b;c;d;e;f"] * between, closing, broken_over_lines]
+        write(tmp_path / f"{day(night)}contributions.csv", HEADER, *lines)
+
+    extracts = read_extracts(spark, str(tmp_path), multiline=True)
+    assert_same_rows(
+        extracts.rows.groupBy("snapshot_date", "nom_prenom").count().collect(),
+        [(day(night), "a", between) for night, (_, between) in closings.items()]
+        + [(day(night), "two\nlines", 1) for night in closings],
+    )
+    assert_same_rows(
+        extracts.malformed_lines.collect(),
+        [(day(n), line.encode()) for n in closings for line in (opening, closings[n][0])],
+    )
+
+
+def test_a_malformed_postal_line_is_reported_and_no_later_one_takes_its_place(
+    spark, tmp_path, caplog
+):
+    lines = ["CO_POSTL;CO_CIRC;NM_CIRC", 'A1;001;Le "Haut"', "A1;002;Aval", "B2;003;Port", '"B2";4']
+    postal = read_postal_file(spark, write(tmp_path / "codes.txt", *lines))
+    districts = district_lookup(postal).select("code_postal", "co_circ")
+    assert_same_rows(districts.collect(), [("A1", None), ("B2", "003")])
+    assert "2 malformed lines" in caplog.text
 
 
 def test_csv_files_are_stacked_by_column_name(spark, tmp_path):

@@ -1,6 +1,8 @@
 """The streaming jobs give the batch result, whatever the batches, their order and the stops."""
 
 import random
+from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,7 +20,7 @@ from obole.streaming.ingest import ExtractIngest
 from obole.streaming.nightly import NightlyStream
 from obole.streaming.weekly_totals import WeeklyDistrictTotals
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.made_up import ROSTER, arrow_table, day, frame, gift, lookup, stop
+from tests.made_up import HEADER, ROSTER, arrow_table, day, encode_line, frame, gift, lookup, stop
 
 
 class FailingFeed(Feed):
@@ -64,7 +66,7 @@ def test_weekly_totals_count_no_row_twice(spark, tmp_path, awkward_dir):
 
 def test_ingest_stores_each_line_exactly_once(spark, tmp_path, awkward_dir):
     job = ExtractIngest(spark, str(tmp_path / "out"))
-    downloads = read_table(spark, awkward_dir, "downloads")
+    downloads = partial(read_table, spark, awkward_dir, "downloads")
     table = Path(awkward_dir, "download_lines.parquet")
     deliver_with_a_failure(table, tmp_path / "in", lambda feed: job.start(feed, downloads, ROSTER))
     assert_matches_sql(job.counts(), sql_definition("stream_extract_ingest"), awkward_dir)
@@ -80,6 +82,30 @@ def test_ingest_stores_each_line_exactly_once(spark, tmp_path, awkward_dir):
         assert len(lines) == len(set(lines)) == expected > 0
 
 
+def test_ingest_sees_a_download_that_is_registered_while_it_runs(spark, tmp_path):
+    job = ExtractIngest(spark, str(tmp_path / "out"))
+
+    def deliver(number: int) -> None:
+        name, fetched = f"{day(number)}contributions.csv", datetime(2024, 4, number)
+        for table, row in (
+            ("downloads", (number, name, fetched, 200, HEADER.encode("cp1252"))),
+            ("download_lines", (number, 1, encode_line(gift("a", "Aube")[1:]))),
+        ):
+            frame(spark, table, [row]).write.parquet(f"{tmp_path}/{table}.parquet", "append")
+
+    deliver(1)
+    feed = Feed(f"{tmp_path}/download_lines.parquet", interval="1 second")
+    running = job.start(feed, partial(read_table, spark, str(tmp_path), "downloads"), ROSTER)
+    try:
+        running.processAllAvailable()
+        deliver(2)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert sorted(row.download_id for row in job.cleaned.read().collect()) == [1, 2]
+    assert job.quarantine.read().isEmpty()
+
+
 def test_the_nightly_stream_is_right_even_if_snapshots_span_batches(spark, tmp_path, awkward_dir):
     job, districts = NightlyStream(spark, str(tmp_path / "out")), load_lookup(spark, awkward_dir)
     table = Path(awkward_dir, "contributions.parquet")
