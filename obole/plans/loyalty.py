@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from obole.columns import AMOUNT, DONOR, OPEN_YEAR, ORIGIN, PARTY, PARTY_NO, YEAR
 from obole.functions.arithmetic import fractions, only_value, share, sum_known, times_matrix
 from obole.plans.register import Register
-from obole.roster import MAX_ENTRIES
 
 STAGES = ("new", "retained", "regained", "lapsed")
 PROJECTED_YEARS = 20
@@ -156,11 +155,12 @@ def donor_paths(snapshot: Register) -> DataFrame:
     """The routes that donors take between parties, such as ``PRO>ABO+PRO>ABO``, and their use."""
     roster, record = snapshot.roster, F.col("record")
     # A year and a party are packed into one integer, since sets of structs are slower.
-    backing = F.col(YEAR) * MAX_ENTRIES + F.col(PARTY_NO)
-    years = F.array_distinct(F.transform(record, lambda item: item - item % MAX_ENTRIES))
+    parties = max(len(roster.names), 1)
+    backing = F.col(YEAR) * parties + F.col(PARTY_NO)
+    years = F.array_distinct(F.transform(record, lambda item: item - item % parties))
 
     def step(year: Column) -> Column:
-        backed = F.filter(record, lambda item: item.between(year, year + MAX_ENTRIES - 1))
+        backed = F.filter(record, lambda item: item.between(year, year + parties - 1))
         codes = F.transform(backed, lambda item: roster.code(roster.name(item - year)))
         return F.array_join(F.sort_array(F.array_distinct(codes)), "+")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from obole.columns import AMOUNT, DONOR, PARTY_NO, YEAR
 from obole.functions.arithmetic import share, sum_strict
+from obole.functions.evaluation import LONGEST_STRING_BYTES
 from obole.operators.ordering import top_rows
 from obole.plans.register import Register
 from obole.roster import Roster
@@ -20,10 +21,6 @@ MIN_AMOUNT = 50
 MIN_PARTIES = 2
 TOP_COMBINATIONS = 100
 
-# A placeholder donor can have more rows than one string can hold codes. A longer run of one code
-# is written with its count instead, as in "ABO*12000000", which loses nothing.
-LONGEST_SPELLED_RUN = 10_000_000
-
 
 def rows_per_year(snapshot: Register) -> DataFrame:
     """The number of gifts per fiscal year; an unreadable year is a group of its own."""
@@ -93,16 +90,17 @@ class MultiPartyYears:
         return top_rows(counted, [F.desc_nulls_last(YEAR), F.desc("n"), "paires"], count)
 
     def _label(self) -> Column:
-        """The label is spelled out from counts at the last moment; no rows are collected for it."""
-
-        def run(code: str, count: Column) -> Column:
-            spelled_out = F.repeat(F.lit(f"-{code}"), count.cast("int"))
-            abridged = F.concat(F.lit(f"-{code}*"), count.cast("string"))
-            return F.when(count <= LONGEST_SPELLED_RUN, spelled_out).otherwise(abridged)
+        """The label is spelled out from counts at the last moment; no rows are collected for it.
 
+        One that no Spark string can hold is an error. ``rows`` still has its ``row_counts``.
+        """
         codes = enumerate(self.roster.numbers_by_code)
-        runs = [run(code, F.col("row_counts")[place]) for place, code in codes]
-        return F.substr(F.concat(*runs), F.lit(2)).alias("paires")
+        runs = {f"-{code}": F.col("row_counts")[place] for place, code in codes}
+        size = sum((count * len(code.encode()) for code, count in runs.items()), F.lit(0))
+        spelled = F.concat(*[F.repeat(F.lit(code), n.cast("int")) for code, n in runs.items()])
+        too_long = F.format_string("a party label of %d bytes does not fit in a string", size)
+        label = F.when(size <= LONGEST_STRING_BYTES, F.substr(spelled, F.lit(2)))
+        return label.otherwise(F.raise_error(too_long)).alias("paires")
 
 
 def party_overlap(snapshot: Register) -> DataFrame:
@@ -120,7 +118,6 @@ def party_overlap(snapshot: Register) -> DataFrame:
     backs_a, backs_b = F.get("backs", a), F.get("backs", b)
 
     def donors(condition: Column) -> Column:
-        """The donors who qualify in any year, once each."""
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     return (

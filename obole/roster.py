@@ -28,14 +28,16 @@ class Roster:
     aliases: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
-    def from_tables(cls, parties: DataFrame, aliases: DataFrame) -> "Roster":
-        """Read the two configuration tables, refusing any too large to be configuration."""
+    def from_tables(
+        cls, parties: DataFrame, aliases: DataFrame, max_entries: int = MAX_ENTRIES
+    ) -> "Roster":
+        """Read the two configuration tables. They become literals, so their size is limited."""
         entries = parties.select(F.lit(False), PARTY, PARTY_CODE).union(
             aliases.select(F.lit(True), "alias_name", PARTY)
         )
-        rows = entries.coalesce(1).take(MAX_ENTRIES + 1)
-        if len(rows) > MAX_ENTRIES:
-            raise ValueError(f"a roster holds at most {MAX_ENTRIES} parties and aliases")
+        rows = entries.coalesce(1).take(max_entries + 1)
+        if len(rows) > max_entries:
+            raise ValueError(f"a roster holds at most {max_entries} parties and aliases")
         return cls(
             codes={key: value for is_alias, key, value in rows if not is_alias},
             aliases={key: value for is_alias, key, value in rows if is_alias},

@@ -3,13 +3,14 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from obole.plans import changes, digests, history, switching
 from obole.plans.multi_party import MultiPartyYears
 from obole.plans.register import Register, clean_contributions
 from obole.plans.scoreboard import current_scoreboard, format_scoreboard
-from obole.plans.totals import district_totals, party_totals, party_totals_from_districts
+from obole.plans.totals import add_up_totals, district_totals, party_totals
 from obole.roster import MAX_ENTRIES, QUEBEC, Roster
 from tests.comparison import assert_same_rows
 from tests.made_up import ROSTER, day, frame, gift, lookup, register
@@ -80,7 +81,7 @@ def test_an_unreadable_amount_nulls_the_sums_of_its_group_only(spark):
     districts = district_totals(gifts, lookup(spark))
     assert table(districts, *sums) == [(None, None, None, 2), (100, 100, 0, 1)]
     assert table(party_totals(gifts), *sums) == [(None, None, None, 3)]
-    assert table(party_totals_from_districts(districts), *sums) == [(None, None, None, 3)]
+    assert table(add_up_totals(districts), *sums) == [(None, None, None, 3)]
     assert table(party_totals(gifts, skip_unreadable=True), *sums) == [(112.5, 100, 12.5, 3)]
 
 
@@ -196,12 +197,21 @@ def test_the_threshold_selects_donor_years_but_not_their_gifts(spark):
     assert found.amounts().first()[3:] == (2, None, 50, 0, 0, Decimal(65))
 
 
-def test_a_label_too_long_for_a_string_keeps_its_count(spark):
-    rows = spark.sql(
-        "SELECT 2024 AS annee_financiere, array(2L, 0L, 0L, 0L, 3000000000L) AS row_counts"
-    )
-    (top,) = MultiPartyYears(rows, ROSTER).top_combinations().collect()
-    assert top.paires == "ABO-ABO-UV*3000000000"
+def combinations_of(spark, union_rows: int):
+    counts = f"array(2L, 0L, 0L, 0L, id + {union_rows}L) AS row_counts"
+    rows = spark.range(1).selectExpr("2024 AS annee_financiere", counts)
+    return MultiPartyYears(rows, ROSTER).top_combinations()
+
+
+def test_a_very_long_label_is_still_spelled_out(spark):
+    (top,) = combinations_of(spark, 10_000_001).collect()
+    is_spelled_out = top.paires == "ABO-ABO" + "-UV" * 10_000_001
+    assert is_spelled_out
+
+
+def test_a_label_too_long_for_a_string_is_a_clear_error(spark):
+    with pytest.raises(PySparkException, match="does not fit in a string"):
+        combinations_of(spark, 3_000_000_000).collect()
 
 
 def test_the_versions_give_back_every_snapshot(spark, awkward_dir):
