@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obole.llm.batches import annotate, count_by_label, whole_text
-from obole.llm.tables import read_corpus_table, written
+from obole.llm.tables import hash_sample, read_corpus_table, written
 from obole.llm.words import Words, ngrams
 
 BUCKETS = 1 << 16
@@ -117,8 +117,8 @@ def select_by_quality(
         .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
     good, labelled = verdicts.agg(F.count_if("is_good"), F.count("*")).first()
-    sample = verdicts.where("is_good").orderBy(F.xxhash64("doc_id")).limit(max_target_docs)
-    target = docs.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_semi")
+    sample = hash_sample(verdicts.where("is_good").select("doc_id"), max_target_docs)
+    target = docs.join(F.broadcast(sample), "doc_id", "left_semi")
     weighted = weigh(docs, fit_log_ratios(target, docs))
     return resample(weighted, _generous_share(good, labelled), seed=seed)
 

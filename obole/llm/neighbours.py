@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obole.llm.batches import annotate, blocks
-from obole.llm.tables import read_corpus_table, written
+from obole.llm.tables import hash_sample, read_corpus_table, written
 from obole.operators.ordering import top_per_group
 
-MAX_PIVOTS = 1024
+MIN_PIVOTS, MAX_PIVOTS = 32, 1024
 QUERY_BLOCK = 16_384
 DATA_BLOCK = 32_768
 SCORES_AT_ONCE = 1 << 21
@@ -33,6 +33,23 @@ QUERY_EVERY = 50
 RESULT = "query_id long, rank int, vec_id long, score long"
 BLOCK_KEYS = ("group", "query_block", "data_block")
 
+TOP_INNER_PRODUCTS_SQL = """
+WITH whole AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, d.vec_id, list_inner_product(q.vector, d.vector)::BIGINT AS score
+    FROM whole q JOIN whole d ON q.vec_id != d.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+       vec_id, score
+FROM scored
+QUALIFY rank <= 5
+"""
+
 
 def quantise(vector: Column, scale: int = SCALE) -> Column:
     """``floor(scale * x)`` of each component; null for one that is null, not finite or huge."""
@@ -103,9 +120,9 @@ class Space:
         """Pivots are a hash sample of the queries. None if either side is empty."""
         extent = F.count("*"), F.max(F.size("vector")), F.max(_squared_norm(F.col("vector")))
         count, width, squared_norm = data.agg(*extent).first()
-        wanted = min(MAX_PIVOTS, math.isqrt(count))
-        sample = queries.orderBy(F.xxhash64("id")).limit(wanted).toArrow()["vector"]
-        if len(sample) == 0:
+        wanted = min(max(math.isqrt(count), MIN_PIVOTS), MAX_PIVOTS)
+        sample = hash_sample(queries, wanted).toArrow()["vector"]
+        if count == 0 or len(sample) == 0:
             return None
         return cls(width, math.sqrt(squared_norm) or 1, _directions(sample, width))
 

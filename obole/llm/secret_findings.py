@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from obole.llm.batches import whole_text
 from obole.llm.secret_network import Candidate
 from obole.llm.secret_patterns import CERTAIN, POSSIBLE, Span, find_spans
+from obole.llm.tables import hash_sample
 
 PASSAGES = 6_000
 PASSAGE_CHARS = 200
@@ -99,8 +100,7 @@ def starter_findings(
     """
     start = F.greatest(F.regexp_instr(text, F.lit("[0-9]")) - PASSAGE_CHARS // 2, F.lit(1))
     cut = docs.select(F.substring(whole_text(text), start, PASSAGE_CHARS).alias("passage"))
-    sample = cut.orderBy(F.xxhash64("passage"), "passage").limit(passages)
-    found = sorted(set(sample.toArrow()["passage"].to_pylist())) or [""]
+    found = sorted(hash_sample(cut, passages).toArrow()["passage"].to_pylist()) or [""]
 
     random = Random(seed)
     planted = [_plant(passage, random) for passage in islice(cycle(found), passages)]

@@ -13,7 +13,7 @@ from obole.llm.batches import annotate, whole_text
 from obole.llm.secret_findings import starter_findings
 from obole.llm.secret_network import CONTEXT_AFTER, CONTEXT_BEFORE, Candidate, SecretModel
 from obole.llm.secret_patterns import CERTAIN, POSSIBLE, Span, find_spans
-from obole.llm.tables import read_corpus_table
+from obole.llm.tables import hash_sample, read_corpus_table
 
 LEARNED = "learned"
 RECALL = 0.99
@@ -37,7 +37,7 @@ def fit_secret_model(
         F.left(whole_text("after"), F.lit(CONTEXT_AFTER)).alias("after"),
         F.col("is_secret").cast("boolean"),
     )
-    rows = usable.distinct().orderBy(F.xxhash64(*usable.columns)).limit(max_findings).collect()
+    rows = hash_sample(usable, max_findings).collect()
     candidates = [Candidate(row.before, row.value, row.after) for row in rows]
     return SecretModel.fit(candidates, [row.is_secret for row in rows], recall, seed)
 

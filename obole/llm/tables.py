@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from obole.operators.joins import broadcast_if_small
 from obole.session import scratch_folder
@@ -36,6 +37,16 @@ def written(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def hash_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` distinct rows, the same ones however the table is partitioned.
+
+    The rows are thinned first, or every task would send ``size`` of them to the last one.
+    """
+    mark = F.xxhash64(*rows.columns)
+    one_in = max(rows.count() // (2 * size), 1)
+    return rows.where(mark % one_in == 0).distinct().orderBy(mark).limit(size)
+
+
 def without(rows: DataFrame, rejected: DataFrame, key: str = "doc_id") -> DataFrame:
     """``rows`` less those whose key is in ``rejected``; shuffled only if the keys are many."""
     return rows.join(broadcast_if_small(rejected.select(key)), key, "left_anti")
