@@ -43,6 +43,7 @@ CERTAIN = (
     SpanPattern("hex", "([0-9a-f]{32,})", shortest=32),
 )
 
+# Long tokens, whatever follows a colon or equals sign outside a URL's host, and passwords in URLs.
 POSSIBLE = (
     SpanPattern(
         "opaque",
@@ -50,7 +51,12 @@ POSSIBLE = (
         shortest=12,
         must_hold="[0-9]|[a-z][A-Z]",
     ),
-    SpanPattern("value", r"""[:=]\x20*["']?([!#-&*+\-./0-9=?-Z^_a-z~]+)""", 8, "[^A-Za-z.]"),
+    SpanPattern(
+        "value",
+        r"""://[A-Za-z0-9_.:-]*|[:=]\x20*["']?([!#-&*+\-./0-9=?-Z^_a-z~]+)""",
+        shortest=8,
+        must_hold="[^A-Za-z.]",
+    ),
     SpanPattern("login", r"://[A-Za-z0-9_.-]+:([!#-&*+\-.0-9=?A-Z^_a-z~]+)@", shortest=6),
 )
 
@@ -69,5 +75,5 @@ def find_spans(texts: pa.Array, patterns: tuple[SpanPattern, ...]) -> list[list[
 def _matches(text: str, pattern: SpanPattern) -> Iterator[Span]:
     required = re.compile(pattern.must_hold)
     for match in re.finditer(pattern.regex, text, re.ASCII):
-        if len(match[1]) >= pattern.shortest and required.search(match[1]):
+        if len(match[1] or "") >= pattern.shortest and required.search(match[1]):
             yield Span(pattern.kind, *match.span(1))
