@@ -5,8 +5,9 @@
    merged into a *circle*, so a text is in few circles, and any two linked texts share one.
 3. Circles are dealt into *tiles* of bounded weight. A task estimates and verifies the links of its
    tile, and returns only enough of them to keep its classes connected.
-4. A circle that needed several tiles is then finished exactly: whatever is outside its largest
-   class is compared, tile by tile, with the whole circle. A crowd of copies leaves nothing to do.
+4. A circle that needed several tiles, a *crowd*, is then finished exactly. Copies are one class by
+   now, and texts that share only a passage have too many shingles of their own to link. Whatever
+   is left outside the largest class is compared, tile by tile, with the rest of its crowd.
 """
 
 import math
@@ -58,8 +59,12 @@ def near_duplicate_classes(
     if not crowds.isEmpty():
         crowded = circles.join(broadcast_if_small(crowds), "leader", "left_semi")
         members = written(_relabel(crowded.withColumn("label", F.col("id")), classes))
-        tiles = _remaining_tiles(members, tile_weight)
-        labelled = _relabel(labelled, _classes(tiles, suspects, resemblance))
+        mixed = written(_in_several_classes(members, "leader"))
+        if not mixed.isEmpty():
+            members = members.join(broadcast_if_small(mixed), "leader")
+            undecided = written(_undecided(members, suspects, resemblance))
+            tiles = _remaining_tiles(undecided, tile_weight)
+            labelled = _relabel(labelled, _classes(tiles, suspects, resemblance))
 
     return labelled.select(
         F.col("id").alias("doc_id"),
@@ -135,18 +140,49 @@ def _first_tiles(circles: DataFrame, crowds: DataFrame, tile_weight: int) -> Dat
     )
 
 
+def _in_several_classes(rows: DataFrame, key: str) -> DataFrame:
+    is_mixed = (F.min("label") < F.max("label")).alias("is_mixed")
+    return rows.groupBy(key).agg(is_mixed).where("is_mixed").select(key)
+
+
+def _undecided(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The members that could still link to another class, each with its ``camp``.
+
+    Such a link can only rest on shingles that occur in several classes. No two members of a camp
+    need comparing. It is either a class, or null for all texts that have so many other shingles
+    that no two of them can link.
+    """
+
+    def shingles(block: pa.Array) -> list[list]:
+        return [[values.view("int64") for values in resemblance.shingle_sets(block)]]
+
+    own = texts.join(broadcast_if_small(members.select("id", "label").distinct()), "id")
+    sets = written(annotate(own, F.col("text"), "shingles array<long>", shingles).drop("text"))
+    size, shared = F.col("size"), F.col("count")
+    postings = sets.selectExpr("*", "bigint(size(shingles)) AS size", "explode(shingles) AS key")
+    common = broadcast_if_small(written(_in_several_classes(postings, "key")))
+    linkable = (
+        postings.join(common, "key", "left_semi")
+        .groupBy("id", "size")
+        .count()
+        .where(resemblance.links(shared, size))
+    )
+    camp = F.when(resemblance.links(shared, 2 * size - shared), F.col("label"))
+    return members.join(linkable, "id").select(*members.columns, camp.alias("camp"))
+
+
 def _remaining_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
-    """A tile for each two blocks of a crowd, unless both lie in its largest class."""
-    by_class = members.groupBy("leader", "label").agg(F.sum("weight").alias("weight"))
-    shapes = by_class.groupBy("leader").agg(
-        F.max(F.struct("weight", "label"))["label"].alias("largest"),
+    """A tile for each two blocks of a crowd, unless both lie in its largest camp."""
+    by_camp = members.groupBy("leader", "camp").agg(F.sum("weight").alias("weight"))
+    shapes = by_camp.groupBy("leader").agg(
+        F.max(F.struct("weight", "camp"))["camp"].alias("largest"),
         F.ceil(F.max("weight") / tile_weight).alias("inner_blocks"),
         F.ceil((F.sum("weight") - F.max("weight")) / tile_weight).alias("outer_blocks"),
     )
     unsettled = broadcast_if_small(written(shapes.where(F.col("outer_blocks") > 0)))
 
     inner, outer = F.col("inner_blocks"), F.col("outer_blocks")
-    is_inner = F.col("label") == F.col("largest")
+    is_inner = F.col("camp").eqNullSafe(F.col("largest"))
     block = F.when(is_inner, outer + _block(inner)).otherwise(_block(outer))
     partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
     tile = F.xxhash64("leader", F.least("block", "partner"), F.greatest("block", "partner"))

@@ -26,12 +26,16 @@ class Resemblance:
 
     shingle_words: int = 5
     percent: int = 80
-    sketch_size: int = 64
+    sketch_size: int = 96
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.percent <= 100 or self.sketch_size < 16:
             raise ValueError("need shingles of a word, a percentage, and sketches of 16 or more")
 
+    def links(self, common, union):
+        """Whether sets with these sizes of intersection and union are linked; arrays or columns."""
+        return 100 * common >= self.percent * union
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's sorted set, ignoring the case of A to Z. Too few words are one shingle."""
         sets = []
@@ -53,8 +57,8 @@ class Resemblance:
 
         The list of a single value would hold every text with one common phrase. Split by the values
         that follow, it holds texts that are alike, and linked texts still meet: certainly if their
-        union fits in a sketch, and otherwise in all but one case in a million at the threshold
-        itself with the default settings.
+        union fits in a sketch, and otherwise in all but about one case in a billion at the
+        threshold itself, with the default settings.
         """
         sketches, sizes = self._sketches(sets)
         keys, owners = [], []
@@ -74,6 +78,7 @@ class Resemblance:
         Inverted lists of the retained values give the overlaps, the sketch of each union estimates
         the similarity, and the full sets decide. Sets with one label are never compared, and the
         largest class is only ever compared from outside, so a family of copies takes linear time.
+        So do texts that share only a passage: their own shingles rule a link out beforehand.
         """
         labels, is_open = labels.copy(), np.ones(len(sets), bool)
         sketches, retained = self._sketches(sets)
@@ -81,23 +86,22 @@ class Resemblance:
         _, firsts, class_sizes = np.unique(labels, return_index=True, return_counts=True)
         anchor = firsts[class_sizes.argmax()]
 
-        for one in range(len(sets)):
+        for one in np.flatnonzero(self.links(full.shared, full.sizes)):
             if labels[one] == labels[anchor]:
                 continue
             is_open[one] = False
-            needed = self._least_matches[np.maximum(retained, retained[one])]
-            others = np.flatnonzero((lists.overlaps(one) >= needed) & is_open)
-            others = others[labels[others] != labels[one]]
-            if len(others) == 0:
+            is_possible = is_open & (labels != labels[one]) & self.links(*full.best_case(one))
+            if not is_possible.any():
                 continue
+            needed = self._least_matches[np.maximum(retained, retained[one])]
+            others = np.flatnonzero(is_possible & (lists.overlaps(one) >= needed))
             others = self._plausible(sketches[one], sketches, others)
 
             # The likeliest member of a class usually settles it, so those are tried first.
             likeliest = others[np.unique(labels[others], return_index=True)[1]]
             for tried in (likeliest, np.setdiff1d(others, likeliest, assume_unique=True)):
                 tried = tried[labels[tried] != labels[one]]
-                common, union = full.compare(one, tried)
-                joined = labels[[one, *tried[100 * common >= self.percent * union]]]
+                joined = labels[[one, *tried[self.links(*full.compare(one, tried))]]]
                 if len(joined) > 1:
                     labels[np.isin(labels, joined)] = joined.min()
         return labels
@@ -167,13 +171,23 @@ class _InvertedLists:
 
 
 class _FullSets:
-    """The sets with their shingles numbered from 0, so that membership is one array lookup."""
+    """The sets with their shingles numbered from 0, so that membership is one array lookup.
+
+    ``shared`` counts the shingles of each set that another one has too.
+    """
 
     def __init__(self, sets: list[np.ndarray]):
-        numbered = pa.array(np.concatenate(sets)).dictionary_encode()
-        self._sizes = np.array([len(values) for values in sets])
-        self._sets = np.split(numbered.indices.to_numpy(), np.cumsum(self._sizes)[:-1])
-        self._is_marked = np.zeros(len(numbered.dictionary), bool)
+        numbers = pa.array(np.concatenate(sets)).dictionary_encode().indices.to_numpy()
+        is_shared = np.bincount(numbers) > 1
+        self.sizes = np.array([len(values) for values in sets])
+        self._sets = np.split(numbers, np.cumsum(self.sizes)[:-1])
+        self.shared = np.array([np.count_nonzero(is_shared[one]) for one in self._sets])
+        self._is_marked = np.zeros_like(is_shared)
+
+    def best_case(self, one: int) -> tuple[np.ndarray, np.ndarray]:
+        """The largest intersection and the smallest union that is possible with each set."""
+        common = np.minimum(self.shared, self.shared[one])
+        return common, self.sizes[one] + self.sizes - common
 
     def compare(self, one: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sizes of the intersection and the union with each of ``others``."""
@@ -181,4 +195,4 @@ class _FullSets:
         marks = (self._is_marked.take(self._sets[other]) for other in others.tolist())
         common = np.fromiter(map(np.count_nonzero, marks), np.int64, len(others))
         self._is_marked[self._sets[one]] = False
-        return common, self._sizes[one] + self._sizes[others] - common
+        return common, self.sizes[one] + self.sizes[others] - common
