@@ -7,12 +7,16 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from obole.functions.evaluation import let
 from obole.llm.chat_layouts import LayoutRegistry
-from obole.llm.expressions import let
+from obole.llm.tables import written
+from obole.operators.joins import broadcast_if_small, join_null_safe
 
 ESCAPE = "\\"
 ROLE_END = "\n"
 READ_CHUNK_CHARS = 2048
+TURNS_PER_PART = 2048
+UNNUMBERED_PART = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -32,7 +36,7 @@ class ChatTemplate:
         if self.start in self.end or self.end in self.start:
             raise ValueError("neither marker may be part of the other")
         if any(ESCAPE in marker or ROLE_END in marker or marker[0].isdigit() for marker in markers):
-            raise ValueError("a marker cannot hold a backslash or line break, or start with a digit")
+            raise ValueError("no marker may hold a backslash or line break, or start with a digit")
         for first, second in product(markers, markers):
             if any(second.startswith(first[cut:]) for cut in range(1, len(first))):
                 raise ValueError("no marker may end the way that a marker starts")
@@ -79,36 +83,34 @@ class ChatTemplate:
 
 
 def format_turns(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int | None = None
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """``conv_id``, ``part``, ``formatted`` and ``loss_spans`` from canonical turns, in one shuffle.
+    """``conv_id``, ``part``, ``formatted`` and ``loss_spans``, with one shuffle of the turns.
 
     A span runs over the text of one trained turn, in code points from 0, with an exclusive end.
     Turns are ordered by number, nulls last, then by role and text; repeated rows stay. Null roles
-    and texts are empty, and the rows with a null id are one conversation.
+    and texts are empty, the rows with a null id are one conversation, and no rows give no rows.
 
-    A conversation is one row, its part 0, and must fit in a string. With ``turns_per_part``, each
-    range of that many turn numbers is a part of its own, so that no task gathers a very long one.
+    A conversation is one row with a null ``part``. One with more than ``turns_per_part`` turns has
+    a row for each range of that many turn numbers instead, so that no task gathers all of it.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
-    filled = turns.select(
-        "conv_id", part.alias("part"), "turn", role.alias("role"), text.alias("text")
-    )
+    filled = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
     so_far = (
         Window.partitionBy("conv_id", "part")
         .orderBy(F.asc_nulls_last("turn"), "role", "text")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     body = template.escape(F.col("text"))
-    written = F.concat(template.header(F.col("role")), body, F.lit(template.end))
-    placed = filled.withColumn("end", F.sum(F.length(written)).over(so_far) - len(template.end))
+    marked = F.concat(template.header(F.col("role")), body, F.lit(template.end))
+    end = F.sum(F.length(marked)).over(so_far) - len(template.end)
+    placed = _with_parts(filled, turns_per_part).withColumn("end", end)
 
     span = F.struct((F.col("end") - F.length(body)).alias("start"), "end")
     is_trained = F.col("role").isin(list(template.trained_roles))
-    in_order = F.sort_array(F.collect_list(F.struct("end", written.alias("written"))))
+    in_order = F.sort_array(F.collect_list(F.struct("end", marked.alias("marked"))))
     return placed.groupBy("conv_id", "part").agg(
-        F.array_join(in_order["written"], "").alias("formatted"),
+        F.array_join(in_order["marked"], "").alias("formatted"),
         F.sort_array(F.collect_list(F.when(is_trained, span))).alias("loss_spans"),
     )
 
@@ -117,7 +119,7 @@ def format_chats(
     tables: Sequence[DataFrame],
     template: ChatTemplate = ChatTemplate(),
     registry: LayoutRegistry = LayoutRegistry(),
-    turns_per_part: int | None = None,
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """``format_turns`` over one or more tables that each have a ``conv_id`` and any layout."""
     turns, *others = map(registry.turns_of_table, tables)
@@ -127,27 +129,52 @@ def format_chats(
 
 
 def audit_chats(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Counts and digests of what the formatted texts and their masks really hold."""
-    formatted = F.col("formatted")
-    read = chats.select(
+    """Per conversation, counts and digests of what the formatted text and its mask really hold.
+
+    Each part is read back by itself. Only then are the parts of a long conversation brought
+    together, since a SHA-256 digest cannot be computed in pieces.
+    """
+    formatted, turns = F.col("formatted"), F.col("turns")
+    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    read = chats.withColumn("turns", template.read_turns(formatted)).select(
         "conv_id",
         "part",
-        template.read_turns(formatted).alias("turns"),
-        F.array_join(template.read_spans(formatted, F.col("loss_spans")), "").alias("trained"),
+        F.size(turns).cast("long").alias("n_turns"),
         F.length(formatted).cast("long").alias("formatted_chars"),
+        F.array_join(lines, "").alias("lines"),
+        F.array_join(template.read_spans(formatted, F.col("loss_spans")), "").alias("trained"),
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return read.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("trained").cast("long").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        "formatted_chars",
-        "part",
+
+    def joined(name: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct("part", name)))[name], "")
+
+    is_whole = F.col("part").isNull()
+    sums = F.sum("n_turns"), F.sum("formatted_chars"), joined("lines"), joined("trained")
+    rejoined = read.where(~is_whole).groupBy("conv_id").agg(*sums)
+    return (
+        read.where(is_whole)
+        .drop("part")
+        .union(rejoined)
+        .select(
+            "conv_id",
+            "n_turns",
+            F.sha2("lines", 256).alias("turns_sha256"),
+            F.length("trained").cast("long").alias("loss_chars"),
+            F.sha2("trained", 256).alias("loss_sha256"),
+            "formatted_chars",
+        )
     )
 
 
+def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    long_ones = written(turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part))
+    if long_ones.isEmpty():
+        return turns.withColumn("part", F.lit(None).cast("long"))
+    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(UNNUMBERED_PART))
+    counted = join_null_safe(turns, broadcast_if_small(long_ones), ["conv_id"], "left")
+    return counted.withColumn("part", F.when(F.col("count").isNotNull(), part))
+
+
 def _escape(text: Column, controls: Sequence[str]) -> Column:
     for code, control in enumerate((ESCAPE, *controls)):
         text = F.replace(text, F.lit(control), F.lit(f"{ESCAPE}{code}"))

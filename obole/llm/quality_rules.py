@@ -11,8 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obole.functions.evaluation import computed_once
-from obole.llm.expressions import let, positions
+from obole.functions.evaluation import computed_once, let
 from obole.llm.tables import read_corpus_table, written
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -97,7 +96,7 @@ def build_ledger(
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
-    """Add ``policy_version`` and ``kept``, which is null where the ledger lacks one of its rules."""
+    """Add ``policy_version`` and ``kept``, which is null if the ledger lacks one of its rules."""
     needed = mask_of((*policy.fatal, *policy.minor))
     is_known = F.col("checked_bits").bitwiseAND(needed) == needed
     kept = F.when(is_known, policy.keeps(F.col("failure_bits")))
@@ -181,7 +180,7 @@ def _measurements() -> dict[str, Column]:
 
 def _words_in_repeated_windows(words: Column) -> Column:
     """Hashes show that most texts repeat no window. In the others, the windows are sorted."""
-    starts = positions(F.size(words) - (REPEAT_WINDOW - 1))
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(1)))
 
     def spelled(start: Column) -> Column:
         window = F.array_join(F.slice(words, start, REPEAT_WINDOW), " ")
