@@ -46,7 +46,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each class of texts that share 80% of their five-word shingles.
 
-    Decisions are by id, so repeated rows share one. Texts without words and rows without an id stay.
+    Decisions are by id, so repeated rows share one. Rows without a word or without an id stay.
     """
     return without(docs.select(COLUMNS), near_duplicate_classes(docs).where(~F.col("kept")))
 
