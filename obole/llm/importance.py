@@ -10,6 +10,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +18,12 @@ from obole.llm.batches import annotate, count_by_label, whole_text
 from obole.llm.tables import hash_sample, read_corpus_table, written
 from obole.llm.words import Words, ngrams
 
-BUCKETS = 1 << 16
+BUCKETS = 1 << 14
 PRIOR_COUNT = 20
-MAX_TARGET_DOCS = 200_000
-SHARE_STANDARD_ERRORS = 2
+PASSAGE_NGRAMS, FEWEST_NGRAMS = 256, 32
+PUNCTUATION = r"[^\p{L}\p{M}\p{N}\s]+"
+MAX_LABELLED_DOCS = 200_000
+LOW_GOOD_QUANTILE, HIGH_BAD_QUANTILE = 0.01, 0.9
 MAX_COLLECTED_KEYS = 10_000
 QUANTILE_ERROR = 1e-4
 
@@ -49,27 +52,30 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame, text: str = "text") -> np.
 
 
 def weigh(docs: DataFrame, log_ratios: np.ndarray, text: str = "text") -> DataFrame:
-    """Add ``log_weight``, summed over the whole text; 0 for a null or empty one."""
+    """Add ``log_weight``; 0 for a null or empty text.
+
+    It is taken over the whole text, and scaled to a passage of ``PASSAGE_NGRAMS`` so that texts of
+    all lengths compare. One with under ``FEWEST_NGRAMS`` says little, and is scaled up less.
+    """
 
     def log_weights(texts: pa.Array) -> list[np.ndarray]:
         buckets, owners = _features(texts)
-        return [np.bincount(owners, log_ratios[buckets], len(texts))]
+        lengths = np.maximum(np.bincount(owners, minlength=len(texts)), FEWEST_NGRAMS)
+        return [np.bincount(owners, log_ratios[buckets], len(texts)) * PASSAGE_NGRAMS / lengths]
 
     return annotate(docs, whole_text(text), "log_weight double", log_weights)
 
 
-def resample(weighted: DataFrame, share: float, key: str = "doc_id", seed: int = 0) -> DataFrame:
-    """``doc_id``, ``log_weight``, ``sample_key`` and ``kept``, true for ``share`` of the rows.
+def resample(weighted: DataFrame, k: int, key: str = "doc_id", seed: int = 0) -> DataFrame:
+    """``doc_id``, ``log_weight``, ``sample_key`` and ``kept``, true for ``k`` rows, or all.
 
-    The count is rounded up. The noise is a hash of the id, so a task that is run again draws the
-    same sample, and repeated rows, or other rows tied at the last place, are all kept.
+    The noise is a hash of the id, so a task that is run again draws the same sample, and repeated
+    rows, or other rows tied at the last place, are all kept. A null ``log_weight`` counts as 0.
     """
-    if not 0 <= share <= 1:
-        raise ValueError("share must be from 0 to 1")
-    sample_key = (F.col("log_weight") + _gumbel(F.col(key), seed)).alias("sample_key")
-    keyed = written(weighted.select(F.col(key).alias("doc_id"), "log_weight", sample_key))
-    count = math.ceil(share * keyed.count())
-    least = kth_largest(keyed, "sample_key", count) if count else math.inf
+    noisy = (F.coalesce("log_weight", F.lit(0.0)) + _gumbel(F.col(key), seed)).alias("sample_key")
+    keyed = written(weighted.select(F.col(key).alias("doc_id"), "log_weight", noisy))
+    k = min(k, keyed.count())
+    least = kth_largest(keyed, "sample_key", k) if k > 0 else math.inf
     return keyed.withColumn("kept", F.col("sample_key") >= least)
 
 
@@ -99,28 +105,32 @@ def kth_largest(
 
 
 def select_by_quality(
-    docs: DataFrame, labels: DataFrame, max_target_docs: int = MAX_TARGET_DOCS, seed: int = 0
+    docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED_DOCS, seed: int = 0
 ) -> DataFrame:
     """``resample`` of ``docs`` towards those of them whose ``quality`` label is 1.
 
-    The target is a hash sample of at most ``max_target_docs`` good documents; the raw model covers
-    all. As large a share is kept as the labels call good, plus two standard errors, so that chance
-    in the labels costs no good documents. Null labels are ignored, and of several labels for one
-    document the lowest counts. Without a good document nothing is learned and all are kept.
+    The labels of a hash sample of at most ``max_labelled`` documents are used. The good ones are
+    the target; the raw model covers all documents. As many are drawn as have a weight on the good
+    side of the labelled ones, so the labels need not show the share of good text in the corpus.
+
+    Null labels are ignored, and of several labels for one document the lowest counts. Unless there
+    are both good and bad ones, all documents are kept. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    verdicts = written(
+    verdicts = (
         labels.select("doc_id", "quality")
         .dropna()
         .groupBy("doc_id")
         .agg((F.min("quality") == 1).alias("is_good"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
-    good, labelled = verdicts.agg(F.count_if("is_good"), F.count("*")).first()
-    sample = hash_sample(verdicts.where("is_good").select("doc_id"), max_target_docs)
-    target = docs.join(F.broadcast(sample), "doc_id", "left_semi")
-    weighted = weigh(docs, fit_log_ratios(target, docs))
-    return resample(weighted, _generous_share(good, labelled), seed=seed)
+    sample = F.broadcast(written(hash_sample(verdicts, max_labelled)))
+    log_ratios = fit_log_ratios(docs.join(sample, "doc_id").where("is_good"), docs)
+    weighted = written(weigh(docs, log_ratios).drop("text"))
+
+    labelled = weighted.join(sample, "doc_id").distinct().toArrow()
+    cut = _cut_between(labelled["log_weight"].to_numpy(), labelled["is_good"].to_numpy())
+    return resample(weighted, weighted.where(F.col("log_weight") >= cut).count(), seed=seed)
 
 
 def query_importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,11 +140,11 @@ def query_importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket and the text of every word and word pair.
+    """The bucket and the text of every word and word pair. A run of punctuation is a word too.
 
     Pairs of two equal words all share bucket 0, so that stuttering on a rare word is noticed too.
     """
-    words = Words.of(texts)
+    words = Words.of(pc.replace_substring_regex(texts, PUNCTUATION, r" \0 "))
     singles = words.hashes()
     pairs, owners = ngrams(singles, words.owners, 2)
     pairs[(np.diff(words.codes) == 0)[np.diff(words.owners) == 0]] = 0
@@ -147,8 +157,13 @@ def _gumbel(key: Column, seed: int) -> Column:
     return -F.log(-F.log(uniform))
 
 
-def _generous_share(good: int, labelled: int) -> float:
-    if good == 0:
-        return 1
-    share = good / labelled
-    return min(share + SHARE_STANDARD_ERRORS * math.sqrt(share * (1 - share) / labelled), 1)
+def _cut_between(log_weights: np.ndarray, is_good: np.ndarray) -> float:
+    """Midway between the high end of the bad and the low end of the good, but never above that end.
+
+    The good documents were learned from and weigh too much, so their end is taken as at most 0.
+    """
+    if is_good.all() or not is_good.any():
+        return -math.inf
+    low_good = min(np.quantile(log_weights[is_good], LOW_GOOD_QUANTILE), 0)
+    high_bad = np.quantile(log_weights[~is_good], HIGH_BAD_QUANTILE)
+    return float(min(low_good, (low_good + high_bad) / 2))
