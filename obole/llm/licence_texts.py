@@ -1,4 +1,4 @@
-"""The licence templates: the public texts of short licences, usual headers, and one-line notices."""
+"""The licence templates: public texts of short licences, usual headers, and one-line notices."""
 
 from typing import NamedTuple
 

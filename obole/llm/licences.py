@@ -96,7 +96,7 @@ class _Pattern:
     ) -> Iterator[_Match]:
         """The best passage from each start that the size bounds leave.
 
-        ``known`` are the places of bigrams of any template, and ``text_ends`` where their texts end.
+        ``known`` are the places of all templates' bigrams; ``text_ends`` where their texts end.
         """
         size = len(self.bigrams)
         fewest = math.ceil(size * self.percent / (200 - self.percent))

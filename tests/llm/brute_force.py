@@ -12,7 +12,9 @@ import tiktoken
 from obole.llm.bpe import RANK_FILE, SPLIT_PATTERN
 from obole.llm.tables import tokenizer_file
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 
 def sha256(content: str | bytes) -> str:
