@@ -95,7 +95,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its packed ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Each sequence's packed ``ids``, with the ``doc_ids`` and ``offsets`` of its pieces."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         placed.groupBy("sequence_id")
@@ -110,7 +110,7 @@ def assemble(placed: DataFrame) -> DataFrame:
 
 
 def query_packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    """Where each piece of each document lies in the sequences, with a checksum of its ids."""
     encoder = TextEncoder.from_file(tokenizer_file(TOKENIZER_FILE))
     pieces = cut_into_pieces(read_corpus_table(spark, data_dir, "documents"), encoder)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
@@ -128,8 +128,10 @@ def _rank_within_length(pieces: DataFrame, counts: Mapping[int, int], capacity:
     band = F.pmod(order, F.lit(np.array(bands, np.int32))[F.col("length").cast("int")])
     banded = pieces.select(F.struct("*").alias("row"), "length", band.alias("band"))
 
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("band")) - F.col("count")
-    offsets = banded.groupBy("length", "band").count().withColumn("earlier", earlier)
+    sizes = banded.groupBy("length", "band").count().toArrow().to_pandas()
+    sizes = sizes.sort_values(["length", "band"], ignore_index=True)
+    sizes["earlier"] = sizes.groupby("length")["count"].cumsum() - sizes["count"]
+    offsets = pieces.sparkSession.createDataFrame(pa.Table.from_pandas(sizes))
     within = Window.partitionBy("length", "band").orderBy("row.doc_id", "row.piece")
     numbered = banded.withColumn("place", F.row_number().over(within) - 1)
     return numbered.join(F.broadcast(offsets), ["length", "band"]).select(
