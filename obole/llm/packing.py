@@ -24,7 +24,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 CAPACITY = 1024
 END_ID = 2
 ID_BYTES = 4
-TEXT_BYTES_AT_ONCE = 16 << 20
+TEXT_BYTES_AT_ONCE = 4 << 20
 RANK_BANDS = 16_384
 
 SLOT_COLUMNS = ("slot_length", "first_rank", "end_rank", "each", "first_sequence", "first_offset")

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 STRETCHES_PER_CALL = 512
+MEMO_BYTES = 24 << 20
 
 _BYTES = np.arange(256)
 _IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
@@ -58,7 +59,7 @@ class TextEncoder:
         cuts = np.flatnonzero(is_cut)
 
         stretches = _slices(pa.string(), data, cuts).dictionary_encode()
-        ids = self._encode_each(stretches.dictionary).take(stretches.indices)
+        ids = self._look_up(stretches.dictionary).take(stretches.indices)
         by_text = pa.ListArray.from_arrays(np.searchsorted(cuts, text_bounds), ids)
         return pc.binary_join(by_text, b"")
 
@@ -72,6 +73,22 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _memo(self) -> pa.Table:
+        return pa.schema({"stretch": pa.string(), "ids": pa.binary()}).empty_table()
+
+    def _look_up(self, stretches: pa.Array) -> pa.Array:
+        """The ids of distinct stretches. A full memo keeps its older half, the frequent ones."""
+        while self._memo.nbytes > MEMO_BYTES:
+            self._memo = self._memo.take(np.arange(len(self._memo) // 2))
+        places = pc.index_in(stretches, self._memo["stretch"])
+        new = stretches.filter(places.is_null())
+        appended = np.arange(len(self._memo), len(self._memo) + len(new), dtype=np.int32)
+        encoded = pa.table({"stretch": new, "ids": self._encode_each(new)})
+        self._memo = pa.concat_tables([self._memo, encoded]).combine_chunks()
+        places = pc.replace_with_mask(places, places.is_null(), appended)
+        return self._memo["ids"].take(places).combine_chunks()
+
     def _encode_each(self, stretches: pa.Array) -> pa.Array:
         ids, counts = [np.empty(0, "<u4")], [[0]]
         for start in range(0, len(stretches), STRETCHES_PER_CALL):
