@@ -105,8 +105,11 @@ class _Pattern:
         hits = known[is_hit]
         limits = np.minimum(hits + longest, text_ends[is_hit])
         has_enough = np.searchsorted(hits, limits) - np.arange(len(hits)) >= fewest
+        if not has_enough.any():
+            return
 
-        for start, limit in zip(hits[has_enough].tolist(), limits[has_enough].tolist()):
+        is_start = has_enough & ~_gains_from_previous(hits, bigrams[hits], limits)
+        for start, limit in zip(hits[is_start].tolist(), limits[is_start].tolist()):
             firsts = np.sort(np.unique(bigrams[start:limit], return_index=True)[1]) + start
             common = np.cumsum(_is_in(bigrams[firsts], self.bigrams))
             sizes = size + np.arange(1, len(firsts) + 1)
@@ -118,6 +121,15 @@ class _Pattern:
                 yield _Match(total - 3 * shared, start, licence, end, terms, 2 * shared / total)
 
 
+def _gains_from_previous(hits: np.ndarray, values: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Whether a passage would gain a new bigram of the template by starting one word earlier."""
+    order = np.argsort(values, kind="stable")
+    recurs = np.zeros(len(hits), bool)
+    recurs[order[:-1]] = (np.diff(values[order]) == 0) & (hits[order[1:]] <= limits[order[:-1]])
+    follows = (np.diff(hits) == 1) & (hits[1:] < limits[:-1])
+    return np.concatenate([[False], follows & ~recurs[:-1]])
+
+
 def _scan(texts: pa.Array, patterns: Sequence[_Pattern]) -> list[list[tuple]]:
     bigrams, owners = _bigrams(texts)
     bounds = bounds_of(owners, len(texts))

@@ -41,9 +41,9 @@ def test_neighbouring_notices_are_all_found_and_unknown_ones_are_not(spark):
     assert missed.licence_matches == []
 
 
-@pytest.mark.parametrize("percent", [60, 80])
-def test_the_size_bounds_lose_no_match(spark, percent):
-    rng, wording = random.Random(8), list("abcdefg")
+@pytest.mark.parametrize("percent, wording", [(60, "abcdefg"), (80, "abcdefg"), (80, "abababacd")])
+def test_the_size_bounds_lose_no_match(spark, percent, wording):
+    rng = random.Random(8)
     wanted = set(zip(wording, wording[1:]))
 
     def best_dice(words: list[str]) -> float:
