@@ -17,10 +17,12 @@ from obole.roster import Roster
 from obole.sources.filesystem import Folder
 from obole.sources.stored import MANIFEST_FOLDER, Manifest, StoredTable
 
+_SNAPSHOTS = """
+    snapshot_date date, nom_prenom string, code_postal string, annee_financiere string,
+    entite_politique string, type_dentite_politique string, montant_total string"""
 SCHEMAS = {
-    "contributions": """
-        snapshot_date date, nom_prenom string, code_postal string, annee_financiere string,
-        entite_politique string, type_dentite_politique string, montant_total string""",
+    "contributions": _SNAPSHOTS,
+    "monthly_contributions": _SNAPSHOTS,
     "postal_districts": """
         line_no bigint, co_postl string, co_circ string, nm_circ string, nm_mun string,
         nm_ra string""",

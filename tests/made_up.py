@@ -109,6 +109,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     downloads, lines = _awkward_downloads(rng, contributions)
     return {
         "contributions": contributions,
+        "monthly_contributions": [
+            (date(2023, 5, 1) + 18 * (night - day(0)), *fields) for night, *fields in contributions
+        ],
         "postal_districts": _awkward_postal_file(),
         "downloads": downloads,
         "download_lines": lines,
