@@ -52,8 +52,7 @@ def near_duplicate_classes(
     circles = written(_circles(originals, long_list))
     suspects = written(texts.join(broadcast_if_small(circles.select("id")), "id", "left_semi"))
 
-    weights = circles.groupBy("leader").agg(F.sum("weight").alias("weight"))
-    crowds = written(weights.where(F.col("weight") > tile_weight))
+    crowds = written(_crowds(circles, tile_weight))
     classes = _classes(_first_tiles(circles, crowds, tile_weight), suspects, resemblance)
     labelled = _relabel(sketched.withColumnRenamed("original", "label"), classes)
     if not crowds.isEmpty():
@@ -100,7 +99,7 @@ def _with_originals(sketched: DataFrame) -> DataFrame:
 
 
 def _circles(originals: DataFrame, long_list: int) -> DataFrame:
-    """``leader``, ``id`` and ``weight`` for the members of all lists that have two or more.
+    """``leader``, ``id``, ``weight`` and ``sightings`` for the members of lists of two or more.
 
     A short list is led by its smallest id. Any member will do, so a sample of the documents both
     reveals the long lists and names their leaders, and their members can go to any task.
@@ -113,7 +112,6 @@ def _circles(originals: DataFrame, long_list: int) -> DataFrame:
         .groupBy("key")
         .agg(F.min("id").alias("known_leader"), F.count("*").alias("sightings"))
         .where(F.col("sightings") >= SIGHTINGS_OF_LONG_LIST)
-        .drop("sightings")
     )
     is_long = F.col("known_leader").isNotNull()
     spread = postings.join(broadcast_if_small(long_lists), "key", "left").withColumn(
@@ -121,20 +119,42 @@ def _circles(originals: DataFrame, long_list: int) -> DataFrame:
     )
     first, last = (end("id").over(Window.partitionBy("key")) for end in (F.min, F.max))
     leader = F.coalesce("known_leader", F.when(first < last, first)).alias("leader")
-    return spread.select(leader, "id", "weight").where(F.col("leader").isNotNull()).distinct()
+    return (
+        spread.select(leader, "id", "weight", "sightings")
+        .where(F.col("leader").isNotNull())
+        .groupBy("leader", "id", "weight")
+        .agg(F.sum("sightings").alias("sightings"))
+    )
+
+
+def _crowds(circles: DataFrame, tile_weight: int) -> DataFrame:
+    """The ``leader`` of each circle that needs several tiles, their number, and its ``hub``.
+
+    The hub is the member with the longest lists. Among edited copies, that is their source.
+    """
+    in_all_circles = F.sum("sightings").over(Window.partitionBy("id"))
+    return (
+        circles.withColumn("sightings", in_all_circles)
+        .groupBy("leader")
+        .agg(
+            F.ceil(F.sum("weight") / tile_weight).alias("tiles"),
+            F.max(F.struct("sightings", "id"))["id"].alias("hub"),
+        )
+        .where(F.col("tiles") > 1)
+    )
 
 
 def _first_tiles(circles: DataFrame, crowds: DataFrame, tile_weight: int) -> DataFrame:
-    """Small circles share tiles. A crowd is cut into tiles that all hold its leader."""
+    """Small circles share tiles. A crowd is cut into tiles that all hold its leader and hub."""
     total = circles.agg(F.sum("weight")).first()[0] or 0
     cores = circles.sparkSession.sparkContext.defaultParallelism
     shared_tile = F.pmod(F.xxhash64("leader"), max(math.ceil(2 * total / tile_weight), cores))
-    ways = crowds.select("leader", F.ceil(F.col("weight") / tile_weight).alias("ways"))
-    own_tile = F.xxhash64("leader", _block(F.col("ways")))
-    tile = F.when(F.col("ways").isNull(), shared_tile).otherwise(own_tile)
+    own_tile = F.xxhash64("leader", _block(F.col("tiles")))
+    tile = F.when(F.col("tiles").isNull(), shared_tile).otherwise(own_tile)
     return (
-        circles.join(broadcast_if_small(ways), "leader", "left")
-        .select(tile.alias("tile"), F.explode(F.array("id", "leader")).alias("label"))
+        circles.join(broadcast_if_small(crowds), "leader", "left")
+        .select(tile.alias("tile"), F.explode(F.array("id", "leader", "hub")).alias("label"))
+        .dropna()
         .distinct()
         .withColumn("id", F.col("label"))
     )

@@ -76,18 +76,19 @@ class Resemblance:
         """``labels`` after every two linked sets have taken the smaller of theirs.
 
         Inverted lists of the retained values give the overlaps, the sketch of each union estimates
-        the similarity, and the full sets decide. Sets with one label are never compared, and the
-        largest class is only ever compared from outside, so a family of copies takes linear time.
-        So do texts that share only a passage: their own shingles rule a link out beforehand.
+        the similarity, and the full sets decide. The most typical set of the largest class goes
+        first, and the rest of its class is only compared from outside. A family of copies thus
+        takes linear time. So do texts that share only a passage: their own shingles rule links out.
         """
         labels, is_open = labels.copy(), np.ones(len(sets), bool)
         sketches, retained = self._sketches(sets)
         full, lists = _FullSets(sets), _InvertedLists(sketches, retained)
-        _, firsts, class_sizes = np.unique(labels, return_index=True, return_counts=True)
-        anchor = firsts[class_sizes.argmax()]
+        _, class_of, class_sizes = np.unique(labels, return_inverse=True, return_counts=True)
+        order = np.lexsort((-lists.total_overlaps(), -class_sizes[class_of]))
+        anchor = order[0]
 
-        for one in np.flatnonzero(self.links(full.shared, full.sizes)):
-            if labels[one] == labels[anchor]:
+        for one in order[self.links(full.shared, full.sizes)[order]]:
+            if one != anchor and labels[one] == labels[anchor]:
                 continue
             is_open[one] = False
             is_possible = is_open & (labels != labels[one]) & self.links(*full.best_case(one))
@@ -163,6 +164,10 @@ class _InvertedLists:
         self._starts = np.cumsum(self._sizes) - self._sizes
         self._bounds = np.concatenate([[0], np.cumsum(retained)])
 
+    def total_overlaps(self) -> np.ndarray:
+        """For each sketch, the sum of its overlaps with all."""
+        return np.diff(np.concatenate([[0], np.cumsum(self._sizes[self._list_of])])[self._bounds])
+
     def overlaps(self, one: int) -> np.ndarray:
         """How many values each sketch has in common with this one."""
         lists = self._list_of[self._bounds[one] : self._bounds[one + 1]]

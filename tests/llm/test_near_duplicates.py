@@ -62,11 +62,24 @@ def test_a_passage_that_many_texts_share_leaves_no_blocks_to_pair_up(spark, monk
     assert left_over == [0]
 
 
+def test_copies_that_link_only_through_their_source_are_settled_at_once(spark, monkeypatch):
+    rng = random.Random(22)
+    source, texts = prose(rng, 200).split(), []
+    for _ in range(600):
+        places = rng.sample(range(4, 196, 5), 4)
+        texts.append(" ".join(f"{rng.random()}" if n in places else source[n] for n in range(200)))
+
+    monkeypatch.setattr(near_duplicates, "_undecided", lambda *_: pytest.fail("not settled"))
+    docs = documents(spark, [*texts, " ".join(source)])
+    found = near_duplicate_classes(docs, tile_weight=50_000, long_list=100)
+    assert found.select("component_id").distinct().collect() == [(0,)]
+
+
 def test_links_that_the_first_tiles_of_a_crowd_missed_are_found_afterwards(spark, monkeypatch):
     texts, first_tiles = families(seed=21), near_duplicates._first_tiles
 
     def one_crowd(originals, _):
-        return originals.selectExpr("0L AS leader", "id", "n_shingles + 300 AS weight")
+        return originals.selectExpr("0L leader", "id", "n_shingles + 300 weight", "0L sightings")
 
     monkeypatch.setattr(near_duplicates, "_circles", one_crowd)
     monkeypatch.setattr(near_duplicates, "_first_tiles", lambda *x: first_tiles(*x).where("id > 0"))
