@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,6 +33,7 @@ from obole.sources.tables import EMPTY, filed_versions, read_roster, read_table
 
 PARTY_TYPE = "Parti"
 SEARCH_GROWTH = 4
+SKIPPED_RUNS = 16
 
 
 @dataclass(frozen=True, eq=False)
@@ -73,9 +75,17 @@ class Register:
         return self._where(F.col(DATE).isin(sorted(dates)), lambda day: day in dates)
 
     def without(self, dates: Iterable[date]) -> "Register":
-        """All but the given snapshots."""
+        """All but the given snapshots.
+
+        A scan cannot skip by a long list of unwanted dates, so their longest runs are ranges too.
+        """
         dates = set(dates)
-        return self._where(~F.col(DATE).isin(sorted(dates)), lambda day: day not in dates)
+        by_run = groupby(enumerate(sorted(dates)), lambda item: item[1].toordinal() - item[0])
+        runs = [[day for _, day in run] for _, run in by_run]
+        is_other = ~F.col(DATE).isin(sorted(dates))
+        for run in sorted(runs, key=len)[-SKIPPED_RUNS:]:
+            is_other &= (F.col(DATE) < run[0]) | (F.col(DATE) > run[-1])
+        return self._where(is_other, lambda day: day not in dates)
 
     def _where(self, condition: Column, keeps: Callable[[date], bool]) -> "Register":
         versions, open_years = (

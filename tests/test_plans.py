@@ -100,6 +100,13 @@ def test_filters_and_columns_reach_the_scan(plan):
     assert not re.search("nom_prenom|code_postal|montant_total", columns)
 
 
+def test_finished_dates_reach_the_scan_as_ranges(spark, plan, small_dir):
+    register = Register.load(spark, small_dir)
+    newest = register.without(register.dates[:-1])
+    assert newest.dates == register.dates[-1:]
+    assert f"GreaterThan(snapshot_date,{register.dates[-2]})" in plan(newest.open_years)
+
+
 def test_the_stored_archive_is_pruned_by_date(spark, plan, small_dir, tmp_path):
     archive, register = Archive(spark, str(tmp_path)), Register.load(spark, small_dir)
     archive.add_snapshots(register.raw)
