@@ -72,10 +72,9 @@ def _log_variance(side: int) -> Column:
     """The variance of the logarithm of the amount to come, below (-1) or above (1) the forecast."""
     pace, usual, rate = F.col("daily_pace"), F.col("usual_daily_rate"), F.col("rate")
     # A rate whose spread cannot be measured is taken to be as uncertain as it is large.
-    uncertainty = _blend(
-        F.coalesce(F.col("daily_variance") / F.col("days_observed"), pace**2),
-        F.coalesce(F.col("yearly_variance") / DAYS_PER_YEAR**2, usual**2),
-    )
+    of_pace = F.coalesce(F.col("daily_variance") / F.col("days_observed"), pace**2)
+    of_usual = F.coalesce(F.col("yearly_variance") / DAYS_PER_YEAR**2, usual**2)
+    uncertainty = _blend(F.col("pace_weight") * of_pace, (1 - F.col("pace_weight")) * of_usual)
     noise = F.coalesce(F.try_divide("daily_variance", "days_left"), F.lit(0))
 
     def pull(other: Column) -> Column:
