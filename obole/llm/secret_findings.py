@@ -137,8 +137,9 @@ def _plant(passage: str, random: Random) -> tuple[str, list[Span]]:
     """The passage, less its cut-off end words, with one more string; and the secret that adds."""
     words = passage.split(" ")[1:-1]
     form = random.choice(random.choice((SECRET_FORMATS, HARMLESS_FORMATS)))
-    after_plain_words = [place + 1 for place, word in enumerate(words[:-1]) if word[-1:] in ",."]
-    place = random.choice([0, len(words), *after_plain_words * 2])
+    # An assignment in the passage must stay whole, or its secret would be labelled harmless.
+    gaps = [n for n in range(1, len(words)) if not {*":="} & {*words[n - 1], *words[n]}]
+    place = random.choice([0, len(words), *gaps])
     marked = " ".join([*words[:place], _Filler(words, random).format(form), *words[place:]])
     before = len(" ".join(words[:place]))
     if "«" not in form:

@@ -34,6 +34,21 @@ def test_the_model_keeps_its_recall_and_is_calibrated_on_unseen_findings(spark,
     assert np.mean((probabilities - is_secret) ** 2) < 0.015
 
 
+def test_formats_that_training_never_showed_are_told_apart(model):
+    rng = random.Random(23)
+
+    def share_found(*forms: str) -> float:
+        values = [
+            form.format(key=random_key(rng, 34), word=prose(rng, 1), n=rng.randrange(10**6))
+            for form in forms * 50
+        ]
+        candidates = [Candidate(f"{prose(rng, 9)} ", x, f" {prose(rng, 3)}") for x in values]
+        return np.mean(model.probabilities(candidates) >= model.threshold)
+
+    assert share_found("npm_{key}", "hf_{key}", "SG.{key}.{key}", "dop_v1_{key}") > 0.95
+    assert share_found("report-{word}-{n}.pdf", "{word}/{word}/page{n}", "order_{n}_{word}") < 0.05
+
+
 def test_the_threshold_gives_way_to_recall_when_labels_overlap(monkeypatch):
     monkeypatch.setattr(secret_network, "TRAINING_STEPS", 40)
     candidates = [Candidate("", "unclear", "")] * 400 + [Candidate("", "X9!X9!", "")] * 100
