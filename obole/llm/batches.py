@@ -8,13 +8,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 BLOCK_SIZE = 1 << 20
 ROW_OVERHEAD = 32
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def whole_text(name: str) -> Column:
@@ -41,6 +42,7 @@ def annotate(
 
     Only ``source`` travels to Python, and nothing is shuffled.
     """
+    _prefer_small_batches(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 
@@ -78,6 +80,7 @@ def count_by_label(
                 {"label": pa.repeat(name, len(seen)), "bucket": seen, "n": total[seen]}
             )
 
+    _prefer_small_batches(rows.sparkSession)
     summed = (
         rows.select(label.cast("string").alias("label"), text.alias("text"))
         .where(F.col("label").isNotNull())
@@ -103,3 +106,9 @@ def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFr
 def unused_name() -> str:
     """A name for a working column that cannot clash with the caller's columns."""
     return f"_{uuid.uuid4().hex}"
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise. A batch is held several times over, outside the heap."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
