@@ -1,10 +1,12 @@
-"""Connected components of a graph whose edges never leave their block."""
+"""Connected components of one large graph, or of many small ones that each lie in a block."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obole.operators.joins import broadcast_if_small, lookup_join
-from obole.session import materialize
+from obole.operators.joins import broadcast_if_small, join_null_safe
+from obole.session import materialize, written
 
 SMALL_BLOCK_EDGES = 256
 
@@ -25,7 +27,7 @@ def connected_components(
 
     large = broadcast_if_small(large)
     merged = _merge_within_rows(graph.join(large, "block", "left_anti"))
-    contracted = _contract(graph.join(large, "block"))
+    contracted = contract(graph.join(large, "block"), ["block"])
     return merged.unionByName(contracted).withColumnRenamed("block", block)
 
 
@@ -44,41 +46,39 @@ def _merge_within_rows(graph: DataFrame) -> DataFrame:
     )
 
 
-def _contract(graph: DataFrame) -> DataFrame:
-    """Rewire the edges until each component is a star around its smallest node.
+def contract(graph: DataFrame, blocks: Sequence[str] = ()) -> DataFrame:
+    """``node`` and ``component`` for edges that each go from a ``high`` to a ``low`` node.
+
+    The edges are rewired until each component is a star around its smallest node. A node's parent
+    is its lowest neighbour. In each step, the edge to the parent moves on to the grandparent, and a
+    node's other downward edges are handed to its parent. See Liu and Tarjan, "Simple Concurrent
+    Labeling Algorithms for Connected Components" (SOSA 2019).
 
-    The steps are those of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC
-    2014). Their number grows with the logarithm of a chain's length, and edges never multiply.
-    The centre of a large star is a hot key, which the lookups spread.
+    A step takes one aggregate, and edges never multiply. Only the nodes that are neither leaf nor
+    root are looked up, and they are usually few enough to broadcast.
     """
+    high, low = F.col("high"), F.col("low")
+    ends = F.stack(F.lit(2), high, low, low, F.lit(None)).alias("node", "lower")
+    parent, has_child = F.min("lower"), F.count("lower") < F.count("*")
+    is_inner = parent.isNotNull() & (has_child | (parent < F.max("lower")))
+    is_handed_on = low > F.col("high_parent")
+    rewired = (
+        F.when(is_handed_on, low).otherwise(high).alias("high"),
+        F.coalesce(F.when(is_handed_on, F.col("high_parent")), "low_parent", low).alias("low"),
+    )
     while True:
-        graph = materialize(_link_higher_neighbours(graph))
-        graph = materialize(_link_lower_neighbours(graph))
-        if _is_stars(graph):
-            break
-    nodes = F.explode(F.array("high", "low")).alias("node")
-    return graph.select("block", nodes, F.col("low").alias("component")).distinct()
-
-
-def _lowest_neighbours(graph: DataFrame) -> DataFrame:
-    return graph.groupBy("block", "high").agg(F.min("low").alias("lowest"))
-
-
-def _link_higher_neighbours(graph: DataFrame) -> DataFrame:
-    lowest = _lowest_neighbours(graph).withColumnRenamed("high", "low")
-    moved = lookup_join(graph, lowest, ["block", "low"])
-    return moved.select("block", "high", F.coalesce("lowest", "low").alias("low"))
-
-
-def _link_lower_neighbours(graph: DataFrame) -> DataFrame:
-    node = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    moved = lookup_join(graph, _lowest_neighbours(graph), ["block", "high"])
-    return moved.select("block", node.alias("high"), F.col("lowest").alias("low")).distinct()
-
-
-def _is_stars(graph: DataFrame) -> bool:
-    """Whether every node with a lower neighbour has no other edge."""
-    roles = F.stack(F.lit(2), "high", F.lit(True), "low", F.lit(False)).alias("node", "is_leaf")
-    is_inner = F.bool_or("is_leaf") & (F.count("*") > 1)
-    nodes = graph.select("block", roles).groupBy("block", "node").agg(is_inner.alias("is_inner"))
-    return nodes.where("is_inner").isEmpty()
+        graph = written(graph)
+        nodes = written(
+            graph.select(*blocks, ends)
+            .groupBy(*blocks, "node")
+            .agg(parent.alias("parent"), is_inner.alias("is_inner"))
+        )
+        inner = nodes.where("is_inner").drop("is_inner")
+        if inner.isEmpty():
+            return nodes.select(*blocks, "node", F.coalesce("parent", "node").alias("component"))
+
+        inner = broadcast_if_small(inner)
+        for end in ("high", "low"):
+            parents = inner.withColumnsRenamed({"node": end, "parent": f"{end}_parent"})
+            graph = join_null_safe(graph, parents, [*blocks, end], "left")
+        graph = graph.select(*blocks, *rewired)

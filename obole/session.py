@@ -62,6 +62,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a new Parquet table in the shared folder.
+
+    Unlike a checkpoint, it is compressed, and is read by column in as few tasks as its size needs.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order.
 
