@@ -13,8 +13,9 @@ from obole.llm.near_duplicates import near_duplicate_classes
 from obole.llm.packing import TOKENIZER_FILE, cut_into_pieces, pack
 from obole.llm.secret_findings import starter_findings
 from obole.llm.secret_scan import fit_secret_model, redact_secrets
-from obole.llm.tables import read_corpus_table, tokenizer_file, without, written
+from obole.llm.tables import read_corpus_table, tokenizer_file, without
 from obole.llm.token_ids import TextEncoder
+from obole.session import written
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SCORE = 0.5
