@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from obole.llm.batches import annotate, whole_text
 from obole.llm.sketches import Resemblance
-from obole.llm.tables import read_corpus_table, written
-from obole.operators.components import connected_components
+from obole.llm.tables import read_corpus_table
+from obole.operators.components import contract
 from obole.operators.joins import broadcast_if_small
+from obole.session import written
 
 TILE_WEIGHT = 1_000_000
 DOCUMENT_WEIGHT = 300
@@ -225,13 +226,11 @@ def _classes(tiles: DataFrame, texts: DataFrame, resemblance: Resemblance) -> Da
         labels = tile["label"].to_numpy()
         sets = resemblance.shingle_sets(tile["text"].combine_chunks())
         merged = resemblance.merge_linked(sets, labels)
-        return pa.table({"label": labels[merged != labels], "merged": merged[merged != labels]})
+        return pa.table({"high": labels[merged != labels], "low": merged[merged != labels]})
 
     filled = texts.join(broadcast_if_small(written(tiles)), "id").drop("id")
-    links = filled.groupBy("tile").applyInArrow(link, "label long, merged long")
-    nodes = connected_components(links.withColumn("all", F.lit(0)), "all", ("label", "merged"))
-    moved = nodes.where(F.col("node") != F.col("component"))
-    return written(moved.select(F.col("node").alias("label"), "component"))
+    nodes = contract(filled.groupBy("tile").applyInArrow(link, "high long, low long"))
+    return nodes.where(F.col("node") != F.col("component")).withColumnRenamed("node", "label")
 
 
 def _relabel(rows: DataFrame, classes: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The corpus tables, the tokenizer files, and intermediate tables in the shared folder."""
+"""The corpus tables and tokenizer files, and sampling and filtering such tables."""
 
 import os
 from pathlib import Path
@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obole.operators.joins import broadcast_if_small
-from obole.session import scratch_folder
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -27,16 +26,6 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def written(rows: DataFrame) -> DataFrame:
-    """``rows`` computed once into a new Parquet table in the shared folder.
-
-    Like a checkpoint it outlives lost executors, but it is compressed and can be read by column.
-    """
-    folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def hash_sample(rows: DataFrame, size: int) -> DataFrame:
     """At most ``size`` distinct rows, the same ones however the table is partitioned.
 
