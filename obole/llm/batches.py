@@ -42,7 +42,7 @@ def annotate(
 
     Only ``source`` travels to Python, and nothing is shuffled.
     """
-    _prefer_small_batches(rows.sparkSession)
+    prefer_small_batches(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 
@@ -80,7 +80,7 @@ def count_by_label(
                 {"label": pa.repeat(name, len(seen)), "bucket": seen, "n": total[seen]}
             )
 
-    _prefer_small_batches(rows.sparkSession)
+    prefer_small_batches(rows.sparkSession)
     summed = (
         rows.select(label.cast("string").alias("label"), text.alias("text"))
         .where(F.col("label").isNotNull())
@@ -108,7 +108,7 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def _prefer_small_batches(spark: SparkSession) -> None:
+def prefer_small_batches(spark: SparkSession) -> None:
     """Unless the session says otherwise. A batch is held several times over, outside the heap."""
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)

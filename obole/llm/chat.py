@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from obole.functions.evaluation import let
 from obole.llm.chat_layouts import LayoutRegistry
+from obole.llm.streamed_digests import digest_parts
 from obole.operators.joins import broadcast_if_small, join_null_safe
+from obole.operators.ordering import running_total
 from obole.session import written
 
 ESCAPE = "\\"
@@ -17,6 +19,11 @@ ROLE_END = "\n"
 READ_CHUNK_CHARS = 2048
 TURNS_PER_PART = 2048
 UNNUMBERED_PART = 2**63 - 1
+MAX_GATHERED_CHARS = 32 << 20
+
+DIGESTS = {"lines": "turns_sha256", "trained": "loss_sha256"}
+COUNTS = ("n_turns", "loss_chars", "formatted_chars")
+AUDIT = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
 
 
 @dataclass(frozen=True)
@@ -91,14 +98,14 @@ def format_turns(
     Turns are ordered by number, nulls last, then by role and text; repeated rows stay. Null roles
     and texts are empty, the rows with a null id are one conversation, and no rows give no rows.
 
-    A conversation is one row with a null ``part``. One with more than ``turns_per_part`` turns has
-    a row for each range of that many turn numbers instead, so that no task gathers all of it.
+    A conversation is one row with a null ``part``. One with more than ``turns_per_part`` turns is
+    cut into rising parts of at most twice that many, however its turns are numbered or repeated.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     filled = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
     so_far = (
         Window.partitionBy("conv_id", "part")
-        .orderBy(F.asc_nulls_last("turn"), "role", "text")
+        .orderBy(*_turn_order())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     body = template.escape(F.col("text"))
@@ -128,11 +135,16 @@ def format_chats(
     return format_turns(turns, template, turns_per_part)
 
 
-def audit_chats(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def audit_chats(
+    chats: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    max_gathered_chars: int = MAX_GATHERED_CHARS,
+) -> DataFrame:
     """Per conversation, counts and digests of what the formatted text and its mask really hold.
 
-    Each part is read back by itself. Only then are the parts of a long conversation brought
-    together, since a SHA-256 digest cannot be computed in pieces.
+    Each part is read back by itself. Spark's SHA-256 takes one whole value, so the parts are then
+    joined. Those of a conversation of over ``max_gathered_chars`` are streamed through the same
+    digest instead, which is the only step that leaves the JVM.
     """
     formatted, turns = F.col("formatted"), F.col("turns")
     lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
@@ -144,35 +156,78 @@ def audit_chats(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> Da
         F.array_join(lines, "").alias("lines"),
         F.array_join(template.read_spans(formatted, F.col("loss_spans")), "").alias("trained"),
     )
+    read = read.withColumn("loss_chars", F.length("trained").cast("long"))
+    is_whole = F.col("part").isNull()
+    digests = {digest: F.sha2(name, 256) for name, digest in DIGESTS.items()}
+    audited = read.where(is_whole).withColumns(digests).select(*AUDIT)
+    if chats.where(~is_whole).isEmpty():
+        return audited
+    return audited.unionByName(_audit_parts(written(read.where(~is_whole)), max_gathered_chars))
 
-    def joined(name: str) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(F.struct("part", name)))[name], "")
 
-    is_whole = F.col("part").isNull()
-    sums = F.sum("n_turns"), F.sum("formatted_chars"), joined("lines"), joined("trained")
-    rejoined = read.where(~is_whole).groupBy("conv_id").agg(*sums)
-    return (
-        read.where(is_whole)
-        .drop("part")
-        .union(rejoined)
-        .select(
-            "conv_id",
-            "n_turns",
-            F.sha2("lines", 256).alias("turns_sha256"),
-            F.length("trained").cast("long").alias("loss_chars"),
-            F.sha2("trained", 256).alias("loss_sha256"),
-            "formatted_chars",
-        )
-    )
+def _audit_parts(parts: DataFrame, max_gathered_chars: int) -> DataFrame:
+    def digest_of(name: str) -> Column:
+        in_order = F.sort_array(F.collect_list(F.struct("part", name)))[name]
+        return F.sha2(F.array_join(in_order, ""), 256).alias(DIGESTS[name])
+
+    counts = parts.groupBy("conv_id").agg(*(F.sum(name).alias(name) for name in COUNTS))
+    huge = counts.where(F.col("formatted_chars") > max_gathered_chars).select("conv_id")
+    if huge.isEmpty():
+        digests = parts.groupBy("conv_id").agg(*map(digest_of, DIGESTS))
+    else:
+        streamed, gathered = _split_by(parts, huge)
+        digests = gathered.groupBy("conv_id").agg(*map(digest_of, DIGESTS))
+        digests = digests.unionByName(digest_parts(streamed, "conv_id", "part", DIGESTS))
+    return join_null_safe(counts, digests, ["conv_id"])
 
 
 def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Cut long conversations by turn number, which needs no sort, unless too many share one."""
     long_ones = written(turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part))
     if long_ones.isEmpty():
         return turns.withColumn("part", F.lit(None).cast("long"))
     part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(UNNUMBERED_PART))
     counted = join_null_safe(turns, broadcast_if_small(long_ones), ["conv_id"], "left")
-    return counted.withColumn("part", F.when(F.col("count").isNotNull(), part))
+    by_number = counted.withColumn("part", F.when(F.col("count").isNotNull(), part)).drop("count")
+
+    sizes = by_number.where(F.col("part").isNotNull()).groupBy("conv_id", "part").count()
+    crowded = sizes.where(F.col("count") > 2 * turns_per_part).select("conv_id")
+    if crowded.isEmpty():
+        return by_number
+    tied, others = _split_by(by_number, crowded.distinct())
+    return others.unionByName(_parts_by_position(tied.drop("part"), turns_per_part))
+
+
+def _parts_by_position(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Cut by each turn's exact position, from a sort across the cluster.
+
+    Copies of a turn are sorted as one row with their count, then dealt to the parts they cover.
+    """
+    distinct = turns.groupBy(*turns.columns).count()
+    spread = distinct.repartitionByRange("conv_id", *_turn_order())
+    banded = written(spread.withColumn("band", F.spark_partition_id()))
+    placed = running_total(
+        banded, F.col("count"), band=F.col("band"), order=_turn_order(), groups=["conv_id"]
+    )
+    first, end = F.col("weight_before"), F.col("weight_before") + F.col("count")
+    covered = F.sequence(F.floor(first / turns_per_part), F.floor((end - 1) / turns_per_part))
+    part_start = F.col("part") * turns_per_part
+    copies = F.least(end, part_start + turns_per_part) - F.greatest(first, part_start)
+    return (
+        placed.withColumn("part", F.explode(covered))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+        .select(*turns.columns, "part")
+    )
+
+
+def _split_by(rows: DataFrame, conversations: DataFrame) -> list[DataFrame]:
+    """The rows of the given conversations, and all other rows."""
+    chosen = broadcast_if_small(written(conversations))
+    return [join_null_safe(rows, chosen, ["conv_id"], how) for how in ("left_semi", "left_anti")]
+
+
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.col("role"), F.col("text")]
 
 
 def _escape(text: Column, controls: Sequence[str]) -> Column:

@@ -109,6 +109,30 @@ def test_a_long_conversation_is_formatted_in_parts_that_add_up_to_the_whole(spar
     assert "".join(part.formatted for part in parts) == format_turns(turns).first().formatted
 
 
+def test_tied_unnumbered_and_repeated_turns_never_make_a_large_part(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    tied = [(1, 0, EXCHANGE[n % 2][0], f"text {n}") for n in range(150)]
+    unnumbered = [(None, None, "assistant", f"text {n % 40}") for n in range(100)]
+    copies = [(3, 2, "assistant", "again")] * 99 + numbered(3, EXCHANGE * 3)
+    rows = tied + unnumbered + copies + numbered(4, EXCHANGE * 20) + numbered(5, EXCHANGE)
+    turns = frame(spark, "conversations", rows)
+
+    parts = sorted(format_turns(turns, turns_per_part=16).collect(), key=lambda row: row.part or 0)
+    assert max(part.formatted.count("<turn>") for part in parts) == 16
+    for whole in format_turns(turns).collect():
+        own = [part for part in parts if part.conv_id == whole.conv_id]
+        assert "".join(part.formatted for part in own) == whole.formatted
+        assert sum(len(part.loss_spans) for part in own) == len(whole.loss_spans)
+
+
+def test_a_conversation_too_large_for_one_row_gets_the_same_digests(spark):
+    long = [(role, f"{text} é {n}") for n in range(60) for role, text in EXCHANGE]
+    rows = numbered(None, long) + numbered(1, long[1:]) + numbered(2, long[:12])
+    turns = frame(spark, "conversations", rows + numbered(3, EXCHANGE))
+    streamed = audit_chats(format_turns(turns, turns_per_part=8), max_gathered_chars=1000)
+    assert set(streamed.collect()) == set(audit_chats(format_turns(turns)).collect())
+
+
 @pytest.mark.parametrize("start, end", [("###", "</t>"), ("<t", "<t>"), ("\\a", "<b>"), ("", ">")])
 def test_markers_that_a_text_could_forge_are_refused(start, end):
     with pytest.raises(ValueError, match="marker"):
