@@ -20,6 +20,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from obole.llm.batches import annotate, whole_text
 from obole.llm.tables import read_corpus_table, tokenizer_file
@@ -70,7 +72,7 @@ class BytePairCodec:
 
     def encode(self, text: str) -> bytes:
         """The packed ids of ``text``; each match of the split pattern is encoded by itself."""
-        return b"".join(map(self._encoded.__getitem__, self._pattern.findall(text)))
+        return b"".join(map(self._encoded.__getitem__, self._matches(text)))
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """The bytes that each row of packed ids stands for; null if it holds anything else."""
@@ -100,6 +102,10 @@ class BytePairCodec:
         automaton.make_automaton()
         return automaton
 
+    @cached_property
+    def _splitter(self) -> Split:
+        return Split(Regex(self._pattern.pattern), "removed", invert=True)
+
     @cached_property
     def _encoded(self) -> Memo:
         return Memo(self._encode_piece)
@@ -108,6 +114,12 @@ class BytePairCodec:
     def _compatible(self) -> Memo:
         return Memo(self._stays_apart)
 
+    def _matches(self, text: str) -> list[str]:
+        """``regex`` is faster, but takes signs for letters that are too new for the rank files."""
+        if text.isascii():
+            return self._pattern.findall(text)
+        return [match for match, _ in self._splitter.pre_tokenize_str(text)]
+
     def _encode_piece(self, match: str) -> bytes:
         piece, packed, compatible = match.encode().decode("latin-1"), self._packed, self._compatible
         if piece in packed:

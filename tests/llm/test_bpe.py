@@ -24,17 +24,20 @@ def library():
 
 
 def test_any_text_gets_the_ids_of_the_library(codec, library):
-    # The two pattern engines may know different versions of Unicode, so only assigned signs count.
-    assigned = st.characters(exclude_categories=["Cs", "Cn"])
-
     @settings(max_examples=400, deadline=None, database=None, derandomize=True)
-    @given(st.text(assigned) | st.text("ab e'-\n!é0", max_size=200))
+    @given(st.text() | st.text("ab e'-\n!é0", max_size=200))
     def check(text):
         assert codec.encode(text) == packed(library.encode_ordinary(text))
 
     check()
 
 
+def test_letters_and_digits_of_every_unicode_version_split_as_in_the_library(codec, library):
+    signs = (chr(point) for point in range(0x80, 0x40000, 7) if not 0xD800 <= point < 0xE000)
+    text = "".join(f"a{sign}'s 1{sign}'ll {sign} " for sign in signs)
+    assert codec.encode(text) == packed(library.encode_ordinary(text))
+
+
 @pytest.mark.parametrize("seed", range(8))
 def test_backtracking_is_exact_even_for_ranks_that_no_training_would_give(seed):
     rng = random.Random(seed)
