@@ -24,6 +24,7 @@ from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
 from obole.llm.batches import annotate, whole_text
+from obole.llm.stretches import TEXT_BYTES_AT_ONCE, StretchMemo
 from obole.llm.tables import read_corpus_table, tokenizer_file
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -74,6 +75,12 @@ class BytePairCodec:
         """The packed ids of ``text``; each match of the split pattern is encoded by itself."""
         return b"".join(map(self._encoded.__getitem__, self._matches(text)))
 
+    def encode_block(self, texts: pa.Array) -> pa.Array:
+        """``encode`` for many texts. Under the usual pattern, only their new words reach it."""
+        if self._pattern.pattern == SPLIT_PATTERN:
+            return self._stretches.encode(texts, self._encode_stretches)
+        return pa.array(map(self.encode, texts.to_pylist()), pa.binary())
+
     def decode(self, packed: pa.Array) -> pa.Array:
         """The bytes that each row of packed ids stands for; null if it holds anything else."""
         rows = packed.to_pylist()
@@ -110,6 +117,10 @@ class BytePairCodec:
     def _encoded(self) -> Memo:
         return Memo(self._encode_piece)
 
+    @cached_property
+    def _stretches(self) -> StretchMemo:
+        return StretchMemo(may_cut=True)
+
     @cached_property
     def _compatible(self) -> Memo:
         return Memo(self._stays_apart)
@@ -120,6 +131,10 @@ class BytePairCodec:
             return self._pattern.findall(text)
         return [match for match, _ in self._splitter.pre_tokenize_str(text)]
 
+    def _encode_stretches(self, stretches: pa.Array) -> pa.Array:
+        matches = map(self._matches, stretches.to_numpy(zero_copy_only=False))
+        return pa.array([b"".join(map(self._encode_piece, own)) for own in matches], pa.binary())
+
     def _encode_piece(self, match: str) -> bytes:
         piece, packed, compatible = match.encode().decode("latin-1"), self._packed, self._compatible
         if piece in packed:
@@ -170,11 +185,11 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec, text: str = "text") -> D
     Among equal merges the leftmost comes first. Repeated rows stay.
     """
 
-    def encode(texts: pa.Array) -> tuple[list, list]:
-        encoded = [codec.encode(text) for text in texts.to_pylist()]
-        return encoded, [len(ids) // ID_BYTES for ids in encoded]
+    def encode(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        encoded = codec.encode_block(texts)
+        return encoded, pc.binary_length(encoded).to_numpy() // ID_BYTES
 
-    return annotate(docs, whole_text(text), "ids binary, n_tokens long", encode)
+    return annotate(docs, whole_text(text), "ids binary, n_tokens long", encode, TEXT_BYTES_AT_ONCE)
 
 
 def decode_ids(rows: DataFrame, codec: BytePairCodec, ids: str = "ids") -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from obole.llm.batches import annotate, whole_text
 from obole.llm.packing_plan import Pattern, plan_packing, sequences_in
+from obole.llm.stretches import TEXT_BYTES_AT_ONCE
 from obole.llm.tables import read_corpus_table, tokenizer_file
 from obole.llm.token_ids import TextEncoder
 from obole.session import written
@@ -25,7 +26,6 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 CAPACITY = 1024
 END_ID = 2
 ID_BYTES = 4
-TEXT_BYTES_AT_ONCE = 4 << 20
 RANK_BANDS = 16_384
 
 SLOT_COLUMNS = ("slot_length", "first_rank", "end_rank", "each", "first_sequence", "first_offset")

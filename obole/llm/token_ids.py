@@ -7,24 +7,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-STRETCHES_PER_CALL = 512
-MEMO_BYTES = 24 << 20
+from obole.llm.stretches import StretchMemo, slices
 
-_BYTES = np.arange(256)
-_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
-# White space beyond ASCII starts with one of these four bytes in UTF-8.
-_STARTS_VISIBLE_SIGN = (_BYTES > ord(" ")) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+STRETCHES_PER_CALL = 512
 
 
 class TextEncoder:
     """Encodes without adding special tokens, and reads their strings in a text as ordinary text.
 
-    The usual byte-level split pattern never joins an ASCII letter to a following ASCII sign, nor
-    anything to a space that comes before a visible sign. Such a tokenizer gives the same ids if the
-    text is cut there, and the stretches repeat a great deal. Any other one sees whole texts.
+    A plain byte-level tokenizer sees only short stretches. Any other one sees whole texts.
     """
 
     def __init__(self, definition: str):
@@ -48,20 +41,7 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, packed as little-endian unsigned 32-bit integers."""
-        data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
-        text_bounds = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy())])
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._may_cut:
-            is_letter = _IS_ASCII_LETTER[data]
-            is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
-            is_cut[:-2] |= (data[:-1] == ord(" ")) & _STARTS_VISIBLE_SIGN[data[1:]]
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-
-        stretches = _slices(pa.string(), data, cuts).dictionary_encode()
-        ids = self._look_up(stretches.dictionary).take(stretches.indices)
-        by_text = pa.ListArray.from_arrays(np.searchsorted(cuts, text_bounds), ids)
-        return pc.binary_join(by_text, b"")
+        return self._memo.encode(texts, self._encode_each)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -74,20 +54,8 @@ class TextEncoder:
         return tokenizer
 
     @cached_property
-    def _memo(self) -> pa.Table:
-        return pa.schema({"stretch": pa.string(), "ids": pa.binary()}).empty_table()
-
-    def _look_up(self, stretches: pa.Array) -> pa.Array:
-        """The ids of distinct stretches. A full memo keeps its older half, the frequent ones."""
-        while self._memo.nbytes > MEMO_BYTES:
-            self._memo = self._memo.take(np.arange(len(self._memo) // 2))
-        places = pc.index_in(stretches, self._memo["stretch"])
-        new = stretches.filter(places.is_null())
-        appended = np.arange(len(self._memo), len(self._memo) + len(new), dtype=np.int32)
-        encoded = pa.table({"stretch": new, "ids": self._encode_each(new)})
-        self._memo = pa.concat_tables([self._memo, encoded]).combine_chunks()
-        places = pc.replace_with_mask(places, places.is_null(), appended)
-        return self._memo["ids"].take(places).combine_chunks()
+    def _memo(self) -> StretchMemo:
+        return StretchMemo(self._may_cut)
 
     def _encode_each(self, stretches: pa.Array) -> pa.Array:
         ids, counts = [np.empty(0, "<u4")], [[0]]
@@ -97,9 +65,4 @@ class TextEncoder:
             ids.append(np.array(encoded.ids, "<u4"))
             counts.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(some)))
         packed = np.concatenate(ids)
-        return _slices(pa.binary(), packed, np.cumsum(np.concatenate(counts)) * packed.itemsize)
-
-
-def _slices(kind: pa.DataType, data: np.ndarray, byte_bounds: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(byte_bounds.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(kind, len(byte_bounds) - 1, buffers)
+        return slices(pa.binary(), packed, np.cumsum(np.concatenate(counts)) * packed.itemsize)

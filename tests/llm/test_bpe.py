@@ -3,6 +3,7 @@
 import random
 from itertools import product
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -27,7 +28,10 @@ def test_any_text_gets_the_ids_of_the_library(codec, library):
     @settings(max_examples=400, deadline=None, database=None, derandomize=True)
     @given(st.text() | st.text("ab e'-\n!é0", max_size=200))
     def check(text):
-        assert codec.encode(text) == packed(library.encode_ordinary(text))
+        expected = packed(library.encode_ordinary(text))
+        assert codec.encode(text) == expected
+        in_block = codec.encode_block(pa.array([text, "", text]))
+        assert in_block.to_pylist() == [expected, b"", expected]
 
     check()
 
@@ -50,6 +54,12 @@ def test_backtracking_is_exact_even_for_ranks_that_no_training_would_give(seed):
         assert codec.encode(text) == packed(library.encode_ordinary(text))
 
 
+def test_texts_are_not_cut_under_another_split_pattern():
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"a ": 256}
+    codec = bpe.BytePairCodec(ranks, r"[\s\S]+")
+    assert codec.encode_block(pa.array(["a b"])).to_pylist() == [packed([256, ord("b")])]
+
+
 def test_full_memos_do_not_change_the_ids(monkeypatch, library):
     monkeypatch.setattr(bpe, "MEMO_ENTRIES", 5)
     codec = bpe.BytePairCodec.from_file(tokenizer_file(bpe.RANK_FILE))

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from obole.llm import packing, token_ids
+from obole.llm import packing, stretches
 from obole.llm.packing_plan import best_fit, plan_packing, sequences_in
 from obole.llm.tables import read_corpus_table, tokenizer_file
 from obole.llm.token_ids import TextEncoder
@@ -73,7 +73,7 @@ def test_the_plan_does_not_grow_with_the_corpus():
 
 @pytest.mark.parametrize("normalizer", [None, {"type": "Lowercase"}])
 def test_encoding_by_stretches_gives_the_ids_of_whole_texts(definition, monkeypatch, normalizer):
-    monkeypatch.setattr(token_ids, "MEMO_BYTES", 3000)
+    monkeypatch.setattr(stretches, "MEMO_BYTES", 3000)
     definition = json.dumps(json.loads(definition) | {"normalizer": normalizer})
     encoder, ids_of = TextEncoder(definition), library_ids(definition)
 
