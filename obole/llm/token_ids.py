@@ -2,7 +2,7 @@
 
 import json
 import os
-from functools import cached_property
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -36,8 +36,8 @@ class TextEncoder:
     def from_file(cls, path: str | Path) -> "TextEncoder":
         return cls(Path(path).read_text(encoding="utf-8"))
 
-    def __getstate__(self) -> dict:
-        return {"_definition": self._definition, "_may_cut": self._may_cut}
+    def __reduce__(self) -> tuple:
+        return _encoder_of_process, (self._definition,)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, packed as little-endian unsigned 32-bit integers."""
@@ -66,3 +66,9 @@ class TextEncoder:
             counts.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(some)))
         packed = np.concatenate(ids)
         return slices(pa.binary(), packed, np.cumsum(np.concatenate(counts)) * packed.itemsize)
+
+
+@lru_cache(maxsize=1)
+def _encoder_of_process(definition: str) -> TextEncoder:
+    """Spark reuses its Python workers, so later tasks find the tokenizer and the memo ready."""
+    return TextEncoder(definition)

@@ -2,6 +2,7 @@
 
 import json
 import math
+import pickle
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -85,6 +86,15 @@ def test_encoding_by_stretches_gives_the_ids_of_whole_texts(definition, monkeypa
     check()
 
 
+def test_tasks_of_one_process_share_an_encoder_only_if_it_is_the_same_tokenizer(definition):
+    lower = json.dumps(json.loads(definition) | {"normalizer": {"type": "Lowercase"}})
+    sent = [pickle.dumps(TextEncoder(one)) for one in (definition, definition, lower)]
+    first, second, other = map(pickle.loads, sent)
+    assert first is second
+    for encoder, own in ((first, definition), (other, lower)):
+        assert encoder.encode(pa.array(["A Word"]))[0].as_py() == packed(library_ids(own)("A Word"))
+
+
 def test_odd_documents_come_back_whole_from_the_sequences(spark, definition):
     texts = [*ODD_TEXTS, *(" a" * count for count in (62, 63, 64, 127, 128))]
     docs, ids_of = documents(spark, texts, "length", "ids", "piece"), library_ids(definition)
