@@ -154,7 +154,7 @@ def _label(planted: list[tuple[str, list[Span]]]) -> Iterator[tuple]:
     texts = pa.array([text for text, _ in planted], pa.string())
     found = zip(planted, find_spans(texts, CERTAIN), find_spans(texts, POSSIBLE))
     for (text, added), certain, possible in found:
-        for span in dict.fromkeys(one._replace(kind="") for one in possible):
+        for span in dict.fromkeys(Span("", one.start, one.end) for one in possible):
             touched = [secret for secret in (*added, *certain) if secret.overlaps(span)]
             if not touched or any(secret.holds(span) for secret in touched):
                 yield (*Candidate.at(text, span.start, span.end), bool(touched))

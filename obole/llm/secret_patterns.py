@@ -10,11 +10,12 @@ import pyarrow.compute as pc
 
 
 class Span(NamedTuple):
-    """Code points from 0, with an exclusive end."""
+    """Code points from 0, with an exclusive end. Its match begins ``lead`` code points earlier."""
 
     kind: str
     start: int
     end: int
+    lead: int = 0
 
     def holds(self, other: "Span") -> bool:
         return self.start <= other.start and other.end <= self.end
@@ -76,4 +77,4 @@ def _matches(text: str, pattern: SpanPattern) -> Iterator[Span]:
     required = re.compile(pattern.must_hold)
     for match in re.finditer(pattern.regex, text, re.ASCII):
         if len(match[1] or "") >= pattern.shortest and required.search(match[1]):
-            yield Span(pattern.kind, *match.span(1))
+            yield Span(pattern.kind, *match.span(1), lead=match.start(1) - match.start())

@@ -85,10 +85,10 @@ def best_matches(queries: dict[int, list], data: dict[int, list], k: int) -> lis
     return found
 
 
-def certain_secrets(text: str | None) -> list[tuple[str, int, int]]:
-    text = text or ""
+def certain_secrets(text: str | None, whole_match: bool = False) -> list[tuple[str, int, int]]:
+    text, group = text or "", 0 if whole_match else 2
     assignments = re.finditer(ASSIGNMENT, text, re.IGNORECASE | re.ASCII)
-    found = [("assign", *m.span(2)) for m in assignments if len(m[2]) >= 8]
+    found = [("assign", *m.span(group)) for m in assignments if len(m[2]) >= 8]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return sorted(found, key=lambda span: span[1])

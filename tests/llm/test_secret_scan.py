@@ -122,7 +122,26 @@ def test_the_query_reports_the_certain_spans_and_leaves_clean_documents_alone(sp
     rows = secret_scan.query_secret_scan(spark, folder).join(docs, "doc_id").collect()
     assert len(rows) == docs.count() and any(row.spans for row in rows)
     for row in rows:
-        spans = certain_secrets(row.text)
+        spans = certain_secrets(row.text, whole_match=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         assert row[1:6] == (*counts, sha256(listed), listed)
+
+
+def test_the_query_lists_an_assignment_from_its_name_on(spark, model, monkeypatch, tmp_path):
+    # Made up for the test. In the last text, the name lies inside an access key.
+    expected = {
+        None: "",
+        "token=short": "",
+        "😀 Password : 'madeUp4TheTest'": "assign:2:28",
+        f'token = "{"0f" * 16}"': "assign:0:41,hex:9:41",
+        f"AKIA{'Z9' * 4}TOKEN=AKIA{'Z9' * 6}": "access:0:17,assign:12:34,access:18:34",
+    }
+    docs = frame(spark, "doc_id bigint, text string", list(enumerate(expected)))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(secret_scan, "fit_secret_model", lambda _: model)
+    rows = secret_scan.query_secret_scan(spark, str(tmp_path)).collect()
+    for row, listed in zip(sorted(rows), expected.values(), strict=True):
+        certain = [span for span in row.spans.split(",") if secret_scan.LEARNED not in span]
+        assert ",".join(certain) == listed
+        assert row[1:5] == (*map(listed.count, ("assign", "access", "hex")), sha256(listed))
