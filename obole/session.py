@@ -1,14 +1,19 @@
 """The Spark session, its shared scratch space, and running independent actions side by side."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SPLIT_SETTING, SPLIT_BYTES = "spark.sql.files.maxPartitionBytes", 16 << 20
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -27,6 +32,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_split_lock = Lock()
+_split_users: Counter[SparkSession] = Counter()
+_earlier_splits: dict[SparkSession, str | None] = {}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to the jobs. Master, memory and parallelism are left to the caller."""
@@ -72,6 +81,42 @@ def written(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Give each task at most ``SPLIT_BYTES`` of files, for actions that hold a task's rows.
+
+    Snapshots take some 25 times more room in memory than in Parquet, so a split of Spark's usual
+    128 MB fills gigabytes in a sort or an aggregate. A smaller setting is kept. Threads share the
+    setting, so the last one to leave puts it back.
+    """
+    with _split_lock:
+        if _in_bytes(spark.conf.get(SPLIT_SETTING)) > SPLIT_BYTES:
+            _earlier_splits[spark] = spark.conf.get(SPLIT_SETTING, None)
+            spark.conf.set(SPLIT_SETTING, SPLIT_BYTES)
+        _split_users[spark] += 1
+    try:
+        yield
+    finally:
+        with _split_lock:
+            _split_users[spark] -= 1
+            if not _split_users[spark]:
+                del _split_users[spark]
+                if spark in _earlier_splits:
+                    _restore(spark, SPLIT_SETTING, _earlier_splits.pop(spark))
+
+
+def _in_bytes(size: str) -> int:
+    number, unit = re.fullmatch("([0-9]+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
+def _restore(spark: SparkSession, setting: str, value: str | None) -> None:
+    if value is None:
+        spark.conf.unset(setting)
+    else:
+        spark.conf.set(setting, value)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from obole.session import small_splits
 from obole.sources.csv_files import csv_files_in, csv_writer, no_rows, read_by_name
 from obole.sources.filesystem import Folder
 
@@ -180,7 +181,9 @@ class PartitionedTable(_Stored):
 
     def replace(self, rows: DataFrame, values: Iterable = (), **notes) -> None:
         """Replace the partitions found in ``rows``, and those of ``values`` even if by nothing."""
-        name = self._write(rows, [self.column])
+        # Each task sorts all its rows by partition before it writes the first.
+        with small_splits(rows.sparkSession):
+            name = self._write(rows, [self.column])
         written = {
             child.partition("=")[2]: f"{name}/{child}"
             for child in Folder(self.spark, f"{self.location}/{name}").names()

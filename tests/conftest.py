@@ -1,9 +1,11 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from obole.session import build_session
+from obole.session import SPLIT_SETTING, build_session
+from obole.sources.tables import SCHEMAS
 from tests import made_up
 
 
@@ -61,3 +63,21 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def four_splits_dir(tmp_path_factory, configure, monkeypatch) -> str:
+    """One made-up snapshot in four files: four small splits, but one split of the session's."""
+    folder = made_up.write_tables(tmp_path_factory.mktemp("four_splits"))
+    table = Path(folder, "contributions.parquet")
+    table.unlink()
+    table.mkdir()
+    for part in range(4):
+        gifts = [made_up.gift(f"donor {part} {n}", "Aube") for n in range(10)]
+        rows = made_up.arrow_table(SCHEMAS["contributions"], gifts)
+        pq.write_table(rows, table / f"{part}.parquet")
+    largest = max(file.stat().st_size for file in table.iterdir())
+    monkeypatch.setattr("obole.session.SPLIT_BYTES", largest)
+    configure(SPLIT_SETTING, "128m")
+    configure("spark.sql.files.minPartitionNum", 1)
+    return folder
