@@ -30,7 +30,7 @@ from obole.plans.geography import with_district
 from obole.plans.register import Register
 from obole.plans.switching import switch_summary
 from obole.plans.totals import add_up, add_up_totals
-from obole.session import materialize
+from obole.session import materialize, small_splits
 
 RETURNING, UNREADABLE = 1, 2
 
@@ -38,12 +38,14 @@ RETURNING, UNREADABLE = 1, 2
 def dated_outputs(snapshots: Register, lookup: DataFrame | None) -> dict[str, DataFrame]:
     """The outputs of all snapshots by their published names; without a lookup, no districts."""
     gifts, outputs = _gifts_per_donor_and_party(snapshots), {}
-    if lookup is None:
-        tallies = materialize(add_up(gifts, ORIGIN))
-    else:
-        per_code = with_district(add_up(gifts, POSTAL, ORIGIN), lookup)
-        tallies = materialize(add_up(per_code, *DISTRICT, ORIGIN))
-        outputs["cumulatif_circ"] = add_up_totals(tallies, *DISTRICT)
+    # Before the shuffle, each task holds a wide row for every donor and date that it has read.
+    with small_splits(gifts.sparkSession):
+        if lookup is None:
+            tallies = materialize(add_up(gifts, ORIGIN))
+        else:
+            per_code = with_district(add_up(gifts, POSTAL, ORIGIN), lookup)
+            tallies = materialize(add_up(per_code, *DISTRICT, ORIGIN))
+            outputs["cumulatif_circ"] = add_up_totals(tallies, *DISTRICT)
 
     # A switcher has exactly one row in the open year, so rows count switchers.
     flows = (

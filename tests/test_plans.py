@@ -79,6 +79,23 @@ def test_all_four_nightly_outputs_share_one_shuffle_of_donors(spark, plan, monke
     assert len(re.findall(r"Exchange hashpartitioning\(.*nom_prenom", everything)) == 1
 
 
+@pytest.mark.parametrize("by_district", [True, False])
+def test_donors_are_tallied_by_a_task_per_small_split(
+    spark, monkeypatch, four_splits_dir, by_district
+):
+    register, splits = Register.load(spark, four_splits_dir), []
+
+    def record(rows):
+        splits.append(register.raw.select("*").rdd.getNumPartitions())
+        return materialize(rows)
+
+    monkeypatch.setattr(tallies, "materialize", record)
+    lookup = load_lookup(spark, four_splits_dir) if by_district else None
+    (totals,) = tallies.dated_outputs(register, lookup)["cumulatif"].collect()
+    assert splits == [4]
+    assert (totals.donateurs, totals.montant_cumulatif) == (40, 4000)
+
+
 def test_the_dates_of_a_stored_or_partitioned_archive_are_listed_without_a_job(
     spark, small_dir, tmp_path
 ):
