@@ -1,8 +1,8 @@
 """From postal codes to electoral districts.
 
 The lookup grows with the number of postal codes, and one placeholder code can hold a third of all
-gifts. Totals are therefore reduced to a row per code before they meet it, and single gifts go
-through a join that checks the lookup's size first.
+gifts. Totals are therefore reduced to a row per code or donor before they meet it, and single gifts
+go through a join that checks the lookup's size first.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,7 @@ from obole.columns import (
 )
 from obole.functions.arithmetic import sum_known
 from obole.functions.parsing import missing_to_null, tidy_postal_code
-from obole.operators.joins import first_per_key, join_null_safe, lookup_join
+from obole.operators.joins import broadcast_if_small, first_per_key, join_null_safe, lookup_join
 from obole.plans.register import Register, clean_contributions
 from obole.sources.tables import read_table
 
@@ -59,26 +59,34 @@ def enriched_contributions(register: Register, lookup: DataFrame) -> DataFrame:
     return lookup_join(gifts, lookup.select(POSTAL, *DISTRICT), [POSTAL])
 
 
-def _activity_per_code(gifts: DataFrame, *keys: str) -> DataFrame:
-    """Rows, donors and amount per postal code. A donor has one code, so donors add up too."""
+def _activity_per_donor(gifts: DataFrame, *keys: str) -> DataFrame:
     return (
         gifts.groupBy(*keys, POSTAL, NAME)
         .agg(F.count("*").alias("n_rows"), F.sum(AMOUNT).alias("amount"))
         .withColumn("n_donors", F.lit(1))
-        .groupBy(*keys, POSTAL)
-        .agg(*_added_activity())
     )
 
 
+def _activity_per_code(gifts: DataFrame, *keys: str) -> DataFrame:
+    """Rows, donors and amount per postal code. A donor has one code, so donors add up too."""
+    return _activity_per_donor(gifts, *keys).groupBy(*keys, POSTAL).agg(*_added_activity())
+
+
 def _added_activity() -> list:
     counts = [F.sum(name).alias(name) for name in ("n_rows", "n_donors")]
     return [*counts, sum_known("amount").alias("amount")]
 
 
 def district_activity(register: Register, lookup: DataFrame) -> DataFrame:
-    """Rows, amount and distinct donors per snapshot, party and district, over all years."""
+    """Rows, amount and distinct donors per snapshot, party and district, over all years.
+
+    A party has few donors per postal code, so they meet the lookup without a shuffle to add them up
+    by code first.
+    """
+    donors = _activity_per_donor(register.gifts, DATE, PARTY_NO)
+    districts = broadcast_if_small(lookup.select(POSTAL, *DISTRICT))
     return (
-        with_district(_activity_per_code(register.gifts, DATE, PARTY_NO), lookup)
+        join_null_safe(donors, districts, [POSTAL], "left")
         .groupBy(DATE, PARTY_NO, *DISTRICT)
         .agg(*_added_activity())
         .select(DATE, register.roster.name(), *DISTRICT, "n_rows", "amount", "n_donors")
