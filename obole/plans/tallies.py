@@ -30,7 +30,7 @@ from obole.plans.geography import with_district
 from obole.plans.register import Register
 from obole.plans.switching import switch_summary
 from obole.plans.totals import add_up, add_up_totals
-from obole.session import materialize, small_splits
+from obole.session import materialize, small_tasks
 
 RETURNING, UNREADABLE = 1, 2
 
@@ -38,8 +38,8 @@ RETURNING, UNREADABLE = 1, 2
 def dated_outputs(snapshots: Register, lookup: DataFrame | None) -> dict[str, DataFrame]:
     """The outputs of all snapshots by their published names; without a lookup, no districts."""
     gifts, outputs = _gifts_per_donor_and_party(snapshots), {}
-    # Before the shuffle, each task holds a wide row for every donor and date that it has read.
-    with small_splits(gifts.sparkSession):
+    # On both sides of the shuffle, a task holds a wide row for every donor and date that it reads.
+    with small_tasks(snapshots.raw):
         if lookup is None:
             tallies = materialize(add_up(gifts, ORIGIN))
         else:

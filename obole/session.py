@@ -6,7 +6,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
 
 from pyspark import inheritable_thread_target
@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SPLIT_SETTING, SPLIT_BYTES = "spark.sql.files.maxPartitionBytes", 16 << 20
+MERGE_SETTING, MERGE_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes", 8 << 20
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+ADAPTIVE_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -32,9 +35,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_split_lock = Lock()
-_split_users: Counter[SparkSession] = Counter()
-_earlier_splits: dict[SparkSession, str | None] = {}
+_setting_lock = Lock()
+_setting_users: Counter[tuple[SparkSession, str]] = Counter()
+_earlier_settings: dict[tuple[SparkSession, str], str | None] = {}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -81,32 +84,60 @@ def written(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-@contextmanager
-def small_splits(spark: SparkSession) -> Iterator[None]:
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
     """Give each task at most ``SPLIT_BYTES`` of files, for actions that hold a task's rows.
 
     Snapshots take some 25 times more room in memory than in Parquet, so a split of Spark's usual
-    128 MB fills gigabytes in a sort or an aggregate. A smaller setting is kept. Threads share the
-    setting, so the last one to leave puts it back.
+    128 MB fills gigabytes in a sort or an aggregate. A smaller setting is kept.
+    """
+    return _bounded(spark, SPLIT_SETTING, min, SPLIT_BYTES)
+
+
+@contextmanager
+def small_tasks(source: DataFrame) -> Iterator[None]:
+    """Read ``source`` in small splits, and keep the tasks after each shuffle as small.
+
+    With a fixed number of shuffle partitions, each would hold a fixed share of any input. So there
+    is at least one per split, and they are merged again only up to ``MERGE_BYTES``.
+    """
+    spark = source.sparkSession
+    is_adaptive = spark.conf.get(ADAPTIVE_PARTITIONS_SETTING, None) is not None
+    partitions = ADAPTIVE_PARTITIONS_SETTING if is_adaptive else PARTITIONS_SETTING
+    with small_splits(spark), _bounded(spark, MERGE_SETTING, min, MERGE_BYTES):
+        # A DataFrame keeps the splits that it was first planned with, so a new one is asked.
+        splits = source.select("*").rdd.getNumPartitions()
+        with _bounded(spark, partitions, max, splits):
+            yield
+
+
+@contextmanager
+def _bounded(
+    spark: SparkSession, setting: str, stricter: Callable[[int, int], int], bound: int
+) -> Iterator[None]:
+    """Hold ``setting`` at the ``stricter`` of its own value and ``bound``.
+
+    Threads share the setting, so the last one to leave puts it back.
     """
-    with _split_lock:
-        if _in_bytes(spark.conf.get(SPLIT_SETTING)) > SPLIT_BYTES:
-            _earlier_splits[spark] = spark.conf.get(SPLIT_SETTING, None)
-            spark.conf.set(SPLIT_SETTING, SPLIT_BYTES)
-        _split_users[spark] += 1
+    key = spark, setting
+    with _setting_lock:
+        current = _as_number(spark.conf.get(setting))
+        if stricter(current, bound) != current:
+            _earlier_settings.setdefault(key, spark.conf.get(setting, None))
+            spark.conf.set(setting, bound)
+        _setting_users[key] += 1
     try:
         yield
     finally:
-        with _split_lock:
-            _split_users[spark] -= 1
-            if not _split_users[spark]:
-                del _split_users[spark]
-                if spark in _earlier_splits:
-                    _restore(spark, SPLIT_SETTING, _earlier_splits.pop(spark))
+        with _setting_lock:
+            _setting_users[key] -= 1
+            if not _setting_users[key]:
+                del _setting_users[key]
+                if key in _earlier_settings:
+                    _restore(spark, setting, _earlier_settings.pop(key))
 
 
-def _in_bytes(size: str) -> int:
-    number, unit = re.fullmatch("([0-9]+)([kmgtp]?)b?", size.strip().lower()).groups()
+def _as_number(value: str) -> int:
+    number, unit = re.fullmatch("([0-9]+)([kmgtp]?)b?", value.strip().lower()).groups()
     return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 

@@ -13,7 +13,9 @@ from obole.plans import tallies
 from obole.plans.geography import load_lookup
 from obole.plans.register import Register
 from obole.session import materialize
-from obole.sources.tables import read_table, store_roster
+from obole.sources.tables import read_roster, read_table, store_roster
+from obole.streaming.batches import Feed
+from obole.streaming.nightly import NightlyStream
 
 QUERIES = queries()
 ANALYSES = [name for name, query in QUERIES.items() if query.__module__.startswith("obole.plans")]
@@ -96,6 +98,25 @@ def test_donors_are_tallied_by_a_task_per_small_split(
     assert (totals.donateurs, totals.montant_cumulatif) == (40, 4000)
 
 
+def test_the_nightly_stream_shuffles_donors_to_a_partition_per_small_split(
+    spark, plan, configure, monkeypatch, four_splits_dir, tmp_path
+):
+    computed = []
+
+    def record(rows):
+        computed.append(plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(tallies, "materialize", record)
+    configure("spark.sql.shuffle.partitions", 2)
+    roster, lookup = read_roster(spark, four_splits_dir), load_lookup(spark, four_splits_dir)
+    job = NightlyStream(spark, str(tmp_path))
+    job.start(Feed(f"{four_splits_dir}/contributions.parquet"), roster, lookup).awaitTermination()
+    (text,), (totals,) = computed, job.outputs.party_history.read().collect()
+    assert re.findall(r"Exchange hashpartitioning\(.*nom_prenom.*, (\d+)\)", text) == ["4"]
+    assert (totals.donateurs, totals.montant_cumulatif) == (40, 4000)
+
+
 def test_the_dates_of_a_stored_or_partitioned_archive_are_listed_without_a_job(
     spark, small_dir, tmp_path
 ):

@@ -3,9 +3,19 @@
 from contextlib import ExitStack
 
 import pytest
+from pyspark.sql import functions as F
 
 from obole.jobs.archive import Archive
-from obole.session import SPLIT_BYTES, SPLIT_SETTING, small_splits
+from obole.session import (
+    ADAPTIVE_PARTITIONS_SETTING,
+    MERGE_BYTES,
+    MERGE_SETTING,
+    PARTITIONS_SETTING,
+    SPLIT_BYTES,
+    SPLIT_SETTING,
+    small_splits,
+    small_tasks,
+)
 from obole.sources.tables import read_table
 from tests.comparison import assert_same_rows
 from tests.made_up import Stopped, stop
@@ -41,3 +51,35 @@ def test_splits_stay_small_until_the_last_of_overlapping_actions_ends(spark, con
         first.close()
         assert spark.conf.get(SPLIT_SETTING) == str(SPLIT_BYTES)
     assert spark.conf.get(SPLIT_SETTING) == "128m"
+
+
+@pytest.mark.parametrize("setting", [PARTITIONS_SETTING, ADAPTIVE_PARTITIONS_SETTING])
+def test_a_shuffle_keeps_a_task_per_small_split(spark, four_splits_dir, monkeypatch, setting):
+    monkeypatch.setattr("obole.session.MERGE_BYTES", 1)
+    other = spark.newSession()
+    other.conf.set(setting, 1)
+    other.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", False)
+    other.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    raw = read_table(other, four_splits_dir, "contributions")
+    with small_tasks(raw):
+        donors = raw.distinct().withColumn("task", F.spark_partition_id()).collect()
+    assert (len(donors), len({donor.task for donor in donors})) == (40, 4)
+    assert other.conf.get(setting) == "1"
+
+
+def test_finer_shuffles_of_the_session_are_kept(spark, configure):
+    configure(PARTITIONS_SETTING, 50)
+    configure(MERGE_SETTING, "64k")
+    with small_tasks(spark.range(100, numPartitions=4)):
+        assert (spark.conf.get(PARTITIONS_SETTING), spark.conf.get(MERGE_SETTING)) == ("50", "64k")
+
+
+def test_shuffles_suit_the_largest_of_overlapping_actions_and_are_put_back_after_a_failure(spark):
+    other, settings = spark.newSession(), (PARTITIONS_SETTING, MERGE_SETTING, SPLIT_SETTING)
+    other.conf.set(PARTITIONS_SETTING, 2)
+    with pytest.raises(Stopped), ExitStack() as actions:
+        for splits in (10, 30, 20):
+            actions.enter_context(small_tasks(other.range(100, numPartitions=splits)))
+        assert [int(other.conf.get(name)) for name in settings] == [30, MERGE_BYTES, SPLIT_BYTES]
+        stop()
+    assert [other.conf.get(name, None) for name in settings] == ["2", None, None]
