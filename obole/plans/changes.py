snapshot_changes: compare nights in tasks sized by the archive

Symptom: On a large archive both aggregates and the sort by entry spill to disk, and the largest task grows with the archive.
Evidence: At 0.07 GB, 8.9 million rows reduce only to 7.1 million states, of which a task held 134, 151 and 101 MB in the three stages; split size and shuffle partitions were the session's, so that share grew with the input, and all three stages spilled on a ten-fold copy.
Fix: Compute the feed from splits of at most 8 MB, with at least one shuffle partition per split, and keep only the feed; the call now runs the comparison instead of returning a lazy plan.
Effect: at 1 GB of input CPU 1155 -> 1045 s, shuffle 5.79 -> 5.92 GB, spill 1.09 -> 0.00 GB, read 0.74 -> 0.77 GB, longest task 39 -> 6 s, peak JVM execution memory of a task 906 -> 117 MB; at 6 GB of input CPU 5504 -> 4867 s, shuffle 34.47 -> 37.76 GB, spill 7.77 -> 0.00 GB, read 4.46 -> 4.59 GB, longest task 36 -> 7 s, peak JVM execution memory of a task 906 -> 193 MB; with hot keys, at 1 GB of input CPU 1310 -> 1376 s, shuffle 5.48 -> 5.66 GB, spill 0.97 -> 0.00 GB, read 0.76 -> 1.07 GB, longest task 37 -> 16 s, peak JVM execution memory of a task 906 -> 117 MB.

@@ -24,6 +24,7 @@ from obole.columns import (
 from obole.functions.arithmetic import sum_known
 from obole.plans.geography import load_lookup, with_district
 from obole.plans.register import Register
+from obole.session import fine_tasks, written
 
 ENTRY = (*DONOR, YEAR, PARTY_NO)
 OLD_AND_NEW = ("old_rows", "old_amount", "new_rows", "new_amount")
@@ -146,18 +147,24 @@ def _entry_events(register: Register) -> DataFrame:
 
 
 def snapshot_changes(register: Register) -> DataFrame:
-    """The entries that were added, removed or changed on each night but the first."""
+    """The entries that were added, removed or changed on each night but the first.
+
+    The comparison holds the states of all nights, so it is run here, in small tasks, and only the
+    feed is kept.
+    """
     kind = (
         F.when(F.col("old_rows").isNull(), "added")
         .when(F.col("new_rows").isNull(), "removed")
         .otherwise("changed")
     )
     entry = [*DONOR, YEAR, register.roster.name()]
-    return (
+    feed = (
         _entry_events(register)
         .where(F.col("previous_date").isNotNull())
         .select(DATE, *entry, "previous_date", kind.alias("change_kind"), *OLD_AND_NEW)
     )
+    with fine_tasks(register.raw):
+        return written(feed)
 
 
 def postal_code_corrections(register: Register) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SPLIT_SETTING, SPLIT_BYTES = "spark.sql.files.maxPartitionBytes", 16 << 20
+FINE_SPLIT_BYTES = 8 << 20
 MERGE_SETTING, MERGE_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes", 8 << 20
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 ADAPTIVE_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -110,6 +111,16 @@ def small_tasks(source: DataFrame) -> Iterator[None]:
             yield
 
 
+@contextmanager
+def fine_tasks(source: DataFrame) -> Iterator[None]:
+    """``small_tasks`` from finer splits, for actions in which every stage holds nearly all rows.
+
+    A full small split takes over 300 MB there, which leaves a small executor little room.
+    """
+    with _bounded(source.sparkSession, SPLIT_SETTING, min, FINE_SPLIT_BYTES), small_tasks(source):
+        yield
+
+
 @contextmanager
 def _bounded(
     spark: SparkSession, setting: str, stricter: Callable[[int, int], int], bound: int

@@ -9,10 +9,10 @@ import pytest
 from obole.catalog import queries
 from obole.jobs.archive import Archive
 from obole.operators.joins import lookup_join
-from obole.plans import tallies
+from obole.plans import changes, tallies
 from obole.plans.geography import load_lookup
 from obole.plans.register import Register
-from obole.session import materialize
+from obole.session import materialize, written
 from obole.sources.tables import read_roster, read_table, store_roster
 from obole.streaming.batches import Feed
 from obole.streaming.nightly import NightlyStream
@@ -50,12 +50,15 @@ def paths_to_contributions(plan: str) -> Iterator[str]:
         ancestors[depth] = operator
 
 
+def assert_scales(plan: str) -> None:
+    assert not re.search("Python|Pandas|InArrow|CartesianProduct|NestedLoopJoin", plan)
+    for path in paths_to_contributions(plan):
+        assert "Exchange" not in path or "Aggregate" in path.rpartition("Exchange")[2]
+
+
 @pytest.mark.parametrize("name", ANALYSES)
 def test_a_plan_stays_in_the_jvm_joins_on_keys_and_reduces_gifts_before_shuffling(plan, name):
-    text = plan(name)
-    assert not re.search("Python|Pandas|InArrow|CartesianProduct|NestedLoopJoin", text)
-    for path in paths_to_contributions(text):
-        assert "Exchange" not in path or "Aggregate" in path.rpartition("Exchange")[2]
+    assert_scales(plan(name))
 
 
 @pytest.mark.parametrize(
@@ -117,6 +120,25 @@ def test_the_nightly_stream_shuffles_donors_to_a_partition_per_small_split(
     assert (totals.donateurs, totals.montant_cumulatif) == (40, 4000)
 
 
+def test_the_change_feed_shuffles_entries_to_a_partition_per_small_split(
+    spark, plan, configure, monkeypatch, four_splits_dir
+):
+    computed = []
+
+    def record(rows):
+        computed.append(plan(rows))
+        return written(rows)
+
+    monkeypatch.setattr(changes, "written", record)
+    configure("spark.sql.shuffle.partitions", 2)
+    feed = changes.query_snapshot_changes(spark, four_splits_dir)
+    (text,) = computed
+    assert_scales(text)
+    assert re.findall(r"Exchange hashpartitioning\(.*nom_prenom.*, (\d+)\)", text) == ["4", "4"]
+    assert "Exchange" not in plan(feed) and feed.collect() == []
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
 def test_the_dates_of_a_stored_or_partitioned_archive_are_listed_without_a_job(
     spark, small_dir, tmp_path
 ):

@@ -214,6 +214,30 @@ def test_a_label_too_long_for_a_string_is_a_clear_error(spark):
         combinations_of(spark, 3_000_000_000).collect()
 
 
+def comings_and_goings(spark) -> Register:
+    """An entry without name, code or year, and a repeated gift. The fourth date has no gifts."""
+    blank = [
+        gift(name, "Aube", None, amount, name, on)
+        for on, name, amount in [(1, None, "5"), (2, "", "5"), (4, "NA", "?"), (6, None, "?")]
+    ]
+    repeated = [gift("Roy", "Union", on=on) for on in (1, 2, 2, 4, 4)]
+    return register(spark, [*blank, *repeated, gift("Roy", "Union", on=5, kind="Candidat")])
+
+
+def test_the_change_feed_follows_null_keys_and_repeats_across_gaps(spark):
+    blank, roy = (None, None, None, "Aube"), ("Roy", "A1A1A1", 2024, "Union")
+    assert_same_rows(
+        changes.snapshot_changes(comings_and_goings(spark)).collect(),
+        [
+            (day(2), *roy, day(1), "changed", 1, 100, 2, 200),
+            (day(4), *blank, day(2), "changed", 1, 5, 1, 0),
+            (day(5), *roy, day(4), "removed", 2, 200, None, None),
+            (day(5), *blank, day(4), "removed", 1, 0, None, None),
+            (day(6), *blank, day(5), "added", None, None, 1, 0),
+        ],
+    )
+
+
 def test_the_versions_give_back_every_snapshot(spark, awkward_dir):
     archive = Register.load(spark, awkward_dir)
     on_each_date = changes.contribution_versions(archive).withColumn(

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from obole.jobs.archive import Archive
 from obole.session import (
     ADAPTIVE_PARTITIONS_SETTING,
+    FINE_SPLIT_BYTES,
     MERGE_BYTES,
     MERGE_SETTING,
     PARTITIONS_SETTING,
     SPLIT_BYTES,
     SPLIT_SETTING,
+    fine_tasks,
     small_splits,
     small_tasks,
 )
@@ -83,3 +85,12 @@ def test_shuffles_suit_the_largest_of_overlapping_actions_and_are_put_back_after
         assert [int(other.conf.get(name)) for name in settings] == [30, MERGE_BYTES, SPLIT_BYTES]
         stop()
     assert [other.conf.get(name, None) for name in settings] == ["2", None, None]
+
+
+def test_fine_tasks_have_finer_splits_and_put_the_settings_back_after_a_failure(spark):
+    other, settings = spark.newSession(), (PARTITIONS_SETTING, SPLIT_SETTING)
+    other.conf.set(PARTITIONS_SETTING, 2)
+    with pytest.raises(Stopped), fine_tasks(other.range(100, numPartitions=30)):
+        assert [int(other.conf.get(name)) for name in settings] == [30, FINE_SPLIT_BYTES]
+        stop()
+    assert [other.conf.get(name, None) for name in settings] == ["2", None]
