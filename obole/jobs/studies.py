contribution_versions: write the versions in tasks sized by the archive

Symptom: On a large archive both aggregates and the sort by entry spill to disk, and the largest task grows with the archive.
Evidence: At 0.07 GB a task held 134, 151 and 118 MB of 7.1 million states in the three stages; split size and shuffle partitions were the session's, so that share grew with the input, and all three stages spilled on a ten-fold copy.
Fix: Write the versioned table from splits of at most 8 MB, with at least one shuffle partition per split, and put the session's settings back afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1268 -> 954 s, shuffle 5.79 -> 5.92 GB, spill 1.09 -> 0.00 GB, read 0.82 -> 0.83 GB, longest task 49 -> 6 s, peak JVM execution memory of a task 906 -> 118 MB; at 6 GB of input CPU 5869 -> 5134 s, shuffle 34.51 -> 37.76 GB, spill 7.46 -> 0.00 GB, read 4.88 -> 4.93 GB, longest task 40 -> 6 s, peak JVM execution memory of a task 906 -> 193 MB; with hot keys, at 1 GB of input CPU 1499 -> 1304 s, shuffle 5.48 -> 5.66 GB, spill 0.97 -> 0.00 GB, read 1.07 -> 1.09 GB, longest task 37 -> 10 s, peak JVM execution memory of a task 906 -> 168 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from obole.plans import estimates, multi_party, quality
 from obole.plans.changes import contribution_versions
 from obole.plans.register import Register
-from obole.session import materialize, run_together, scratch_folder
+from obole.session import fine_tasks, materialize, run_together, scratch_folder
 from obole.sources.stored import store
 
 
@@ -41,7 +41,9 @@ def audit_defects(register: Register, output_dir: str) -> DataFrame:
 
 def store_versions(register: Register, output_dir: str) -> DataFrame:
     """Write the archive as a versioned table, and return it."""
-    return store(contribution_versions(register), f"{output_dir}/versions")
+    # Every state of every night is held in an aggregate, and then in a sort.
+    with fine_tasks(register.raw):
+        return store(contribution_versions(register), f"{output_dir}/versions")
 
 
 def estimate_reach(register: Register, output_dir: str) -> DataFrame:

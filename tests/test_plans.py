@@ -7,12 +7,14 @@ from dataclasses import replace
 import pytest
 
 from obole.catalog import queries
+from obole.jobs import studies
 from obole.jobs.archive import Archive
 from obole.operators.joins import lookup_join
 from obole.plans import changes, tallies
 from obole.plans.geography import load_lookup
 from obole.plans.register import Register
 from obole.session import materialize, written
+from obole.sources.stored import store
 from obole.sources.tables import read_roster, read_table, store_roster
 from obole.streaming.batches import Feed
 from obole.streaming.nightly import NightlyStream
@@ -139,6 +141,25 @@ def test_the_change_feed_shuffles_entries_to_a_partition_per_small_split(
     assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
 
 
+def test_the_versions_shuffle_entries_to_a_partition_per_small_split(
+    spark, plan, configure, monkeypatch, four_splits_dir, tmp_path
+):
+    computed = []
+
+    def record(rows, location):
+        computed.append(plan(rows))
+        return store(rows, location)
+
+    monkeypatch.setattr(studies, "store", record)
+    configure("spark.sql.shuffle.partitions", 2)
+    versions = studies.store_versions(Register.load(spark, four_splits_dir), str(tmp_path))
+    (text,) = computed
+    assert_scales(text)
+    assert re.findall(r"Exchange hashpartitioning\(.*nom_prenom.*, (\d+)\)", text) == ["4", "4"]
+    assert versions.count() == 40
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
 def test_the_dates_of_a_stored_or_partitioned_archive_are_listed_without_a_job(
     spark, small_dir, tmp_path
 ):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from obole.jobs.studies import store_versions
 from obole.plans import changes, digests, history, switching
 from obole.plans.multi_party import MultiPartyYears
 from obole.plans.register import Register, clean_contributions
@@ -238,6 +239,20 @@ def test_the_change_feed_follows_null_keys_and_repeats_across_gaps(spark):
     )
 
 
+def test_the_stored_versions_follow_null_keys_and_repeats_across_gaps(spark, tmp_path):
+    blank, roy = (None, None, None, "Aube"), ("Roy", "A1A1A1", 2024, "Union")
+    assert_same_rows(
+        store_versions(comings_and_goings(spark), str(tmp_path)).collect(),
+        [
+            (*roy, day(1), day(2), 1, 1, 100),
+            (*roy, day(2), day(5), 2, 2, 200),
+            (*blank, day(1), day(4), 1, 1, 5),
+            (*blank, day(4), day(5), 2, 1, 0),
+            (*blank, day(6), None, 3, 1, 0),
+        ],
+    )
+
+
 def test_the_versions_give_back_every_snapshot(spark, awkward_dir):
     archive = Register.load(spark, awkward_dir)
     on_each_date = changes.contribution_versions(archive).withColumn(
